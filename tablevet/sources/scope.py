@@ -1,0 +1,74 @@
+"""Choosing the rows of a table that the checks see."""
+
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablevet.errors import QUERY_FAILURES, EmptyScopeError, UnreadableTableError, describe
+from tablevet.functions.fields import Field, resolve_one
+
+Partition = Mapping[str, object]
+
+
+def apply_scope(
+    df: DataFrame, partition: Partition | None = None, where: str | Column | None = None
+) -> DataFrame:
+    """The rows in the given partitions that also meet ``where``.
+
+    ``partition`` maps columns to a value or a list of values, which are pooled. ``where`` is
+    any Spark condition, and may hold subqueries over other tables. Both become plain filters,
+    so Spark prunes partitions and row groups with them.
+    """
+    try:
+        scoped = df.where(in_partition(df, partition)) if partition else df
+        return scoped if where is None else scoped.where(where)
+    except QUERY_FAILURES as error:
+        raise UnreadableTableError(f"Cannot apply the scope: {describe(error)}") from error
+
+
+def in_partition(df: DataFrame, partition: Partition | None) -> Column:
+    """True for rows that hold one of the listed values in every column of ``partition``.
+
+    Values are data, never SQL. Text is read as the column's type, and text that cannot be read
+    that way matches nothing, as do ``None`` and an empty list.
+    """
+    conditions = []
+    for name, wanted in (partition or {}).items():
+        field = resolve_one(df, name)
+        values = wanted if isinstance(wanted, list | tuple | set) else [wanted]
+        conditions.append(F.col(field.sql).isin([_as_value_of(field, value) for value in values]))
+    return reduce(and_, conditions, F.lit(True))
+
+
+def split_newest_load(df: DataFrame, load_column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows outside the newest load, those with a null load included, and the rows in it.
+
+    The newest load is looked up once, now. Both parts then filter on a constant, so they prune
+    partitions and keep their meaning if a newer load lands meanwhile.
+    """
+    try:
+        field = resolve_one(df, load_column)
+        newest = df.selectExpr(f"string(max({field.sql}))").first()[0]
+    except QUERY_FAILURES as error:
+        raise UnreadableTableError(f"Cannot find the newest load: {describe(error)}") from error
+    load, value = F.col(field.sql), F.lit(newest).cast(field.dtype)
+    return df.where(load.isNull() | (load != value)), df.where(load == value)
+
+
+def require_rows(df: DataFrame) -> int:
+    """Count the rows, and raise if there are none or they cannot be read."""
+    try:
+        row_count = df.count()
+    except QUERY_FAILURES as error:
+        raise UnreadableTableError(f"Cannot read the table: {describe(error)}") from error
+    if row_count == 0:
+        raise EmptyScopeError("No row is in scope")
+    return row_count
+
+
+def _as_value_of(field: Field, value: object) -> Column:
+    constant = F.lit(value)
+    return constant.try_cast(field.dtype) if isinstance(value, str) or field.is_text else constant
