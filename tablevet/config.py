@@ -42,11 +42,13 @@ class CheckSpec:
         load_column: the last-update column, or an expression such as ``F.to_date("ts")``.
             Each of its distinct values is one load. Without it no volume check is made.
         limits: the thresholds to apply.
+        ignored: non-key columns that the completeness and range checks leave out.
     """
 
     keys: Sequence[str]
     load_column: str | Column | None = None
     limits: Limits = DEFAULT_LIMITS
+    ignored: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         listed = isinstance(self.keys, list | tuple)

@@ -19,6 +19,9 @@ class UnreadableTableError(TableLoadError):
 class EmptyScopeError(TableLoadError):
     """No row is in scope. Such a table must not pass for a clean one."""
 
+    def __str__(self) -> str:
+        return "No row is in scope"
+
 
 class AuditError(RuntimeError):
     """Written rows failed their audit and were not made visible to readers."""

@@ -46,7 +46,7 @@ def audited_write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
     schema = df.agg(*measures).selectExpr("'' AS side", "*").schema
     rows = [(side, *values.values()) for side, values in sides.items()]
-    return small_frame(df.sparkSession, rows, schema.toDDL())
+    return small_frame(df.sparkSession, rows, schema)
 
 
 def _measures(df: DataFrame) -> list[Column]:

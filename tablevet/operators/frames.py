@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablevet.functions.sql import named, quote, quoted
@@ -26,8 +27,8 @@ def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFr
     return merged.where("_parts > 0").drop("_parts")
 
 
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of rows as a DataFrame. Going through Arrow spares starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -7,8 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from tablevet.functions.fields import Field, resolve
-from tablevet.functions.sql import named
-from tablevet.operators.frames import small_frame
+from tablevet.operators.frames import small_frame, union_all
 from tablevet.operators.sketches import estimate_distinct
 
 # A set of columns, as their positions among the candidates.
@@ -73,13 +72,15 @@ def _estimate(
 def _count(
     df: DataFrame, fields: Sequence[Field], sets: Sequence[ColumnSet]
 ) -> dict[ColumnSet, int]:
-    """Each set's exact number of values, from one scan."""
-    used = sorted(frozenset().union(*sets))
-    values = df.select(*named(**{f"c{no}": fields[no].sql for no in used}))
-    grouped = values.groupingSets([[f"c{no}" for no in members] for members in sets], *values.columns)
-    counts = dict(grouped.agg(*named(which="grouping_id()")).groupBy("which").count().collect())
+    """Each set's exact number of values, from one query.
 
-    def grouping_id(members: ColumnSet) -> int:
-        return sum(1 << bit for bit, no in enumerate(reversed(used)) if no not in members)
-
-    return {members: counts[grouping_id(members)] for members in sets}
+    Every set reads its own columns. Grouping sets would share the scan, but pad each key to the
+    width of all columns and fill one hash table with them, which costs more than scanning again.
+    """
+    counts = union_all(
+        df.selectExpr(*[f"{fields[no].sql} AS part{no}" for no in sorted(members)])
+        .distinct()
+        .selectExpr(f"{set_no} AS set_no")
+        for set_no, members in enumerate(sets)
+    )
+    return {sets[set_no]: count for set_no, count in counts.groupBy("set_no").count().collect()}

@@ -140,7 +140,8 @@ def _stacked(
     shared = measures(_as_cell(next(iter(fields.values()))))
     cells = array(field.sql for field in fields.values())
     return (
-        df.selectExpr(*quoted(by), f"posexplode({cells}) AS (_position, _cell)")
+        df.selectExpr(*quoted(by), f"{cells} AS _cells")
+        .selectExpr(*quoted(by), "posexplode(_cells) AS (_position, _cell)")
         .groupBy(*quoted(by), "_position")
         .agg(*named(row_count="count(1)", **shared))
         .selectExpr(

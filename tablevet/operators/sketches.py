@@ -24,30 +24,32 @@ _QUANTILE_SKETCH_SIZE = 8192
 
 
 def estimate_distinct(
-    df: DataFrame, field_sets: Sequence[Sequence[Field]], precision: int = PRECISION
+    df: DataFrame, field_sets: Sequence[Sequence[Field]], count_nulls: bool = False
 ) -> DataFrame:
     """``distinct_estimate`` of each set of fields, which ``set_no`` gives by position.
 
-    Null is a value. ``total_records`` and ``null_rows``, those with a null in the set, are exact.
+    Null is a value. ``total_records`` is exact. So is ``null_rows``, the rows with a null in the
+    set, which ``count_nulls`` adds.
     """
     fields = list(dict.fromkeys(field for members in field_sets for field in members))
+    # Each field is hashed once, with a seed of its own, so that a set's hash is a cheap XOR.
     hashed = df.selectExpr(
-        "*", _LANE, *[f"{_hash_of(field)} AS _hash{no}" for no, field in enumerate(fields)]
+        "*", _LANE, *[f"{_hash_of(field, no)} AS _hash{no}" for no, field in enumerate(fields)]
     )
     set_hashes = [
-        f"xxhash64({', '.join(f'_hash{fields.index(field)}' for field in members)}) AS _set{no}"
+        f"{' ^ '.join(f'_hash{fields.index(field)}' for field in members)} AS _set{no}"
         for no, members in enumerate(field_sets)
     ]
     summaries = array(
         record(
             set_no=no,
             row_count="count(1)",
-            null_rows=f"count_if({any_null(members)})",
-            sketch=f"hll_sketch_agg(_set{no}, {precision})",
+            null_rows=f"count_if({any_null(members)})" if count_nulls else "0",
+            sketch=f"hll_sketch_agg(_set{no}, {PRECISION})",
         )
         for no, members in enumerate(field_sets)
     )
-    return (
+    estimates = (
         hashed.selectExpr("*", *set_hashes)
         .groupBy("_lane")
         .agg(*named(summaries=summaries))
@@ -61,13 +63,15 @@ def estimate_distinct(
             )
         )
     )
+    return estimates if count_nulls else estimates.drop("null_rows")
 
 
 def approx_key_density(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct values and mean rows per value of each key column, and of the whole key as ``*``."""
     fields = resolve(df, keys)
     labels = array(literal(name) for name in [*(field.name for field in fields), "*"])
-    return estimate_distinct(df, [*([field] for field in fields), fields]).selectExpr(
+    field_sets = [*([field] for field in fields), fields]
+    return estimate_distinct(df, field_sets, count_nulls=True).selectExpr(
         f"{labels}[set_no] AS column_name",
         "* EXCEPT (set_no)",
         "total_records / distinct_estimate AS avg_count",
@@ -160,6 +164,7 @@ def _merged_estimate(window: str = "") -> str:
     return f"hll_sketch_estimate(hll_union_agg(sketch) {window})"
 
 
-def _hash_of(field: Field) -> str:
+def _hash_of(field: Field, seed: int = 0) -> str:
     """A hash in which null counts as a value. Spark's own skips nulls, also nested ones."""
-    return f"xxhash64({field.as_text if field.is_nested else field.sql}, {field.sql} IS NULL)"
+    value = field.as_text if field.is_nested else field.sql
+    return f"xxhash64({seed}, {field.sql} IS NULL, {value})"

@@ -1,12 +1,9 @@
-"""The six checks as lazy DataFrames of report entries.
-
-An entry has the columns of ``_entry``. A table or group without rows gets no entry.
-"""
+"""The six checks as lazy DataFrames of report entries. Where there are no rows there is no entry."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType
 
 from tablevet.config import CheckSpec, Limits
@@ -44,6 +41,10 @@ COLUMN_CHECKS = (FIND_NULLS, CHECK_COMPLETENESS, VALUES_RANGE)
 COUNTING_CHECKS = (FIND_DUPLICATES, FIND_NULLS, CHECK_COMPLETENESS)
 
 _METRICS_TYPE = "ARRAY<STRUCT<column_name: STRING, metric: STRING, metric_value: DOUBLE>>"
+ENTRY_COLUMNS = (
+    "check_name STRING, position INT, status STRING, row_count BIGINT, observed DOUBLE,"
+    f" message STRING, details STRING, metrics {_METRICS_TYPE}"
+)
 
 # How both density checks present the result of ``summarise_counts``.
 _DENSITY_METRICS = {
@@ -60,6 +61,29 @@ _DENSITY_DETAILS = {
 }
 
 
+class Entry(NamedTuple):
+    """The result of one check.
+
+    Attributes:
+        position: the check's place in the report, from 1.
+        status: Passed, Failed, Skipped or Error.
+        row_count: how many rows were checked.
+        observed: the number that decided the status, for the checks that can fail.
+        message: why the check was skipped or could not run.
+        details: what the check found, as JSON text.
+        metrics: the same numbers as ``(column_name, metric, metric_value)``.
+    """
+
+    check_name: str
+    position: int
+    status: str
+    row_count: int | None = None
+    observed: float | None = None
+    message: str | None = None
+    details: str | None = None
+    metrics: Sequence[tuple[str, str, float]] = ()
+
+
 def check_entries(
     df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
@@ -70,20 +94,10 @@ def check_entries(
     return build[names[0]](df, spec, by)
 
 
-def error_entries(df: DataFrame, name: str, message: str, by: Sequence[str] = ()) -> DataFrame:
-    """The entries of a check that cannot run."""
-    groups = df.select(*quoted(by)).distinct() if by else df.sparkSession.sql("VALUES 1")
-    return _errors(groups, by, name, message)
-
-
-def load_error(spark: SparkSession, message: str) -> DataFrame:
-    """The single entry, ``load`` at position 0, of a table that could not be checked at all."""
-    return _errors(spark.sql("VALUES 1"), (), "load", message)
-
-
-def _errors(groups: DataFrame, by: Sequence[str], name: str, message: str) -> DataFrame:
-    entry = _entry(name, rows="NULL", status=literal(rules.ERROR))
-    return _expand(groups, by, entry).withColumn("message", F.lit(message))
+def error_entry(name: str, message: str) -> Entry:
+    """The entry of a check that cannot run. A step before the checks has position 0."""
+    position = CHECK_NAMES.index(name) + 1 if name in CHECK_NAMES else 0
+    return Entry(name, position, rules.ERROR, message=message)
 
 
 def _entry(
@@ -97,9 +111,8 @@ def _entry(
 ) -> str:
     return record(
         check_name=literal(name),
-        position=CHECK_NAMES.index(name) + 1 if name in CHECK_NAMES else 0,
+        position=CHECK_NAMES.index(name) + 1,
         status=status,
-        checked_at="current_timestamp()",
         row_count=f"bigint({rows})",
         observed=f"double({observed})",
         message=f"string({message})",
@@ -124,10 +137,11 @@ def _column_entries(
     df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     keys = resolve(df, spec.keys) if FIND_NULLS in names else []
-    others = fields_outside(df, spec.keys) if set(names) != {FIND_NULLS} else []
+    others = fields_outside(df, [*spec.keys, *spec.ignored]) if set(names) != {FIND_NULLS} else []
     # With no column to measure, a constant still yields each group's row count.
     fields = [*keys, *others] or [Field("", "true", BooleanType())]
-    profile = column_profile(df, fields, by, without_range=keys if VALUES_RANGE in names else fields)
+    without_range = keys if VALUES_RANGE in names else fields
+    profile = column_profile(df, fields, by, without_range)
     is_key = f"column_no < {len(keys)}"
     entries = {
         FIND_NULLS: _key_nulls(is_key),
@@ -196,7 +210,7 @@ def _key_density(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFrame
 
 def _load_density(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFrame:
     load = spec.load_column
-    column_name = resolve_one(df, load).name if isinstance(load, str) else df.select(load).columns[0]
+    label = resolve_one(df, load).name if isinstance(load, str) else df.select(load).columns[0]
     moving_average = record(
         last_luds_avg="string(trailing_avg)",
         current_count="string(current_count)",
@@ -215,7 +229,7 @@ def _load_density(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFram
         status="status",
         observed="ratio",
         details=f"IF(ratio IS NULL, {too_short}, {judged})",
-        metrics=_metrics(literal(column_name), **_DENSITY_METRICS, ratio_to_average="ratio"),
+        metrics=_metrics(literal(label), **_DENSITY_METRICS, ratio_to_average="ratio"),
     )
     return _expand(summarise_loads(load_counts(df, load, by), by, spec.limits), by, entry)
 
@@ -231,7 +245,7 @@ def _aggregate(rows: DataFrame, by: Sequence[str], *entries: str) -> DataFrame:
 
 
 def _unpack(packed: DataFrame, by: Sequence[str]) -> DataFrame:
-    return packed.selectExpr(*quoted(by), "inline(_entries)").where("row_count IS DISTINCT FROM 0")
+    return packed.selectExpr(*quoted(by), "inline(_entries)").where("row_count > 0")
 
 
 def _json(**members: str) -> str:

@@ -9,47 +9,51 @@ same settings serve a staging copy and production.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import cache, partial, reduce
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from functools import cache, reduce
+from itertools import chain
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
-from tablevet.errors import QUERY_FAILURES, TableLoadError, describe
-from tablevet.operators.frames import small_frame, union_all
-from tablevet.plans.checks import load_error
+from tablevet.errors import QUERY_FAILURES, EmptyScopeError, TableLoadError, describe
+from tablevet.operators.frames import small_frame
+from tablevet.plans.checks import LUD_DENSITY, Entry, check_entries, error_entry
 from tablevet.plans.parallel import in_parallel
-from tablevet.plans.suite import run_checks
+from tablevet.plans.suite import REPORT_COLUMNS, run_scan, scans_of
 from tablevet.sources.catalog import read_table
-from tablevet.sources.scope import apply_scope, in_partition
+from tablevet.sources.scope import in_partition
 
-_OUTCOME = "config_id bigint, outcome string, row_count bigint, message string"
+_OUTCOME_COLUMNS = "config_id BIGINT, outcome STRING, row_count BIGINT, message STRING"
 
 
-@dataclass(frozen=True)
-class _Run:
-    """Valid settings, bound to their table."""
+@dataclass(frozen=True, eq=False)
+class _Scope:
+    """Rows of a table. Settings that choose the same rows share one instance."""
 
-    config_id: int
     table: DataFrame
-    scope: Column
-    spec: CheckSpec
+    condition: Column
 
 
-@dataclass(frozen=True)
-class _Outcome:
+@dataclass
+class _Run:
+    """One row of settings and what is known about it. Refused settings may lack a scope."""
+
     config_id: int
     outcome: str
-    row_count: int | None = None
     message: str | None = None
-    run: _Run | None = None
+    spec: CheckSpec | None = None
+    scope: _Scope | None = None
+    row_count: int | None = None
 
 
 def guard_configs(
-    configs: DataFrame, schemas: Mapping[str, str] | None = None, parallel_runs: int = 8
+    configs: DataFrame, schemas: Mapping[str, str] | None = None, parallel_scans: int = 8
 ) -> DataFrame:
     """Tell for each row of settings whether its checks can run, without running them.
 
@@ -57,83 +61,128 @@ def guard_configs(
     column is missing, ``empty`` if no row is in scope, and otherwise ``ready``. All scopes of one
     table are counted in a single scan.
     """
-    outcomes = _guard(configs, schemas or {}, DEFAULT_LIMITS, parallel_runs)
-    rows = [(each.config_id, each.outcome, each.row_count, each.message) for each in outcomes]
-    return small_frame(configs.sparkSession, rows, _OUTCOME)
+    runs = _guard(configs, schemas or {}, DEFAULT_LIMITS, parallel_scans)
+    rows = [(run.config_id, run.outcome, run.row_count, run.message) for run in runs]
+    return small_frame(configs.sparkSession, rows, _OUTCOME_COLUMNS)
 
 
 def run_configs(
     configs: DataFrame,
     schemas: Mapping[str, str] | None = None,
     limits: Limits = DEFAULT_LIMITS,
-    parallel_runs: int = 8,
+    parallel_scans: int = 8,
 ) -> DataFrame:
     """The reports of all settings, by ``config_id``.
 
     Settings that ``guard_configs`` refuses get a single entry, ``load``, with the status Error.
-    Runs overlap, so that small tables do not leave the cluster idle.
+    Settings that ask the same of one table share its scans, whatever their scopes, and scans
+    overlap so that small tables do not leave the cluster idle.
     """
-    spark = configs.sparkSession
-    outcomes = _guard(configs, schemas or {}, limits, parallel_runs)
-    reports = in_parallel(spark, partial(_report, spark), outcomes, parallel_runs)
-    return union_all(reports or [_report(spark, _Outcome(0, "invalid", message="")).limit(0)])
+    spark, started = configs.sparkSession, datetime.now(UTC)
+    refusals, shared_scans = [], defaultdict(list)
+    for run in _guard(configs, schemas or {}, limits, parallel_scans):
+        if run.outcome != "ready":
+            refusals.append((run.config_id, error_entry("load", run.message)))
+            continue
+        for names in scans_of(run.spec):
+            columns = run.spec.load_column if LUD_DENSITY in names else tuple(run.spec.keys)
+            shared_scans[names, run.scope.table, columns].append(run)
+
+    def scan(key: tuple) -> list[tuple[int, Entry]]:
+        runs = shared_scans[key]
+        entries = _scan_scopes(_scopes_of(runs), runs[0].spec, names=key[0])
+        return [(run.config_id, entry) for run in runs for entry in entries[run.scope]]
+
+    results = chain(refusals, *in_parallel(spark, scan, shared_scans, parallel_scans))
+    rows = [(config_id, *entry, started) for config_id, entry in results]
+    return small_frame(spark, rows, f"config_id BIGINT, {REPORT_COLUMNS}")
 
 
 def _guard(
-    configs: DataFrame, schemas: Mapping[str, str], limits: Limits, parallel_runs: int
-) -> list[_Outcome]:
+    configs: DataFrame, schemas: Mapping[str, str], limits: Limits, parallel_scans: int
+) -> list[_Run]:
     spark = configs.sparkSession
     redirects = {name.lower(): target for name, target in schemas.items()}
 
     @cache
     def open_table(table_schema: str | None, table_name: str | None) -> DataFrame:
-        return read_table(spark, redirects.get(str(table_schema).lower(), table_schema), table_name)
-
-    refused, runs_by_table = [], defaultdict(list)
-    for settings in configs.collect():
-        try:
-            run = _bind(settings, open_table, limits)
-            runs_by_table[run.table].append(run)
-        except ValueError as error:
-            refused.append(_Outcome(settings.config_id, "invalid", message=describe(error)))
-        except TableLoadError as error:
-            refused.append(_Outcome(settings.config_id, "unreadable", message=describe(error)))
-    counted = in_parallel(spark, _count_scopes, list(runs_by_table.values()), parallel_runs)
-    return sorted(sum(counted, refused), key=lambda outcome: outcome.config_id)
-
-
-def _bind(settings: Row, open_table: Callable[[str, str], DataFrame], limits: Limits) -> _Run:
-    spec = CheckSpec(settings.key_columns, settings.lud_column, limits)
-    table = open_table(settings.table_schema, settings.table_name)
-    column = settings.partition_column
-    partition = None if column is None else {column: settings.partition_values or []}
-    apply_scope(table, partition)
-    return _Run(settings.config_id, table, in_partition(table, partition), spec)
-
-
-def _count_scopes(runs: list[_Run]) -> list[_Outcome]:
+        redirected = table_schema and redirects.get(table_schema.lower(), table_schema)
+        return read_table(spark, redirected, table_name)
+
+    @cache
+    def open_scope(table_schema: str, table_name: str, column: str | None, values: tuple) -> _Scope:
+        table = open_table(table_schema, table_name)
+        return _Scope(table, in_partition(table, None if column is None else {column: values}))
+
+    runs = [_bind(settings, open_scope, limits) for settings in configs.collect()]
+    by_table = defaultdict(list)
+    for run in runs:
+        if run.scope is not None:
+            by_table[run.scope.table].append(run)
+    in_parallel(spark, _count_rows, by_table.values(), parallel_scans)
+    return runs
+
+
+def _bind(settings: Row, open_scope: Callable[..., _Scope], limits: Limits) -> _Run:
+    try:
+        spec = CheckSpec(settings.key_columns, settings.lud_column, limits)
+        scope = open_scope(
+            settings.table_schema,
+            settings.table_name,
+            settings.partition_column,
+            tuple(settings.partition_values or ()),
+        )
+    except ValueError as error:
+        return _Run(settings.config_id, "invalid", describe(error))
+    except (TableLoadError, *QUERY_FAILURES) as error:
+        return _Run(settings.config_id, "unreadable", describe(error))
+    return _Run(settings.config_id, "ready", spec=spec, scope=scope)
+
+
+def _count_rows(runs: Sequence[_Run]) -> None:
     """Count the scopes of one table together, and one by one if that scan breaks."""
-    scopes = [run.scope for run in runs]
+    scopes = _scopes_of(runs)
     try:
-        counts = runs[0].table.where(reduce(or_, scopes)).agg(*map(F.count_if, scopes)).first()
+        counts = _in_any(scopes).agg(*[F.count_if(scope.condition) for scope in scopes]).first()
     except QUERY_FAILURES as error:
-        if len(runs) == 1:
-            return [_Outcome(runs[0].config_id, "unreadable", message=describe(error))]
-        return [outcome for run in runs for outcome in _count_scopes([run])]
-    return [
-        _Outcome(run.config_id, "ready", count, run=run)
-        if count
-        else _Outcome(run.config_id, "empty", 0, "No row is in scope")
-        for run, count in zip(runs, counts, strict=True)
-    ]
-
-
-def _report(spark: SparkSession, outcome: _Outcome) -> DataFrame:
-    run = outcome.run
-    try:
-        if run is None:
-            raise TableLoadError(outcome.message)
-        report = run_checks(run.table.where(run.scope), run.spec)
-    except TableLoadError as error:
-        report = load_error(spark, describe(error))
-    return report.selectExpr(f"bigint({outcome.config_id}) AS config_id", "*")
+        for run in runs:
+            if len(scopes) > 1:
+                _count_rows([run])
+            else:
+                run.outcome, run.message = "unreadable", describe(error)
+        return
+    for run in runs:
+        run.row_count = counts[scopes.index(run.scope)]
+        if run.row_count == 0:
+            run.outcome, run.message = "empty", describe(EmptyScopeError())
+
+
+def _scan_scopes(
+    scopes: Sequence[_Scope], spec: CheckSpec, names: Sequence[str]
+) -> dict[_Scope, list[Entry]]:
+    """One scan for several scopes of a table. If it breaks, each scope gets a scan of its own."""
+    if len(scopes) > 1:
+        with suppress(*QUERY_FAILURES):
+            return _scan_together(scopes, spec, names)
+    return {scope: run_scan(_in_any([scope]), spec, names) for scope in scopes}
+
+
+def _scan_together(
+    scopes: Sequence[_Scope], spec: CheckSpec, names: Sequence[str]
+) -> dict[_Scope, list[Entry]]:
+    """Tag each row with the scopes it is in, and check by that tag."""
+    tags = F.array(*[F.when(scope.condition, no) for no, scope in enumerate(scopes)])
+    tagged = _in_any(scopes).withColumn("_scope", F.explode(tags)).where("_scope IS NOT NULL")
+    by_scope = check_entries(tagged, replace(spec, ignored=["_scope"]), names, ["_scope"])
+    entries = {scope: [] for scope in scopes}
+    for no, *entry in by_scope.collect():
+        entries[scopes[no]].append(Entry(*entry))
+    return entries
+
+
+def _scopes_of(runs: Sequence[_Run]) -> list[_Scope]:
+    return list(dict.fromkeys(run.scope for run in runs))
+
+
+def _in_any(scopes: Sequence[_Scope]) -> DataFrame:
+    return scopes[0].table.where(reduce(or_, (scope.condition for scope in scopes)))

@@ -3,16 +3,17 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, combinations
+from math import prod
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from tablevet.config import DEFAULT_LIMITS
 from tablevet.functions import rules
-from tablevet.functions.fields import Field, fields_outside
+from tablevet.functions.fields import Field, fields_outside, resolve
 from tablevet.functions.sql import literal
 from tablevet.operators.frames import side_by_side, small_frame
-from tablevet.operators.key_search import candidate_keys
 from tablevet.operators.profile import measure_columns
 from tablevet.operators.sketches import estimate_distinct
 from tablevet.plans.parallel import in_parallel
@@ -29,9 +30,13 @@ _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 # Days written as YYYY-MM-DD or YYYYMMDD.
 _DAY = r"^(19|20)[0-9]{2}-?(0[1-9]|1[0-2])-?(0[1-9]|[12][0-9]|3[01])\z"
 
+# Last words of column names that suggest an identifier.
+_IDENTIFIER_WORDS = {"code", "id", "key", "no", "number", "ref", "serial", "uuid"}
+
 _LONGEST_LABEL = 128
 _MOST_PARTITIONS = 100
 _MOST_KEY_COLUMNS = 3
+_KEYS_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -54,9 +59,9 @@ def suggest_configs(
     Only short, well-filled columns are considered. Among them:
 
     * the key is a minimal set of up to three with at least ``min_uniqueness`` distinct values
-      per row, which ``key_uniqueness`` gives exactly;
+      per row, which ``key_uniqueness`` estimates, and is best made of identifiers and times;
     * the load column holds days or times, and the fewer different ones the better;
-    * the partition column is text with at most a hundred values, and the more the better.
+    * the partition column is non-key text with at most a hundred values, and the more the better.
 
     A column that plays the same role in other tables is preferred. A table's own settings are
     not consulted, so where it is already ``configured`` the proposal is a second opinion. A role
@@ -86,34 +91,61 @@ def _habits(settings: Sequence[Row]) -> _Habits:
 
 
 def _propose(df: DataFrame, habits: _Habits, min_uniqueness: float) -> tuple:
-    labels = _label_profile(df).collect()
+    labels = sorted(_label_profile(df).collect(), key=lambda column: column.column_no)
+    key, uniqueness = _best_key(df, labels, habits.key, min_uniqueness)
     load = min(
         (column for column in labels if column.is_time),
-        key=lambda c: (-habits.load[c.column_name.lower()], c.distinct_estimate, c.column_no),
+        key=lambda column: (-habits.load[column.column_name.lower()], column.distinct_estimate),
         default=None,
     )
-    partition = min(
-        (c for c in labels if c.is_text and not c.is_time and c.distinct_estimate <= _MOST_PARTITIONS),
-        key=lambda c: (-habits.partition[c.column_name.lower()], -c.distinct_estimate, c.column_no),
+    partition = max(
+        (c for c in labels if _is_category(c) and c.column_name not in (key or ())),
+        key=lambda column: (habits.partition[column.column_name.lower()], column.distinct_estimate),
         default=None,
     )
-    names = [column.column_name for column in sorted(labels, key=lambda c: c.column_no)]
-    times = {column.column_name for column in labels if column.is_time}
-
-    def preference(key: Row) -> tuple:
-        habit = sum(habits.key[name.lower()] > 0 for name in key.key_columns)
-        only_times = times.issuperset(key.key_columns)
-        return only_times, not habit, len(key.key_columns), -key.distinct_keys, key.key_columns
-
-    found = candidate_keys(df, names, min_uniqueness, _MOST_KEY_COLUMNS).collect()
-    key = min(found, key=preference, default=None)
-    return (
-        labels[0].row_count if labels else df.count(),
-        key and key.key_columns,
-        key and key.distinct_keys / key.row_count,
-        load and load.column_name,
-        partition and partition.column_name,
+    row_count = labels[0].row_count if labels else df.count()
+    return row_count, key, uniqueness, *(role and role.column_name for role in (load, partition))
+
+
+def _is_category(column: Row) -> bool:
+    return column.is_text and not column.is_time and column.distinct_estimate <= _MOST_PARTITIONS
+
+
+def _best_key(
+    df: DataFrame, labels: Sequence[Row], habit: Counter, min_uniqueness: float
+) -> tuple[list[str] | None, float | None]:
+    """The preferred key and its uniqueness, sketching possible keys until one is unique."""
+
+    def looks_like_key_part(column: Row) -> bool:
+        name = column.column_name.lower()
+        return column.is_time or habit[name] > 0 or name.split("_")[-1] in _IDENTIFIER_WORDS
+
+    def preference(columns: Sequence[Row]) -> tuple:
+        unlikely_parts = sum(not looks_like_key_part(column) for column in columns)
+        usual_parts = sum(habit[column.column_name.lower()] > 0 for column in columns)
+        possible_values = prod(column.distinct_estimate for column in columns)
+        return unlikely_parts, len(columns), -usual_parts, possible_values
+
+    possible = (
+        columns
+        for size in range(1, _MOST_KEY_COLUMNS + 1)
+        for columns in combinations(labels, size)
+        if _may_be_minimal_key(columns, min_uniqueness)
     )
+    for batch in batched(sorted(possible, key=preference), _KEYS_PER_SCAN):
+        keys = [[column.column_name for column in columns] for columns in batch]
+        for row in sorted(estimate_distinct(df, [resolve(df, key) for key in keys]).collect()):
+            if row.distinct_estimate >= min_uniqueness * row.total_records:
+                return keys[row.set_no], row.distinct_estimate / row.total_records
+    return None, None
+
+
+def _may_be_minimal_key(columns: Sequence[Row], min_uniqueness: float) -> bool:
+    """Whether the columns can have enough combinations, and none has enough values alone."""
+    needed = min_uniqueness * columns[0].row_count
+    values = [column.distinct_estimate for column in columns]
+    only_times = all(column.is_time for column in columns)
+    return prod(values) >= needed and (len(values) == 1 or max(values) < needed) and not only_times
 
 
 def _label_profile(df: DataFrame) -> DataFrame:

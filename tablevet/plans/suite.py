@@ -1,34 +1,37 @@
 """Running the checks of one table together.
 
-A *report* is a DataFrame with one entry per check:
-
-* ``check_name``, and its ``position`` among the six checks;
-* ``status``: Passed, Failed, Skipped or Error;
-* ``checked_at`` and the ``row_count`` that was checked;
-* ``observed``: the number that decided the status, for the checks that can fail;
-* ``message``: why a check was skipped or could not run;
-* ``details`` as JSON text, and the same numbers as an array of ``metrics``.
-
-All six checks take one query and four scans, three of them over key or load columns alone.
+A *report* is a DataFrame with one row per check: the fields of ``checks.Entry`` and the time of
+the run, ``checked_at``. All six checks take four scans however many columns the table has, and
+three of those read only the key or the load column.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
-from tablevet.errors import QUERY_FAILURES, describe
-from tablevet.operators.frames import union_all
+from tablevet.errors import QUERY_FAILURES, EmptyScopeError, describe
+from tablevet.functions.sql import quoted
+from tablevet.operators.frames import small_frame, union_all
 from tablevet.plans.checks import (
     CHECK_NAMES,
     COLUMN_CHECKS,
+    ENTRY_COLUMNS,
     LUD_DENSITY,
+    Entry,
     check_entries,
-    error_entries,
+    error_entry,
 )
+from tablevet.plans.parallel import in_parallel
 from tablevet.sources.catalog import read_table
 from tablevet.sources.scope import Partition, apply_scope, require_rows
 
+REPORT_COLUMNS = f"{ENTRY_COLUMNS}, checked_at TIMESTAMP"
+
 
 def check_table(
     spark: SparkSession,
@@ -56,58 +59,67 @@ def check_table(
 def run_checks(df: DataFrame, spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES) -> DataFrame:
     """Run the checks now and return their report, which can be read again at no cost.
 
-    If the combined query breaks, each check is tried alone, and only those that break again
-    are reported as Error.
+    The scans run side by side as separate queries, so one that breaks costs the others nothing.
 
     Raises:
         TableLoadError: if there are no rows or they cannot be read.
     """
-    try:
-        report = _settled(plan_checks(df, spec, checks))
-    except QUERY_FAILURES:
-        report = union_all(_run_alone(df, spec, name) for name in _selected(spec, checks))
-    if report.where("row_count > 0").isEmpty():
+    spark, scans, started = df.sparkSession, scans_of(spec, checks), datetime.now(UTC)
+    results = in_parallel(spark, partial(run_scan, df, spec), scans, len(scans))
+    if not all(results):
+        raise EmptyScopeError
+    entries = sorted(chain(*results), key=lambda entry: entry.position)
+    if all(entry.row_count is None for entry in entries):
         require_rows(df)
-    return report
+    return small_frame(spark, [(*entry, started) for entry in entries], REPORT_COLUMNS)
 
 
 def plan_checks(
     df: DataFrame, spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The report as a lazy DataFrame, with entries of its own for each group of ``by``.
+    """The report as one lazy query, with entries of its own for each group of ``by``.
 
     A check that Spark cannot plan, say for a missing column, is reported as Error.
     """
-    names = _selected(spec, checks)
-    shared = [name for name in names if name in COLUMN_CHECKS]
-    scans = [[name] for name in names if name not in shared] + ([shared] if shared else [])
-    return union_all(_plan_scan(df, spec, scan, by) for scan in scans)
+    entries = union_all(_plan_scan(df, spec, names, by) for names in scans_of(spec, checks))
+    return entries.withColumn("checked_at", F.current_timestamp())
 
 
-def _selected(spec: CheckSpec, checks: Sequence[str]) -> list[str]:
+def scans_of(spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES) -> list[tuple[str, ...]]:
+    """The checks that apply, grouped by the scan that answers them, the widest scan first."""
     possible = [name for name in CHECK_NAMES if name != LUD_DENSITY or spec.has_load_column]
-    selected = [name for name in possible if name in checks]
-    if not selected or not set(checks) <= set(CHECK_NAMES):
+    names = [name for name in possible if name in checks]
+    if not names or not set(checks) <= set(CHECK_NAMES):
         raise ValueError(f"choose checks among {possible}, got {checks!r}")
-    return selected
+    shared = tuple(name for name in names if name in COLUMN_CHECKS)
+    return ([shared] if shared else []) + [(name,) for name in names if name not in shared]
 
 
-def _plan_scan(df: DataFrame, spec: CheckSpec, names: list[str], by: Sequence[str]) -> DataFrame:
+def run_scan(df: DataFrame, spec: CheckSpec, names: Sequence[str]) -> list[Entry]:
+    """The entries of one scan. If it breaks, its checks are tried apart to find those at fault."""
     try:
-        return check_entries(df, spec, names, by)
+        return [Entry(*row) for row in check_entries(df, spec, names, ()).collect()]
     except QUERY_FAILURES as error:
         if len(names) == 1:
-            return error_entries(df, names[0], describe(error), by)
-        return union_all(_plan_scan(df, spec, part, by) for part in (names[:1], names[1:]))
+            return [error_entry(names[0], describe(error))]
+        return run_scan(df, spec, names[:1]) + run_scan(df, spec, names[1:])
 
 
-def _run_alone(df: DataFrame, spec: CheckSpec, name: str) -> DataFrame:
+def _plan_scan(
+    df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
+) -> DataFrame:
     try:
-        return _settled(plan_checks(df, spec, [name]))
+        return check_entries(df, spec, names, by)
     except QUERY_FAILURES as error:
-        return _settled(error_entries(df, name, describe(error)))
+        if len(names) == 1:
+            return _in_every_group(df, by, error_entry(names[0], describe(error)))
+        return union_all(_plan_scan(df, spec, part, by) for part in (names[:1], names[1:]))
 
 
-def _settled(report: DataFrame) -> DataFrame:
-    """Compute a report of at most six entries and hold them in memory."""
-    return report.sparkSession.createDataFrame(report.toArrow().sort_by("position"))
+def _in_every_group(df: DataFrame, by: Sequence[str], entry: Entry) -> DataFrame:
+    single = small_frame(df.sparkSession, [entry], ENTRY_COLUMNS)
+    if not by:
+        return single
+    groups = df.select(*quoted(by)).distinct()
+    repeated = groups.withColumn("_entry", single.selectExpr("struct(*)").scalar())
+    return repeated.select(*quoted(by), "_entry.*")

@@ -1,8 +1,7 @@
 """Reading JSON lines strictly against a declared schema.
 
-Spark's JSON reader forgives too much for a quality check: it takes a number for a string and
-ignores whatever follows the first object on a line. Here each declared field is first read as a
-variant, which keeps its JSON type, and must then fit the declared type.
+Spark's JSON reader forgives too much for a quality check. It takes a number for a string, reads
+dates loosely, and ignores whatever follows the first object on a line.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,10 @@ BLANK = "blank"
 MALFORMED = "malformed"
 PARSED = "parsed"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'corrupt')"
+)
 _WHITE_SPACE = r"(?U)^\s*+\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -26,51 +28,54 @@ def parse_json_lines(lines: DataFrame, body_column: str, schema: T.StructType) -
     JSON object whose declared fields fit their types or are null or absent; other fields are
     ignored. Any other line is ``malformed``. The fields are null unless the line is parsed.
 
-    Fields may be text, booleans, numbers, or dates written as YYYY-MM-DD.
+    Fields may be of the types string, boolean, int, bigint, double, and date as YYYY-MM-DD.
     """
     body = quote(body_column)
-    variants = ", ".join(f"{name}: VARIANT" for name in quoted([*schema.names, "_end"]))
-    # Read inside an array and followed by a marker, a line must be exactly one value. The marker
-    # holds the line's own hash, so nothing in the line can pose as it.
-    wrapped = f"""concat('[', {body}, ',{{"_end":', xxhash64({body}), '}}]')"""
-    parts = f"from_json({wrapped}, {literal(f'ARRAY<STRUCT<{variants}>>')}, {_STRICT})"
+    # Read as the middle of three array entries, a line must be exactly one value. The other two
+    # hold the line's own hash, so nothing in the line can pose as them.
+    mark = f"""concat('{{"_mark":', xxhash64({body}), '}}')"""
+    wrapped = f"""concat('{{"parts":[', {mark}, ',', {body}, ',', {mark}, ']}}')"""
+    members = ", ".join(f"{quote(field.name)}: {_read_as(field.dataType)}" for field in schema)
+    wrapper = f"parts ARRAY<STRUCT<{members}, _mark: BIGINT>>, corrupt STRING"
     one_object = (
-        "size(_parts) = 2 AND get(_parts, 0) IS NOT NULL"
-        f" AND try_cast(get(_parts, 1)._end AS BIGINT) = xxhash64({body})"
-    )
-    values = {field.name: f"get(_parts, 0).{quote(field.name)}" for field in schema}
-    typed = {field.name: _typed(values[field.name], field.dataType) for field in schema}
-    misfit = any_of(
-        f"{value} IS NOT NULL AND NOT is_variant_null({value}) AND {quote(name)} IS NULL"
-        for name, value in values.items()
+        "_json.corrupt IS NULL AND get(_json.parts, 1) IS NOT NULL"
+        f" AND _json.parts._mark <=> array(xxhash64({body}), NULL, xxhash64({body}))"
     )
+    raw = {quote(field.name): f"get(_json.parts, 1).{quote(field.name)}" for field in schema}
+    typed = [f"{_typed(raw[quote(f.name)], f.dataType)} AS {quote(f.name)}" for f in schema]
+    misfit = any_of(f"{name} IS NULL AND string({value}) IS NOT NULL" for name, value in raw.items())
     outcome = (
-        f"CASE WHEN {body} IS NULL OR {body} RLIKE {literal(_WHITE_SPACE)} THEN '{BLANK}'"
-        f" WHEN {one_object} AND NOT {misfit} THEN '{PARSED}' ELSE '{MALFORMED}' END"
+        f"CASE WHEN {one_object} AND NOT {misfit} THEN '{PARSED}'"
+        f" WHEN {body} IS NULL OR {body} RLIKE {literal(_WHITE_SPACE)} THEN '{BLANK}'"
+        f" ELSE '{MALFORMED}' END"
     )
     return (
-        lines.selectExpr("*", f"{parts} AS _parts")
-        .selectExpr("*", *[f"{value} AS {quote(name)}" for name, value in typed.items()])
+        lines.selectExpr("*", f"from_json({wrapped}, {literal(wrapper)}, {_OPTIONS}) AS _json")
+        .selectExpr("*", *typed)
         .selectExpr("*", f"{outcome} AS line_outcome")
         .selectExpr(
             *quoted(lines.columns),
-            *[f"IF(line_outcome = '{PARSED}', {name}, NULL) AS {name}" for name in quoted(typed)],
+            *[f"IF(line_outcome = '{PARSED}', {name}, NULL) AS {name}" for name in raw],
             "line_outcome",
         )
     )
 
 
-def _typed(variant: str, dtype: T.DataType) -> str:
-    """The variant as the declared type, or null if it is another kind of value or out of range."""
-    kind = f"schema_of_variant({variant})"
-    if isinstance(dtype, T.StringType | T.BooleanType):
-        fits = f"{kind} = '{dtype.typeName().upper()}'"
-    elif isinstance(dtype, T.IntegralType):
-        fits = f"{kind} = 'BIGINT'"
-    elif isinstance(dtype, T.FractionalType):
-        fits = f"substring_index({kind}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    elif isinstance(dtype, T.DateType):
-        fits = f"try_cast({variant} AS STRING) RLIKE {literal(_ISO_DATE)}"
-    else:
-        raise ValueError(f"JSON fields of type {dtype.simpleString()} are not supported")
-    return f"IF({fits}, try_cast({variant} AS {dtype.simpleString()}), NULL)"
+def _read_as(dtype: T.DataType) -> str:
+    """The type in which to parse a field. A variant remembers whether it was a JSON string."""
+    if isinstance(dtype, T.StringType):
+        return "VARIANT"
+    if isinstance(dtype, T.DateType):
+        return "STRING"
+    if isinstance(dtype, T.BooleanType | T.IntegerType | T.LongType | T.DoubleType):
+        return dtype.simpleString()
+    raise ValueError(f"JSON fields of type {dtype.simpleString()} are not supported")
+
+
+def _typed(raw: str, dtype: T.DataType) -> str:
+    """A parsed field in its declared type, or null if it does not fit."""
+    if isinstance(dtype, T.StringType):
+        return f"IF(schema_of_variant({raw}) = 'STRING', string({raw}), NULL)"
+    if isinstance(dtype, T.DateType):
+        return f"IF({raw} RLIKE {literal(_ISO_DATE)}, try_cast({raw} AS DATE), NULL)"
+    return raw

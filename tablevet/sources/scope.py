@@ -65,7 +65,7 @@ def require_rows(df: DataFrame) -> int:
     except QUERY_FAILURES as error:
         raise UnreadableTableError(f"Cannot read the table: {describe(error)}") from error
     if row_count == 0:
-        raise EmptyScopeError("No row is in scope")
+        raise EmptyScopeError
     return row_count
 
 

@@ -75,7 +75,7 @@ class Monitor(ABC):
         self.start(rows, availableNow=True).awaitTermination()
         if not Files(self.spark).names_in(f"{self.path}/checkpoint/commits"):
             # No batch has ever run. An empty one gives readers empty results instead of none.
-            self.store(small_frame(self.spark, [], self.transform(rows).schema.toDDL()), -1)
+            self.store(small_frame(self.spark, [], self.transform(rows).schema), -1)
         return self.read()
 
 

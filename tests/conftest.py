@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tablevet.operators.frames import small_frame
+from tests.awkward import awkward_rows, write_warehouse
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -46,3 +49,20 @@ def setting(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(data_root, tmp_path_factory):
+    return write_warehouse(tmp_path_factory.mktemp("awkward"), data_root / "sf0.001", awkward_rows())
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def warehouse(request, data_root, awkward_folder):
+    """The folder of a warehouse: once the realistic sample, once the made-up awkward one."""
+    return str(data_root / "sf0.01" if request.param == "sample" else awkward_folder)
+
+
+@pytest.fixture
+def frame(spark):
+    """Makes a DataFrame from a schema and rows."""
+    return lambda schema, rows: small_frame(spark, rows, schema)

@@ -1,13 +1,30 @@
 """Comparing results and inspecting plans."""
 
+import importlib
 import math
+import pkgutil
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
+
+from tablevet import metering
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def find_job(name):
+    """The warehouse job of that name."""
+    modules = pkgutil.iter_modules(metering.__path__, f"{metering.__name__}.")
+    found = (getattr(importlib.import_module(module.name), name, None) for module in modules)
+    return next(job for job in found if callable(job))
+
+
+def table_rows(folder, name):
+    """The rows of a warehouse table as dictionaries."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
 def warehouse_views(folder):
     """A DuckDB connection with a view for each Parquet table in the folder."""
     connection = duckdb.connect()

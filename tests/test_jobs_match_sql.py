@@ -1,25 +1,14 @@
 """Every warehouse job that SQL can state returns what that SQL returns."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from tablevet import metering
 from tablevet.metering.restated import statements
-from tests.support import assert_matches_sql, warehouse_views
+from tests.support import assert_matches_sql, find_job, warehouse_views
 
 STATEMENTS = statements()
 
 
-def find_job(name):
-    modules = pkgutil.iter_modules(metering.__path__, f"{metering.__name__}.")
-    found = (getattr(importlib.import_module(module.name), name, None) for module in modules)
-    return next(job for job in found if callable(job))
-
-
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_on_the_sample_warehouse(spark, data_root, name, size):
-    folder = data_root / size
-    assert_matches_sql(find_job(name)(spark, str(folder)), warehouse_views(folder).sql(STATEMENTS[name]))
+def test_job_matches_its_sql(spark, warehouse, name):
+    expected = warehouse_views(warehouse).sql(STATEMENTS[name])
+    assert_matches_sql(find_job(name)(spark, warehouse), expected)
