@@ -48,12 +48,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             checks=args.checks,
             limits=Limits(args.max_null_pct, args.lookback, args.min_ratio),
         )
-    except (ValueError, TableLoadError, *QUERY_FAILURES) as error:
+        emit_json(report, args.output)
+    except (ValueError, OSError, TableLoadError, *QUERY_FAILURES) as error:
         _log.error("%s", describe(error))
         return EXIT_NOT_CHECKED
     _log.info("Checked %s in %.1f s", args.table_name, time.monotonic() - started)
 
-    emit_json(report, args.output)
     faults = report.where(report.status.isin(rules.FAILED, rules.ERROR))
     return EXIT_CHECKS_FAILED if args.strict and not faults.isEmpty() else EXIT_OK
 

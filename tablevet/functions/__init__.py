@@ -3,5 +3,5 @@
 The checks derive several expressions from every column of a table. They are put together as
 SQL text because a whole expression then reaches the JVM in one call, where the ``Column`` API
 makes several calls per operator and takes seconds on a wide table. Names enter that text only
-through ``sql.quote`` and ``sql.literal``.
+through the quoting functions of ``sql``, and data values never do.
 """

@@ -75,7 +75,7 @@ def _in_lanes(df: DataFrame, on: Sequence[str], hot_keys: DataFrame, lane: str)
 
 
 def _hash_of(fields: Sequence[Field]) -> Column:
-    return F.xxhash64(*[field.sql for field in fields])
+    return F.xxhash64(*[F.expr(field.sql) for field in fields])
 
 
 def _size_in_bytes(df: DataFrame) -> int:

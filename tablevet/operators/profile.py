@@ -137,20 +137,22 @@ def _across(
 def _stacked(
     df: DataFrame, fields: dict[int, Field], measures: Measures, by: Sequence[str]
 ) -> DataFrame:
-    shared = measures(_as_cell(next(iter(fields.values()))))
-    cells = array(field.sql for field in fields.values())
-    return (
-        df.selectExpr(*quoted(by), f"{cells} AS _cells")
-        .selectExpr(*quoted(by), "posexplode(_cells) AS (_position, _cell)")
-        .groupBy(*quoted(by), "_position")
-        .agg(*named(row_count="count(1)", **shared))
-        .selectExpr(
-            *quoted(by),
-            f"{array(map(str, fields))}[_position] AS column_no",
-            f"{name_at(fields.values(), '_position')} AS column_name",
-            "row_count",
-            *shared,
-        )
+    shared = {"row_count": "count(1)"} | measures(_as_cell(next(iter(fields.values()))))
+    # Building the array in a step of its own keeps it out of the loop over the cells.
+    packed = df.selectExpr(*quoted(by), f"{array(f.sql for f in fields.values())} AS _cells")
+    cells = packed.selectExpr(*quoted(by), "posexplode(_cells) AS (_position, _cell)")
+    results = cells.groupBy(*quoted(by), "_position").agg(*named(**shared))
+    if not by:
+        # A table without rows has no cells to group, but each column still gets its result.
+        positions = f"explode(sequence(0, {len(fields) - 1}))"
+        of_nothing = cells.limit(0).agg(*named(**shared)).selectExpr(positions, "*")
+        either = results.union(of_nothing).groupBy("_position")
+        results = either.agg(*named(result="max_by(struct(*), row_count)")).select("result.*")
+    return results.selectExpr(
+        *quoted(by),
+        f"{array(map(str, fields))}[_position] AS column_no",
+        f"{name_at(fields.values(), '_position')} AS column_name",
+        *shared,
     )
 
 

@@ -1,8 +1,8 @@
 """Running the checks of one table together.
 
 A *report* is a DataFrame with one row per check: the fields of ``checks.Entry`` and the time of
-the run, ``checked_at``. All six checks take four scans however many columns the table has, and
-three of those read only the key or the load column.
+the run, ``checked_at``. All six checks take one pass over every column, two over the key columns
+and one over the load column.
 """
 
 from collections.abc import Sequence

@@ -28,15 +28,14 @@ def read_table(spark: SparkSession, table_schema: str, table_name: str) -> DataF
 def register_parquet(spark: SparkSession, table_schema: str, table_name: str, path: str) -> None:
     """Make Parquet files known to the catalog as an external table, without copying them.
 
-    A table that already has this name is kept, and only its list of files is refreshed.
+    A table that already has this name is kept, and only looked at again for new files.
     """
-    name = full_name(table_schema, table_name)
-    files = Files(spark)
-    if not spark.catalog.databaseExists(quote(table_schema)):
-        location = literal(files.absolute(fresh_folder(spark, "schema")))
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(table_schema)} LOCATION {location}")
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
+    name, files = full_name(table_schema, table_name), Files(spark)
+    if not spark.catalog.tableExists(name):
+        home = literal(files.absolute(fresh_folder(spark, "schema")))
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(table_schema)} LOCATION {home}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {literal(files.absolute(path))}")
+    if files.has_partitions(path):
+        spark.catalog.recoverPartitions(name)
     else:
-        location = literal(files.absolute(path))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {location}")
+        spark.catalog.refreshTable(name)

@@ -24,6 +24,11 @@ class Files:
         system, target = self._locate(path)
         return system.isFile(target)
 
+    def has_partitions(self, path: str) -> bool:
+        """True for a folder with ``column=value`` subfolders."""
+        system, target = self._locate(path)
+        return system.isDirectory(target) and bool(system.globStatus(target.suffix("/*=*")))
+
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder in sorted order; none if it does not exist."""
         system, target = self._locate(folder)

@@ -39,7 +39,7 @@ def in_partition(df: DataFrame, partition: Partition | None) -> Column:
     for name, wanted in (partition or {}).items():
         field = resolve_one(df, name)
         values = wanted if isinstance(wanted, list | tuple | set) else [wanted]
-        conditions.append(F.col(field.sql).isin([_as_value_of(field, value) for value in values]))
+        conditions.append(F.expr(field.sql).isin([_as_value_of(field, value) for value in values]))
     return reduce(and_, conditions, F.lit(True))
 
 
@@ -54,7 +54,7 @@ def split_newest_load(df: DataFrame, load_column: str) -> tuple[DataFrame, DataF
         newest = df.selectExpr(f"string(max({field.sql}))").first()[0]
     except QUERY_FAILURES as error:
         raise UnreadableTableError(f"Cannot find the newest load: {describe(error)}") from error
-    load, value = F.col(field.sql), F.lit(newest).cast(field.dtype)
+    load, value = F.expr(field.sql), F.lit(newest).cast(field.dtype)
     return df.where(load.isNull() | (load != value)), df.where(load == value)
 
 

@@ -47,9 +47,9 @@ class _CommitFolder:
 
     def superseded(self) -> list[str]:
         """Folders that no reader needs: replaced commits and the remains of stopped writes."""
-        live = [commit.folder for commit in self._commits()]
-        folders = [f"{self.path}/{name.string}" for name in self._commit_names()]
-        return [folder for folder in folders if live and folder < live[-1] and folder not in live]
+        commits = self._commits()
+        past = [name for name in self._commit_names() if int(name["number"]) < _next_number(commits)]
+        return sorted({f"{self.path}/{name.string}" for name in past} - {c.folder for c in commits})
 
     def _commit_names(self) -> list[re.Match]:
         return list(filter(None, map(_COMMIT_NAME.fullmatch, self._files.names_in(self.path))))

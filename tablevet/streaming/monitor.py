@@ -12,12 +12,13 @@ from pyspark.sql.types import StructType
 from tablevet.operators.frames import small_frame
 from tablevet.sources.files import Files
 
-# Keeps streaming state on disk and uploads only its changes. The default store holds it on the heap.
+# Keeps state on disk instead of the heap, uploads only its changes, and spares a read per write.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -1,25 +1,40 @@
 """Comparing results and inspecting plans."""
 
-import importlib
+import inspect
 import math
-import pkgutil
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 
-from tablevet import metering
+from tablevet.metering import (
+    changes,
+    keys,
+    measures,
+    nulls,
+    reports,
+    scopes,
+    skew,
+    streams,
+    volumes,
+    writes,
+)
+from tablevet.sources.files import Files
+
+# Every warehouse job by name.
+JOBS = {
+    name: job
+    for module in (changes, keys, measures, nulls, reports, scopes, skew, streams, volumes, writes)
+    for name, job in inspect.getmembers(module, inspect.isfunction)
+    if job.__module__ == module.__name__ and not name.startswith("_")
+}
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def find_job(name):
-    """The warehouse job of that name."""
-    modules = pkgutil.iter_modules(metering.__path__, f"{metering.__name__}.")
-    found = (getattr(importlib.import_module(module.name), name, None) for module in modules)
-    return next(job for job in found if callable(job))
-
-
 def table_rows(folder, name):
     """The rows of a warehouse table as dictionaries."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
@@ -57,6 +72,24 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(number):
+    """Stop the job when its n-th write has put down its files but not yet committed them."""
+    commits, create_text = count(1), Files.create_text
+
+    def create_or_stop(files, path, text):
+        if next(commits) == number:
+            raise Stopped
+        create_text(files, path, text)
+
+    with patch.object(Files, "create_text", create_or_stop):
+        yield
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.5e}" for value in row if isinstance(value, float)]

@@ -3,7 +3,7 @@
 import pytest
 
 from tablevet.metering.restated import statements
-from tests.support import assert_matches_sql, find_job, warehouse_views
+from tests.support import JOBS, assert_matches_sql, warehouse_views
 
 STATEMENTS = statements()
 
@@ -11,4 +11,4 @@ STATEMENTS = statements()
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_its_sql(spark, warehouse, name):
     expected = warehouse_views(warehouse).sql(STATEMENTS[name])
-    assert_matches_sql(find_job(name)(spark, warehouse), expected)
+    assert_matches_sql(JOBS[name](spark, warehouse), expected)
