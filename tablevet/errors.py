@@ -1,4 +1,8 @@
-"""Errors that the library raises."""
+"""Errors that the library raises, and its handling of those that Spark raises."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,6 +35,32 @@ class AuditError(RuntimeError):
 QUERY_FAILURES = (MissingColumnError, PySparkException, Py4JJavaError)
 
 
+class Attempt:
+    """A ``with`` block whose queries may fail. The code after it then finds their ``error``.
+
+    A cancelled job is not such a failure, and ends the run as it was meant to.
+    """
+
+    error: Exception | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, kind: type | None, error: Exception | None, traceback: object) -> bool:
+        self.error = error
+        return isinstance(error, QUERY_FAILURES) and "[SPARK_JOB_CANCELLED]" not in str(error)
+
+
+@contextmanager
+def reading(purpose: str) -> Iterator[None]:
+    """Turn the failure of a step before the checks into an ``UnreadableTableError``."""
+    with Attempt() as attempt:
+        yield
+    if attempt.error is not None:
+        message = f"Cannot {purpose}: {describe(attempt.error)}"
+        raise UnreadableTableError(message) from attempt.error
+
+
 def describe(error: Exception) -> str:
     """The message of an error, without the query plan or stack trace that Spark appends."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

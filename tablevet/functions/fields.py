@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tablevet.errors import MissingColumnError
-from tablevet.functions.sql import any_of, array, literal, reference, total
+from tablevet.functions.sql import any_of, array, column_path, literal, total
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def null_cells(fields: Iterable[Field]) -> str:
 
 
 def _top_level(column: T.StructField) -> Field:
-    return Field(column.name, reference(column.name), column.dataType)
+    return Field(column.name, column_path(column.name), column.dataType)
 
 
 def _name_folding(df: DataFrame) -> Callable[[str], str]:
@@ -115,7 +115,7 @@ def _follow_path(dtype: T.DataType, path: list[str], fold: Callable[[str], str])
             return None
         spelled.append(member.name)
         dtype = member.dataType
-    return Field(".".join(spelled), reference(*spelled), dtype)
+    return Field(".".join(spelled), column_path(*spelled), dtype)
 
 
 def _has_order(dtype: T.DataType) -> bool:

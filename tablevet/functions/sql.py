@@ -16,7 +16,7 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
-def reference(*path: str) -> str:
+def column_path(*path: str) -> str:
     """An expression that reads a column, or a field of one."""
     # Spark replaces ${name} with a setting, even inside quotes. An unset one, which it replaces
     # with nothing, keeps the dollar sign and the brace of a column's name apart until then.

@@ -20,8 +20,7 @@ class LatestRowTable:
     Args:
         arrival_order: columns by which the greatest row wins, the first of them deciding first.
         cluster_by: an expression over the *key* columns that assigns the buckets. Choose one on
-            which a load is narrow, such as the month of a date in the key. By default the whole
-            key is used, so that most merges touch every bucket.
+            which a load is narrow, such as the month of a date in the key.
         buckets: the most buckets to use. Like ``cluster_by``, it is fixed for a table's lifetime.
     """
 
@@ -31,15 +30,14 @@ class LatestRowTable:
         path: str,
         keys: Sequence[str],
         arrival_order: Sequence[str],
-        cluster_by: Column | None = None,
+        cluster_by: Column,
         buckets: int = 256,
     ) -> None:
         self.keys = keys
         self.arrival_order = arrival_order
         self.target = BucketedTable(spark, f"{path}/target")
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
-        cluster = quoted(keys) if cluster_by is None else [cluster_by]
-        self._bucket = F.pmod(F.xxhash64(*cluster), F.lit(buckets)).alias(BucketedTable.BUCKET)
+        self._bucket = F.pmod(F.xxhash64(cluster_by), F.lit(buckets)).alias(BucketedTable.BUCKET)
 
     def merge(self, rows: DataFrame, batch_name: str) -> None:
         """Insert new keys, update old ones, and quarantine the rows with a null key cell.

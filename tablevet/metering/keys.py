@@ -1,4 +1,4 @@
-"""Jobs on repeated keys, and on finding a key in the first place."""
+"""Jobs on repeated or unknown keys, and on finding a key in the first place."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tablevet.metering.warehouse import (
     readings,
     table,
 )
-from tablevet.operators import clusters, uniqueness
+from tablevet.operators import clusters, relations, uniqueness
 from tablevet.operators.key_search import candidate_keys
 from tablevet.plans.suggest import suggest_configs
 
@@ -55,6 +55,19 @@ def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.withColumnRenamed("plain_form", "plain_code")
 
 
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that have readings but are not among the supply accounts."""
+    accounts = table(spark, data_dir, "supply_accounts")
+    return relations.orphan_keys(readings(spark, data_dir), accounts, ["account_id"], "load_date")
+
+
+def key_dependency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters that the register lists under more than one account."""
+    register = table(spark, data_dir, "meter_snapshots")
+    violations = relations.dependency_violations(register, ["meter_code"], "account_id")
+    return violations.withColumnRenamed("usual_value", "usual_account_id")
+
+
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that belong to one holder, going by chains of shared emails and phone numbers."""
     accounts = table(spark, data_dir, "supply_accounts")

@@ -19,7 +19,7 @@ from tablevet.plans.configs import run_configs
 from tablevet.plans.history import ReportHistory, StoredReport
 from tablevet.plans.report import emit_json, metric_rows, text_rows
 from tablevet.plans.suite import check_table, plan_checks, run_checks
-from tablevet.sources.scope import Partition, split_newest_load
+from tablevet.sources.scope import split_newest_load
 from tablevet.sources.workspace import fresh_folder
 
 
@@ -30,14 +30,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the northern district, write ``report.json``, and return its entries."""
-    report = _check(spark, data_dir, "meter_readings", scopes.NORTH)
+    report = _check(spark, data_dir, "meter_readings", partition=scopes.NORTH)
     emit_json(report, f"{fresh_folder(spark, 'report')}/report.json")
     return text_rows(report).drop("message")
 
 
 def quality_report_scope_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three districts checked as one data set."""
-    return _metrics(_check(spark, data_dir, "meter_readings", scopes.WESTERN_DISTRICTS))
+    return _metrics(_check(spark, data_dir, "meter_readings", partition=scopes.WESTERN_DISTRICTS))
 
 
 def quality_report_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def quality_report_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report_subquery_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The March readings of estate accounts."""
-    return _metrics(run_checks(scopes.scope_expression(spark, data_dir), READINGS))
+    condition = scopes.ESTATES_IN_MARCH.format(schema=mount(spark, data_dir, "supply_accounts"))
+    return _metrics(_check(spark, data_dir, "meter_readings", where=condition, stage=True))
 
 
 def quality_report_partial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +114,9 @@ def check_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read().selectExpr("check_name", "run_no", violations, "status")
 
 
-def _check(
-    spark: SparkSession, data_dir: str, name: str, partition: Partition | None = None
-) -> DataFrame:
+def _check(spark: SparkSession, data_dir: str, name: str, **scope: object) -> DataFrame:
     spec, schema = TABLES[name], mount(spark, data_dir, name)
-    return check_table(spark, schema, name, spec.keys, spec.load_column, partition)
+    return check_table(spark, schema, name, spec.keys, spec.load_column, **scope)
 
 
 def _metrics(report: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from tablevet.sources.scope import apply_scope
 
 NORTH = {"district": "north"}
 WESTERN_DISTRICTS = {"district": ["west", "coast", "miller's vale"]}
+ESTATES_IN_MARCH = """
+    reading_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
+    AND account_id IN (SELECT account_id FROM {schema}.supply_accounts WHERE segment = 'estate')
+"""
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +32,7 @@ def scope_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The March readings of estate accounts: a condition that refers to another table."""
-    schema = mount(spark, data_dir, "supply_accounts")
-    condition = f"""
-        reading_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
-        AND account_id IN (SELECT account_id FROM {schema}.supply_accounts WHERE segment = 'estate')
-    """
+    condition = ESTATES_IN_MARCH.format(schema=mount(spark, data_dir, "supply_accounts"))
     return apply_scope(catalog_table(spark, data_dir, "meter_readings"), where=condition)
 
 

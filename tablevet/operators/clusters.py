@@ -9,16 +9,15 @@ with the logarithm of a chain's length.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from tablevet.functions.fields import resolve, resolve_one
 from tablevet.functions.sql import array, named, over, record
-from tablevet.operators.lookup import ROWS_PER_LANE, join_lookup
+from tablevet.operators.lookup import join_lookup
 from tablevet.sources.workspace import checkpointed
 
 
 def duplicate_clusters(
-    df: DataFrame, id_column: str, link_columns: Sequence[str], hub_degree: int = ROWS_PER_LANE
+    df: DataFrame, id_column: str, link_columns: Sequence[str], hub_degree: int = 10_000
 ) -> DataFrame:
     """``row_id``, ``cluster_id`` and ``cluster_size`` of each row that is linked to another.
 
@@ -31,8 +30,9 @@ def duplicate_clusters(
     """
     edges = checkpointed(_links(df, id_column, link_columns))
     while (shape := _shape(edges)).unsettled_nodes:
-        has_hubs = shape.max_degree > hub_degree
-        edges = checkpointed(_small_star(_large_star(edges, has_hubs), has_hubs))
+        edges = _large_star(edges, hub_degree if shape.most_neighbours > hub_degree else None)
+        edges = _small_star(edges, hub_degree if shape.most_smaller > hub_degree else None)
+        edges = checkpointed(edges)
 
     sizes = edges.groupBy("low").agg(*named(cluster_size="count(1) + 1"))
     members = join_lookup(edges, sizes, ["low"], "cluster_size")
@@ -58,31 +58,41 @@ def _links(df: DataFrame, id_column: str, link_columns: Sequence[str]) -> DataFr
 def _shape(edges: DataFrame) -> Row:
     """A node is settled if it is the centre of a star, or a leaf with a single edge."""
     nodes = _both_ways(edges).groupBy("node")
-    degrees = nodes.agg(*named(degree="count(1)", has_smaller="bool_or(neighbour < node)"))
+    degrees = nodes.agg(*named(neighbours="count(1)", smaller="count_if(neighbour < node)"))
     return degrees.selectExpr(
-        "count_if(has_smaller AND degree > 1) AS unsettled_nodes", "max(degree) AS max_degree"
+        "count_if(smaller > 0 AND neighbours > 1) AS unsettled_nodes",
+        "max(neighbours) AS most_neighbours",
+        "max(smaller) AS most_smaller",
     ).first()
 
 
-def _large_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _large_star(edges: DataFrame, hub_degree: int | None) -> DataFrame:
     """Point the larger neighbours of each node at the smallest node around it."""
-    pairs = _with_smallest_neighbour(_both_ways(edges), has_hubs).where("neighbour > node")
+    pairs = _with_smallest_neighbour(_both_ways(edges), hub_degree).where("neighbour > node")
     return pairs.selectExpr("neighbour AS high", "least(node, smallest) AS low")
 
 
-def _small_star(edges: DataFrame, has_hubs: bool) -> DataFrame:
+def _small_star(edges: DataFrame, hub_degree: int | None) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    pairs = _with_smallest_neighbour(edges.selectExpr("high AS node", "low AS neighbour"), has_hubs)
+    pairs = _with_smallest_neighbour(edges.toDF("node", "neighbour"), hub_degree)
     moved = "IF(neighbour = smallest, node, neighbour)"
     return pairs.selectExpr(f"{moved} AS high", "smallest AS low").distinct()
 
 
-def _with_smallest_neighbour(pairs: DataFrame, has_hubs: bool) -> DataFrame:
-    """A window is the cheaper way, but would put all the edges of a hub into one task."""
-    if not has_hubs:
-        return pairs.withColumn("smallest", F.expr(f"min(neighbour) {over(['node'])}"))
-    smallest = pairs.groupBy("node").agg(*named(smallest="min(neighbour)", degree="count(1)"))
-    return join_lookup(pairs, smallest, ["node"], "degree")
+def _with_smallest_neighbour(pairs: DataFrame, hub_degree: int | None) -> DataFrame:
+    """Add each node's ``smallest`` neighbour to its pairs. With no hubs, ``hub_degree`` is None.
+
+    A window would put all pairs of a hub into one task. So hubs are looked up instead, and each
+    of their pairs is made a window of its own.
+    """
+    if hub_degree is None:
+        return pairs.selectExpr("*", f"min(neighbour) {over(['node'])} AS smallest")
+    nodes = pairs.groupBy("node").agg(*named(of_hub="min(neighbour)", degree="count(1)"))
+    return (
+        join_lookup(pairs, nodes.where(f"degree > {hub_degree}"), ["node"], "degree", "left")
+        .selectExpr("*", "IF(of_hub IS NULL, NULL, neighbour) AS apart")
+        .selectExpr("*", f"coalesce(of_hub, min(neighbour) {over(['node', 'apart'])}) AS smallest")
+    )
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ranges that outliers do not distort. Only finite values count."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -121,12 +121,12 @@ class _KeptRange:
 
 
 def _kept_moments(counts: DataFrame, kept: Sequence[_KeptRange]) -> DataFrame:
-    def per_column(settings) -> str:
+    def per_column(settings: Iterable[float]) -> str:
         return f"{array(map(double, settings))}[column_no]"
 
     low, high = per_column(c.low for c in kept), per_column(c.high for c in kept)
     return (
-        counts.selectExpr("column_no", "count", f"IF(value BETWEEN {low} AND {high}, value, NULL) x")
+        counts.selectExpr("*", f"IF(value BETWEEN {low} AND {high}, value, NULL) AS x")
         .selectExpr(
             "*",
             "IF(x IS NULL, 0, count) AS weight",

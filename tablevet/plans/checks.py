@@ -1,4 +1,4 @@
-"""The six checks as lazy DataFrames of report entries. Where there are no rows there is no entry."""
+"""The six checks as lazy DataFrames of report entries. Without rows there are no entries."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -37,6 +37,9 @@ _SHORT_HISTORY = "Insufficient data for moving average calculation"
 # The checks that one aggregate over all columns answers together.
 COLUMN_CHECKS = (FIND_NULLS, CHECK_COMPLETENESS, VALUES_RANGE)
 
+# The checks that one frequency table answers together, if the key is a single column.
+KEY_CHECKS = (FIND_DUPLICATES, KEY_DENSITY)
+
 # The checks that fail on a count of violations, which is what they report as ``observed``.
 COUNTING_CHECKS = (FIND_DUPLICATES, FIND_NULLS, CHECK_COMPLETENESS)
 
@@ -84,14 +87,26 @@ class Entry(NamedTuple):
     metrics: Sequence[tuple[str, str, float]] = ()
 
 
+def scans_of(spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES) -> list[tuple[str, ...]]:
+    """Those of the checks that apply, grouped by the scan that answers them, the widest first."""
+    groups = [COLUMN_CHECKS]
+    groups += [KEY_CHECKS] if len(spec.keys) == 1 else [(name,) for name in KEY_CHECKS]
+    groups += [(LUD_DENSITY,)] if spec.has_load_column else []
+    scans = [tuple(name for name in group if name in checks) for group in groups]
+    if not any(scans) or not set(checks) <= set(CHECK_NAMES):
+        raise ValueError(f"choose checks among {sum(groups, ())}, got {checks!r}")
+    return [scan for scan in scans if scan]
+
+
 def check_entries(
-    df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
+    df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The entries of one check, or of several ``COLUMN_CHECKS``, from one scan."""
+    """The entries of checks that share a scan, for each group of ``by``."""
     if names[0] in COLUMN_CHECKS:
         return _column_entries(df, spec, names, by)
-    build = {FIND_DUPLICATES: _duplicates, KEY_DENSITY: _key_density, LUD_DENSITY: _load_density}
-    return build[names[0]](df, spec, by)
+    if names[0] in KEY_CHECKS:
+        return _key_entries(df, spec, names, by)
+    return _load_entries(df, spec, by)
 
 
 def error_entry(name: str, message: str) -> Entry:
@@ -121,18 +136,6 @@ def _entry(
     )
 
 
-def _duplicates(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFrame:
-    entry = _entry(
-        FIND_DUPLICATES,
-        rows="row_count",
-        status=rules.failed_if("duplicate_groups > 0"),
-        observed="duplicate_groups",
-        details=_json(duplicated_rows_count="duplicate_groups"),
-        metrics=_metrics("'*'", duplicated_rows_count="duplicate_groups"),
-    )
-    return _expand(key_violations(df, spec.keys, by), by, entry)
-
-
 def _column_entries(
     df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
@@ -194,21 +197,44 @@ def _ranges(among: str) -> str:
     )
 
 
-def _key_density(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFrame:
+def _key_entries(
+    df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    if KEY_DENSITY not in names:
+        counts = key_violations(df, spec.keys, by)
+        return _expand(counts, by, _duplicates("row_count", "duplicate_groups"))
     if not spec.keys:
         nothing = _json(key_density_details="CAST(map() AS MAP<STRING, STRING>)")
         return _aggregate(df, by, _entry(KEY_DENSITY, rows="count(1)", details=nothing))
+    entries = {
+        FIND_DUPLICATES: _duplicates("max(total_records)", "max(duplicate_groups)"),
+        KEY_DENSITY: _key_density(),
+    }
+    return _aggregate(density(df, spec.keys, by), by, *[entries[name] for name in names])
+
+
+def _duplicates(rows: str, repeated_keys: str) -> str:
+    return _entry(
+        FIND_DUPLICATES,
+        rows=rows,
+        status=rules.failed_if(f"{repeated_keys} > 0"),
+        observed=repeated_keys,
+        details=_json(duplicated_rows_count=repeated_keys),
+        metrics=_metrics("'*'", duplicated_rows_count=repeated_keys),
+    )
+
+
+def _key_density() -> str:
     as_text = record(**_DENSITY_DETAILS, total_records="string(total_records)")
-    entry = _entry(
+    return _entry(
         KEY_DENSITY,
         rows="max(total_records)",
         details=_json(key_density_details=_by_column(as_text)),
         metrics=_column_metrics("true", **_DENSITY_METRICS, total_records="total_records"),
     )
-    return _aggregate(density(df, spec.keys, by), by, entry)
 
 
-def _load_density(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFrame:
+def _load_entries(df: DataFrame, spec: CheckSpec, by: Sequence[str]) -> DataFrame:
     load = spec.load_column
     label = resolve_one(df, load).name if isinstance(load, str) else df.select(load).columns[0]
     moving_average = record(

@@ -10,7 +10,6 @@ same settings serve a staging copy and production.
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cache, reduce
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
-from tablevet.errors import QUERY_FAILURES, EmptyScopeError, TableLoadError, describe
+from tablevet.errors import Attempt, EmptyScopeError, TableLoadError, describe, reading
 from tablevet.operators.frames import small_frame
 from tablevet.plans.checks import LUD_DENSITY, Entry, check_entries, error_entry
 from tablevet.plans.parallel import in_parallel
@@ -112,7 +111,8 @@ def _guard(
     @cache
     def open_scope(table_schema: str, table_name: str, column: str | None, values: tuple) -> _Scope:
         table = open_table(table_schema, table_name)
-        return _Scope(table, in_partition(table, None if column is None else {column: values}))
+        with reading("apply the scope"):
+            return _Scope(table, in_partition(table, None if column is None else {column: values}))
 
     runs = [_bind(settings, open_scope, limits) for settings in configs.collect()]
     by_table = defaultdict(list)
@@ -134,7 +134,7 @@ def _bind(settings: Row, open_scope: Callable[..., _Scope], limits: Limits) -> _
         )
     except ValueError as error:
         return _Run(settings.config_id, "invalid", describe(error))
-    except (TableLoadError, *QUERY_FAILURES) as error:
+    except TableLoadError as error:
         return _Run(settings.config_id, "unreadable", describe(error))
     return _Run(settings.config_id, "ready", spec=spec, scope=scope)
 
@@ -142,19 +142,17 @@ def _bind(settings: Row, open_scope: Callable[..., _Scope], limits: Limits) -> _
 def _count_rows(runs: Sequence[_Run]) -> None:
     """Count the scopes of one table together, and one by one if that scan breaks."""
     scopes = _scopes_of(runs)
-    try:
+    with Attempt() as attempt:
         counts = _in_any(scopes).agg(*[F.count_if(scope.condition) for scope in scopes]).first()
-    except QUERY_FAILURES as error:
-        for run in runs:
-            if len(scopes) > 1:
-                _count_rows([run])
-            else:
-                run.outcome, run.message = "unreadable", describe(error)
-        return
     for run in runs:
-        run.row_count = counts[scopes.index(run.scope)]
-        if run.row_count == 0:
-            run.outcome, run.message = "empty", describe(EmptyScopeError())
+        if attempt.error is None:
+            run.row_count = counts[scopes.index(run.scope)]
+            if run.row_count == 0:
+                run.outcome, run.message = "empty", describe(EmptyScopeError())
+        elif len(scopes) > 1:
+            _count_rows([run])
+        else:
+            run.outcome, run.message = "unreadable", describe(attempt.error)
 
 
 def _scan_scopes(
@@ -162,7 +160,7 @@ def _scan_scopes(
 ) -> dict[_Scope, list[Entry]]:
     """One scan for several scopes of a table. If it breaks, each scope gets a scan of its own."""
     if len(scopes) > 1:
-        with suppress(*QUERY_FAILURES):
+        with Attempt():
             return _scan_together(scopes, spec, names)
     return {scope: run_scan(_in_any([scope]), spec, names) for scope in scopes}
 

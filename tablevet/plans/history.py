@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.functions import numbers
 from tablevet.functions.fields import resolve, resolve_one
-from tablevet.functions.sql import named, over, quote
-from tablevet.operators.loads import with_load_value
-from tablevet.operators.lookup import join_lookup
+from tablevet.functions.sql import over
+from tablevet.operators.loads import dated_rows, with_load_value
 from tablevet.operators.profile import column_profile
 from tablevet.operators.ranges import judge_metrics
 from tablevet.operators.sketches import key_sketches, rolling_distinct_keys
 from tablevet.plans.checks import CHECK_NAMES, COUNTING_CHECKS
 from tablevet.plans.suite import plan_checks, run_checks
+from tablevet.sources.scope import apply_scope
 from tablevet.sources.stored import KeyedTable
 
 
@@ -29,7 +29,7 @@ class StoredReport:
     def run(self, df: DataFrame, run_no: int, checks: Sequence[str] = CHECK_NAMES) -> None:
         """Run the named checks on ``df`` and store their entries under ``run_no``."""
         report = run_checks(df, self.spec, checks)
-        self.entries.put(report.withColumn("run_no", F.lit(run_no)).coalesce(1))
+        self.entries.put(report.withColumn("run_no", F.lit(run_no)))
 
     def read(self) -> DataFrame:
         """The report, with the ``run_no`` that last wrote each entry."""
@@ -53,21 +53,23 @@ class ReportHistory:
     def check(self, df: DataFrame) -> None:
         """Check every load in ``df`` in one query, replacing the entries it may already have."""
         load = resolve_one(df, self.spec.load_column)
-        reports = plan_checks(df.where(f"{load.sql} IS NOT NULL"), self.spec, self.checks, [load.name])
+        dated = df.where(f"{load.sql} IS NOT NULL")
+        reports = plan_checks(dated, self.spec, self.checks, by=[load.name])
         self.entries.put(reports.withColumnRenamed(load.name, "load_value"))
 
-    def backfill(self, df: DataFrame) -> None:
-        """Check the loads in ``df`` that have no entries yet.
+    def backfill(self, df: DataFrame, loads_per_step: int = 100) -> None:
+        """Check the loads in ``df`` that have no entries yet, oldest first.
 
-        A call stores all of its entries or none. A long history can be worked off in stretches
-        of loads, and after a stop the same calls skip whatever is done.
+        Each step reads only its own loads, and stores all of their entries or none. After a stop,
+        the same call goes on with the first step that was not stored.
         """
-        if self.entries.exists():
-            load = resolve_one(df, self.spec.load_column).name
-            done = self.entries.read().groupBy(F.expr(f"load_value AS {quote(load)}"))
-            sizes = done.agg(*named(_rows="max(row_count)"))
-            df = join_lookup(df, sizes, [load], "_rows", "left_anti")
-        self.check(df)
+        while step := self._oldest_unchecked(df, loads_per_step):
+            self.check(apply_scope(df, {self.spec.load_column: step}))
+            if len(step) < loads_per_step:
+                break
+        if not self.entries.exists():
+            # A table without loads has an empty history, which is not the same as none.
+            self.check(df.limit(0))
 
     def read(self) -> DataFrame:
         """The entries with ``previous_status`` and ``status_since``, the load where it began."""
@@ -79,6 +81,13 @@ class ReportHistory:
             .selectExpr("*", f"max({changed_at}) {timeline} AS status_since")
         )
 
+    def _oldest_unchecked(self, df: DataFrame, how_many: int) -> list[str]:
+        loads = dated_rows(df, self.spec.load_column).select("load_value").distinct()
+        if self.entries.exists():
+            loads = loads.join(self.entries.read(), "load_value", "left_anti")
+        oldest = loads.orderBy("load_value").limit(how_many)
+        return [row[0] for row in oldest.selectExpr("string(load_value)").collect()]
+
 
 class MetricHistory:
     """Completeness and ranges per load, from which those of the whole table follow."""
@@ -115,7 +124,9 @@ class MetricHistory:
 class KeySketchHistory:
     """A sketch of each load's keys, from which the distinct keys of any span of loads follow."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], load_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], load_column: str
+    ) -> None:
         self.keys = keys
         self.load_column = load_column
         self.sketches = KeyedTable(spark, path, ["load_value"])

@@ -152,7 +152,8 @@ def _label_profile(df: DataFrame) -> DataFrame:
     """The columns that are short, well filled and not constant, with what the roles depend on."""
 
     def measures(field: Field) -> dict[str, str]:
-        spells_days = f"bool_and({field.as_text} RLIKE {literal(_DAY)})"
+        text = field.as_text
+        spells_days = f"bool_and(octet_length({text}) IN (8, 10) AND {text} RLIKE {literal(_DAY)})"
         return {
             "null_count": f"count(1) - count({field.sql})",
             "longest": f"max(octet_length({field.sql}))" if field.is_text else "0",

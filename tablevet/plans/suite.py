@@ -14,21 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
-from tablevet.errors import QUERY_FAILURES, EmptyScopeError, describe
+from tablevet.errors import Attempt, EmptyScopeError, describe
 from tablevet.functions.sql import quoted
 from tablevet.operators.frames import small_frame, union_all
 from tablevet.plans.checks import (
     CHECK_NAMES,
-    COLUMN_CHECKS,
     ENTRY_COLUMNS,
-    LUD_DENSITY,
     Entry,
     check_entries,
     error_entry,
+    scans_of,
 )
 from tablevet.plans.parallel import in_parallel
 from tablevet.sources.catalog import read_table
-from tablevet.sources.scope import Partition, apply_scope, require_rows
+from tablevet.sources.scope import Partition, apply_scope, require_rows, stage_scope
 
 REPORT_COLUMNS = f"{ENTRY_COLUMNS}, checked_at TIMESTAMP"
 
@@ -44,16 +43,20 @@ def check_table(
     where: str | Column | None = None,
     checks: Sequence[str] = CHECK_NAMES,
     limits: Limits = DEFAULT_LIMITS,
+    stage: bool = False,
 ) -> DataFrame:
     """Check a catalog table, or the part of it that ``partition`` and ``where`` select.
 
+    Set ``stage`` if those rows take a join to produce, because of a subquery or a view. They are
+    then written to the shared folder first, so that the join runs once and not for every scan.
+
     Raises:
         ValueError: if a name is not text or the key is not a list of names.
         TableLoadError: if the table cannot be read or no row is in scope.
     """
     spec = CheckSpec(key_columns, lud_column, limits)
     rows = apply_scope(read_table(spark, table_schema, table_name), partition, where)
-    return run_checks(rows, spec, checks)
+    return run_checks(stage_scope(rows) if stage else rows, spec, checks)
 
 
 def run_checks(df: DataFrame, spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES) -> DataFrame:
@@ -85,35 +88,23 @@ def plan_checks(
     return entries.withColumn("checked_at", F.current_timestamp())
 
 
-def scans_of(spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES) -> list[tuple[str, ...]]:
-    """The checks that apply, grouped by the scan that answers them, the widest scan first."""
-    possible = [name for name in CHECK_NAMES if name != LUD_DENSITY or spec.has_load_column]
-    names = [name for name in possible if name in checks]
-    if not names or not set(checks) <= set(CHECK_NAMES):
-        raise ValueError(f"choose checks among {possible}, got {checks!r}")
-    shared = tuple(name for name in names if name in COLUMN_CHECKS)
-    return ([shared] if shared else []) + [(name,) for name in names if name not in shared]
-
-
 def run_scan(df: DataFrame, spec: CheckSpec, names: Sequence[str]) -> list[Entry]:
     """The entries of one scan. If it breaks, its checks are tried apart to find those at fault."""
-    try:
-        return [Entry(*row) for row in check_entries(df, spec, names, ()).collect()]
-    except QUERY_FAILURES as error:
-        if len(names) == 1:
-            return [error_entry(names[0], describe(error))]
-        return run_scan(df, spec, names[:1]) + run_scan(df, spec, names[1:])
+    with Attempt() as attempt:
+        return [Entry(*row) for row in check_entries(df, spec, names).collect()]
+    if len(names) == 1:
+        return [error_entry(names[0], describe(attempt.error))]
+    return run_scan(df, spec, names[:1]) + run_scan(df, spec, names[1:])
 
 
 def _plan_scan(
     df: DataFrame, spec: CheckSpec, names: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    try:
+    with Attempt() as attempt:
         return check_entries(df, spec, names, by)
-    except QUERY_FAILURES as error:
-        if len(names) == 1:
-            return _in_every_group(df, by, error_entry(names[0], describe(error)))
-        return union_all(_plan_scan(df, spec, part, by) for part in (names[:1], names[1:]))
+    if len(names) == 1:
+        return _in_every_group(df, by, error_entry(names[0], describe(attempt.error)))
+    return union_all(_plan_scan(df, spec, part, by) for part in (names[:1], names[1:]))
 
 
 def _in_every_group(df: DataFrame, by: Sequence[str], entry: Entry) -> DataFrame:

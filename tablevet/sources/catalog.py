@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.errors import QUERY_FAILURES, UnreadableTableError, describe
+from tablevet.errors import reading
 from tablevet.functions.sql import literal, quote
 from tablevet.sources.files import Files
 from tablevet.sources.workspace import fresh_folder
@@ -19,10 +19,8 @@ def full_name(table_schema: str, table_name: str) -> str:
 def read_table(spark: SparkSession, table_schema: str, table_name: str) -> DataFrame:
     """All columns of a catalog table or view."""
     name = full_name(table_schema, table_name)
-    try:
+    with reading(f"read {name}"):
         return spark.table(name)
-    except QUERY_FAILURES as error:
-        raise UnreadableTableError(f"Cannot read {name}: {describe(error)}") from error
 
 
 def register_parquet(spark: SparkSession, table_schema: str, table_name: str, path: str) -> None:
@@ -34,7 +32,8 @@ def register_parquet(spark: SparkSession, table_schema: str, table_name: str, pa
     if not spark.catalog.tableExists(name):
         home = literal(files.absolute(fresh_folder(spark, "schema")))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(table_schema)} LOCATION {home}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION {literal(files.absolute(path))}")
+        location = literal(files.absolute(path))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {location}")
     if files.has_partitions(path):
         spark.catalog.recoverPartitions(name)
     else:

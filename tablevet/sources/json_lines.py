@@ -43,7 +43,7 @@ def parse_json_lines(lines: DataFrame, body_column: str, schema: T.StructType) -
     )
     raw = {quote(field.name): f"get(_json.parts, 1).{quote(field.name)}" for field in schema}
     typed = [f"{_typed(raw[quote(f.name)], f.dataType)} AS {quote(f.name)}" for f in schema]
-    misfit = any_of(f"{name} IS NULL AND string({value}) IS NOT NULL" for name, value in raw.items())
+    misfit = any_of(f"{name} IS NULL AND string({raw[name]}) IS NOT NULL" for name in raw)
     outcome = (
         f"CASE WHEN {one_object} AND NOT {misfit} THEN '{PARSED}'"
         f" WHEN {body} IS NULL OR {body} RLIKE {literal(_WHITE_SPACE)} THEN '{BLANK}'"

@@ -7,8 +7,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablevet.errors import QUERY_FAILURES, EmptyScopeError, UnreadableTableError, describe
+from tablevet.errors import EmptyScopeError, reading
 from tablevet.functions.fields import Field, resolve_one
+from tablevet.sources.workspace import fresh_folder
 
 Partition = Mapping[str, object]
 
@@ -22,11 +23,9 @@ def apply_scope(
     any Spark condition, and may hold subqueries over other tables. Both become plain filters,
     so Spark prunes partitions and row groups with them.
     """
-    try:
+    with reading("apply the scope"):
         scoped = df.where(in_partition(df, partition)) if partition else df
         return scoped if where is None else scoped.where(where)
-    except QUERY_FAILURES as error:
-        raise UnreadableTableError(f"Cannot apply the scope: {describe(error)}") from error
 
 
 def in_partition(df: DataFrame, partition: Partition | None) -> Column:
@@ -49,26 +48,35 @@ def split_newest_load(df: DataFrame, load_column: str) -> tuple[DataFrame, DataF
     The newest load is looked up once, now. Both parts then filter on a constant, so they prune
     partitions and keep their meaning if a newer load lands meanwhile.
     """
-    try:
+    with reading("find the newest load"):
         field = resolve_one(df, load_column)
         newest = df.selectExpr(f"string(max({field.sql}))").first()[0]
-    except QUERY_FAILURES as error:
-        raise UnreadableTableError(f"Cannot find the newest load: {describe(error)}") from error
     load, value = F.expr(field.sql), F.lit(newest).cast(field.dtype)
     return df.where(load.isNull() | (load != value)), df.where(load == value)
 
 
+def stage_scope(rows: DataFrame) -> DataFrame:
+    """The rows as a table of their own in the shared folder.
+
+    A join that ends in this write is also one whose hot keys Spark is free to split, which it is
+    not where an aggregate relies on the join's partitioning.
+    """
+    folder = fresh_folder(rows.sparkSession, "scope")
+    with reading("stage the scope"):
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def require_rows(df: DataFrame) -> int:
     """Count the rows, and raise if there are none or they cannot be read."""
-    try:
+    with reading("read the table"):
         row_count = df.count()
-    except QUERY_FAILURES as error:
-        raise UnreadableTableError(f"Cannot read the table: {describe(error)}") from error
     if row_count == 0:
         raise EmptyScopeError
     return row_count
 
 
 def _as_value_of(field: Field, value: object) -> Column:
-    constant = F.lit(value)
+    # No text can be read as a struct, list or map, and Spark would refuse even to try.
+    constant = F.lit(None if field.is_nested and isinstance(value, str) else value)
     return constant.try_cast(field.dtype) if isinstance(value, str) or field.is_text else constant

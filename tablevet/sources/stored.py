@@ -15,10 +15,9 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablevet.functions.sql import quoted
+from tablevet.functions.sql import named, quote, quoted
 from tablevet.sources.files import Files
 
 Audit = Callable[[DataFrame], None]
@@ -40,6 +39,7 @@ class _CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
+        self._known: dict[str, _Commit] = {}
 
     def exists(self) -> bool:
         """True once a write has finished."""
@@ -48,8 +48,10 @@ class _CommitFolder:
     def superseded(self) -> list[str]:
         """Folders that no reader needs: replaced commits and the remains of stopped writes."""
         commits = self._commits()
-        past = [name for name in self._commit_names() if int(name["number"]) < _next_number(commits)]
-        return sorted({f"{self.path}/{name.string}" for name in past} - {c.folder for c in commits})
+        being_written = _next_number(commits)
+        past = (name for name in self._commit_names() if int(name["number"]) < being_written)
+        folders = {f"{self.path}/{name.string}" for name in past}
+        return sorted(folders - {commit.folder for commit in commits})
 
     def _commit_names(self) -> list[re.Match]:
         return list(filter(None, map(_COMMIT_NAME.fullmatch, self._files.names_in(self.path))))
@@ -58,15 +60,21 @@ class _CommitFolder:
         """The newest commit that holds the full table and those after it, oldest first."""
         live = []
         for name in reversed(self._commit_names()):
-            folder = f"{self.path}/{name.string}"
-            if self._files.exists(f"{folder}/{_MARKER}"):
-                marker = json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
-                schema = StructType.fromJson(marker["schema"])
-                live.append(_Commit(int(name["number"]), folder, schema, marker["tag"]))
+            if commit := self._finished(name):
+                live.append(commit)
                 if name["kind"] == "full":
                     break
         return live[::-1]
 
+    def _finished(self, name: re.Match) -> _Commit | None:
+        """The commit in a folder, if it has its marker. Each marker is read only once."""
+        folder = f"{self.path}/{name.string}"
+        if folder not in self._known and self._files.exists(f"{folder}/{_MARKER}"):
+            marker = json.loads(self._files.read_text(f"{folder}/{_MARKER}"))
+            schema = StructType.fromJson(marker["schema"])
+            self._known[folder] = _Commit(int(name["number"]), folder, schema, marker["tag"])
+        return self._known.get(folder)
+
     def _readable_commits(self) -> list[_Commit]:
         if commits := self._commits():
             return commits
@@ -152,8 +160,9 @@ class KeyedTable(_CommitFolder):
         return self._scan(commits[-1].schema, [commit.folder for commit in commits])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.expr("max_by(struct(*), _commit) AS _entry")
-        return versions.groupBy(*quoted(self.keys)).agg(newest).select("_entry.*")
+        others = [name for name in versions.columns if name not in self.keys]
+        newest = named(**{name: f"max_by({quote(name)}, _commit)" for name in others})
+        return versions.groupBy(*quoted(self.keys)).agg(*newest).select(*quoted(versions.columns))
 
 
 class BucketedTable(_CommitFolder):

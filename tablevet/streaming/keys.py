@@ -19,7 +19,9 @@ class DuplicateKeyMonitor(Monitor):
 
     has_state_per_key = True
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], time_column: str
+    ) -> None:
         super().__init__(spark, path)
         self.keys = keys
         self.time_column = time_column

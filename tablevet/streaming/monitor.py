@@ -1,6 +1,7 @@
 """What all monitors share: reading a table as a stream, and running with a checkpoint."""
 
 import re
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def parquet_stream(
@@ -68,7 +70,8 @@ class Monitor(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.store)
         )
-        with _defaults(self.spark, _LARGE_STATE_SETTINGS if self.has_state_per_key else {}):
+        settings = _LARGE_STATE_SETTINGS if self.has_state_per_key else {}
+        with _STARTING, _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class BatchReportMonitor(Monitor):
             report = run_checks(batch, self.spec)
         except EmptyScopeError:
             report = plan_checks(batch, self.spec).limit(0)
-        self.reports.put(report.selectExpr(f"bigint({batch_id}) AS batch_id", "*").coalesce(1))
+        self.reports.put(report.selectExpr(f"bigint({batch_id}) AS batch_id", "*"))
 
     def read(self) -> DataFrame:
         return self.reports.read()

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NON_FINITE = [math.nan, math.inf, -math.inf]
-TEXTS = [None, "", " ", "\t\r\n", "N/A", " null\n", "unKnown", "é", "é", "😀", "￿"]
+TEXTS = [None, "", " ", "\t\r\n", "N/A", " null\n", "un\N{KELVIN SIGN}nown", "é", "e\u0301", "😀", "\uffff"]
 CODES = [None, "", "m-1", "M-1", " M-1 ", "M-1\t", "straße", "STRASSE", "STRAßE", "null", "😀"]
 DISTRICTS = ["north"] * 6 + ["west", "miller's vale", "North", "", None]
 NUMBERS = [None, "007", " +1.5E2 ", "-.5", "5.", "1e-3", "9", "10", "100"]
@@ -31,7 +31,7 @@ BODIES = [
     "{'meter_code': 'a'}",
     *[json.dumps({"meter_code": value}) for value in (5, True, ["a"], {"a": 1}, "", "é")],
     *[json.dumps({"sent_on": v}) for v in ("2025-02-30", "2025-3-1", "2025-03-01 ", 20250301, "")],
-    *[json.dumps({"attempts": value}) for value in (2**31 - 1, 2**31, -(2**31), 1.5, "1", "", True)],
+    *[json.dumps({"attempts": v}) for v in (2**31 - 1, 2**31, -(2**31), 1.5, "1", "", True)],
     *[json.dumps({"signal_pct": value}) for value in (1, 1e30, "1.5", "NaN", "", None, [1])],
 ]
 
@@ -52,10 +52,10 @@ def awkward_rows():
     readings = [_reading(rng, reading_id) for reading_id in range(900)]
     readings += [readings[0]] * 40 + rng.sample(readings, 30)
     long_text = "word " * 5000
-    documents = [None, None, "", "", "😀", "😀", "é", "é", long_text, long_text, long_text + "!"]
+    documents = [None, None, "", "", "😀", "😀", "é", "e\u0301", long_text, long_text, long_text + "!"]
     return {
         "meter_readings": readings,
-        "supply_accounts": [_account(rng, account_id) for account_id in rng.sample(range(-5, 95), 80)],
+        "supply_accounts": [_account(rng, no) for no in rng.sample(range(-5, 95), 80)],
         "account_meters": [
             {"account_id": pick([None, 9, 10]), "meter_code": pick(CODES)} for _ in range(40)
         ],
@@ -85,12 +85,14 @@ def _reading(rng, reading_id):
     pick = rng.choice
     day = date(2025, 2, 10) + timedelta(days=pick([n for n in range(45) if n not in (20, 21, 40)]))
     # Around two in the morning of a day on which that hour does not exist in New York.
-    arrival = datetime(2025, 3, 9, 2) + timedelta(minutes=30 * rng.randint(-6, 6), days=pick([0, 0, 1]))
+    delay = timedelta(minutes=30 * rng.randint(-6, 6), days=pick([0, 0, 1]))
+    arrival = datetime(2025, 3, 9, 2) + delay
+    nearby_days = [day - timedelta(lag) for lag in (-1, 0, 1, 2)]
     return {
         "reading_id": reading_id,
         "account_id": pick([None, -1, 9, 9, 9, 10, 10, 10, rng.randrange(90)]),
         "meter_code": pick(CODES),
-        "reading_date": pick([None, date(1970, 1, 1), *(day - timedelta(n) for n in (-1, 0, 1, 2))]),
+        "reading_date": pick([None, date(1970, 1, 1), *nearby_days]),
         "district": pick(DISTRICTS) if day.month == 3 else pick([*DISTRICTS, "silent"]),
         "channel": pick([None, "radio", "Radio"]),
         "firmware": pick(TEXTS),
@@ -110,7 +112,7 @@ def _reading(rng, reading_id):
 
 def _account(rng, account_id):
     def contact():
-        return rng.choice([None, "", f"contact {rng.randrange(25)}", f"contact {rng.randrange(25)}"])
+        return rng.choice([None, "", *[f"contact {rng.randrange(25)}" for _ in range(2)]])
 
     return {
         "account_id": account_id,
@@ -150,7 +152,7 @@ def _invoice_line(rng, line):
         "tax_rate": pick(NUMBERS + NOT_NUMBERS),
         "currency": None if line < 6 else "XTS",
         "memo": pick(TEXTS),
-        "load_day": pick([None, "", "9", "10", "a/b=c", "😀", "￿", "2025-03-01"]),
+        "load_day": pick([None, "", "9", "10", "a/b=c", "😀", "\uffff", "2025-03-01"]),
     }
 
 
@@ -181,6 +183,7 @@ def _configs():
         ("metering", "supply_accounts", ["account_id"], None, "", ["x"]),
         ("metering", "account_meters", keys, None, None, None),
         ("metering", "meter_snapshots", ["site", "alarms", "seal"], "gain", None, None),
+        ("metering", "meter_snapshots", ["meter_code"], None, "site", ["anywhere"]),
         ("metering", "gateway_lines", ["line_id"], None, None, None),
         ("metering", "no`such.table", [], None, None, None),
         ("metering", "", [], None, None, None),

@@ -2,9 +2,12 @@
 
 import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
@@ -35,11 +38,29 @@ JOBS = {
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def run_selected_jobs(request, spark, folder):
+    """Run the jobs of a module's selected tests side by side, and return their futures by name.
+
+    On small tables a job keeps hardly more than one core busy, so this saves most of their time.
+    """
+
+    def run(name):
+        df = JOBS[name](spark, folder)
+        rows = df.collect()
+        return SimpleNamespace(dtypes=df.dtypes, collect=lambda: rows)
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def table_rows(folder, name):
     """The rows of a warehouse table as dictionaries."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+@cache
 def warehouse_views(folder):
     """A DuckDB connection with a view for each Parquet table in the folder."""
     connection = duckdb.connect()

@@ -5,7 +5,7 @@ import pytest
 from tablevet import EmptyScopeError
 from tablevet.metering.warehouse import TABLES
 from tests.awkward import awkward_rows, write_warehouse
-from tests.support import JOBS
+from tests.support import JOBS, run_selected_jobs
 
 REFUSING = {
     "check_rerun",
@@ -34,17 +34,17 @@ ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_warehouse(data_root, tmp_path_factory):
+def runs(request, spark, data_root, tmp_path_factory):
     no_rows = {name: [] for name in awkward_rows()}
-    return str(write_warehouse(tmp_path_factory.mktemp("empty"), data_root / "sf0.001", no_rows))
+    folder = write_warehouse(tmp_path_factory.mktemp("empty"), data_root / "sf0.001", no_rows)
+    return run_selected_jobs(request, spark, str(folder))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - REFUSING))
-def test_job_copes(spark, empty_warehouse, name):
-    assert len(JOBS[name](spark, empty_warehouse).collect()) == ROW_COUNTS.get(name, 0)
+def test_job_copes(runs, name):
+    assert len(runs[name].result().collect()) == ROW_COUNTS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(REFUSING))
-def test_report_refuses(spark, empty_warehouse, name):
-    with pytest.raises(EmptyScopeError):
-        JOBS[name](spark, empty_warehouse)
+def test_report_refuses(runs, name):
+    assert isinstance(runs[name].exception(), EmptyScopeError)

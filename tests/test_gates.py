@@ -50,7 +50,8 @@ def test_every_row_goes_to_one_side_of_the_quarantine_however_often_it_runs(spar
 @pytest.mark.parametrize("stop_at", [1, 2, None])
 def test_a_load_is_published_whole_and_once(spark, frame, tmp_path, stop_at):
     passing = [(1, "mon"), (2, "mon"), (1, None), (1, "")]
-    staged = frame("id int, day string", [*passing, (1, "tue"), (1, "tue"), (2, "tue"), (None, "wed")])
+    failing = [(1, "tue"), (1, "tue"), (2, "tue"), (None, "wed")]
+    staged = frame("id int, day string", passing + failing)
     gate = PublishGate(spark, str(tmp_path), CheckSpec(["id"], "day"))
     with suppress(Stopped), stop_at_commit(stop_at):
         gate.publish(staged)
@@ -74,10 +75,11 @@ BATCHES = {
 
 
 @pytest.mark.parametrize(
-    ("order", "stop_at"), [(["first", "second"], 3), (["second", "first"], 4), (["first", "second"], None)]
+    ("order", "stop_at"),
+    [(["first", "second"], 3), (["second", "first"], 4), (["first", "second"], None)],
 )
-def test_merges_give_one_result_in_any_order_and_after_a_stop(spark, frame, tmp_path, order, stop_at):
-    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], buckets=2)
+def test_merges_agree_in_any_order_and_after_a_stop(spark, frame, tmp_path, order, stop_at):
+    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.col("id"), buckets=2)
 
     def merge_all():
         for name in order:
@@ -99,7 +101,7 @@ def test_a_merge_leaves_other_buckets_untouched(spark, frame, tmp_path):
 
 
 def test_a_merge_that_leaves_duplicates_is_not_committed(spark, frame, tmp_path, monkeypatch):
-    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"])
+    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.col("id"))
     monkeypatch.setattr(table, "_latest", lambda rows: rows)
     with pytest.raises(AuditError):
         table.merge(frame(ARRIVALS, BATCHES["first"]), "first")

@@ -27,10 +27,9 @@ def test_a_backfill_resumes_and_a_recheck_replaces(spark, frame, tmp_path):
     def timeline():
         return history.read().select("load_value", "status", "previous_status", "status_since")
 
-    history.backfill(frame(ROWS, [(1, 1), (None, 2)]))
+    with pytest.raises(Stopped), stop_at_commit(2):
+        history.backfill(frame(ROWS, [(1, 1), (None, 2), (None, 9)]), loads_per_step=2)
     repaired = frame(ROWS, [(1, 1), (1, 2), (1, 9), (None, None)])
-    with pytest.raises(Stopped), stop_at_commit(1):
-        history.backfill(repaired)
     history.backfill(repaired)
     assert_rows(
         timeline(), [(1, "Passed", None, 1), (2, "Failed", "Passed", 2), (9, "Passed", "Failed", 9)]

@@ -12,7 +12,17 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tablevet.metering import changes, keys, measures, nulls, reports, scopes, skew, streams, volumes
+from tablevet.metering import (
+    changes,
+    keys,
+    measures,
+    nulls,
+    reports,
+    scopes,
+    skew,
+    streams,
+    volumes,
+)
 from tablevet.metering.warehouse import READINGS, TABLES
 from tests.support import assert_rows, table_rows
 
@@ -49,11 +59,11 @@ def guard(config, tables):
         return "unreadable", None
     if column is not None:
         kind = next(type(row[column.lower()]) for row in rows if row[column.lower()] is not None)
-        wanted = set()
+        wanted = []
         for text in config["partition_values"] or []:
             with suppress(ValueError):
                 if text is not None:
-                    wanted.add(date.fromisoformat(text) if kind is date else kind(text))
+                    wanted.append(date.fromisoformat(text) if kind is date else kind(text))
         rows = [row for row in rows if row[column.lower()] in wanted]
     return ("ready" if rows else "empty"), rows
 

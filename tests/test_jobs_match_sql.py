@@ -3,12 +3,16 @@
 import pytest
 
 from tablevet.metering.restated import statements
-from tests.support import JOBS, assert_matches_sql, warehouse_views
+from tests.support import assert_matches_sql, run_selected_jobs, warehouse_views
 
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, warehouse):
+    return run_selected_jobs(request, spark, warehouse)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_its_sql(spark, warehouse, name):
-    expected = warehouse_views(warehouse).sql(STATEMENTS[name])
-    assert_matches_sql(JOBS[name](spark, warehouse), expected)
+def test_job_matches_its_sql(runs, warehouse, name):
+    assert_matches_sql(runs[name].result(), warehouse_views(warehouse).sql(STATEMENTS[name]))

@@ -38,6 +38,11 @@ def test_the_six_checks_read_each_measure_once_at_any_width(table, setting, widt
     assert sorted(name for scan in scans[3:] for name in scan) == sorted(df.columns)
 
 
+def test_a_key_of_one_column_is_shuffled_once_for_both_of_its_checks(table):
+    report = plan_checks(table(2), CheckSpec(["id"]), ["find_duplicates", "key_density"])
+    assert scanned_columns(report) == [["id"]]
+
+
 def test_no_python_runs_in_the_checks(table):
     assert "Python" not in executed_plan(plan_checks(table(2), CheckSpec(["id"], "moment")))
 
@@ -60,5 +65,6 @@ def test_ranked_reports_cut_their_lists_before_the_shuffle_and_scan_once(table):
 
 
 def test_long_texts_are_not_shuffled(table):
-    plan = executed_plan(duplicate_texts(table(0).selectExpr("id", "left(note, 1) AS t"), "t", "id"))
+    texts = table(0).selectExpr("id", "repeat(part, 1000) AS text")
+    plan = executed_plan(duplicate_texts(texts, "text", "id"))
     assert "sha2" in plan[plan.rindex("Exchange") :]

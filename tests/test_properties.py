@@ -31,7 +31,8 @@ def test_metrics_match_counts(spark, table, partitions):
     for name, values in zip(df.columns, zip(*table, strict=True), strict=True):
         counts = Counter(values).values()
         assert metrics[name, "distinct_values"] == len(counts)
-        assert (metrics[name, "min_count"], metrics[name, "max_count"]) == (min(counts), max(counts))
+        assert metrics[name, "min_count"] == min(counts)
+        assert metrics[name, "max_count"] == max(counts)
         assert metrics[name, "avg_count"] == len(table) / len(counts)
 
 

@@ -90,6 +90,7 @@ def test_a_broken_partition_does_not_affect_the_settings_that_share_its_table(
     (tmp_path / "day=3" / "part.parquet").write_text("not a Parquet file")
     register_parquet(spark, "shop", "torn", str(tmp_path))
 
-    configs = frame(SETTINGS, [(n, "shop", "torn", ["id"], None, "day", [str(n)]) for n in (1, 2, 3)])
+    settings = [(day, "shop", "torn", ["id"], None, "day", [str(day)]) for day in (1, 2, 3)]
+    configs = frame(SETTINGS, settings)
     faults = run_configs(configs).where("status != 'Passed'").select("config_id", "check_name")
     assert_rows(faults, [(2, "check_completeness"), (2, "values_range"), (3, "load")])

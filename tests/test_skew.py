@@ -52,7 +52,7 @@ def test_quantiles_are_exact_across_slices(frame, many_tasks):
         "lumpy": [0.0] * 400 + [float(n) for n in range(40)],
         None: [7.0],
     }
-    shares = {"none": Fraction(0), "low": Fraction(1, 20), "high": Fraction(19, 20), "all": Fraction(1)}
+    shares = {f"p{percent}": Fraction(percent, 100) for percent in (0, 5, 95, 100)}
     values = frame("name string, value double", [(g, v) for g in groups for v in groups[g]])
     expected = [
         (name, *[sorted(xs)[max(math.ceil(s * len(xs)), 1) - 1] for s in shares.values()], len(xs))
@@ -61,7 +61,7 @@ def test_quantiles_are_exact_across_slices(frame, many_tasks):
     assert_rows(exact_quantiles(values, ["name"], shares), expected)
 
 
-@pytest.mark.parametrize("hub_degree", [1_000_000, 20])
+@pytest.mark.parametrize("hub_degree", [1_000_000, 20, 1])
 def test_a_long_chain_and_a_hub_form_their_clusters(frame, hub_degree):
     chain = [(no, f"e{no // 2}", f"p{(no + 1) // 2}") for no in range(64)]
     hub = [(100 + no, None, "shared") for no in range(50)]
@@ -74,7 +74,9 @@ def test_a_long_chain_and_a_hub_form_their_clusters(frame, hub_degree):
 @pytest.mark.parametrize("guess", [0, 10**9])
 def test_the_key_search_is_exact_however_wrong_its_sketches_are(spark, monkeypatch, guess):
     df = spark.range(20).selectExpr("id % 4 AS a", "id % 5 AS b", "least(id, 18) AS c", "0 AS d")
-    monkeypatch.setattr(key_search, "_estimate", lambda *given: (20, dict.fromkeys(given[2], guess)))
+    monkeypatch.setattr(
+        key_search, "_estimate", lambda df, fields, sets: (20, dict.fromkeys(sets, guess))
+    )
     assert_rows(key_search.candidate_keys(df, df.columns), [(["a", "b"], 20, 20), (["c"], 19, 20)])
 
 

@@ -104,7 +104,12 @@ def test_key_nulls_count_cells(frame):
 
 @pytest.mark.parametrize(
     ("nulls", "limit", "status", "label"),
-    [(50, 5, "Passed", "5%"), (51, 5, "Failed", "5%"), (290, 29, "Passed", "29%"), (7, 0.7, "Passed", "0%")],
+    [
+        (50, 5, "Passed", "5%"),
+        (51, 5, "Failed", "5%"),
+        (290, 29, "Passed", "29%"),
+        (7, 0.7, "Passed", "0%"),
+    ],
 )
 def test_completeness_at_the_limit(spark, nulls, limit, status, label):
     df = spark.range(1000).selectExpr("id", f"IF(id < {nulls}, NULL, double('nan')) AS x")
@@ -241,6 +246,18 @@ def test_a_column_that_breaks_while_read_costs_only_the_checks_that_read_it(spar
     assert "torn page" in to_dict(report)["values_range"]["details"]
 
 
+def test_a_cancelled_run_ends_instead_of_reporting_errors(spark):
+    context = spark.sparkContext
+    context.setJobGroup("abandoned", "")
+    context._jsc.sc().cancelJobGroupAndFutureJobs("abandoned")
+    try:
+        with pytest.raises(Exception, match="SPARK_JOB_CANCELLED") as raised:
+            run_checks(spark.range(9), CheckSpec(["id"]))
+    finally:
+        context._jsc.clearJobGroup()
+    assert not isinstance(raised.value, UnreadableTableError)
+
+
 def test_each_group_gets_the_report_of_its_own_rows(frame):
     rows = [(no % 5, [None, "a"][no % 2], no if no % 3 else None) for no in range(16)]
     df, spec = frame("id int, region string, day int", rows), CheckSpec(["id"], "day")
@@ -254,8 +271,9 @@ def test_each_group_gets_the_report_of_its_own_rows(frame):
 
 @pytest.mark.parametrize("keys", [["id"], [], ["gone"]])
 def test_an_empty_table_stops_the_run(spark, keys):
+    key_checks = ["find_duplicates", "find_nulls", "key_density"]
     with pytest.raises(EmptyScopeError):
-        run_checks(spark.range(0), CheckSpec(keys), ["find_duplicates", "find_nulls", "key_density"])
+        run_checks(spark.range(0), CheckSpec(keys), key_checks)
 
 
 def test_an_unreadable_table_stops_the_run(spark, tmp_path):
