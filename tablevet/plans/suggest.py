@@ -1,10 +1,7 @@
 """Proposing the settings for a table from its profile and from the settings of other tables."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, combinations
-from math import prod
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
@@ -13,7 +10,7 @@ from tablevet.config import DEFAULT_LIMITS
 from tablevet.functions import rules
 from tablevet.functions.fields import Field, fields_outside, resolve
 from tablevet.functions.sql import literal
-from tablevet.operators.frames import side_by_side, small_frame
+from tablevet.operators.frames import small_frame
 from tablevet.operators.profile import measure_columns
 from tablevet.operators.sketches import estimate_distinct
 from tablevet.plans.parallel import in_parallel
@@ -35,17 +32,38 @@ _IDENTIFIER_WORDS = {"code", "id", "key", "no", "number", "ref", "serial", "uuid
 
 _LONGEST_LABEL = 128
 _MOST_PARTITIONS = 100
-_MOST_KEY_COLUMNS = 3
-_KEYS_PER_SCAN = 16
+
+# A column must multiply a key's values by this much to count as more than noise in the estimates.
+_LEAST_GAIN = 1.05
 
 
 @dataclass(frozen=True)
 class _Habits:
-    """In how many other tables each column name serves as key, load or partition column."""
+    """The names, in lower case, that other tables use as key, load and partition columns."""
+
+    key: set[str]
+    load: set[str]
+    partition: set[str]
+
+
+@dataclass(frozen=True)
+class _Label:
+    """A column that could play a role, with its estimated number of values."""
+
+    field: Field
+    values: int
+    is_time: bool
+
+    @property
+    def is_identifier(self) -> bool:
+        return self.field.name.lower().split("_")[-1] in _IDENTIFIER_WORDS
+
+    @property
+    def is_category(self) -> bool:
+        return self.field.is_text and not self.is_time and self.values <= _MOST_PARTITIONS
 
-    key: Counter
-    load: Counter
-    partition: Counter
+    def is_among(self, names: set[str]) -> bool:
+        return self.field.name.lower() in names
 
 
 def suggest_configs(
@@ -58,8 +76,8 @@ def suggest_configs(
 
     Only short, well-filled columns are considered. Among them:
 
-    * the key is a minimal set of up to three with at least ``min_uniqueness`` distinct values
-      per row, which ``key_uniqueness`` estimates, and is best made of identifiers and times;
+    * the key grows, preferably by identifiers and times, until it has ``min_uniqueness`` distinct
+      values per row, exact copies counting once; ``key_uniqueness`` estimates what it reached;
     * the load column holds days or times, and the fewer different ones the better;
     * the partition column is non-key text with at most a hundred values, and the more the better.
 
@@ -79,95 +97,89 @@ def suggest_configs(
 
 
 def _habits(settings: Sequence[Row]) -> _Habits:
-    def tables_using(columns_of) -> Counter:
-        uses = {(r.table_name.lower(), c.lower()) for r in settings for c in columns_of(r) if c}
-        return Counter(column for _, column in uses)
+    def names(columns: Iterable[str | None]) -> set[str]:
+        return {column.lower() for column in columns if column}
 
     return _Habits(
-        key=tables_using(lambda row: row.key_columns or []),
-        load=tables_using(lambda row: [row.lud_column]),
-        partition=tables_using(lambda row: [row.partition_column]),
+        key=names(column for row in settings for column in row.key_columns or ()),
+        load=names(row.lud_column for row in settings),
+        partition=names(row.partition_column for row in settings),
     )
 
 
 def _propose(df: DataFrame, habits: _Habits, min_uniqueness: float) -> tuple:
-    labels = sorted(_label_profile(df).collect(), key=lambda column: column.column_no)
-    key, uniqueness = _best_key(df, labels, habits.key, min_uniqueness)
-    load = min(
-        (column for column in labels if column.is_time),
-        key=lambda column: (-habits.load[column.column_name.lower()], column.distinct_estimate),
+    row_count, distinct_rows, labels = _profile(df)
+    load = max(
+        (label for label in labels if label.is_time),
+        key=lambda label: (label.is_among(habits.load), -label.values),
         default=None,
     )
+    key, key_values = _grow_key(df, labels, load, habits, min_uniqueness * distinct_rows)
     partition = max(
-        (c for c in labels if _is_category(c) and c.column_name not in (key or ())),
-        key=lambda column: (habits.partition[column.column_name.lower()], column.distinct_estimate),
+        (label for label in labels if label.is_category and label not in key),
+        key=lambda label: (label.is_among(habits.partition), label.values),
         default=None,
     )
-    row_count = labels[0].row_count if labels else df.count()
-    return row_count, key, uniqueness, *(role and role.column_name for role in (load, partition))
-
-
-def _is_category(column: Row) -> bool:
-    return column.is_text and not column.is_time and column.distinct_estimate <= _MOST_PARTITIONS
-
-
-def _best_key(
-    df: DataFrame, labels: Sequence[Row], habit: Counter, min_uniqueness: float
-) -> tuple[list[str] | None, float | None]:
-    """The preferred key and its uniqueness, sketching possible keys until one is unique."""
-
-    def looks_like_key_part(column: Row) -> bool:
-        name = column.column_name.lower()
-        return column.is_time or habit[name] > 0 or name.split("_")[-1] in _IDENTIFIER_WORDS
+    return (
+        row_count,
+        [label.field.name for label in key] or None,
+        min(key_values / distinct_rows, 1.0) if key else None,
+        load and load.field.name,
+        partition and partition.field.name,
+    )
 
-    def preference(columns: Sequence[Row]) -> tuple:
-        unlikely_parts = sum(not looks_like_key_part(column) for column in columns)
-        usual_parts = sum(habit[column.column_name.lower()] > 0 for column in columns)
-        possible_values = prod(column.distinct_estimate for column in columns)
-        return unlikely_parts, len(columns), -usual_parts, possible_values
 
-    possible = (
-        columns
-        for size in range(1, _MOST_KEY_COLUMNS + 1)
-        for columns in combinations(labels, size)
-        if _may_be_minimal_key(columns, min_uniqueness)
-    )
-    for batch in batched(sorted(possible, key=preference), _KEYS_PER_SCAN):
-        keys = [[column.column_name for column in columns] for columns in batch]
-        for row in sorted(estimate_distinct(df, [resolve(df, key) for key in keys]).collect()):
-            if row.distinct_estimate >= min_uniqueness * row.total_records:
-                return keys[row.set_no], row.distinct_estimate / row.total_records
-    return None, None
-
-
-def _may_be_minimal_key(columns: Sequence[Row], min_uniqueness: float) -> bool:
-    """Whether the columns can have enough combinations, and none has enough values alone."""
-    needed = min_uniqueness * columns[0].row_count
-    values = [column.distinct_estimate for column in columns]
-    only_times = all(column.is_time for column in columns)
-    return prod(values) >= needed and (len(values) == 1 or max(values) < needed) and not only_times
-
-
-def _label_profile(df: DataFrame) -> DataFrame:
-    """The columns that are short, well filled and not constant, with what the roles depend on."""
-
-    def measures(field: Field) -> dict[str, str]:
-        text = field.as_text
-        spells_days = f"bool_and(octet_length({text}) IN (8, 10) AND {text} RLIKE {literal(_DAY)})"
-        return {
-            "null_count": f"count(1) - count({field.sql})",
-            "longest": f"max(octet_length({field.sql}))" if field.is_text else "0",
-            "is_text": str(field.is_text),
-            "is_time": "true" if isinstance(field.dtype, _TIME_TYPES) else spells_days,
-        }
-
-    fields = [field for field in fields_outside(df) if isinstance(field.dtype, _LABEL_TYPES)]
-    profile = measure_columns(df, fields, measures)
-    if not fields:
-        return profile
-    estimates = estimate_distinct(df, [[field] for field in fields])
-    estimates = estimates.selectExpr("set_no AS column_no", "distinct_estimate")
-    return side_by_side(profile, estimates, ["column_no"]).where(
-        f"distinct_estimate > 1 + int(null_count > 0) AND longest <= {_LONGEST_LABEL}"
-        f" AND NOT {rules.over_null_limit(DEFAULT_LIMITS)}"
+def _grow_key(
+    df: DataFrame, labels: Sequence[_Label], load: _Label | None, habits: _Habits, needed: float
+) -> tuple[list[_Label], int]:
+    """Add columns, at one scan each, until the key has enough values. None may be found."""
+    key, key_values = [], 0
+    # A time alone does not say what a row is about, so no key starts with one.
+    values_with = {label: label.values for label in labels if not label.is_time}
+
+    def merit(label: _Label) -> tuple:
+        usual, completes = label.is_among(habits.key), values_with[label] >= needed
+        # Of the columns that complete the key, the coarsest is least likely to do so by chance.
+        # The load column counts as finer than it is, since it would hide rows that are sent again.
+        fineness = label.values * (2 if label == load else 1)
+        fit = -fineness if completes else values_with[label]
+        return usual or label.is_time or label.is_identifier, completes, usual, fit
+
+    while useful := [label for label, n in values_with.items() if n > key_values * _LEAST_GAIN]:
+        key.append(max(useful, key=merit))
+        key_values, rest = values_with[key[-1]], [label for label in labels if label not in key]
+        if key_values >= needed:
+            return key, key_values
+        longer_keys = [[label.field for label in (*key, extra)] for extra in rest]
+        estimates = estimate_distinct(df, longer_keys).collect() if rest else []
+        values_with = {rest[row.set_no]: row.distinct_estimate for row in sorted(estimates)}
+    return [], 0
+
+
+def _profile(df: DataFrame) -> tuple[int, int, list[_Label]]:
+    """The number of rows, that of different rows, and the columns that could play a role."""
+    columns = fields_outside(df)
+    fields = [field for field in columns if isinstance(field.dtype, _LABEL_TYPES)]
+    whole_row = Field("*", f"xxhash64({', '.join(c.sortable for c in columns)})", T.LongType())
+    estimates = sorted(estimate_distinct(df, [[field] for field in (*fields, whole_row)]).collect())
+    if not estimates:
+        return 0, 0, []
+    short_and_filled = measure_columns(df, fields, _label_measures).where(
+        f"longest <= {_LONGEST_LABEL} AND NOT {rules.over_null_limit(DEFAULT_LIMITS)}"
     )
+    labels = []
+    for column in sorted(short_and_filled.collect()):
+        values = estimates[column.column_no].distinct_estimate
+        if values > 1 + (column.null_count > 0):
+            labels.append(_Label(fields[column.column_no], values, column.is_time))
+    return estimates[-1].total_records, estimates[-1].distinct_estimate, labels
+
+
+def _label_measures(field: Field) -> dict[str, str]:
+    text = field.as_text
+    spells_days = f"bool_and(octet_length({text}) IN (8, 10) AND {text} RLIKE {literal(_DAY)})"
+    return {
+        "null_count": f"count(1) - count({field.sql})",
+        "longest": f"max(octet_length({field.sql}))" if field.is_text else "0",
+        "is_time": "true" if isinstance(field.dtype, _TIME_TYPES) else spells_days,
+    }

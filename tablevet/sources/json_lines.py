@@ -33,13 +33,13 @@ def parse_json_lines(lines: DataFrame, body_column: str, schema: T.StructType) -
     body = quote(body_column)
     # Read as the middle of three array entries, a line must be exactly one value. The other two
     # hold the line's own hash, so nothing in the line can pose as them.
-    mark = f"""concat('{{"_mark":', xxhash64({body}), '}}')"""
+    mark = f"""concat('{{"_line_hash":', xxhash64({body}), '}}')"""
     wrapped = f"""concat('{{"parts":[', {mark}, ',', {body}, ',', {mark}, ']}}')"""
     members = ", ".join(f"{quote(field.name)}: {_read_as(field.dataType)}" for field in schema)
-    wrapper = f"parts ARRAY<STRUCT<{members}, _mark: BIGINT>>, corrupt STRING"
+    wrapper = f"parts ARRAY<STRUCT<{members}, _line_hash: BIGINT>>, corrupt STRING"
     one_object = (
         "_json.corrupt IS NULL AND get(_json.parts, 1) IS NOT NULL"
-        f" AND _json.parts._mark <=> array(xxhash64({body}), NULL, xxhash64({body}))"
+        f" AND _json.parts._line_hash <=> array(xxhash64({body}), NULL, xxhash64({body}))"
     )
     raw = {quote(field.name): f"get(_json.parts, 1).{quote(field.name)}" for field in schema}
     typed = [f"{_typed(raw[quote(f.name)], f.dataType)} AS {quote(f.name)}" for f in schema]

@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 from tablevet.operators.frames import small_frame
 from tests.awkward import awkward_rows, write_warehouse
 
-# The tests' queries are too short for the JVM's optimizing compiler to pay off.
-_SHORT_QUERIES = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +17,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _SHORT_QUERIES)
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

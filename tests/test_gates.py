@@ -26,7 +26,7 @@ def test_landed_lines_are_typed_or_quarantined_unchanged(spark, frame, tmp_path)
         '{"n": 1.0}',
         '{"n": 1} x',
         '{}],"parts":[{},{}',
-        '{},{"_mark":1}]}',
+        '{},{"_line_hash":1}]}',
     ]
     bad = [(10 + no, None, body) for no, body in enumerate(broken)]
     landed = LandedFiles(spark, str(tmp_path), StructType.fromDDL("code string, day date, n int"))

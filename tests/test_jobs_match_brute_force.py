@@ -291,7 +291,8 @@ def test_suggested_keys_are_nearly_unique(spark, warehouse):
         assert row.row_count == len(rows)
         if row.key_columns is not None:
             values = {tuple(each[name] for name in row.key_columns.split(",")) for each in rows}
-            assert 0.9 <= row.key_uniqueness == pytest.approx(len(values) / len(rows), abs=0.03)
+            uniqueness = len(values) / len(set(map(repr, rows)))
+            assert 0.9 <= row.key_uniqueness == pytest.approx(uniqueness, abs=0.03)
 
 
 def test_suggestions_recover_the_settings_that_were_held_out(spark, data_root):
@@ -300,6 +301,7 @@ def test_suggestions_recover_the_settings_that_were_held_out(spark, data_root):
     assert {name: row.lud_column for name, row in found.items()} == {
         name: spec.load_column for name, spec in TABLES.items()
     }
+    assert all(row.key_uniqueness >= 0.9 for row in proposals)
     for name in ("supply_accounts", "meter_snapshots", "invoice_feed", "interval_profiles"):
         assert found[name].key_columns.split(",") == TABLES[name].keys
     assert found["meter_readings"].partition_column == "district"

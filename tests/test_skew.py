@@ -13,6 +13,7 @@ from tablevet.operators.clusters import duplicate_clusters
 from tablevet.operators.lookup import join_lookup
 from tablevet.operators.quantiles import exact_quantiles
 from tablevet.operators.sketches import approx_hot_keys, approx_key_density, approx_quantiles
+from tablevet.plans.suggest import suggest_configs
 from tests.support import assert_rows, executed_plan
 
 
@@ -80,6 +81,13 @@ def test_the_key_search_is_exact_however_wrong_its_sketches_are(spark, monkeypat
     assert_rows(key_search.candidate_keys(df, df.columns), [(["a", "b"], 20, 20), (["c"], 19, 20)])
 
 
+def test_a_flood_of_exact_copies_does_not_hide_the_key(spark, frame):
+    records = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS n")
+    orders = records.selectExpr("n div 4 AS order_no", "n % 4 AS line_no", "n * 7 AS cents")
+    [proposal] = suggest_configs({"orders": orders}, frame("table_name string", [])).collect()
+    assert (proposal.configured, proposal.key_columns) == (False, ["order_no", "line_no"])
+
+
 def test_sketches_keep_their_bounds_once_they_overflow(spark):
     size = 600_000
     df = spark.range(0, size, 1, 6).selectExpr(
