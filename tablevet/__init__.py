@@ -11,6 +11,7 @@ from tablevet.errors import (
     TableLoadError,
     UnreadableTableError,
 )
+from tablevet.operators.scope import PerKey
 from tablevet.plans.checks import CHECK_NAMES
 from tablevet.plans.configs import guard_configs, run_configs
 from tablevet.plans.report import emit_json, metric_rows, to_dict
@@ -23,6 +24,7 @@ __all__ = [
     "EmptyScopeError",
     "Limits",
     "MissingColumnError",
+    "PerKey",
     "TableLoadError",
     "UnreadableTableError",
     "check_table",

@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="COLUMN=VALUE",
         help="check only these rows; repeat it to pool values or to combine columns",
     )
-    add("--where", metavar="SQL", help="check only the rows that meet this condition")
+    add("--where", default=(), metavar="SQL", help="check only the rows that meet this condition")
     add("--checks", nargs="+", choices=CHECK_NAMES, default=CHECK_NAMES, help="run only these")
     add("--max-null-pct", type=float, default=DEFAULT_LIMITS.max_null_pct, help="nulls allowed")
     add("--lookback", type=int, default=DEFAULT_LIMITS.lookback, help="loads to compare with")

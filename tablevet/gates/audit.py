@@ -11,6 +11,7 @@ from tablevet.functions import numbers
 from tablevet.functions.fields import Field, fields_outside
 from tablevet.functions.sql import named
 from tablevet.operators.frames import small_frame
+from tablevet.operators.lookup import gather_by
 from tablevet.sources.stored import SnapshotTable
 
 # Means are sums of doubles, whose last digits depend on the order of the rows.
@@ -20,7 +21,7 @@ _MEAN_TOLERANCE = 1e-9
 def audited_write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the ``SnapshotTable`` at ``path`` with ``df``, if it reads back the same.
 
-    The source is measured while it is written, at no extra scan, and the output by reading it.
+    The source is measured on its way into the files, and the output by reading those.
 
     Returns:
         Two rows, whose ``side`` is ``source`` and ``written``. They hold ``row_count``, then
@@ -39,8 +40,7 @@ def audited_write(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         if differences := _differences(**sides):
             raise AuditError(f"Source and output differ in {differences}")
 
-    # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-    arranged = df.hint("rebalance", *partition_by) if partition_by else df
+    arranged = gather_by(df, partition_by) if partition_by else df
     table = SnapshotTable(df.sparkSession, path)
     table.replace(arranged.observe(observation, *measures), partition_by, audit=compare)
 

@@ -12,8 +12,8 @@ from tablevet.metering.warehouse import (
     table,
 )
 from tablevet.operators import outliers, ranges, sketches
+from tablevet.operators.scope import split_newest_load
 from tablevet.plans.history import MetricHistory
-from tablevet.sources.scope import split_newest_load
 from tablevet.sources.workspace import fresh_folder
 
 _RANGE = ["min_value", "max_value", "avg_value"]

@@ -14,12 +14,12 @@ from tablevet.metering.warehouse import (
     readings,
     table,
 )
+from tablevet.operators.scope import Partition, split_newest_load
 from tablevet.plans.checks import COUNTING_CHECKS, FIND_DUPLICATES, LUD_DENSITY
 from tablevet.plans.configs import run_configs
 from tablevet.plans.history import ReportHistory, StoredReport
 from tablevet.plans.report import emit_json, metric_rows, text_rows
 from tablevet.plans.suite import check_table, plan_checks, run_checks
-from tablevet.sources.scope import split_newest_load
 from tablevet.sources.workspace import fresh_folder
 
 
@@ -48,8 +48,7 @@ def quality_report_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report_subquery_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The March readings of estate accounts."""
-    condition = scopes.ESTATES_IN_MARCH.format(schema=mount(spark, data_dir, "supply_accounts"))
-    return _metrics(_check(spark, data_dir, "meter_readings", where=condition, stage=True))
+    return _metrics(run_checks(scopes.scope_expression(spark, data_dir), READINGS))
 
 
 def quality_report_partial(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +113,11 @@ def check_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read().selectExpr("check_name", "run_no", violations, "status")
 
 
-def _check(spark: SparkSession, data_dir: str, name: str, **scope: object) -> DataFrame:
+def _check(
+    spark: SparkSession, data_dir: str, name: str, partition: Partition | None = None
+) -> DataFrame:
     spec, schema = TABLES[name], mount(spark, data_dir, name)
-    return check_table(spark, schema, name, spec.keys, spec.load_column, **scope)
+    return check_table(spark, schema, name, spec.keys, spec.load_column, partition)
 
 
 def _metrics(report: DataFrame) -> DataFrame:

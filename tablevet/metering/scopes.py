@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.metering.warehouse import READINGS, SCHEMA, TABLES, catalog_table, mount, table
 from tablevet.operators.completeness import non_key_columns
+from tablevet.operators.scope import PerKey, apply_scope
 from tablevet.plans.configs import guard_configs
-from tablevet.sources.scope import apply_scope
 
 NORTH = {"district": "north"}
 WESTERN_DISTRICTS = {"district": ["west", "coast", "miller's vale"]}
-ESTATES_IN_MARCH = """
-    reading_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'
-    AND account_id IN (SELECT account_id FROM {schema}.supply_accounts WHERE segment = 'estate')
-"""
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +28,13 @@ def scope_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The March readings of estate accounts: a condition that refers to another table."""
-    condition = ESTATES_IN_MARCH.format(schema=mount(spark, data_dir, "supply_accounts"))
-    return apply_scope(catalog_table(spark, data_dir, "meter_readings"), where=condition)
+    schema = mount(spark, data_dir, "supply_accounts")
+    estates = f"SELECT account_id FROM {schema}.supply_accounts WHERE segment = 'estate'"
+    conditions = [
+        "reading_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'",
+        PerKey(["account_id"], f"account_id IN ({estates})"),
+    ]
+    return apply_scope(catalog_table(spark, data_dir, "meter_readings"), where=conditions)
 
 
 def non_key_projection(spark: SparkSession, data_dir: str) -> DataFrame:

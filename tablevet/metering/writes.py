@@ -18,7 +18,7 @@ from tablevet.metering.warehouse import (
     readings,
     table,
 )
-from tablevet.sources.scope import split_newest_load
+from tablevet.operators.scope import split_newest_load
 from tablevet.sources.workspace import fresh_folder
 
 

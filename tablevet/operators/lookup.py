@@ -1,4 +1,4 @@
-"""Joining the rows of a large table with facts about their keys, however skewed those are."""
+"""Joining and arranging the rows of a large table by their keys, however skewed those are."""
 
 from collections.abc import Sequence
 
@@ -10,12 +10,17 @@ from tablevet.functions.sql import named, quote, quoted
 from tablevet.sources.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
-ROWS_PER_LANE = 1_000_000
+ROWS_PER_LANE = 250_000
 
 # The list of hot keys holds 16 bytes for each, which bounds its broadcast. Keys that miss it are
-# joined unsplit, and none of them can hold more than this fraction of the table.
+# joined unsplit, and none of them can hold more than one part in this many of the table.
 _HOT_KEY_LIST = 500_000
 
+# A hot key is split into lanes. The input partition tells even exact copies apart and, unlike a
+# random number, is the same when a lost task runs again.
+_OWN_LANE = "spark_partition_id() % coalesce(_lanes, 1)"
+_EVERY_LANE = "explode(sequence(0, coalesce(_lanes, 1) - 1))"
+
 
 def join_lookup(
     rows: DataFrame,
@@ -39,17 +44,9 @@ def join_lookup(
     if _size_in_bytes(lookup) <= max_broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
 
-    hot_keys = (
-        lookup.where(f"{quote(weight)} > {rows_per_lane}")
-        .groupBy(_hash_of(resolve(lookup, on)).alias("_key_hash"))
-        .agg(*named(_lanes=f"ceil(max({quote(weight)}) / {rows_per_lane})"))
-        .orderBy(F.desc("_lanes"), "_key_hash")
-        .limit(_HOT_KEY_LIST)
-    )
-    # The input partition tells even exact copies apart and, unlike a random number, is the
-    # same when a lost task runs again.
-    one_lane = _in_lanes(rows, on, hot_keys, "spark_partition_id() % coalesce(_lanes, 1)")
-    all_lanes = _in_lanes(lookup, on, hot_keys, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    hot_keys = _hot_keys(lookup, on, F.expr(f"{quote(weight)} / {rows_per_lane}"))
+    one_lane = _in_lanes(rows, on, hot_keys, _OWN_LANE)
+    all_lanes = _in_lanes(lookup, on, hot_keys, _EVERY_LANE)
     return join_null_safe(one_lane, all_lanes, [*on, "_lane"], how).drop("_lane")
 
 
@@ -68,6 +65,31 @@ def join_null_safe(
     return left.join(renamed, F.expr(same_key), how).drop(*keys)
 
 
+def gather_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle the rows so that each value of ``by`` lies in as few tasks as its size allows.
+
+    A partitioned write then makes few files, and yet no task is left with a third of the table.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(*quoted(by)).agg(*named(_rows="count(1)"))
+    share = F.col("_rows") / sizes.selectExpr("sum(_rows)").scalar()
+    # Lanes of half a task's fair share even out, although several may hash to the same task.
+    in_lanes = _in_lanes(df, by, _hot_keys(sizes, by, share * tasks * 2), _OWN_LANE)
+    return in_lanes.hint("rebalance", *quoted(by), "_lane").drop("_lane")
+
+
+def _hot_keys(keys: DataFrame, on: Sequence[str], lanes: Column) -> DataFrame:
+    """The hashes of the keys that need more than one lane, with the number of their ``_lanes``."""
+    return (
+        keys.select(_hash_of(resolve(keys, on)).alias("_key_hash"), F.ceil(lanes).alias("_lanes"))
+        .where("_lanes > 1")
+        .groupBy("_key_hash")
+        .agg(*named(_lanes="max(_lanes)"))
+        .orderBy(F.desc("_lanes"), "_key_hash")
+        .limit(_HOT_KEY_LIST)
+    )
+
+
 def _in_lanes(df: DataFrame, on: Sequence[str], hot_keys: DataFrame, lane: str) -> DataFrame:
     is_hot = _hash_of(resolve(df, on)) == F.col("_key_hash")
     marked = df.join(F.broadcast(hot_keys), is_hot, "left")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from tablevet.functions.sql import any_of, named, over, quoted
-from tablevet.operators.lookup import join_null_safe
+from tablevet.operators.lookup import join_lookup
 from tablevet.sources.workspace import checkpointed
 
 
@@ -40,7 +40,7 @@ def exact_quantiles(
     )
     picks = {name: f"min(value) FILTER (WHERE reached >= {at})" for name, at in positions.items()}
     return (
-        join_null_safe(sliced, wanted, in_slice)
+        join_lookup(sliced, wanted, in_slice, "inside")
         .selectExpr("*", f"before + sum(count) {over(in_slice, 'value')} AS reached")
         .groupBy(*groups)
         .agg(*named(**picks, value_count="max(group_size)"))

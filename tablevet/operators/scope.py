@@ -1,6 +1,7 @@
 """Choosing the rows of a table that the checks see."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -9,23 +10,48 @@ from pyspark.sql import functions as F
 
 from tablevet.errors import EmptyScopeError, reading
 from tablevet.functions.fields import Field, resolve_one
-from tablevet.sources.workspace import fresh_folder
+from tablevet.functions.sql import named, quoted
+from tablevet.operators.lookup import join_lookup
+from tablevet.sources.workspace import checkpointed
+
+
+@dataclass(frozen=True)
+class PerKey:
+    """A condition on ``keys`` alone, to be decided once per distinct key and not once per row.
+
+    Use it for a subquery on another table. Spark's own join would send all rows of a hot key to
+    one task if that table is large, and would run again for every scan of the checks.
+    """
+
+    keys: Sequence[str]
+    condition: str | Column
+
+    def filter(self, df: DataFrame) -> DataFrame:
+        """The rows whose key meets the condition."""
+        keys = df.groupBy(*quoted(self.keys)).agg(*named(_rows="count(1)"))
+        # Without the checkpoint Spark would move the condition back below the aggregate.
+        chosen = checkpointed(keys).where(self.condition)
+        return join_lookup(df, chosen, self.keys, "_rows", "left_semi")
+
 
 Partition = Mapping[str, object]
+Condition = str | Column | PerKey
 
 
 def apply_scope(
-    df: DataFrame, partition: Partition | None = None, where: str | Column | None = None
+    df: DataFrame, partition: Partition | None = None, where: Condition | Sequence[Condition] = ()
 ) -> DataFrame:
-    """The rows in the given partitions that also meet ``where``.
+    """The rows in the given partitions that also meet every condition in ``where``.
 
-    ``partition`` maps columns to a value or a list of values, which are pooled. ``where`` is
-    any Spark condition, and may hold subqueries over other tables. Both become plain filters,
-    so Spark prunes partitions and row groups with them.
+    ``partition`` maps columns to a value or a list of values, which are pooled. It becomes a
+    plain filter, with which Spark prunes partitions and row groups. A condition is any that
+    Spark takes, and may hold subqueries on other tables.
     """
     with reading("apply the scope"):
-        scoped = df.where(in_partition(df, partition)) if partition else df
-        return scoped if where is None else scoped.where(where)
+        rows = df.where(in_partition(df, partition)) if partition else df
+        for each in where if isinstance(where, list | tuple) else [where]:
+            rows = each.filter(rows) if isinstance(each, PerKey) else rows.where(each)
+        return rows
 
 
 def in_partition(df: DataFrame, partition: Partition | None) -> Column:
@@ -55,18 +81,6 @@ def split_newest_load(df: DataFrame, load_column: str) -> tuple[DataFrame, DataF
     return df.where(load.isNull() | (load != value)), df.where(load == value)
 
 
-def stage_scope(rows: DataFrame) -> DataFrame:
-    """The rows as a table of their own in the shared folder.
-
-    A join that ends in this write is also one whose hot keys Spark is free to split, which it is
-    not where an aggregate relies on the join's partitioning.
-    """
-    folder = fresh_folder(rows.sparkSession, "scope")
-    with reading("stage the scope"):
-        rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def require_rows(df: DataFrame) -> int:
     """Count the rows, and raise if there are none or they cannot be read."""
     with reading("read the table"):

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.errors import Attempt, EmptyScopeError, TableLoadError, describe, reading
 from tablevet.operators.frames import small_frame
+from tablevet.operators.scope import in_partition
 from tablevet.plans.checks import LUD_DENSITY, Entry, check_entries, error_entry
 from tablevet.plans.parallel import in_parallel
 from tablevet.plans.suite import REPORT_COLUMNS, run_scan, scans_of
 from tablevet.sources.catalog import read_table
-from tablevet.sources.scope import in_partition
 
 _OUTCOME_COLUMNS = "config_id BIGINT, outcome STRING, row_count BIGINT, message STRING"
 

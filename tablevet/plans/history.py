@@ -12,10 +12,10 @@ from tablevet.functions.sql import over
 from tablevet.operators.loads import dated_rows, with_load_value
 from tablevet.operators.profile import column_profile
 from tablevet.operators.ranges import judge_metrics
+from tablevet.operators.scope import apply_scope
 from tablevet.operators.sketches import key_sketches, rolling_distinct_keys
 from tablevet.plans.checks import CHECK_NAMES, COUNTING_CHECKS
 from tablevet.plans.suite import plan_checks, run_checks
-from tablevet.sources.scope import apply_scope
 from tablevet.sources.stored import KeyedTable
 
 

@@ -17,6 +17,7 @@ from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.errors import Attempt, EmptyScopeError, describe
 from tablevet.functions.sql import quoted
 from tablevet.operators.frames import small_frame, union_all
+from tablevet.operators.scope import Condition, Partition, apply_scope, require_rows
 from tablevet.plans.checks import (
     CHECK_NAMES,
     ENTRY_COLUMNS,
@@ -27,7 +28,6 @@ from tablevet.plans.checks import (
 )
 from tablevet.plans.parallel import in_parallel
 from tablevet.sources.catalog import read_table
-from tablevet.sources.scope import Partition, apply_scope, require_rows, stage_scope
 
 REPORT_COLUMNS = f"{ENTRY_COLUMNS}, checked_at TIMESTAMP"
 
@@ -40,15 +40,13 @@ def check_table(
     lud_column: str | Column | None = None,
     partition: Partition | None = None,
     *,
-    where: str | Column | None = None,
+    where: Condition | Sequence[Condition] = (),
     checks: Sequence[str] = CHECK_NAMES,
     limits: Limits = DEFAULT_LIMITS,
-    stage: bool = False,
 ) -> DataFrame:
     """Check a catalog table, or the part of it that ``partition`` and ``where`` select.
 
-    Set ``stage`` if those rows take a join to produce, because of a subquery or a view. They are
-    then written to the shared folder first, so that the join runs once and not for every scan.
+    See ``CheckSpec`` for the columns and ``apply_scope`` for the scope.
 
     Raises:
         ValueError: if a name is not text or the key is not a list of names.
@@ -56,7 +54,7 @@ def check_table(
     """
     spec = CheckSpec(key_columns, lud_column, limits)
     rows = apply_scope(read_table(spark, table_schema, table_name), partition, where)
-    return run_checks(stage_scope(rows) if stage else rows, spec, checks)
+    return run_checks(rows, spec, checks)
 
 
 def run_checks(df: DataFrame, spec: CheckSpec, checks: Sequence[str] = CHECK_NAMES) -> DataFrame:

@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
-from tablevet import EmptyScopeError, UnreadableTableError, check_table, run_configs
+from tablevet import EmptyScopeError, PerKey, UnreadableTableError, check_table, run_configs
+from tablevet.operators.scope import apply_scope, split_newest_load
 from tablevet.sources.catalog import read_table, register_parquet
-from tablevet.sources.scope import apply_scope, split_newest_load
 from tests.support import assert_rows, executed_plan
 
 SETTINGS = (
@@ -52,6 +52,13 @@ def test_a_condition_may_hold_a_subquery(sales):
     assert apply_scope(sales, {"region": "EU"}, where=newest).count() == 1
 
 
+@pytest.mark.parametrize("condition", ["k IN (SELECT id FROM shop.sales)", "k IS NULL OR k > 5"])
+def test_deciding_per_key_selects_the_same_rows(sales, frame, condition):
+    df = frame("k int, x int", [(1, 1), (1, 1), (1, 0), (None, 1), (9, 1)])
+    scoped = apply_scope(df, where=["x = 1", PerKey(["k"], condition)])
+    assert_rows(scoped, df.where("x = 1").where(condition).collect())
+
+
 def test_scopes_prune_partitions(sales):
     _, newest = split_newest_load(apply_scope(sales, {"region": ["EU", "US"]}), "day")
     filters = executed_plan(newest).partition("PartitionFilters: ")[2].partition("]")[0]

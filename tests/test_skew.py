@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablevet.operators import key_search
 from tablevet.operators.clusters import duplicate_clusters
-from tablevet.operators.lookup import join_lookup
+from tablevet.operators.lookup import gather_by, join_lookup
 from tablevet.operators.quantiles import exact_quantiles
 from tablevet.operators.sketches import approx_hot_keys, approx_key_density, approx_quantiles
 from tablevet.plans.suggest import suggest_configs
@@ -46,6 +46,13 @@ def test_copies_of_a_hot_key_spread_over_the_tasks(skewed, many_tasks):
     assert tasks.total() == 1000 and max(tasks.values()) < 400
 
 
+def test_gathering_splits_only_the_hot_key(skewed, many_tasks):
+    rows = gather_by(skewed, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    tasks_per_key = Counter(key for key, _ in set(rows))
+    assert len(rows) == 2000
+    assert tasks_per_key.pop(None) > 3 and set(tasks_per_key.values()) == {1}
+
+
 def test_quantiles_are_exact_across_slices(frame, many_tasks):
     rng = random.Random(1)
     groups = {
