@@ -11,7 +11,7 @@ from tablevet.sources.workspace import fresh_folder
 def key_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most and least frequent value of each key column, and its exact number of values."""
     summary = density.density(readings(spark, data_dir), READINGS.keys)
-    return summary.drop("column_no", "null_count", "duplicate_groups")
+    return summary.select("column_name", *density.SPREAD, "total_records")
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most and least frequent value of six columns, the same on every run despite ties."""
     columns = [*READINGS.keys, "district", "read_type", "retries"]
-    return density.frequency_extremes(readings(spark, data_dir), columns)
+    extremes = [f"{end}_{part}" for end in ("most", "least") for part in ("value", "count", "ties")]
+    return density.density(readings(spark, data_dir), columns).select("column_name", *extremes)
 
 
 def key_frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,45 +1,58 @@
 """How the rows of a table spread over the values of its columns, each column taken alone."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablevet.functions.fields import Field, name_at, resolve, resolve_one
-from tablevet.functions.sql import named, quoted, record
+from tablevet.functions.fields import Field, fields_outside, name_at, resolve, resolve_one
+from tablevet.functions.sql import named, quoted
 from tablevet.operators.lookup import join_null_safe
 
+# The columns of ``summarise_counts`` that say how evenly the rows are spread.
+SPREAD = ("most_value", "most_count", "least_value", "least_count", "avg_count", "distinct_values")
+
+_SLOT = "_value"
+
 
 def frequencies(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: str
 ) -> DataFrame:
     """One row per group, column and distinct value, from one scan of the given columns.
 
-    A value comes as ``value_text``, null for the null value, and as a ``sort_key`` that orders
-    it in its own type. It has a ``row_count``, or the given aggregates in its place. Counts are
-    added up before the shuffle, so a value that fills much of the table costs nothing extra.
+    A value comes as ``value_text``, null for the null value, and in its own type in one of the
+    ``value_slots``. It has a ``row_count``, or the given aggregates in its place. Counts are added
+    up before the shuffle, so a value that fills much of the table costs nothing extra.
     """
     fields = resolve(df, columns)
     if not fields:
         raise ValueError("at least one column is needed")
-    slots = [Field(field.name, f"_value{no}", field.dtype) for no, field in enumerate(fields)]
-    values = df.selectExpr("*", *[f"{field.sql} AS _value{no}" for no, field in enumerate(fields)])
+    slots = [replace(field, sql=f"{_SLOT}{no}") for no, field in enumerate(fields)]
+    filled = {slot.sql: field.sql for slot, field in zip(slots, fields, strict=True)}
     groups = quoted(by)
-    cases = " ".join(f"WHEN grouping({slot.sql}) = 0 THEN {no}" for no, slot in enumerate(slots))
+    cases = " ".join(f"WHEN grouping({slot}) = 0 THEN {no}" for no, slot in enumerate(filled))
     measures = measures or {"row_count": "count(1)"}
-    counts = values.groupingSets(
-        [[*groups, slot.sql] for slot in slots], *groups, *[slot.sql for slot in slots]
-    ).agg(*named(column_no=f"CASE {cases} END", **measures))
-    return counts.selectExpr(
-        *groups,
-        "column_no",
-        f"{name_at(slots, 'column_no')} AS column_name",
-        f"coalesce({', '.join(slot.as_text for slot in slots)}) AS value_text",
-        f"struct({', '.join(slot.sortable for slot in slots)}) AS sort_key",
-        *measures,
+    return (
+        df.select("*", *named(**filled))
+        .groupingSets([[*groups, slot] for slot in filled], *groups, *filled)
+        .agg(*named(column_no=f"CASE {cases} END", **measures))
+        .selectExpr(
+            *groups,
+            "column_no",
+            f"{name_at(slots, 'column_no')} AS column_name",
+            f"coalesce({', '.join(slot.as_text for slot in slots)}) AS value_text",
+            *[f"{slot.sortable} AS {slot.sql}" for slot in slots],
+            *measures,
+        )
     )
 
 
+def value_slots(frequency_table: DataFrame) -> list[Field]:
+    """The typed columns of a result of ``frequencies``. A row fills at most one of them."""
+    return [field for field in fields_outside(frequency_table) if field.name.startswith(_SLOT)]
+
+
 def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The full frequency table of each column."""
     return frequencies(df, columns).select("column_name", "value_text", "row_count")
@@ -47,59 +60,50 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``summarise_counts`` for each column, with its values as text."""
-    groups = [*by, "column_no", "column_name"]
-    return summarise_counts(frequencies(df, columns, by), groups, "value_text", "sort_key")
+    return summarise_frequencies(frequencies(df, columns, by), by)
 
 
-def summarise_counts(counts: DataFrame, by: Sequence[str], value: str, sort_key: str) -> DataFrame:
-    """Describe a table that has a ``row_count`` per distinct ``value``; nothing if it is empty.
+def summarise_frequencies(frequency_table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``density`` from the result of ``frequencies``."""
+    slots = value_slots(frequency_table)
+    smallest = ", ".join(replace(slot, sql=f"min({slot.sql})").as_text for slot in slots)
+    is_null = " AND ".join(f"{slot.sql} IS NULL" for slot in slots)
+    groups = [*by, "column_no", "column_name"]
+    return summarise_counts(frequency_table, groups, f"coalesce({smallest})", is_null)
 
-    Gives the most and least frequent value with their counts, the mean rows per value, and the
-    exact numbers of values, rows, null rows and repeated values. A tie goes to the smallest
-    ``sort_key``, null last, so every run names the same value.
-    """
 
-    def first_by(rank: str) -> str:
-        ranked = record(rank=rank, missing=f"{value} IS NULL", sort_key=sort_key, value=value)
-        return f"min({ranked}).value"
+def summarise_counts(
+    counts: DataFrame, by: Sequence[str], smallest_value: str, is_null: str
+) -> DataFrame:
+    """Describe a table that has a ``row_count`` per distinct value; nothing if it is empty.
 
-    summary = counts.groupBy(*quoted(by)).agg(
+    Gives the most and least frequent value with their counts and ties, the mean rows per value,
+    and the exact numbers of values, rows, null rows and repeated values.
+
+    Values with the same count are first reduced to the aggregate ``smallest_value``. So a tie
+    goes to the same value on every run, and a billion unique ids shrink to one row in each task.
+    """
+    levels = counts.groupBy(*quoted(by), "row_count").agg(
+        *named(value=smallest_value, ties="count(1)", holds_null=f"bool_or({is_null})")
+    )
+    summary = levels.groupBy(*quoted(by)).agg(
         *named(
-            most_value=first_by("-row_count"),
+            most_value="max_by(value, row_count)",
             most_count="max(row_count)",
-            least_value=first_by("row_count"),
+            most_ties="max_by(ties, row_count)",
+            least_value="min_by(value, row_count)",
             least_count="min(row_count)",
-            avg_count="avg(row_count)",
-            distinct_values="count(1)",
-            total_records="sum(row_count)",
-            null_count=f"sum(IF({value} IS NULL, row_count, 0))",
-            duplicate_groups="count_if(row_count > 1)",
+            least_ties="min_by(ties, row_count)",
+            avg_count="try_divide(sum(row_count * ties), sum(ties))",
+            distinct_values="sum(ties)",
+            total_records="sum(row_count * ties)",
+            null_count="max(IF(holds_null, row_count, 0))",
+            duplicate_groups="sum(IF(row_count > 1, ties, 0))",
         )
     )
     return summary.where("total_records > 0")
 
 
-def frequency_extremes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The most and least frequent value of each column, and how many values tie with it."""
-    first_value = "min(struct(value_text IS NULL, sort_key, value_text)).value_text"
-    return (
-        frequencies(df, columns)
-        .groupBy("column_name", "row_count")
-        .agg(*named(value=first_value, ties="count(1)"))
-        .groupBy("column_name")
-        .agg(
-            *named(
-                most_value="max_by(value, row_count)",
-                most_count="max(row_count)",
-                most_ties="max_by(ties, row_count)",
-                least_value="min_by(value, row_count)",
-                least_count="min(row_count)",
-                least_ties="min_by(ties, row_count)",
-            )
-        )
-    )
-
-
 def frequency_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values of each column occur once, twice and so on, and their share of the rows.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablevet.functions.fields import resolve, resolve_one
 from tablevet.functions.numbers import exact
 from tablevet.functions.sql import named
-from tablevet.operators.density import frequencies
+from tablevet.operators.density import frequencies, value_slots
 from tablevet.operators.frames import small_frame
 from tablevet.sources.workspace import checkpointed
 
@@ -49,11 +49,12 @@ def _greatest_excess(cells: DataFrame, dimensions: Sequence[str], whole: Row) ->
     excess = (
         f"{exact('null_count')} * {whole.row_count} - {exact('row_count')} * {whole.null_count}"
     )
+    conditions = frequencies(cells, dimensions, **_TOTALS)
+    by_value = [F.asc_nulls_last(slot.name) for slot in value_slots(conditions)]
     return (
-        frequencies(cells, dimensions, **_TOTALS)
-        .selectExpr("*", f"{excess} AS excess", "value_text IS NULL AS missing")
+        conditions.selectExpr("*", f"{excess} AS excess")
         .where("excess > 0")
-        .orderBy(F.desc("excess"), "column_no", "missing", "sort_key")
+        .orderBy(F.desc("excess"), "column_no", *by_value)
         .select("column_name", "value_text", *_TOTALS)
         .first()
     )

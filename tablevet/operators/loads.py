@@ -13,7 +13,7 @@ from tablevet.config import DEFAULT_LIMITS, Limits
 from tablevet.functions import periods, rules
 from tablevet.functions.fields import resolve_one
 from tablevet.functions.sql import array, literal, named, over, quoted
-from tablevet.operators.density import summarise_counts
+from tablevet.operators.density import SPREAD, summarise_counts
 from tablevet.operators.frames import side_by_side
 
 
@@ -85,8 +85,8 @@ def load_volume_by_grain(
 
 
 def _density(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    summary = summarise_counts(counts, by, "load_value", "load_value")
-    return summary.drop("null_count", "duplicate_groups")
+    summary = summarise_counts(counts, by, "min(load_value)", "load_value IS NULL")
+    return summary.select(*quoted(by), *SPREAD, "total_records")
 
 
 def _volume(counts: DataFrame, by: Sequence[str], limits: Limits) -> DataFrame:

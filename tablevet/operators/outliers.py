@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablevet.functions import numbers
 from tablevet.functions.fields import name_at, resolve
 from tablevet.functions.sql import array, double, named, quoted
+from tablevet.operators.frames import small_frame
 from tablevet.operators.loads import dated_rows
 from tablevet.operators.lookup import join_lookup
 from tablevet.operators.profile import finite_values
@@ -21,6 +22,11 @@ from tablevet.sources.workspace import checkpointed
 # too many digits, and it is taken again around the mean just found.
 _MAX_GUESS_ERROR = 100
 
+_CLIPPED_COLUMNS = (
+    "column_name STRING, clips INT, kept_count BIGINT, dropped_count BIGINT,"
+    " min_value DOUBLE, max_value DOUBLE, avg_value DOUBLE"
+)
+
 
 def learned_range_limits(
     df: DataFrame,
@@ -76,19 +82,13 @@ def clipped_range(
     fields = resolve(df, columns)
     counts = checkpointed(finite_values(df, fields).groupBy("column_no", "value").count())
     kept = [_KeptRange() for _ in fields]
-    changing = True
-    while changing:
-        moments = _kept_moments(counts, kept).collect()
-        changing = any([kept[row.column_no].clip(row, deviations, max_clips) for row in moments])
-    return _kept_moments(counts, kept).selectExpr(
-        f"{name_at(fields, 'column_no')} AS column_name",
-        f"{array(str(column.clips) for column in kept)}[column_no] AS clips",
-        "kept_count",
-        "dropped_count",
-        "min_value",
-        "max_value",
-        f"{numbers.within('mean', 'min_value', 'max_value')} AS avg_value",
-    )
+    while True:
+        measured = _kept_moments(counts, kept).collect()
+        changed = [kept[row.column_no].clip(row, deviations, max_clips) for row in measured]
+        if not any(changed):
+            break
+    rows = [(fields[no].name, kept[no].clips, *results) for no, _, *results in measured]
+    return small_frame(df.sparkSession, rows, _CLIPPED_COLUMNS)
 
 
 @dataclass
@@ -135,12 +135,12 @@ def _kept_moments(counts: DataFrame, kept: Sequence[_KeptRange]) -> DataFrame:
         .groupBy("column_no")
         .agg(
             *named(
+                mean_square=numbers.weighted_mean("offset * offset", "weight"),
                 kept_count="sum(weight)",
                 dropped_count="sum(count - weight)",
                 min_value="min(x)",
                 max_value="max(x)",
-                mean=numbers.weighted_mean("x", "weight"),
-                mean_square=numbers.weighted_mean("offset * offset", "weight"),
+                mean=numbers.within(numbers.weighted_mean("x", "weight"), "min(x)", "max(x)"),
             )
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.functions.fields import resolve_one
 from tablevet.functions.sql import named, quoted
-from tablevet.operators.density import frequencies, summarise_counts
+from tablevet.operators.density import frequencies, summarise_frequencies
 from tablevet.sources.stored import KeyedTable, SnapshotTable
 from tablevet.streaming.monitor import Monitor
 
@@ -57,10 +57,10 @@ class KeyDensityMonitor(Monitor):
         self.profile = SnapshotTable(spark, f"{path}/profile")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return frequencies(rows, self.keys)
+        return frequencies(rows, self.keys).drop("value_text")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.profile.replace(summarise_counts(batch, ["column_name"], "value_text", "sort_key"))
+        self.profile.replace(summarise_frequencies(batch))
 
     def read(self) -> DataFrame:
         return self.profile.read()

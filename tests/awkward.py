@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NON_FINITE = [math.nan, math.inf, -math.inf]
-TEXTS = [None, "", " ", "\t\r\n", "N/A", " null\n", "un\N{KELVIN SIGN}nown", "é", "e\u0301", "😀", "\uffff"]
+UNICODE = ["un\N{KELVIN SIGN}nown", "é", "e\u0301", "😀", "\uffff"]
+TEXTS = [None, "", " ", "\t\r\n", "N/A", " null\n", *UNICODE]
 CODES = [None, "", "m-1", "M-1", " M-1 ", "M-1\t", "straße", "STRASSE", "STRAßE", "null", "😀"]
 DISTRICTS = ["north"] * 6 + ["west", "miller's vale", "North", "", None]
 NUMBERS = [None, "007", " +1.5E2 ", "-.5", "5.", "1e-3", "9", "10", "100"]
@@ -52,7 +53,8 @@ def awkward_rows():
     readings = [_reading(rng, reading_id) for reading_id in range(900)]
     readings += [readings[0]] * 40 + rng.sample(readings, 30)
     long_text = "word " * 5000
-    documents = [None, None, "", "", "😀", "😀", "é", "e\u0301", long_text, long_text, long_text + "!"]
+    documents = [None, None, "", "", "😀", "😀", "é", "e\u0301"]
+    documents += [long_text, long_text, long_text + "!"]
     return {
         "meter_readings": readings,
         "supply_accounts": [_account(rng, no) for no in rng.sample(range(-5, 95), 80)],

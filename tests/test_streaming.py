@@ -72,7 +72,7 @@ def test_duplicate_keys(spark, run):
 
 def test_key_density(run):
     result, rows = run(KeyDensityMonitor, READINGS.keys)
-    assert_rows(result, density(rows, READINGS.keys).drop("column_no").collect())
+    assert_rows(result, density(rows, READINGS.keys).collect())
 
 
 def test_load_volume(run):
