@@ -24,9 +24,10 @@ def finite(number: str) -> str:
 
 def text_number(text: str) -> str:
     """The double that a text spells, or null. Too large an exponent gives an infinity."""
-    # Every character that can start a number sorts before ':', so words never reach the pattern.
-    spelled = f"string({text}) < ':' AND string({text}) RLIKE {literal(_DECIMAL_NUMBER)}"
-    return f"IF({spelled}, double({text}), NULL)"
+    plain = f"string({text})"
+    # Numbers sort between ' ' and ':', so words and empty text never reach the pattern.
+    spelled = f"{plain} > ' ' AND {plain} < ':' AND {plain} RLIKE {literal(_DECIMAL_NUMBER)}"
+    return f"IF({spelled}, double({plain}), NULL)"
 
 
 def mean(number: str) -> str:

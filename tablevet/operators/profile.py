@@ -1,6 +1,6 @@
 """Measuring many columns while reading each of them once."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
@@ -14,9 +14,10 @@ from tablevet.operators.frames import union_all
 
 Measures = Callable[[Field], dict[str, str]]
 
-# Spark stops generating fast code for an aggregate with hundreds of results. Columns of one type
-# beyond this number are stacked into rows instead, where one short aggregate serves them all.
-_STACK_ABOVE = 24
+# Beyond about this many aggregates Spark gives up whole-stage code generation, and a cell then
+# takes three times as long as when columns are stacked into rows under one short aggregate.
+_MOST_AGGREGATES = 100
+_FEWEST_TO_STACK = 4
 
 _NO_NUMBER = "double(NULL)"
 _NO_RANGE = {
@@ -41,14 +42,10 @@ def measure_columns(
     if not fields:
         return _across(df, {0: Field("", _NO_NUMBER, DoubleType())}, measures, by).limit(0)
 
-    kinds = [(field.dtype, *measures(_as_cell(field)).values()) for field in fields]
     # A stream allows only one aggregate.
-    crowded = [] if df.isStreaming else [k for k, n in Counter(kinds).items() if n > _STACK_ABOVE]
-    parts = [
-        _stacked(df, {no: f for no, f in enumerate(fields) if kinds[no] == kind}, measures, by)
-        for kind in crowded
-    ]
-    if others := {no: field for no, field in enumerate(fields) if kinds[no] not in crowded}:
+    stacks = [] if df.isStreaming else _worth_stacking(fields, measures)
+    parts = [_stacked(df, stack, measures, by) for stack in stacks]
+    if others := {no: f for no, f in enumerate(fields) if not any(no in s for s in stacks)}:
         parts.append(_across(df, others, measures, by))
     return union_all(parts)
 
@@ -123,6 +120,20 @@ def _range_measures(field: Field) -> dict[str, str]:
     }
 
 
+def _worth_stacking(fields: Sequence[Field], measures: Measures) -> list[dict[int, Field]]:
+    """Groups of fields that are measured alike, the costliest first, until the rest is small."""
+    alike = defaultdict(dict)
+    for no, field in enumerate(fields):
+        alike[field.dtype, *measures(_as_cell(field)).values()][no] = field
+    cost = {kind: len(alike[kind]) * sum("_cell" in sql for sql in kind[1:]) for kind in alike}
+    stacks, remaining = [], sum(cost.values())
+    for kind in sorted(alike, key=cost.get, reverse=True):
+        if remaining > _MOST_AGGREGATES and len(alike[kind]) >= _FEWEST_TO_STACK:
+            stacks.append(alike[kind])
+            remaining -= cost[kind]
+    return stacks
+
+
 def _across(
     df: DataFrame, fields: dict[int, Field], measures: Measures, by: Sequence[str]
 ) -> DataFrame:

@@ -20,7 +20,9 @@ from tablevet import (
     run_checks,
     to_dict,
 )
-from tests.support import assert_rows
+from tablevet.operators import profile
+from tablevet.plans.checks import COLUMN_CHECKS
+from tests.support import assert_rows, executed_plan
 
 
 def check(df, name, keys=("id",), load_column=None, **options):
@@ -155,6 +157,24 @@ def test_no_column_type_breaks_a_check(spark, setting, ansi):
     assert (ranges["digits"]["min"], ranges["digits"]["max"]) == ("9.0", "100.0")
 
 
+@pytest.mark.parametrize("by", [[], ["part"]])
+def test_stacking_the_columns_of_a_wide_table_changes_no_result(spark, monkeypatch, by):
+    cells = [
+        f"CAST(nullif(id, {no}) AS {dtype}) AS {dtype}{no}"
+        for no in range(12)
+        for dtype in ("int", "string", "decimal", "boolean")
+    ]
+    df = spark.range(10).selectExpr("id", "id % 2 AS part", "'word' AS note", *cells)
+
+    def report():
+        return plan_checks(df, CheckSpec(["id", "int0"]), COLUMN_CHECKS, by).drop("checked_at")
+
+    stacked = report()
+    assert "posexplode" in executed_plan(stacked)
+    monkeypatch.setattr(profile, "_MOST_AGGREGATES", 10_000)
+    assert_rows(stacked, report().collect())
+
+
 def test_nan_is_the_greatest_value_and_spoils_the_mean(frame):
     _, details = check(frame("id int, x double", [(1, 1.0), (2, math.nan)]), "values_range")
     assert details["values_range_details"] == {"x": {"max": "NaN", "min": "1.0", "avg": "NaN"}}
