@@ -1,9 +1,12 @@
 """Rows that are duplicates under any of several alternative keys, directly or through others.
 
-Clusters are the connected components of the graph in which rows that share a value are linked.
-They are found by alternating the large-star and small-star steps of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). The steps never add edges, and their number grows
-with the logarithm of a chain's length.
+Each shared value is represented by its smallest holder, its *anchor*, and a row that holds several
+shared values links their anchors. Most rows hold at most one, so that graph is far smaller than
+the table, and it never has an edge for every pair of holders.
+
+Clusters are its connected components. They are found by alternating the large-star and small-star
+steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never add
+edges, and whose number grows with the logarithm of a chain's length.
 """
 
 from collections.abc import Sequence
@@ -28,31 +31,42 @@ def duplicate_clusters(
         id_column: a column that is unique and never null.
         hub_degree: the most links of one row that a single task may work through.
     """
-    edges = checkpointed(_links(df, id_column, link_columns))
-    while (shape := _shape(edges)).unsettled_nodes:
-        edges = _large_star(edges, hub_degree if shape.most_neighbours > hub_degree else None)
-        edges = _small_star(edges, hub_degree if shape.most_smaller > hub_degree else None)
-        edges = checkpointed(edges)
+    members = checkpointed(_members(df, id_column, link_columns))
+    links = members.selectExpr("explode(anchors) AS high", "anchor AS low").where("high != low")
+    roots = _stars(links, hub_degree).toDF("anchor", "root")
 
-    sizes = edges.groupBy("low").agg(*named(cluster_size="count(1) + 1"))
-    members = join_lookup(edges, sizes, ["low"], "cluster_size")
-    everyone = members.unionByName(sizes.selectExpr("*", "low AS high"))
-    return everyone.selectExpr("high AS row_id", "low AS cluster_id", "cluster_size")
+    anchors = members.groupBy("anchor").agg(*named(followers="count(1)"))
+    rooted = join_lookup(members, anchors.join(roots, "anchor"), ["anchor"], "followers", "left")
+    labelled = rooted.selectExpr("row_id", "coalesce(root, anchor) AS cluster_id")
+    sizes = labelled.groupBy("cluster_id").agg(*named(cluster_size="count(1)"))
+    return join_lookup(labelled, sizes, ["cluster_id"], "cluster_size")
 
 
-def _links(df: DataFrame, id_column: str, link_columns: Sequence[str]) -> DataFrame:
-    """Edges from each holder of a value to its smallest holder: one per row, not one per pair."""
+def _members(df: DataFrame, id_column: str, link_columns: Sequence[str]) -> DataFrame:
+    """Each row that shares a value, with its ``anchors``, at most one per column, and the least."""
     values = array(field.as_text for field in resolve(df, link_columns))
     holders = df.selectExpr(
-        f"{resolve_one(df, id_column).sql} AS high", f"posexplode({values}) AS (column_no, value)"
+        f"{resolve_one(df, id_column).sql} AS row_id", f"posexplode({values}) AS (column_no, value)"
     ).where("value != ''")
     shared = (
         holders.groupBy("column_no", "value")
-        .agg(*named(low="min(high)", holders="count(1)"))
+        .agg(*named(smallest="min(row_id)", holders="count(1)"))
         .where("holders > 1")
     )
-    linked = join_lookup(holders, shared, ["column_no", "value"], "holders")
-    return linked.where("high != low").select("high", "low")
+    return (
+        join_lookup(holders, shared, ["column_no", "value"], "holders")
+        .groupBy("row_id")
+        .agg(*named(anchors="collect_set(smallest)", anchor="min(smallest)"))
+    )
+
+
+def _stars(edges: DataFrame, hub_degree: int) -> DataFrame:
+    """Rewire edges from ``high`` to ``low`` until each leads to the least node of its component."""
+    while (shape := _shape(edges)).unsettled_nodes:
+        edges = _large_star(edges, hub_degree if shape.most_neighbours > hub_degree else None)
+        edges = _small_star(edges, hub_degree if shape.most_smaller > hub_degree else None)
+        edges = checkpointed(edges)
+    return edges
 
 
 def _shape(edges: DataFrame) -> Row:

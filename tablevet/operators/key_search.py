@@ -1,6 +1,6 @@
 """Searching for the smallest sets of columns that (nearly) identify a row."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
@@ -15,6 +15,8 @@ ColumnSet = frozenset[int]
 
 _RESULT = "key_columns array<string>, distinct_keys bigint, row_count bigint"
 
+_SKETCHES_PER_SCAN = 40
+
 
 def candidate_keys(
     df: DataFrame, columns: Sequence[str], min_share: float = 0.95, max_size: int | None = None
@@ -22,27 +24,25 @@ def candidate_keys(
     """The minimal sets of ``columns`` with at least ``min_share`` as many values as there are rows.
 
     The answer is exact. Adding a column never lowers a distinct count, so only the sets on the
-    border between failing and qualifying have to be counted. One pass of sketches predicts that
-    border, and a wrong prediction merely costs another pass of exact counts.
+    border between failing and qualifying have to be counted. Sketches predict that border,
+    and a wrong prediction merely costs another pass of exact counts.
 
     The number of sets doubles with each column. Set ``max_size`` for more than about ten.
     """
     fields = resolve(df, columns)
     sizes = range(1, (max_size or len(fields)) + 1)
     undecided = [frozenset(c) for size in sizes for c in combinations(range(len(fields)), size)]
-    row_count, estimates = _estimate(df, fields, undecided)
+    row_count = df.count()
     needed = Fraction(str(min_share)) * row_count
+    predicted = _predict(df, fields, undecided, needed) if row_count else []
 
     qualifying: dict[ColumnSet, int] = {}
     while undecided and row_count:
-        likely = [members for members in undecided if estimates[members] >= needed]
-        unlikely = [members for members in undecided if estimates[members] < needed]
-        for counted, distinct in _count(df, fields, _minimal(likely) + _maximal(unlikely)).items():
-            if distinct >= needed:
-                qualifying[counted] = distinct
-                undecided = [members for members in undecided if not members >= counted]
-            else:
-                undecided = [members for members in undecided if not members <= counted]
+        likely = [members for members in undecided if any(key <= members for key in predicted)]
+        unlikely = [members for members in undecided if members not in likely]
+        counts = _count(df, fields, _minimal(likely) + _maximal(unlikely))
+        qualifying |= {members: count for members, count in counts.items() if count >= needed}
+        undecided = _not_implied(undecided, counts, needed)
 
     rows = [
         ([fields[no].name for no in sorted(members)], qualifying[members], row_count)
@@ -59,14 +59,30 @@ def _maximal(sets: Collection[ColumnSet]) -> list[ColumnSet]:
     return [members for members in sets if not any(other > members for other in sets)]
 
 
-def _estimate(
-    df: DataFrame, fields: Sequence[Field], sets: Sequence[ColumnSet]
-) -> tuple[int, dict[ColumnSet, int]]:
-    """The table's row count and each set's estimated number of values."""
-    field_sets = [[fields[no] for no in sorted(members)] for members in sets]
-    rows = estimate_distinct(df, field_sets).collect() if sets else []
-    estimates = {sets[row.set_no]: row.distinct_estimate for row in rows}
-    return (rows[0].total_records if rows else 0), estimates
+def _not_implied(
+    sets: Sequence[ColumnSet], counts: Mapping[ColumnSet, int], needed: Fraction
+) -> list[ColumnSet]:
+    """The sets that neither contain a qualifying counted set nor lie within a failing one."""
+    return [
+        members
+        for members in sets
+        if not any(members >= s if count >= needed else members <= s for s, count in counts.items())
+    ]
+
+
+def _predict(
+    df: DataFrame, fields: Sequence[Field], sets: Sequence[ColumnSet], needed: Fraction
+) -> list[ColumnSet]:
+    """Sets that seem to qualify, such that every other one that seems to contains one of them."""
+    # The smallest and the largest sets come first, as each of them can settle the most others.
+    unknown = sorted(sets, key=lambda members: min(len(members), len(fields) + 1 - len(members)))
+    predicted = []
+    while batch := unknown[:_SKETCHES_PER_SCAN]:
+        sketched = estimate_distinct(df, [[fields[no] for no in members] for members in batch])
+        estimates = {batch[row.set_no]: row.distinct_estimate for row in sketched.collect()}
+        predicted += [members for members in batch if estimates[members] >= needed]
+        unknown = _not_implied(unknown, estimates, needed)
+    return predicted
 
 
 def _count(

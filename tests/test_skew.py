@@ -79,12 +79,10 @@ def test_a_long_chain_and_a_hub_form_their_clusters(frame, hub_degree):
     assert_rows(duplicate_clusters(df, "id", ["email", "phone"], hub_degree), expected)
 
 
-@pytest.mark.parametrize("guess", [0, 10**9])
+@pytest.mark.parametrize("guess", [[], [frozenset([no]) for no in range(4)]])
 def test_the_key_search_is_exact_however_wrong_its_sketches_are(spark, monkeypatch, guess):
     df = spark.range(20).selectExpr("id % 4 AS a", "id % 5 AS b", "least(id, 18) AS c", "0 AS d")
-    monkeypatch.setattr(
-        key_search, "_estimate", lambda df, fields, sets: (20, dict.fromkeys(sets, guess))
-    )
+    monkeypatch.setattr(key_search, "_predict", lambda *_: guess)
     assert_rows(key_search.candidate_keys(df, df.columns), [(["a", "b"], 20, 20), (["c"], 19, 20)])
 
 
