@@ -2,19 +2,21 @@
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_INCLUDE = re.compile(r"^-- include (\S+)$", re.MULTILINE)
+_FOLDER = files(__package__) / "sql"
+_INCLUDE = re.compile(r"^-- include (\w+\.sql)", re.MULTILINE)
 
 
 def statements() -> dict[str, str]:
     """The SQL in ``sql/`` by job name.
 
-    A line ``-- include FILE`` stands for the shared fragment of that name in ``sql/shared/``.
+    ``-- include FILE`` stands for the shared fragment of that name in ``sql/shared/``.
     """
-    folder = files(__package__) / "sql"
+    scripts = [entry for entry in _FOLDER.iterdir() if entry.name.endswith(".sql")]
+    return {script.name.removesuffix(".sql"): _expanded(script) for script in scripts}
 
-    def expand(text: str) -> str:
-        return _INCLUDE.sub(lambda m: expand((folder / "shared" / m[1]).read_text("utf-8")), text)
 
-    scripts = [entry for entry in folder.iterdir() if entry.name.endswith(".sql")]
-    return {entry.name.removesuffix(".sql"): expand(entry.read_text("utf-8")) for entry in scripts}
+def _expanded(script: Traversable) -> str:
+    text = script.read_text("utf-8").rstrip()
+    return _INCLUDE.sub(lambda include: _expanded(_FOLDER / "shared" / include[1]), text)

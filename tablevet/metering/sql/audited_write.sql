@@ -1,6 +1,5 @@
 WITH
--- include reading_values.sql
-,
+-- include reading_values.sql,
 nulls AS (
     SELECT count(*) FILTER (column_name IN ('account_id', 'meter_code', 'reading_date')) AS key_nulls,
         count(*) - key_nulls AS other_nulls

@@ -1,6 +1,5 @@
 WITH scoped AS (FROM invoice_feed),
--- include cells.sql
-,
+-- include cells.sql,
 bare AS (SELECT column_name, trim(text, ' ' || chr(9) || chr(13) || chr(10)) AS text FROM cells)
 SELECT column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
     count(*) FILTER (text = '') AS blank_count,

@@ -1,6 +1,5 @@
 WITH
--- include reading_values.sql
-,
+-- include reading_values.sql,
 counts AS (
     SELECT in_load AS load_date, column_name, count(*) AS row_count,
         count(*) - count(text) AS null_count

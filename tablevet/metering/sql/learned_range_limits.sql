@@ -1,6 +1,5 @@
 WITH
--- include reading_measures.sql
-,
+-- include reading_measures.sql,
 judged AS (
     SELECT DISTINCT load_date FROM meter_readings WHERE load_date IS NOT NULL ORDER BY 1 DESC LIMIT 7
 ),

@@ -1,6 +1,5 @@
 WITH
--- include reading_measures.sql
-,
+-- include reading_measures.sql,
 spans AS (
     SELECT column_name, min(x) AS low, max(x) AS high FROM measures WHERE isfinite(x) GROUP BY ALL
 ),

@@ -1,6 +1,5 @@
 WITH
--- include reading_measures.sql
-,
+-- include reading_measures.sql,
 loads AS (
     SELECT district, load_date, column_name, coalesce(list(x) FILTER (isfinite(x)), []) AS xs
     FROM measures WHERE load_date IS NOT NULL AND column_name != 'charge' GROUP BY ALL

@@ -1,6 +1,5 @@
 WITH scoped AS (SELECT * EXCLUDE (invoice_no, line_no) FROM invoice_feed),
--- include cells.sql
-,
+-- include cells.sql,
 -- include numeric_text.sql
 SELECT column_name, count(*) AS value_count, min(x) AS min_value, max(x) AS max_value,
     avg(x) AS avg_value

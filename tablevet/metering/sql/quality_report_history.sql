@@ -1,6 +1,5 @@
 WITH parted AS (SELECT load_date AS part, * FROM meter_readings WHERE load_date IS NOT NULL),
--- include violations.sql
-,
+-- include violations.sql,
 history AS (
     SELECT part AS load_date, check_name, violations, if(violations > 0, 'Failed', 'Passed') AS status
     FROM violations

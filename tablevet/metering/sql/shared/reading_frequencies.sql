@@ -1,5 +1,4 @@
--- include reading_values.sql
-,
+-- include reading_values.sql,
 -- Rows per value of each column, with the value's place in the order of the column's type.
 frequencies AS (
     SELECT column_name, text, count(*) AS n,

@@ -1,11 +1,8 @@
 -- The six checks on `scoped`, given `key_columns(name)`, the rows per key as `key_groups(n)`, and
 -- `loads(part, load_value, n)` with the load column's name as its part.
--- include numeric_text.sql
-,
--- include cells.sql
-,
--- include volumes.sql
-,
+-- include numeric_text.sql,
+-- include cells.sql,
+-- include volumes.sql,
 numbers AS (
     SELECT column_name, text,
         CASE

@@ -1,6 +1,5 @@
 WITH
--- include reading_values.sql
-,
+-- include reading_values.sql,
 counts AS (
     SELECT in_load, column_name, text, count(*) AS n, dense_rank() OVER (ORDER BY in_load) AS load_no
     FROM reading_values

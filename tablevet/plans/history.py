@@ -17,6 +17,7 @@ from tablevet.operators.sketches import key_sketches, rolling_distinct_keys
 from tablevet.plans.checks import CHECK_NAMES, COUNTING_CHECKS
 from tablevet.plans.suite import plan_checks, run_checks
 from tablevet.sources.stored import KeyedTable
+from tablevet.sources.workspace import checkpointed
 
 
 class StoredReport:
@@ -63,10 +64,13 @@ class ReportHistory:
         Each step reads only its own loads, and stores all of their entries or none. After a stop,
         the same call goes on with the first step that was not stored.
         """
-        while step := self._oldest_unchecked(df, loads_per_step):
-            self.check(apply_scope(df, {self.spec.load_column: step}))
-            if len(step) < loads_per_step:
-                break
+        loads = dated_rows(df, self.spec.load_column).select("load_value").distinct()
+        if self.entries.exists():
+            loads = loads.join(self.entries.read(), "load_value", "left_anti")
+        unchecked = checkpointed(loads).orderBy("load_value")
+        for done in range(0, unchecked.count(), loads_per_step):
+            step = unchecked.offset(done).limit(loads_per_step).selectExpr("string(load_value)")
+            self.check(apply_scope(df, {self.spec.load_column: [row[0] for row in step.collect()]}))
         if not self.entries.exists():
             # A table without loads has an empty history, which is not the same as none.
             self.check(df.limit(0))
@@ -81,13 +85,6 @@ class ReportHistory:
             .selectExpr("*", f"max({changed_at}) {timeline} AS status_since")
         )
 
-    def _oldest_unchecked(self, df: DataFrame, how_many: int) -> list[str]:
-        loads = dated_rows(df, self.spec.load_column).select("load_value").distinct()
-        if self.entries.exists():
-            loads = loads.join(self.entries.read(), "load_value", "left_anti")
-        oldest = loads.orderBy("load_value").limit(how_many)
-        return [row[0] for row in oldest.selectExpr("string(load_value)").collect()]
-
 
 class MetricHistory:
     """Completeness and ranges per load, from which those of the whole table follow."""
