@@ -19,7 +19,7 @@ from tablevet.operators.quantiles import exact_quantiles
 from tablevet.sources.workspace import checkpointed
 
 # Squares are summed around a guess of the mean. From this many deviations off, that sum has lost
-# too many digits, and it is taken again around the mean just found.
+# too many digits. Then, and if it overflows, it is taken again with a better guess and unit.
 _MAX_GUESS_ERROR = 100
 
 _CLIPPED_COLUMNS = (
@@ -97,41 +97,45 @@ class _KeptRange:
 
     low: float = -math.inf
     high: float = math.inf
-    mean_guess: float = 0.0
-    guess_is_fresh: bool = False
     clips: int = 0
+    mean_guess: float = 0.0
+    # Set only while the moments are being measured a second time.
+    unit: float | None = None
 
     def clip(self, moments: Row, deviations: float, max_clips: int) -> bool:
         """Narrow the interval from its moments. True if they have to be measured again."""
         if self.clips == max_clips or moments.min_value == moments.max_value:
             return False
-        guess_error = moments.mean - self.mean_guess
-        deviation = math.sqrt(max(moments.mean_square - guess_error * guess_error, 0.0))
+        deviation = self._deviation(moments)
         self.mean_guess = moments.mean
-        if not self.guess_is_fresh and abs(guess_error) > _MAX_GUESS_ERROR * deviation:
-            self.guess_is_fresh = True
+        if deviation is None:
+            self.unit = max(abs(moments.min_value), abs(moments.max_value))
             return True
         low, high = moments.mean - deviations * deviation, moments.mean + deviations * deviation
-        if not (moments.min_value < low or moments.max_value > high):
+        if low <= moments.min_value and moments.max_value <= high:
             return False
-        self.low, self.high = max(self.low, low), min(self.high, high)
-        self.guess_is_fresh = False
+        self.low, self.high, self.unit = max(self.low, low), min(self.high, high), None
         self.clips += 1
         return True
 
+    def _deviation(self, moments: Row) -> float | None:
+        """The standard deviation, or None if a first measurement cannot be trusted."""
+        unit = self.unit or 1.0
+        guess_error = (moments.mean - self.mean_guess) / unit
+        deviation = math.sqrt(max(moments.mean_square - guess_error * guess_error, 0.0))
+        accurate = abs(guess_error) <= _MAX_GUESS_ERROR * deviation < math.inf
+        return deviation * unit if accurate or self.unit else None
+
 
 def _kept_moments(counts: DataFrame, kept: Sequence[_KeptRange]) -> DataFrame:
     def per_column(settings: Iterable[float]) -> str:
         return f"{array(map(double, settings))}[column_no]"
 
     low, high = per_column(c.low for c in kept), per_column(c.high for c in kept)
+    guess, unit = per_column(c.mean_guess for c in kept), per_column(c.unit or 1 for c in kept)
     return (
         counts.selectExpr("*", f"IF(value BETWEEN {low} AND {high}, value, NULL) AS x")
-        .selectExpr(
-            "*",
-            "IF(x IS NULL, 0, count) AS weight",
-            f"x - {per_column(c.mean_guess for c in kept)} AS offset",
-        )
+        .selectExpr("*", "IF(x IS NULL, 0, count) AS weight", f"(x - {guess}) / {unit} AS offset")
         .groupBy("column_no")
         .agg(
             *named(

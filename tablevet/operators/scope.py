@@ -36,10 +36,11 @@ class PerKey:
 
 Partition = Mapping[str, object]
 Condition = str | Column | PerKey
+Where = Condition | Sequence[Condition] | None
 
 
 def apply_scope(
-    df: DataFrame, partition: Partition | None = None, where: Condition | Sequence[Condition] = ()
+    df: DataFrame, partition: Partition | None = None, where: Where = None
 ) -> DataFrame:
     """The rows in the given partitions that also meet every condition in ``where``.
 
@@ -47,9 +48,10 @@ def apply_scope(
     plain filter, with which Spark prunes partitions and row groups. A condition is any that
     Spark takes, and may hold subqueries on other tables.
     """
+    conditions = [where] if isinstance(where, Condition) else where or []
     with reading("apply the scope"):
         rows = df.where(in_partition(df, partition)) if partition else df
-        for each in where if isinstance(where, list | tuple) else [where]:
+        for each in conditions:
             rows = each.filter(rows) if isinstance(each, PerKey) else rows.where(each)
         return rows
 

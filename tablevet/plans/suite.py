@@ -17,7 +17,7 @@ from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.errors import Attempt, EmptyScopeError, describe
 from tablevet.functions.sql import quoted
 from tablevet.operators.frames import small_frame, union_all
-from tablevet.operators.scope import Condition, Partition, apply_scope, require_rows
+from tablevet.operators.scope import Partition, Where, apply_scope, require_rows
 from tablevet.plans.checks import (
     CHECK_NAMES,
     ENTRY_COLUMNS,
@@ -40,7 +40,7 @@ def check_table(
     lud_column: str | Column | None = None,
     partition: Partition | None = None,
     *,
-    where: Condition | Sequence[Condition] = (),
+    where: Where = None,
     checks: Sequence[str] = CHECK_NAMES,
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:

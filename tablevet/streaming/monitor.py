@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tablevet.operators.frames import small_frame
 from tablevet.sources.files import Files
+from tablevet.sources.workspace import on_one_machine
 
 # Keeps state on disk instead of the heap, uploads only its changes, and spares a read per write.
 _LARGE_STATE_SETTINGS = {
@@ -70,7 +71,11 @@ class Monitor(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.store)
         )
-        settings = _LARGE_STATE_SETTINGS if self.has_state_per_key else {}
+        settings = dict(_LARGE_STATE_SETTINGS) if self.has_state_per_key else {}
+        if on_one_machine(self.spark):
+            # State partitions are never coalesced, and Spark's 200 would swamp a few cores.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         with _STARTING, _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -1,4 +1,4 @@
-"""What is judged or scored never leaks into what is learned."""
+"""Limits and models learned from the data. What they judge never leaks into them."""
 
 from datetime import date, timedelta
 
@@ -6,7 +6,7 @@ import pytest
 
 from tablevet import CheckSpec
 from tablevet.operators.load_history import load_volume_forecast
-from tablevet.operators.outliers import learned_range_limits
+from tablevet.operators.outliers import clipped_range, learned_range_limits
 from tablevet.operators.triage import rank_deliveries
 from tests.support import assert_rows
 
@@ -55,3 +55,12 @@ def test_judged_values_do_not_widen_their_own_limits(frame):
     newest = [("a", DAYS[1], 0, value) for value in (0.5, 1.0, 19.0, *[1e6] * 50)]
     judged = learned_range_limits(frame(ROWS, past + newest), ["x"], "day", judged_loads=1)
     assert_rows(judged, [(DAYS[1], "x", 1.0, 19.0, 53, 1, 50)])
+
+
+@pytest.mark.parametrize(
+    ("values", "clips", "greatest"),
+    [([0.0] * 16 + [17.0], 0, 17.0), ([1.0, 2.0] * 20 + [1e200, 1.7e308], 2, 2.0)],
+)
+def test_clipping_at_exactly_four_deviations_and_at_huge_values(frame, values, clips, greatest):
+    [row] = clipped_range(frame("x double", [(value,) for value in values]), ["x"]).collect()
+    assert (row.clips, row.max_value) == (clips, greatest)
