@@ -1,6 +1,7 @@
 """Publishing staged loads only if they pass the key checks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablevet.config import CheckSpec
 from tablevet.functions import rules
@@ -29,7 +30,10 @@ class PublishGate:
         """
         pending = with_load_value(staged, self.spec.load_column)
         if self.published.exists():
-            pending = join_lookup(pending, self._sizes(), _LOAD, "published_rows", "left_anti")
+            # Staged loads are mostly recent, so this bound lets Parquet skip most of the table.
+            load, oldest = F.col("load_value"), pending.selectExpr("min(load_value)").scalar()
+            done = self._sizes().where(load.isNull() | (load >= oldest))
+            pending = join_lookup(pending, done, _LOAD, "published_rows", "left_anti")
 
         status = rules.failed_if("duplicate_groups + key_nulls > 0")
         judged = key_violations(pending, self.spec.keys, _LOAD)

@@ -42,7 +42,7 @@ class LatestRowTable:
     def merge(self, rows: DataFrame, batch_name: str) -> None:
         """Insert new keys, update old ones, and quarantine the rows with a null key cell.
 
-        Merging the same ``batch_name`` again changes nothing.
+        ``batch_name`` must be unique to these rows. Merging them again then changes nothing.
 
         Raises:
             AuditError: if the merged rows fail a key check. The table then stays as it was.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from tablevet.functions.fields import resolve, resolve_one
 from tablevet.functions.sql import array, named, over, record
 from tablevet.operators.lookup import join_lookup
-from tablevet.sources.workspace import checkpointed
+from tablevet.sources.workspace import written
 
 
 def duplicate_clusters(
@@ -31,7 +31,7 @@ def duplicate_clusters(
         id_column: a column that is unique and never null.
         hub_degree: the most links of one row that a single task may work through.
     """
-    members = checkpointed(_members(df, id_column, link_columns))
+    members = written(_members(df, id_column, link_columns))
     links = members.selectExpr("explode(anchors) AS high", "anchor AS low").where("high != low")
     roots = _stars(links, hub_degree).toDF("anchor", "root")
 
@@ -65,7 +65,7 @@ def _stars(edges: DataFrame, hub_degree: int) -> DataFrame:
     while (shape := _shape(edges)).unsettled_nodes:
         edges = _large_star(edges, hub_degree if shape.most_neighbours > hub_degree else None)
         edges = _small_star(edges, hub_degree if shape.most_smaller > hub_degree else None)
-        edges = checkpointed(edges)
+        edges = written(edges)
     return edges
 
 

@@ -41,3 +41,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, so that its users need not redo it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, whose true size Spark then knows.
+
+    Use it in loops with joins. A checkpoint keeps Spark's estimate of its size, which every join
+    squares, until planning drowns in numbers with millions of digits.
+    """
+    folder = fresh_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

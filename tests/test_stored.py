@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablevet.sources.stored import AppendTable, BucketedTable, KeyedTable, SnapshotTable
-from tablevet.sources.workspace import fresh_folder, shared_folder
+from tablevet.sources.workspace import fresh_folder, shared_folder, written
 from tests.support import Stopped, assert_rows, stop_at_commit
 
 
@@ -62,6 +62,13 @@ def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
 
 
+def test_size_estimates_do_not_grow_in_a_loop_of_joins(spark):
+    df = spark.range(10)
+    for _ in range(3):
+        df = written(df.join(df.distinct(), "id"))
+    assert df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
