@@ -76,6 +76,14 @@ def fields_outside(df: DataFrame, names: Iterable[str] = ()) -> list[Field]:
     return [_top_level(column) for column in df.schema if fold(column.name) not in left_out]
 
 
+def free_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a helper column: ``wanted``, lengthened until no column of the frames has it."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def name_at(fields: Iterable[Field], position: str) -> str:
     """The name of the field at a position, so that wide stages can carry a number instead."""
     return f"{array(literal(field.name) for field in fields)}[{position}]"

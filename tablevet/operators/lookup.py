@@ -1,32 +1,27 @@
 """Joining and arranging the rows of a large table by their keys, however skewed those are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablevet.functions.fields import Field, resolve
-from tablevet.functions.sql import named, quote, quoted
+from tablevet.functions.fields import Field, free_name, resolve
+from tablevet.functions.sql import quote, quoted
 from tablevet.sources.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_LANE = 250_000
 
-# The list of hot keys holds 16 bytes for each, which bounds its broadcast. Keys that miss it are
-# joined unsplit, and none of them can hold more than one part in this many of the table.
-_HOT_KEY_LIST = 500_000
-
-# A hot key is split into lanes. The input partition tells even exact copies apart and, unlike a
-# random number, is the same when a lost task runs again.
-_OWN_LANE = "spark_partition_id() % coalesce(_lanes, 1)"
-_EVERY_LANE = "explode(sequence(0, coalesce(_lanes, 1) - 1))"
+# A lane takes at least one part in this many of all rows. Fewer keys than that can need a second
+# lane, so the list of hot keys, at 16 bytes each, is always small enough to broadcast.
+_MOST_LANES = 500_000
 
 
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    weight: str,
+    weight: str | None,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_lane: int = ROWS_PER_LANE,
@@ -37,24 +32,32 @@ def join_lookup(
     shuffled at all. With a large one, each hot key is split over several tasks.
 
     Args:
-        weight: the lookup's column that tells about how many of ``rows`` hold each key.
+        weight: the lookup's column that tells about how many of ``rows`` hold each key, or None
+            if the key identifies a row, so that none is hot.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     lookup = checkpointed(lookup)
-    if _size_in_bytes(lookup) <= max_broadcast_bytes:
+    weights = F.col(quote(weight)) if weight else F.lit(1)
+    size, total_weight = _measure(lookup, weights)
+    if size <= max_broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
+    if weight is None:
+        return join_null_safe(rows, lookup, on, how)
 
-    hot_keys = _hot_keys(lookup, on, F.expr(f"{quote(weight)} / {rows_per_lane}"))
-    one_lane = _in_lanes(rows, on, hot_keys, _OWN_LANE)
-    all_lanes = _in_lanes(lookup, on, hot_keys, _EVERY_LANE)
-    return join_null_safe(one_lane, all_lanes, [*on, "_lane"], how).drop("_lane")
+    hot_keys = _hot_keys(lookup, on, weights / max(rows_per_lane, total_weight / _MOST_LANES))
+    lane = free_name("_lane", rows, lookup)
+    one_lane = _in_lanes(rows, on, hot_keys, lane, _own_lane)
+    all_lanes = _in_lanes(lookup, on, hot_keys, lane, _every_lane)
+    return join_null_safe(one_lane, all_lanes, [*on, lane], how).drop(lane)
 
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A join in which null keys match. It keeps ``left``'s columns and adds ``right``'s others."""
-    keys = {f"_key{no}": field for no, field in enumerate(resolve(right, on))}
+    keys = {
+        free_name(f"_key{no}", left, right): field for no, field in enumerate(resolve(right, on))
+    }
     key_names = {field.name for field in keys.values()}
     renamed = right.selectExpr(
         *[f"{field.sql} AS {alias}" for alias, field in keys.items()],
@@ -71,35 +74,54 @@ def gather_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
     A partitioned write then makes few files, and yet no task is left with a third of the table.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = df.groupBy(*quoted(by)).agg(*named(_rows="count(1)"))
-    share = F.col("_rows") / sizes.selectExpr("sum(_rows)").scalar()
+    rows, lane = free_name("_rows", df), free_name("_lane", df)
+    sizes = df.groupBy(*quoted(by)).agg(F.count("*").alias(rows))
+    share = F.col(rows) / sizes.select(F.sum(rows)).scalar()
     # Lanes of half a task's fair share even out, although several may hash to the same task.
-    in_lanes = _in_lanes(df, by, _hot_keys(sizes, by, share * tasks * 2), _OWN_LANE)
-    return in_lanes.hint("rebalance", *quoted(by), "_lane").drop("_lane")
+    # Fewer than two keys per task can fill more than one.
+    in_lanes = _in_lanes(df, by, _hot_keys(sizes, by, share * tasks * 2), lane, _own_lane)
+    return in_lanes.hint("rebalance", *quoted(by), lane).drop(lane)
 
 
 def _hot_keys(keys: DataFrame, on: Sequence[str], lanes: Column) -> DataFrame:
-    """The hashes of the keys that need more than one lane, with the number of their ``_lanes``."""
+    """The hashes of the keys that need more than one lane, with the number of their lanes."""
     return (
-        keys.select(_hash_of(resolve(keys, on)).alias("_key_hash"), F.ceil(lanes).alias("_lanes"))
-        .where("_lanes > 1")
-        .groupBy("_key_hash")
-        .agg(*named(_lanes="max(_lanes)"))
-        .orderBy(F.desc("_lanes"), "_key_hash")
-        .limit(_HOT_KEY_LIST)
+        keys.select(_hash_of(resolve(keys, on)).alias("key_hash"), F.ceil(lanes).alias("lanes"))
+        .where("lanes > 1")
+        .groupBy("key_hash")
+        .agg(F.max("lanes"))
     )
 
 
-def _in_lanes(df: DataFrame, on: Sequence[str], hot_keys: DataFrame, lane: str) -> DataFrame:
-    is_hot = _hash_of(resolve(df, on)) == F.col("_key_hash")
-    marked = df.join(F.broadcast(hot_keys), is_hot, "left")
-    return marked.selectExpr(*quoted(df.columns), f"{lane} AS _lane")
+def _in_lanes(
+    df: DataFrame,
+    on: Sequence[str],
+    hot_keys: DataFrame,
+    name: str,
+    lane_of: Callable[[Column], Column],
+) -> DataFrame:
+    key_hash, lanes = free_name("_key_hash", df), free_name("_lanes", df)
+    is_hot = _hash_of(resolve(df, on)) == F.col(key_hash)
+    marked = df.join(F.broadcast(hot_keys.toDF(key_hash, lanes)), is_hot, "left")
+    return marked.select(*quoted(df.columns), lane_of(F.coalesce(lanes, F.lit(1))).alias(name))
+
+
+def _own_lane(lanes: Column) -> Column:
+    # The input partition tells even exact copies apart and, unlike a random number, is the same
+    # when a lost task runs again.
+    return F.spark_partition_id() % lanes
+
+
+def _every_lane(lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), lanes - 1))
 
 
 def _hash_of(fields: Sequence[Field]) -> Column:
     return F.xxhash64(*[F.expr(field.sql) for field in fields])
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    row_size = f"octet_length(string(struct(*))) + {8 * len(df.columns)}"
-    return df.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+def _measure(df: DataFrame, weights: Column) -> tuple[int, float]:
+    """About how many bytes the rows hold, and the sum of their weights."""
+    row_size = F.expr(f"octet_length(string(struct(*))) + {8 * len(df.columns)}")
+    size, total_weight = df.select(F.sum(row_size), F.sum(weights)).first()
+    return size or 0, float(total_weight or 0)
