@@ -51,7 +51,7 @@ def resolve(df: DataFrame, names: Iterable[str]) -> list[Field]:
     A name is first matched with the top-level columns and then read as a dotted path into a
     struct. Case matters only if the session says so.
     """
-    fold = _name_folding(df)
+    fold = name_folding(df)
     columns = {fold(column.name): column for column in df.schema}
     fields = []
     for name in names:
@@ -71,11 +71,17 @@ def resolve_one(df: DataFrame, name: str) -> Field:
 
 def fields_outside(df: DataFrame, names: Iterable[str] = ()) -> list[Field]:
     """The top-level columns other than ``names``, which need not exist, in schema order."""
-    fold = _name_folding(df)
+    fold = name_folding(df)
     left_out = {fold(name) for name in names}
     return [_top_level(column) for column in df.schema if fold(column.name) not in left_out]
 
 
+def name_folding(df: DataFrame) -> Callable[[str], str]:
+    """The form in which the session compares names."""
+    sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+    return str if sensitive else str.lower
+
+
 def free_name(wanted: str, *frames: DataFrame) -> str:
     """A name for a helper column: ``wanted``, lengthened until no column of the frames has it."""
     taken = {name.lower() for frame in frames for name in frame.columns}
@@ -109,11 +115,6 @@ def _top_level(column: T.StructField) -> Field:
     return Field(column.name, column_path(column.name), column.dataType)
 
 
-def _name_folding(df: DataFrame) -> Callable[[str], str]:
-    sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
-    return str if sensitive else str.lower
-
-
 def _follow_path(dtype: T.DataType, path: list[str], fold: Callable[[str], str]) -> Field | None:
     spelled = []
     for step in path:

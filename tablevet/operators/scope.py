@@ -1,5 +1,6 @@
 """Choosing the rows of a table that the checks see."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -7,6 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablevet.errors import EmptyScopeError, reading
 from tablevet.functions.fields import Field, resolve_one
@@ -14,6 +16,17 @@ from tablevet.functions.sql import named, quoted
 from tablevet.operators.lookup import join_lookup
 from tablevet.sources.workspace import checkpointed
 
+# The whole text must spell a value of these types. Spark's cast would read '2025-03' as the first
+# of March, and '2025-03-05 to 2025-03-09' as the fifth.
+_DATE = r"[+-]?\d{4,7}-\d\d?-\d\d?"
+_TIME = r"[ T]\d\d?:\d\d(:\d\d(\.\d{1,6}0*)?)?"
+_SPELLINGS = {
+    T.DateType: _DATE,
+    T.TimestampNTZType: f"{_DATE}({_TIME})?",
+    T.TimestampType: rf"{_DATE}({_TIME}( ?[A-Za-z+-]\S*)?)?",
+    T.FractionalType: r"[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))",
+}
+
 
 @dataclass(frozen=True)
 class PerKey:
@@ -93,6 +106,13 @@ def require_rows(df: DataFrame) -> int:
 
 
 def _as_value_of(field: Field, value: object) -> Column:
-    # No text can be read as a struct, list or map, and Spark would refuse even to try.
-    constant = F.lit(None if field.is_nested and isinstance(value, str) else value)
+    constant = F.lit(None if isinstance(value, str) and not _spells(field, value) else value)
     return constant.try_cast(field.dtype) if isinstance(value, str) or field.is_text else constant
+
+
+def _spells(field: Field, text: str) -> bool:
+    for kind, spelling in _SPELLINGS.items():
+        if isinstance(field.dtype, kind):
+            return bool(re.fullmatch(spelling, text.strip(), re.ASCII))
+    # No text can be read as a struct, list or map, and Spark would refuse even to try.
+    return not field.is_nested

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.errors import Attempt, EmptyScopeError, TableLoadError, describe, reading
+from tablevet.functions.fields import free_name, name_folding
 from tablevet.operators.frames import small_frame
 from tablevet.operators.scope import in_partition
 from tablevet.plans.checks import LUD_DENSITY, Entry, check_entries, error_entry
 from tablevet.plans.parallel import in_parallel
 from tablevet.plans.suite import REPORT_COLUMNS, run_scan, scans_of
-from tablevet.sources.catalog import read_table
+from tablevet.sources.catalog import full_name, read_table
 
 _OUTCOME_COLUMNS = "config_id BIGINT, outcome STRING, row_count BIGINT, message STRING"
 
@@ -100,13 +101,15 @@ def run_configs(
 def _guard(
     configs: DataFrame, schemas: Mapping[str, str], limits: Limits, parallel_scans: int
 ) -> list[_Run]:
-    spark = configs.sparkSession
+    spark, fold, tables = configs.sparkSession, name_folding(configs), {}
     redirects = {name.lower(): target for name, target in schemas.items()}
 
-    @cache
     def open_table(table_schema: str | None, table_name: str | None) -> DataFrame:
         redirected = table_schema and redirects.get(table_schema.lower(), table_schema)
-        return read_table(spark, redirected, table_name)
+        name = fold(full_name(redirected, table_name))
+        if name not in tables:
+            tables[name] = read_table(spark, redirected, table_name)
+        return tables[name]
 
     @cache
     def open_scope(table_schema: str, table_name: str, column: str | None, values: tuple) -> _Scope:
@@ -170,8 +173,9 @@ def _scan_together(
 ) -> dict[_Scope, list[Entry]]:
     """Tag each row with the scopes it is in, and check by that tag."""
     tags = F.array(*[F.when(scope.condition, no) for no, scope in enumerate(scopes)])
-    tagged = _in_any(scopes).withColumn("_scope", F.explode(tags)).where("_scope IS NOT NULL")
-    by_scope = check_entries(tagged, replace(spec, ignored=["_scope"]), names, ["_scope"])
+    tag = free_name("_scope", scopes[0].table)
+    tagged = _in_any(scopes).withColumn(tag, F.explode(tags)).where(f"{tag} IS NOT NULL")
+    by_scope = check_entries(tagged, replace(spec, ignored=[tag]), names, [tag])
     entries = {scope: [] for scope in scopes}
     for no, *entry in by_scope.collect():
         entries[scopes[no]].append(Entry(*entry))

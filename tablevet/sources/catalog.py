@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.errors import reading
+from tablevet.errors import UnreadableTableError, reading
 from tablevet.functions.sql import literal, quote
 from tablevet.sources.files import Files
 from tablevet.sources.workspace import fresh_folder
@@ -20,6 +20,9 @@ def read_table(spark: SparkSession, table_schema: str, table_name: str) -> DataF
     """All columns of a catalog table or view."""
     name = full_name(table_schema, table_name)
     with reading(f"read {name}"):
+        # Spark would read an unknown name such as parquet.`/some/path` as a query on those files.
+        if not spark.catalog.tableExists(name):
+            raise UnreadableTableError(f"Cannot read {name}: the catalog has no such table or view")
         return spark.table(name)
 
 

@@ -4,7 +4,14 @@ from datetime import date
 
 import pytest
 
-from tablevet import EmptyScopeError, PerKey, UnreadableTableError, check_table, run_configs
+from tablevet import (
+    EmptyScopeError,
+    PerKey,
+    UnreadableTableError,
+    check_table,
+    guard_configs,
+    run_configs,
+)
 from tablevet.operators.scope import apply_scope, split_newest_load
 from tablevet.sources.catalog import read_table, register_parquet
 from tests.support import assert_rows, executed_plan
@@ -39,6 +46,7 @@ def sales(spark, tmp_path_factory):
         ({"region": "EU", "day": "2025-01-01"}, 1),
         ({"day": date(2025, 1, 2)}, 3),
         ({"day": ["latest"]}, 0),
+        ({"day": ["2025", "2025-01", "2025-01-01 to 2025-01-02", "2025-01-01T"]}, 0),
         ({"id": ["1", 2, 3.5]}, 2),
         ({"region": 1}, 0),
     ],
@@ -47,6 +55,41 @@ def test_values_are_data_of_the_column_type(sales, partition, row_count):
     assert apply_scope(sales, partition).count() == row_count
 
 
+@pytest.mark.parametrize(
+    ("value", "readable", "unreadable"),
+    [
+        (
+            "TIMESTAMP_NTZ '2025-01-01'",
+            ["2025-01-01", "2025-01-01T00:00", "2025-01-01 00:00:00.000"],
+            ["2025", "2025-01-01 00", "2025-01-01 00:00:00Z", "2025-01-01 00:00:00.0000009"],
+        ),
+        (
+            "TIMESTAMP '2025-01-01'",
+            ["2025-01-01", "2025-01-01T05:00:00Z", "2025-01-01 06:00:00+01:00"],
+            ["2025-01", "2025-01-01 00:00:00 soon"],
+        ),
+        ("20D", ["20", " 2e1", "+20."], ["20f", "20d", "0x14p0"]),
+    ],
+)
+def test_the_whole_text_must_spell_the_value(spark, value, readable, unreadable):
+    df = spark.sql(f"SELECT {value} AS x")
+    assert all(apply_scope(df, {"x": text}).count() == 1 for text in readable)
+    assert apply_scope(df, {"x": unreadable}).count() == 0
+
+
+def test_settings_cannot_name_files_or_parts_of_dates(sales, frame, data_root):
+    files = str(data_root / "sf0.001" / "orders.parquet")
+    settings = [
+        (1, "parquet", files, ["o_orderkey"], None, None, None),
+        (2, "shop", "sales", ["id"], None, "day", ["2025-01"]),
+        (3, "SHOP", "Sales", ["id"], None, "day", ["2025-01-01 to 2025-01-02"]),
+    ]
+    configs = frame(SETTINGS, settings)
+    outcomes = guard_configs(configs).select("config_id", "outcome")
+    assert_rows(outcomes, [(1, "unreadable"), (2, "empty"), (3, "empty")])
+    assert_rows(run_configs(configs).select("check_name", "status"), [("load", "Error")] * 3)
+
+
 def test_a_condition_may_hold_a_subquery(sales):
     newest = "day IN (SELECT max(day) FROM shop.sales)"
     assert apply_scope(sales, {"region": "EU"}, where=newest).count() == 1
@@ -63,6 +106,8 @@ def test_scopes_prune_partitions(sales):
     _, newest = split_newest_load(apply_scope(sales, {"region": ["EU", "US"]}), "day")
     filters = executed_plan(newest).partition("PartitionFilters: ")[2].partition("]")[0]
     assert "IN (EU,US)" in filters and "= 2025-01-02" in filters
+    by_text = executed_plan(apply_scope(sales, {"day": "2025-01-01"}))
+    assert "= 2025-01-01" in by_text.partition("PartitionFilters: ")[2].partition("]")[0]
 
 
 def test_the_null_load_is_never_the_newest(frame):
