@@ -6,6 +6,7 @@ Start with ``check_table`` for a table in the catalog or ``run_checks`` for any
 from tablevet.config import CheckSpec, Limits
 from tablevet.errors import (
     AuditError,
+    ColumnClashError,
     EmptyScopeError,
     MissingColumnError,
     TableLoadError,
@@ -21,6 +22,7 @@ __all__ = [
     "CHECK_NAMES",
     "AuditError",
     "CheckSpec",
+    "ColumnClashError",
     "EmptyScopeError",
     "Limits",
     "MissingColumnError",

@@ -12,6 +12,10 @@ class MissingColumnError(LookupError):
     """A configured column is not in the table."""
 
 
+class ColumnClashError(ValueError):
+    """A column has a name that the result needs for one of its own."""
+
+
 class TableLoadError(RuntimeError):
     """There is nothing to check, so the run stops without a report."""
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tablevet.errors import MissingColumnError
+from tablevet.errors import ColumnClashError, MissingColumnError
 from tablevet.functions.sql import any_of, array, column_path, literal, total
 
 
@@ -90,6 +90,13 @@ def free_name(wanted: str, *frames: DataFrame) -> str:
     return wanted
 
 
+def refuse_names(carried: Iterable[str], own: Iterable[str]) -> None:
+    """Raise if a column that a result carries along is named like one of the result's own."""
+    reserved = {name.lower() for name in own}
+    if clashes := [name for name in carried if name.lower() in reserved]:
+        raise ColumnClashError(f"Rename the column {clashes[0]}: the result has one of that name")
+
+
 def name_at(fields: Iterable[Field], position: str) -> str:
     """The name of the field at a position, so that wide stages can carry a number instead."""
     return f"{array(literal(field.name) for field in fields)}[{position}]"

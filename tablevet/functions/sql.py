@@ -44,13 +44,13 @@ def record(**fields: object) -> str:
     return f"named_struct({', '.join(pairs)})"
 
 
-def total(terms: Iterable[str]) -> str:
-    """The sum of the given counts, nested evenly so that hundreds of terms still parse."""
+def total(terms: Iterable[str], operator: str = "+") -> str:
+    """The sum of the given counts, nested evenly since Spark cannot analyse a long chain."""
     terms = list(terms)
     if len(terms) < 2:
         return terms[0] if terms else "0L"
     middle = len(terms) // 2
-    return f"({total(terms[:middle])} + {total(terms[middle:])})"
+    return f"({total(terms[:middle], operator)} {operator} {total(terms[middle:], operator)})"
 
 
 def any_of(conditions: Iterable[str]) -> str:

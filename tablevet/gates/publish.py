@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablevet.config import CheckSpec
 from tablevet.functions import rules
-from tablevet.operators.loads import load_counts, with_load_value
+from tablevet.functions.fields import free_name
+from tablevet.operators.loads import load_counts, load_of
 from tablevet.operators.lookup import join_lookup, join_null_safe
 from tablevet.operators.uniqueness import key_violations
 from tablevet.sources.stored import AppendTable, KeyedTable
@@ -28,21 +29,23 @@ class PublishGate:
         twice, wherever an earlier run stopped, and a failed load gets another chance once it has
         been staged again.
         """
-        pending = with_load_value(staged, self.spec.load_column)
+        load = free_name("_load", staged)
+        pending = staged.withColumn(load, load_of(staged, self.spec.load_column))
         if self.published.exists():
             # Staged loads are mostly recent, so this bound lets Parquet skip most of the table.
-            load, oldest = F.col("load_value"), pending.selectExpr("min(load_value)").scalar()
-            done = self._sizes().where(load.isNull() | (load >= oldest))
-            pending = join_lookup(pending, done, _LOAD, "published_rows", "left_anti")
+            recent = F.col(load).isNull() | (F.col(load) >= pending.select(F.min(load)).scalar())
+            done = self._sizes().withColumnRenamed("load_value", load).where(recent)
+            pending = join_lookup(pending, done, [load], "published_rows", "left_anti")
 
         status = rules.failed_if("duplicate_groups + key_nulls > 0")
-        judged = key_violations(pending, self.spec.keys, _LOAD)
-        self.verdicts.put(
-            judged.selectExpr("*", f"{status} AS status", "current_timestamp() AS checked_at")
+        judged = key_violations(pending, self.spec.keys, [load]).selectExpr(
+            "*", f"{status} AS status", "current_timestamp() AS checked_at"
         )
-        passed = self.verdicts.read().where(f"status = '{rules.PASSED}'")
-        accepted = join_lookup(pending, passed, _LOAD, "row_count", "left_semi")
-        self.published.append(accepted.drop("load_value"))
+        self.verdicts.put(judged.withColumnRenamed(load, "load_value"))
+        verdicts = self.verdicts.read().withColumnRenamed("load_value", load)
+        passed = verdicts.where(f"status = '{rules.PASSED}'")
+        accepted = join_lookup(pending, passed, [load], "row_count", "left_semi")
+        self.published.append(accepted.drop(load))
 
     def decisions(self) -> DataFrame:
         """Each load's verdict, with the ``published_rows`` that the published table holds of it."""

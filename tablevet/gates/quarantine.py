@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.functions.fields import any_null, resolve
+from tablevet.functions.fields import any_null, free_name, resolve
 from tablevet.functions.sql import quoted
 from tablevet.operators.uniqueness import with_key_rows
 from tablevet.sources.stored import SnapshotTable
@@ -22,21 +22,31 @@ class KeyQuarantine:
 
     def split(self, df: DataFrame) -> None:
         """Replace both outputs. All rows of a repeated key are quarantined; none is preferred."""
-        outcome = (
+        key_rows, outcome, side = (free_name(name, df) for name in ("_rows", "outcome", "side"))
+        reason = (
             f"CASE WHEN {any_null(resolve(df, self.keys))} THEN 'null_key'"
-            " WHEN key_rows > 1 THEN 'duplicate_key' ELSE 'clean' END"
+            f" WHEN {key_rows} > 1 THEN 'duplicate_key' ELSE 'clean' END"
         )
         routed = (
-            with_key_rows(df, self.keys)
-            .selectExpr(*quoted(df.columns), f"{outcome} AS outcome")
-            .selectExpr("*", "IF(outcome = 'clean', 'clean', 'quarantine') AS destination")
+            with_key_rows(df, self.keys, count_as=key_rows)
+            .selectExpr(*quoted(df.columns), f"{reason} AS {outcome}")
+            .selectExpr("*", f"IF({outcome} = 'clean', 'clean', 'quarantine') AS {side}")
         )
-        self.rows.replace(routed, ["destination"])
+        self.rows.replace(routed, [side])
 
     def clean(self) -> DataFrame:
         """The rows whose key is filled and unique, with the table's own columns."""
-        return self.rows.read().where("destination = 'clean'").drop("destination", "outcome")
+        rows = self._on_side("clean")
+        return rows.drop(rows.columns[-1])
 
     def quarantined(self) -> DataFrame:
-        """The other rows, with the ``outcome`` ``null_key`` or ``duplicate_key``."""
-        return self.rows.read().where("destination = 'quarantine'").drop("destination")
+        """The other rows, with the ``outcome`` ``null_key`` or ``duplicate_key``.
+
+        That column is called ``outcome_`` if the table has an ``outcome`` of its own.
+        """
+        return self._on_side("quarantine")
+
+    def _on_side(self, wanted: str) -> DataFrame:
+        rows = self.rows.read()
+        side = rows.columns[-1]
+        return rows.where(f"{side} = '{wanted}'").drop(side)

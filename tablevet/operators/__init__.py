@@ -1,9 +1,11 @@
 """Measurements of one table, each a function from a DataFrame to a DataFrame.
 
-Operators share three conventions:
+Operators share four conventions:
 
 * ``by`` names partition columns. Each combination of their values, null included, is measured
   on its own, and the result starts with those columns.
 * A *load* is the rows that share one value of the load column. Results call it ``load_value``.
 * Repeated rows count, nulls equal each other, and text compares exactly.
+* A column may have any name and is never overwritten. Only one that a result carries along, such
+  as one of ``by``, is refused if the result has a column of that name itself.
 """

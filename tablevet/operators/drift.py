@@ -14,7 +14,7 @@ from tablevet.functions.numbers import exact
 from tablevet.functions.sql import array, named, over, quoted, total
 from tablevet.operators.density import frequencies
 from tablevet.operators.load_history import over_earlier_loads
-from tablevet.operators.loads import dated_rows, load_counts
+from tablevet.operators.loads import dated_cells, load_counts
 from tablevet.operators.lookup import join_lookup, join_null_safe
 from tablevet.operators.profile import column_profile, finite_fields, null_counts
 from tablevet.sources.workspace import checkpointed
@@ -24,8 +24,8 @@ def completeness_drift(
     df: DataFrame, load_column: str, max_rise_points: float = 5, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each column's null percentage per load, against the pooled rows of the loads before."""
-    fields = fields_outside(df, [load_column])
-    counts = null_counts(dated_rows(df, load_column), fields, ["load_value"])
+    rows, fields = dated_cells(df, load_column, fields_outside(df, [load_column]))
+    counts = null_counts(rows, fields, ["load_value"])
     # Cross-multiplied, so that a rise of exactly the allowed points is not taken for a jump.
     allowed = Fraction(str(max_rise_points)) / 100
     rise = f"{exact('null_count')} * earlier_rows - {exact('earlier_nulls')} * row_count"
@@ -53,8 +53,7 @@ def numeric_range_drift(
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each load's range of finite values, and how many lie outside that of the loads before."""
-    rows = dated_rows(df, load_column)
-    fields = finite_fields(resolve(df, columns))
+    rows, fields = dated_cells(df, load_column, finite_fields(resolve(df, columns)), by)
     load, series = [*by, "load_value"], [*by, "column_no"]
     ranges = checkpointed(
         column_profile(rows, fields, load).selectExpr(
@@ -86,14 +85,14 @@ def value_frequency_drift(
     the shares that values *gained*, which needs only the values present in the load, and lost
     values follow from the gap between a value's appearances.
     """
-    rows = dated_rows(df, load_column)
+    rows, fields = dated_cells(df, load_column, resolve(df, columns))
     calendar = load_counts(rows, "load_value").selectExpr(
         "load_value",
         f"row_number() {over([], 'load_value')} AS load_no",
         "row_count AS load_rows",
         f"{over_earlier_loads('sum(row_count)', [], limits)} AS baseline_rows",
     )
-    counts = frequencies(rows, columns, ["load_value"])
+    counts = frequencies(rows, [field.sql for field in fields], ["load_value"])
     value = ["column_no", "value_text"]
     baseline = over(value, "load_no", f"RANGE BETWEEN {limits.lookback} PRECEDING AND 1 PRECEDING")
     appearances = join_lookup(counts, calendar, ["load_value"], "load_rows").selectExpr(
@@ -115,7 +114,7 @@ def value_frequency_drift(
         .where(f"load_no > {limits.lookback}")
         .selectExpr(
             "load_value",
-            f"{name_at(resolve(df, columns), 'column_no')} AS column_name",
+            f"{name_at(fields, 'column_no')} AS column_name",
             "least(distance, 1D) AS distance",
             "new_values",
             "lost_values",
@@ -128,14 +127,12 @@ def key_churn(df: DataFrame, keys: Sequence[str], load_column: str) -> DataFrame
 
     ``returned_keys`` are the gained keys that some still older snapshot held.
     """
-    parts = {f"part{no}": field.sql for no, field in enumerate(resolve(df, keys))}
-    last_seen = f"lag(load_value) {over(parts, 'load_value')}"
+    rows, parts = dated_cells(df, load_column, resolve(df, keys))
+    last_seen = f"lag(load_value) {over([part.sql for part in parts], 'load_value')}"
     in_order = over([], "load_value")
     kept = "IF(latest.last_seen = previous_load, latest.count, 0)"
     return (
-        dated_rows(df, load_column)
-        .select("load_value", *named(**parts))
-        .distinct()
+        rows.distinct()
         .selectExpr("load_value", f"{last_seen} AS last_seen")
         .groupBy("load_value", "last_seen")
         .count()

@@ -5,33 +5,49 @@ are not loads, and today's date plays no part.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, Limits
 from tablevet.functions import periods, rules
-from tablevet.functions.fields import resolve_one
+from tablevet.functions.fields import Field, refuse_names, resolve_one
 from tablevet.functions.sql import array, literal, named, over, quoted
 from tablevet.operators.density import SPREAD, summarise_counts
 from tablevet.operators.frames import side_by_side
 
 
-def with_load_value(df: DataFrame, load_column: str | Column) -> DataFrame:
-    """The rows with a copy of their load column under the name ``load_value``."""
-    if isinstance(load_column, str):
-        load_column = F.expr(resolve_one(df, load_column).sql)
-    return df.withColumn("load_value", load_column)
+def load_of(df: DataFrame, load_column: str | Column) -> Column:
+    """The load of a row."""
+    return F.expr(resolve_one(df, load_column).sql) if isinstance(load_column, str) else load_column
 
 
-def dated_rows(df: DataFrame, load_column: str | Column) -> DataFrame:
-    """``with_load_value`` without the rows of the null load."""
-    return with_load_value(df, load_column).where("load_value IS NOT NULL")
+def loaded_cells(
+    df: DataFrame, load_column: str | Column, fields: Sequence[Field] = (), by: Sequence[str] = ()
+) -> tuple[DataFrame, list[Field]]:
+    """Rows of ``by``, ``load_value`` and some fields, and those fields as found in these rows.
+
+    The fields move to numbered columns, so one may well be called ``load_value`` itself.
+    """
+    refuse_names(by, ["load_value"])
+    moved = [replace(field, sql=f"_field{no}") for no, field in enumerate(fields)]
+    cells = named(**{new.sql: old.sql for new, old in zip(moved, fields, strict=True)})
+    return df.select(*quoted(by), load_of(df, load_column).alias("load_value"), *cells), moved
+
+
+def dated_cells(
+    df: DataFrame, load_column: str | Column, fields: Sequence[Field] = (), by: Sequence[str] = ()
+) -> tuple[DataFrame, list[Field]]:
+    """``loaded_cells`` without the rows of the null load."""
+    rows, moved = loaded_cells(df, load_column, fields, by)
+    return rows.where("load_value IS NOT NULL"), moved
 
 
 def load_counts(df: DataFrame, load_column: str | Column, by: Sequence[str] = ()) -> DataFrame:
     """``row_count`` of each load."""
-    loads = with_load_value(df, load_column).groupBy(*quoted(by), "load_value")
+    refuse_names(by, ["load_value", "row_count"])
+    loads = df.groupBy(*quoted(by), load_of(df, load_column).alias("load_value"))
     return loads.agg(*named(row_count="count(1)"))
 
 
@@ -76,10 +92,15 @@ def load_volume_by_grain(
     limits: Limits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """``summarise_loads`` with a timestamp cut to each ``grain`` in turn, from one scan."""
-    moment = resolve_one(df, timestamp_column)
+    moment = replace(resolve_one(df, timestamp_column), sql="load_value")
     starts = array(periods.period_start(moment, grain) for grain in grains)
-    stacked = df.selectExpr(f"posexplode({starts}) AS (grain_no, period)")
-    summary = summarise_loads(load_counts(stacked, "period", ["grain_no"]), ["grain_no"], limits)
+    counts = (
+        load_counts(df, timestamp_column)
+        .selectExpr("row_count", f"posexplode({starts}) AS (grain_no, period)")
+        .groupBy("grain_no", *named(load_value="period"))
+        .agg(*named(row_count="sum(row_count)"))
+    )
+    summary = summarise_loads(counts, ["grain_no"], limits)
     grain = f"{array(map(literal, grains))}[grain_no] AS grain"
     return summary.selectExpr(grain, "* EXCEPT (grain_no)")
 

@@ -12,7 +12,7 @@ from tablevet.functions import numbers
 from tablevet.functions.fields import name_at, resolve
 from tablevet.functions.sql import array, double, named, quoted
 from tablevet.operators.frames import small_frame
-from tablevet.operators.loads import dated_rows
+from tablevet.operators.loads import dated_cells
 from tablevet.operators.lookup import join_lookup
 from tablevet.operators.profile import finite_values
 from tablevet.operators.quantiles import exact_quantiles
@@ -40,8 +40,7 @@ def learned_range_limits(
 
     The usual range runs between the exact quantiles that leave ``tail_share`` on either side.
     """
-    fields = resolve(df, columns)
-    rows = dated_rows(df, load_column)
+    rows, fields = dated_cells(df, load_column, resolve(df, columns), by)
     loads = rows.select("load_value").distinct()
     judged = checkpointed(loads.orderBy(F.desc("load_value")).limit(judged_loads))
     is_judged = F.col("load_value") >= judged.selectExpr("min(load_value)").scalar()

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablevet.functions.fields import Field, any_null, resolve
-from tablevet.functions.sql import array, double, literal, named, over, quoted, record
-from tablevet.operators.loads import dated_rows
+from tablevet.functions.sql import array, double, literal, named, over, quoted, record, total
+from tablevet.operators.loads import dated_cells
 from tablevet.operators.profile import finite_fields, measure_columns
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8%, so 5% is six of them away.
@@ -37,7 +37,7 @@ def estimate_distinct(
         "*", _LANE, *[f"{_hash_of(field, no)} AS _hash{no}" for no, field in enumerate(fields)]
     )
     set_hashes = [
-        f"{' ^ '.join(f'_hash{fields.index(field)}' for field in members)} AS _set{no}"
+        f"{total([f'_hash{fields.index(field)}' for field in members], '^')} AS _set{no}"
         for no, members in enumerate(field_sets)
     ]
     summaries = array(
@@ -136,11 +136,10 @@ def approx_quantiles(
 
 def key_sketches(df: DataFrame, keys: Sequence[str], load_column: str) -> DataFrame:
     """Per non-null load, its ``row_count`` and a 16 KB ``sketch`` of its fully filled keys."""
-    fields = resolve(df, keys)
+    rows, fields = dated_cells(df, load_column, resolve(df, keys))
     key_hash = f"IF({any_null(fields)}, NULL, xxhash64({', '.join(map(_hash_of, fields))}))"
     return (
-        dated_rows(df, load_column)
-        .selectExpr("load_value", _LANE, f"{key_hash} AS key_hash")
+        rows.selectExpr("load_value", _LANE, f"{key_hash} AS key_hash")
         .groupBy("load_value", "_lane")
         .agg(*named(row_count="count(1)", sketch=f"hll_sketch_agg(key_hash, {PRECISION})"))
         .groupBy("load_value")

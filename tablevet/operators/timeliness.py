@@ -9,7 +9,7 @@ from tablevet.config import DEFAULT_LIMITS, Limits
 from tablevet.functions import rules
 from tablevet.functions.fields import resolve_one
 from tablevet.functions.sql import named, over, quoted
-from tablevet.operators.loads import dated_rows, load_counts
+from tablevet.operators.loads import dated_cells, load_counts
 from tablevet.sources.workspace import checkpointed
 
 
@@ -67,10 +67,9 @@ def late_arrival_profile(
     df: DataFrame, load_column: str, event_column: str, on_time_days: int = 1
 ) -> DataFrame:
     """Each load's rows split by how many days after their own date they were loaded."""
-    lag = f"datediff(load_value, {resolve_one(df, event_column).sql})"
+    rows, (event,) = dated_cells(df, load_column, [resolve_one(df, event_column)])
     return (
-        dated_rows(df, load_column)
-        .groupBy("load_value", *named(lag=lag))
+        rows.groupBy("load_value", *named(lag=f"datediff(load_value, {event.sql})"))
         .count()
         .groupBy("load_value")
         .agg(

@@ -16,7 +16,7 @@ from tablevet.config import CheckSpec
 from tablevet.functions import numbers
 from tablevet.functions.fields import Field, fields_outside, resolve
 from tablevet.functions.sql import named, over, quoted
-from tablevet.operators.loads import dated_rows
+from tablevet.operators.loads import dated_cells
 from tablevet.operators.lookup import join_null_safe
 from tablevet.operators.profile import measure_columns
 from tablevet.operators.uniqueness import key_violations
@@ -47,11 +47,8 @@ def rank_deliveries(
             several labels counts as rejected if any of them says so.
     """
     delivery = [*by, "load_value"]
-    verdicts = (
-        dated_rows(labels, spec.load_column)
-        .groupBy(*quoted(delivery))
-        .agg(*named(rejected="bool_or(rejected)"))
-    )
+    reviews, (rejected,) = dated_cells(labels, spec.load_column, resolve(labels, ["rejected"]), by)
+    verdicts = reviews.groupBy(*quoted(delivery)).agg(*named(rejected=f"bool_or({rejected.sql})"))
     features = delivery_features(df, spec, by, steady_columns)
     deliveries = checkpointed(join_null_safe(features, verdicts, delivery, "left"))
 
@@ -66,10 +63,12 @@ def delivery_features(
     df: DataFrame, spec: CheckSpec, by: Sequence[str], steady_columns: Sequence[str]
 ) -> DataFrame:
     """``row_count`` and the ``FEATURES`` of every delivery. Each is about 0 for a usual one."""
-    rows, delivery = dated_rows(df, spec.load_column), [*by, "load_value"]
+    delivery = [*by, "load_value"]
+    keyed, keys = dated_cells(df, spec.load_column, resolve(df, spec.keys), by)
+    rows, others = dated_cells(df, spec.load_column, fields_outside(df, spec.keys), by)
     usual_rows = f"median(row_count) {over([*by, 'weekday'])}"
     key_features = (
-        key_violations(rows, spec.keys, delivery)
+        key_violations(keyed, [key.sql for key in keys], delivery)
         .selectExpr("*", "weekday(load_value) AS weekday")
         .selectExpr(
             *quoted(delivery),
@@ -87,7 +86,7 @@ def delivery_features(
 
     same_column = over([*by, "column_no"])
     column_features = (
-        measure_columns(rows, fields_outside(df, spec.keys), null_share_and_size, delivery)
+        measure_columns(rows, others, null_share_and_size, delivery)
         .selectExpr(
             *quoted(delivery),
             f"null_share - median(null_share) {same_column} AS rise",

@@ -8,8 +8,10 @@ from tablevet.functions import rules, text
 from tablevet.functions.fields import (
     Field,
     fields_outside,
+    free_name,
     names_where,
     null_cells,
+    refuse_names,
     resolve,
     resolve_one,
 )
@@ -43,18 +45,22 @@ def duplicate_key_groups(
     df: DataFrame, keys: Sequence[str], count_as: str = "row_count"
 ) -> DataFrame:
     """Every key that more than one row holds, with the number of those rows."""
+    refuse_names(keys, [count_as])
     counts, parts = _count_combinations(df, resolve(df, keys))
     return counts.where("_rows > 1").selectExpr(*_by_name(parts), f"_rows AS {quote(count_as)}")
 
 
-def with_key_rows(df: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def with_key_rows(
+    df: DataFrame, keys: Sequence[str], how: str = "left", count_as: str = "key_rows"
+) -> DataFrame:
     """The rows with ``key_rows``: how many rows share their key, or null if no other does."""
-    return join_lookup(df, duplicate_key_groups(df, keys, "key_rows"), keys, "key_rows", how)
+    refuse_names(df.columns, [count_as])
+    return join_lookup(df, duplicate_key_groups(df, keys, count_as), keys, count_as, how)
 
 
-def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def duplicate_rows(df: DataFrame, keys: Sequence[str], count_as: str = "key_rows") -> DataFrame:
     """Every row whose key repeats, the first included, with ``key_rows``."""
-    return with_key_rows(df, keys, "inner")
+    return with_key_rows(df, keys, "inner", count_as)
 
 
 def duplicate_conflicts(
@@ -66,9 +72,8 @@ def duplicate_conflicts(
     a conflict.
     """
     key_fields = resolve(df, keys)
-    versions, parts = _count_combinations(
-        duplicate_rows(df, keys), [*key_fields, *fields_outside(df, keys)]
-    )
+    repeated = duplicate_rows(df, keys, free_name("_key_rows", df))
+    versions, parts = _count_combinations(repeated, [*key_fields, *fields_outside(df, keys)])
     key_parts, other_parts = parts[: len(key_fields)], parts[len(key_fields) :]
     compared = {field.name for field in fields_outside(df, bookkeeping)}
     differing = names_where((part, _varies(part)) for part in other_parts if part.name in compared)

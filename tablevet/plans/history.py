@@ -1,15 +1,16 @@
 """Results that are kept between runs, so that a run has to look only at what is new."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.functions import numbers
-from tablevet.functions.fields import resolve, resolve_one
+from tablevet.functions.fields import free_name, resolve
 from tablevet.functions.sql import over
-from tablevet.operators.loads import dated_rows, with_load_value
+from tablevet.operators.loads import dated_cells, load_of, loaded_cells
 from tablevet.operators.profile import column_profile
 from tablevet.operators.ranges import judge_metrics
 from tablevet.operators.scope import apply_scope
@@ -53,10 +54,11 @@ class ReportHistory:
 
     def check(self, df: DataFrame) -> None:
         """Check every load in ``df`` in one query, replacing the entries it may already have."""
-        load = resolve_one(df, self.spec.load_column)
-        dated = df.where(f"{load.sql} IS NOT NULL")
-        reports = plan_checks(dated, self.spec, self.checks, by=[load.name])
-        self.entries.put(reports.withColumnRenamed(load.name, "load_value"))
+        load = free_name("_load", df)
+        dated = df.withColumn(load, load_of(df, self.spec.load_column)).dropna(subset=load)
+        spec = replace(self.spec, ignored=[*self.spec.ignored, load])
+        reports = plan_checks(dated, spec, self.checks, by=[load])
+        self.entries.put(reports.withColumnRenamed(load, "load_value"))
 
     def backfill(self, df: DataFrame, loads_per_step: int = 100) -> None:
         """Check the loads in ``df`` that have no entries yet, oldest first.
@@ -64,7 +66,7 @@ class ReportHistory:
         Each step reads only its own loads, and stores all of their entries or none. After a stop,
         the same call goes on with the first step that was not stored.
         """
-        loads = dated_rows(df, self.spec.load_column).select("load_value").distinct()
+        loads = dated_cells(df, self.spec.load_column)[0].distinct()
         if self.entries.exists():
             loads = loads.join(self.entries.read(), "load_value", "left_anti")
         unchecked = checkpointed(loads).orderBy("load_value")
@@ -98,8 +100,8 @@ class MetricHistory:
 
     def measure(self, df: DataFrame) -> None:
         """Measure the whole loads in ``df``, replacing the metrics they may already have."""
-        rows = with_load_value(df, self.load_column)
-        self.metrics.put(column_profile(rows, resolve(df, self.columns), ["load_value"]))
+        rows, fields = loaded_cells(df, self.load_column, resolve(df, self.columns))
+        self.metrics.put(column_profile(rows, fields, ["load_value"]))
 
     def as_of_each_load(self, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
         """The table's column metrics after each load, from the stored metrics alone."""

@@ -6,6 +6,7 @@ and one over the load column.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablevet.config import DEFAULT_LIMITS, CheckSpec, Limits
 from tablevet.errors import Attempt, EmptyScopeError, describe
+from tablevet.functions.fields import free_name, refuse_names, resolve
 from tablevet.functions.sql import quoted
 from tablevet.operators.frames import small_frame, union_all
 from tablevet.operators.scope import Partition, Where, apply_scope, require_rows
@@ -81,8 +83,16 @@ def plan_checks(
     """The report as one lazy query, with entries of its own for each group of ``by``.
 
     A check that Spark cannot plan, say for a missing column, is reported as Error.
+
+    Raises:
+        ColumnClashError: if one of ``by`` is named like a column of the report.
     """
-    entries = union_all(_plan_scan(df, spec, names, by) for names in scans_of(spec, checks))
+    refuse_names(by, [*Entry._fields, "checked_at"])
+    groups = {free_name(f"_group{no}", df): field for no, field in enumerate(resolve(df, by))}
+    rows = df.withColumns({alias: F.expr(field.sql) for alias, field in groups.items()})
+    spec = replace(spec, ignored=[*spec.ignored, *groups])
+    scans = [_plan_scan(rows, spec, names, list(groups)) for names in scans_of(spec, checks)]
+    entries = union_all(scans).toDF(*[field.name for field in groups.values()], *Entry._fields)
     return entries.withColumn("checked_at", F.current_timestamp())
 
 

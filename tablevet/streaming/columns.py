@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.config import DEFAULT_LIMITS, Limits
-from tablevet.functions.fields import resolve_one
+from tablevet.functions.fields import free_name, resolve_one
 from tablevet.functions.periods import period_start
 from tablevet.operators.ranges import column_metrics
 from tablevet.sources.stored import KeyedTable
@@ -36,8 +36,10 @@ class ColumnMetricsMonitor(Monitor):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         start = period_start(resolve_one(rows, self.time_column), self.grain)
-        windowed = rows.selectExpr("*", f"{start} AS window_start")
-        return column_metrics(windowed, self.columns, ["window_start"], self.limits)
+        period = free_name("_period", rows)
+        windowed = rows.selectExpr("*", f"{start} AS {period}")
+        metrics = column_metrics(windowed, self.columns, [period], self.limits)
+        return metrics.withColumnRenamed(period, "window_start")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.metrics.put(batch)
