@@ -60,11 +60,7 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def density(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``summarise_counts`` for each column, with its values as text."""
-    return summarise_frequencies(frequencies(df, columns, by), by)
-
-
-def summarise_frequencies(frequency_table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``density`` from the result of ``frequencies``."""
+    frequency_table = frequencies(df, columns, by)
     slots = value_slots(frequency_table)
     smallest = ", ".join(replace(slot, sql=f"min({slot.sql})").as_text for slot in slots)
     is_null = " AND ".join(f"{slot.sql} IS NULL" for slot in slots)
@@ -86,6 +82,11 @@ def summarise_counts(
     levels = counts.groupBy(*quoted(by), "row_count").agg(
         *named(value=smallest_value, ties="count(1)", holds_null=f"bool_or({is_null})")
     )
+    return summarise_levels(levels, by)
+
+
+def summarise_levels(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``summarise_counts`` from ``ties``, ``value`` and ``holds_null`` by ``row_count``."""
     summary = levels.groupBy(*quoted(by)).agg(
         *named(
             most_value="max_by(value, row_count)",

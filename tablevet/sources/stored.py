@@ -104,10 +104,19 @@ class SnapshotTable(_CommitFolder):
     """A table that every write replaces."""
 
     def replace(
-        self, df: DataFrame, partition_by: Sequence[str] = (), audit: Audit | None = None
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        audit: Audit | None = None,
+        tag: str | None = None,
     ) -> None:
-        """Write new contents. ``audit`` sees them read back, and can raise to keep the old ones."""
-        self._write(df, self._commits(), "full", partition_by, audit)
+        """Write new contents, unless the present ones carry the same ``tag``.
+
+        ``audit`` sees them read back, and can raise to keep the old ones.
+        """
+        commits = self._commits()
+        if not _carries(commits, tag):
+            self._write(df, commits, "full", partition_by, audit, tag)
 
     def read(self) -> DataFrame:
         newest = self._readable_commits()[-1]
@@ -120,7 +129,7 @@ class AppendTable(_CommitFolder):
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         """Add rows, unless an earlier write carried the same ``tag``."""
         commits = self._commits()
-        if tag is None or all(commit.tag != tag for commit in commits):
+        if not _carries(commits, tag):
             self._write(df, commits, "delta", tag=tag)
 
     def read(self) -> DataFrame:
@@ -196,5 +205,9 @@ class BucketedTable(_CommitFolder):
         ]
 
 
+def _carries(commits: list[_Commit], tag: str | None) -> bool:
+    return tag is not None and any(commit.tag == tag for commit in commits)
+
+
 def _next_number(commits: list[_Commit]) -> int:
     return commits[-1].number + 1 if commits else 1

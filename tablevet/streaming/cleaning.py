@@ -3,20 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablevet.functions.fields import any_null, resolve
-from tablevet.functions.sql import over, quote
+from tablevet.functions.fields import any_null, free_name, resolve
 from tablevet.sources.stored import AppendTable
-from tablevet.streaming.monitor import Monitor
+from tablevet.streaming.monitor import Monitor, reusable
 
 
 class StreamCleaner(Monitor):
     """Writes each record once, to the accepted rows or, if a key cell is null, to a quarantine.
 
-    Rows with the same ``id_column``, which is never null, are copies of one record. Replays are
-    recognised by the ids already written, so there is no state that grows with the stream, and a
-    batch that is run again after a stop finds its own rows there and adds nothing.
+    Rows with the same ``id_column``, which is never null, are copies of one record. The state
+    holds the ids seen so far, so a batch looks up only its own and reads nothing that was written.
     """
 
     output_mode = "append"
@@ -29,26 +26,16 @@ class StreamCleaner(Monitor):
         self.quarantine = AppendTable(spark, f"{path}/quarantine")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return rows.dropDuplicates([self.id_column])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        null_key = any_null(resolve(batch, self.keys))
-        self._append_new(self.quarantine, batch.where(null_key))
-        self._append_new(self.accepted, batch.where(f"NOT {null_key}"))
+        null_key, tag = any_null(resolve(batch, self.keys)), f"batch {batch_id}"
+        with reusable(batch) as records:
+            self.quarantine.append(records.where(null_key), tag)
+            self.accepted.append(records.where(f"NOT {null_key}"), tag)
 
     def read(self) -> DataFrame:
-        """The rows of both outputs, with their ``destination``."""
-        accepted = self.accepted.read().selectExpr("*", "'accepted' AS destination")
-        return accepted.union(self.quarantine.read().selectExpr("*", "'quarantine'"))
-
-    def _append_new(self, table: AppendTable, rows: DataFrame) -> None:
-        record_id = quote(self.id_column)
-        # Spark drops copies within each task first, so a record replayed a billion times is fine.
-        copy_no = f"row_number() {over([self.id_column], record_id)}"
-        records = rows.selectExpr("*", f"{copy_no} AS _copy").where("_copy = 1").drop("_copy")
-        if table.exists():
-            # Ids mostly grow with time, so this range lets Parquet skip most of what is stored.
-            low, high = rows.agg(F.min(record_id), F.max(record_id)).first()
-            written = table.read().where(F.col(record_id).between(low, high)).select(record_id)
-            records = records.join(written, records[record_id] == written[record_id], "left_anti")
-        table.append(records)
+        """The rows of both outputs with their ``destination``, or ``destination_`` if need be."""
+        accepted, quarantined = self.accepted.read(), self.quarantine.read()
+        labelled = accepted.selectExpr("*", f"'accepted' AS {free_name('destination', accepted)}")
+        return labelled.union(quarantined.selectExpr("*", "'quarantine'"))

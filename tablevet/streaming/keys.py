@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablevet.functions.fields import resolve_one
+from tablevet.functions.fields import name_at, refuse_names, resolve, resolve_one
 from tablevet.functions.sql import named, quoted
-from tablevet.operators.density import frequencies, summarise_frequencies
+from tablevet.operators.density import summarise_levels
 from tablevet.sources.stored import KeyedTable, SnapshotTable
-from tablevet.streaming.monitor import Monitor
+from tablevet.streaming.monitor import Monitor, count_changes, reusable, with_running_counts
 
 
 class DuplicateKeyMonitor(Monitor):
@@ -17,12 +17,11 @@ class DuplicateKeyMonitor(Monitor):
     Each has its ``row_count`` and, from ``time_column``, ``first_seen`` and ``last_seen``.
     """
 
-    has_state_per_key = True
-
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], time_column: str
     ) -> None:
         super().__init__(spark, path)
+        refuse_names(keys, ["row_count", "first_seen", "last_seen"])
         self.keys = keys
         self.time_column = time_column
         self.duplicates = KeyedTable(spark, f"{path}/duplicates", keys)
@@ -42,25 +41,45 @@ class DuplicateKeyMonitor(Monitor):
 
 
 class KeyDensityMonitor(Monitor):
-    """The nulls and skew of each key column, as ``operators.density.density`` gives them.
+    """The nulls and skew of each key column: ``operators.density.density``, but naming no values.
 
-    The rarest value can only be told from all counters, so each batch summarises the whole
-    state, in place and in parallel.
+    What is stored is a histogram of how many values hold so many rows, which has at most sqrt(2n)
+    entries per column. A batch moves only its own values from one entry to another.
     """
 
-    output_mode = "complete"
-    has_state_per_key = True
-
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.keys = keys
-        self.profile = SnapshotTable(spark, f"{path}/profile")
+        self.histogram = SnapshotTable(spark, f"{path}/histogram")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return frequencies(rows, self.keys).drop("value_text")
+        fields = resolve(rows, self.keys)
+        values = rows.selectExpr(
+            *[f"{field.sql} AS value{no}" for no, field in enumerate(fields)],
+            f"explode(sequence(0, {len(fields) - 1})) AS column_no",
+        ).selectExpr(
+            "column_no",
+            *[f"IF(column_no = {no}, value{no}, NULL) AS value{no}" for no in range(len(fields))],
+        )
+        is_null = " AND ".join(f"{name} IS NULL" for name in values.columns[1:])
+        return with_running_counts(values, values.columns).selectExpr(
+            "*", f"{name_at(fields, 'column_no')} AS column_name", f"{is_null} AS holds_null"
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.profile.replace(summarise_frequencies(batch))
+        entry = ["column_no", "column_name", "holds_null"]
+        values = [name for name in batch.columns if name.startswith("value")]
+        with reusable(batch) as rows:
+            moves = count_changes(rows, [*entry, *values]).selectExpr(
+                *entry, "stack(2, count_before, -1L, count_after, 1L) AS (row_count, ties)"
+            )
+            if self.histogram.exists():
+                moves = moves.unionByName(self.histogram.read())
+            levels = moves.groupBy(*entry, "row_count").agg(*named(ties="sum(ties)"))
+            self.histogram.replace(levels.where("least(row_count, ties) > 0"), tag=str(batch_id))
 
     def read(self) -> DataFrame:
-        return self.profile.read()
+        column = ["column_no", "column_name"]
+        levels = self.histogram.read().groupBy(*column, "row_count")
+        merged = levels.agg(*named(value="''", ties="sum(ties)", holds_null="bool_or(holds_null)"))
+        return summarise_levels(merged, column).drop("most_value", "least_value")

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.config import CheckSpec
 from tablevet.functions import rules
-from tablevet.functions.fields import fields_outside, resolve
-from tablevet.functions.sql import array, named, quoted
-from tablevet.operators.loads import load_counts, summarise_loads, with_load_value
-from tablevet.operators.lookup import join_lookup
+from tablevet.functions.fields import fields_outside, null_cells, refuse_names, resolve
+from tablevet.functions.sql import named, total
+from tablevet.operators.loads import load_counts, load_of, summarise_loads
 from tablevet.sources.stored import KeyedTable, SnapshotTable
-from tablevet.streaming.monitor import Monitor, reusable
+from tablevet.sources.workspace import written
+from tablevet.streaming.monitor import Monitor, count_changes, reusable, with_running_counts
 
-# What a tally counts: a load's rows, the rows of one key, or else the nulls of the column with
-# that number, key columns first.
-_ROWS = -1
-_KEY = -2
+_VERDICT = ["row_count", "duplicate_groups", "key_nulls", "incomplete_columns", "status"]
 
 
 class LoadVolumeMonitor(Monitor):
@@ -36,6 +33,7 @@ class LoadVolumeMonitor(Monitor):
         self.verdicts = SnapshotTable(spark, f"{path}/verdicts")
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        refuse_names(self.by, summarise_loads(load_counts(rows, self.spec.load_column)).columns)
         return load_counts(rows, self.spec.load_column, self.by)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,68 +47,56 @@ class LoadVolumeMonitor(Monitor):
 class LoadReportMonitor(Monitor):
     """The key and completeness checks of each partition's load, judged on its own rows.
 
-    A stream allows one aggregate, so rows, keys and nulls are all counted as *tallies* of that
-    one. Only the few tallies that matter are stored, which leaves out every key seen just once,
-    and a batch rebuilds from them the entries of the loads it touched.
+    The state counts the rows of each key in each load, which tells when a key turns into a
+    duplicate. Everything else adds up, so a batch adds its own tallies to the stored entries of
+    the loads it touches. An entry notes its last batch, and so takes in none twice.
     """
 
-    has_state_per_key = True
-
     def __init__(
         self, spark: SparkSession, path: str, spec: CheckSpec, by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path)
+        refuse_names(by, ["load_value", *_VERDICT])
         self.spec = spec
-        self._load = [*by, "load_value"]
-        self._key_parts = [f"key{no}" for no in range(len(spec.keys))]
-        self._tally = [*self._load, "tally", *self._key_parts]
-        self.tallies = KeyedTable(spark, f"{path}/tallies", self._tally)
+        self.by = by
+        self._load = [*(f"part{no}" for no in range(len(by))), "load_value"]
         self.report = KeyedTable(spark, f"{path}/report", self._load)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        keys = resolve(rows, self.spec.keys)
-        fields = [*keys, *fields_outside(rows, self.spec.keys)]
-        nulls = [f"IF({field.sql} IS NULL, {no}, NULL)" for no, field in enumerate(fields)]
-        key_values = {
-            part: f"IF(tally = {_KEY}, {field.sql}, NULL)"
-            for part, field in zip(self._key_parts, keys, strict=True)
-        }
-        return (
-            with_load_value(rows, self.spec.load_column)
-            .selectExpr("*", f"explode({array([str(_ROWS), str(_KEY), *nulls])}) AS tally")
-            .where("tally IS NOT NULL")
-            .groupBy(*quoted(self._load), "tally", *named(**key_values))
-            .count()
-            .where(f"tally != {_KEY} OR count > 1")
+        keys, others = resolve(rows, self.spec.keys), fields_outside(rows, self.spec.keys)
+        parts = {f"part{no}": field.sql for no, field in enumerate(resolve(rows, self.by))}
+        cells = {f"cell{no}": field.sql for no, field in enumerate(keys)}
+        nulls = {f"nulls{no}": null_cells([field]) for no, field in enumerate(others)}
+        marked = rows.select(
+            load_of(rows, self.spec.load_column).alias("load_value"),
+            *named(**parts, **cells, **nulls, key_nulls=null_cells(keys)),
         )
+        return with_running_counts(marked, [*self._load, *cells])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with reusable(batch) as changed:
-            self.tallies.put(changed)
-            touched = changed.where(f"tally = {_ROWS}").select(*quoted(self._load), "count")
-            tallies = join_lookup(self.tallies.read(), touched, self._load, "count", "left_semi")
-            self.report.put(self._judge(tallies))
+        cells = [name for name in batch.columns if name.startswith("cell")]
+        nulls = [name for name in batch.columns if name.startswith("nulls")]
+        sums = {name: f"sum({name})" for name in ["key_nulls", *nulls]}
+        tallies = {
+            "row_count": "sum(count_after - count_before)",
+            "duplicate_groups": "count_if(count_before <= 1 AND count_after > 1)",
+            **sums,
+        }
+        by_key = count_changes(batch, [*self._load, *cells], **sums)
+        entries = written(by_key.groupBy(*self._load).agg(*named(**tallies, batch=f"{batch_id}L")))
+        if self.report.exists():
+            both = entries.unionByName(self.report.read().select(*entries.columns))
+            totals = named(**{name: f"sum({name})" for name in tallies}, batch="max(batch)")
+            is_new = named(is_new=f"count_if(batch = {batch_id}) = 1")
+            entries = both.groupBy(*self._load).agg(*totals, *is_new).where("is_new").drop("is_new")
+        self.report.put(self._judged(entries, nulls))
 
     def read(self) -> DataFrame:
-        return self.report.read()
+        entries = self.report.read().select(*self._load, *_VERDICT)
+        return entries.toDF(*self.by, "load_value", *_VERDICT)
 
-    def _judge(self, tallies: DataFrame) -> DataFrame:
-        first_other = len(self._key_parts)
-        over_limit = rules.over_null_limit(self.spec.limits, missing="missing")
+    def _judged(self, entries: DataFrame, nulls: Sequence[str]) -> DataFrame:
+        over_limit = [f"int({rules.over_null_limit(self.spec.limits, name)})" for name in nulls]
+        counted = entries.selectExpr("*", f"int({total(over_limit)}) AS incomplete_columns")
         status = rules.failed_if("duplicate_groups + key_nulls + incomplete_columns > 0")
-        return (
-            tallies.groupBy(*quoted(self._load))
-            .agg(
-                *named(
-                    row_count=f"sum(IF(tally = {_ROWS}, count, 0))",
-                    duplicate_groups=f"count_if(tally = {_KEY})",
-                    key_nulls=f"sum(IF(tally >= 0 AND tally < {first_other}, count, 0))",
-                    other_nulls=f"collect_list(IF(tally >= {first_other}, count, NULL))",
-                )
-            )
-            .selectExpr(
-                "* EXCEPT (other_nulls)",
-                f"size(filter(other_nulls, missing -> {over_limit})) AS incomplete_columns",
-            )
-            .selectExpr("*", f"{status} AS status")
-        )
+        return counted.selectExpr("*", f"{status} AS status")

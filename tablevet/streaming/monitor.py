@@ -1,18 +1,17 @@
 """What all monitors share: reading a table as a stream, and running with a checkpoint."""
 
 import re
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablevet.functions.sql import named, quoted
 from tablevet.operators.frames import small_frame
 from tablevet.sources.files import Files
-from tablevet.sources.workspace import on_one_machine
 
 # Keeps state on disk instead of the heap, uploads only its changes, and spares a read per write.
 _LARGE_STATE_SETTINGS = {
@@ -22,19 +21,32 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = threading.Lock()
+
+
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of ``spark``, and RocksDB where it names no state store.
+
+    A query takes its settings from the session that opened its stream. Open streams here for the
+    monitors that keep state per key; ``spark`` itself is left as it is.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (_LARGE_STATE_SETTINGS | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream with a declared schema."""
+    """A Parquet folder, or a single file, as a stream in a ``streaming_session``."""
     if Files(spark).is_file(path):
         # The file source takes only folders and patterns, so the name is made a pattern.
         folder, slash, name = re.sub(r"([*?\[\]{}\\,])", r"\\\1", path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = streaming_session(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schema).parquet(path)
 
 
 class Monitor(ABC):
@@ -45,7 +57,6 @@ class Monitor(ABC):
     """
 
     output_mode = "update"
-    has_state_per_key = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -71,13 +82,7 @@ class Monitor(ABC):
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .foreachBatch(self.store)
         )
-        settings = dict(_LARGE_STATE_SETTINGS) if self.has_state_per_key else {}
-        if on_one_machine(self.spark):
-            # State partitions are never coalesced, and Spark's 200 would swamp a few cores.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with _STARTING, _defaults(self.spark, settings):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Take in all rows that have arrived, stop, and return the results."""
@@ -88,23 +93,29 @@ class Monitor(ABC):
         return self.read()
 
 
-@contextmanager
-def reusable(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that several queries can read without each updating the stream's state again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def with_running_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stream, and with each batch one more row per key that it holds.
+
+    That row has the key's count so far. ``count_changes`` takes the batch apart again.
+    """
+    totals = rows.groupBy(*quoted(keys)).agg(*named(_total="count(1)"))
+    return rows.unionByName(totals, allowMissingColumns=True)
+
+
+def count_changes(batch: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """Each key's ``count_before`` and ``count_after`` a batch, and aggregates over its new rows.
+
+    Results can then be adjusted by what changed, without reading the counts of any other key.
+    """
+    counts = named(count_before="max(_total) - count_if(_total IS NULL)", count_after="max(_total)")
+    return batch.groupBy(*quoted(keys)).agg(*counts, *named(**measures))
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, just while a query copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def reusable(batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch that updates the stream's state exactly once, whether it is read often or never."""
     try:
-        yield
+        batch.persist().count()
+        yield batch
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        batch.unpersist()

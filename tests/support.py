@@ -93,6 +93,24 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs inside the block ``read`` from storage and ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
+
+    def marker_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = marker_stage()
+    yield moved
+    for stage_id in range(first + 1, marker_stage()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        moved.read += stage.inputRecords()
+        moved.shuffled += stage.shuffleWriteRecords()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tablevet import metric_rows, plan_checks, run_checks
+from tablevet import CheckSpec, metric_rows, plan_checks, run_checks
 from tablevet.metering.warehouse import BY_DISTRICT, READINGS, READINGS_SCHEMA
 from tablevet.operators.density import density
 from tablevet.operators.loads import load_counts, summarise_loads
@@ -17,9 +17,9 @@ from tablevet.streaming.cleaning import StreamCleaner
 from tablevet.streaming.columns import ColumnMetricsMonitor
 from tablevet.streaming.keys import DuplicateKeyMonitor, KeyDensityMonitor
 from tablevet.streaming.loads import LoadReportMonitor, LoadVolumeMonitor
-from tablevet.streaming.monitor import parquet_stream
+from tablevet.streaming.monitor import parquet_stream, streaming_session
 from tablevet.streaming.reports import BatchReportMonitor
-from tests.support import Stopped, assert_rows, stop_at_commit
+from tests.support import Stopped, assert_rows, rows_moved, stop_at_commit
 
 
 @pytest.fixture
@@ -72,7 +72,7 @@ def test_duplicate_keys(spark, run):
 
 def test_key_density(run):
     result, rows = run(KeyDensityMonitor, READINGS.keys)
-    assert_rows(result, density(rows, READINGS.keys).collect())
+    assert_rows(result, density(rows, READINGS.keys).drop("most_value", "least_value").collect())
 
 
 def test_load_volume(run):
@@ -116,6 +116,40 @@ def test_each_batch_has_one_report_of_its_own_rows(spark, run, inbox):
     assert_rows(metric_rows(result, ["batch_id"]), expected)
 
 
+@pytest.mark.parametrize(
+    ("monitor_class", "arguments"),
+    [
+        (StreamCleaner, (["key"], "id")),
+        (KeyDensityMonitor, (["id", "key"],)),
+        (LoadReportMonitor, (CheckSpec(["key"], "day"),)),
+    ],
+)
+def test_a_small_batch_costs_the_same_after_ten_times_the_history(
+    spark, tmp_path, monitor_class, arguments
+):
+    def work_after(history):
+        inbox, costs = str(tmp_path / f"inbox{history}"), []
+        monitor = monitor_class(spark, str(tmp_path / f"monitor{history}"), *arguments)
+        one_old_replay = spark.range(50_000, 50_100).union(spark.range(1))
+        for ids in (spark.range(history), one_old_replay):
+            rows = ids.selectExpr("id", "id div 2 AS key", "id div 2 % 3 AS day")
+            rows.coalesce(1).write.mode("append").parquet(inbox)
+            with rows_moved(spark) as moved:
+                monitor.catch_up(parquet_stream(spark, inbox, rows.schema))
+            costs.append(moved)
+        return costs[-1]
+
+    short, long = work_after(2000), work_after(20_000)
+    assert long == short and 101 <= long.read < 300
+
+
+def test_streams_get_their_settings_from_a_session_of_their_own(spark, setting):
+    setting("spark.sql.shuffle.partitions", "5")
+    before, session = spark.conf.getAll, streaming_session(spark)
+    assert spark.conf.getAll == before and before.items() < session.conf.getAll.items()
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_stream_without_files_has_empty_results(spark, tmp_path, inbox):
     monitor = LoadReportMonitor(spark, str(tmp_path / "monitor"), READINGS, BY_DISTRICT)
     assert monitor.catch_up(parquet_stream(spark, str(inbox), READINGS_SCHEMA)).isEmpty()
