@@ -7,6 +7,7 @@ dates loosely, and ignores whatever follows the first object on a line.
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tablevet.functions.fields import free_name, refuse_names
 from tablevet.functions.sql import any_of, literal, quote, quoted
 
 BLANK = "blank"
@@ -18,7 +19,7 @@ _OPTIONS = (
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
 _WHITE_SPACE = r"(?U)^\s*+\z"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_json_lines(lines: DataFrame, body_column: str, schema: T.StructType) -> DataFrame:
@@ -30,18 +31,22 @@ def parse_json_lines(lines: DataFrame, body_column: str, schema: T.StructType) -
 
     Fields may be of the types string, boolean, int, bigint, double, and date as YYYY-MM-DD.
     """
-    body = quote(body_column)
+    refuse_names([*lines.columns, *schema.names], ["line_outcome"])
+    refuse_names(lines.columns, schema.names)
+    body, json = quote(body_column), free_name("_json", lines)
     # Read as the middle of three array entries, a line must be exactly one value. The other two
-    # hold the line's own hash, so nothing in the line can pose as them.
+    # hold the line's own hash, so nothing in the line can pose as them. Any JSON value can be read
+    # as a string, so a field of that name in the line itself does no harm.
     mark = f"""concat('{{"_line_hash":', xxhash64({body}), '}}')"""
     wrapped = f"""concat('{{"parts":[', {mark}, ',', {body}, ',', {mark}, ']}}')"""
     members = ", ".join(f"{quote(field.name)}: {_read_as(field.dataType)}" for field in schema)
-    wrapper = f"parts ARRAY<STRUCT<{members}, _line_hash: BIGINT>>, corrupt STRING"
+    wrapper = f"parts ARRAY<STRUCT<{members}, _line_hash: STRING>>, corrupt STRING"
     one_object = (
-        "_json.corrupt IS NULL AND get(_json.parts, 1) IS NOT NULL"
-        f" AND _json.parts._line_hash <=> array(xxhash64({body}), NULL, xxhash64({body}))"
+        f"{json}.corrupt IS NULL AND size({json}.parts) = 3 AND get({json}.parts, 1) IS NOT NULL"
+        f" AND get({json}.parts, 0)._line_hash = string(xxhash64({body}))"
+        f" AND get({json}.parts, 2)._line_hash = string(xxhash64({body}))"
     )
-    raw = {quote(field.name): f"get(_json.parts, 1).{quote(field.name)}" for field in schema}
+    raw = {quote(field.name): f"get({json}.parts, 1).{quote(field.name)}" for field in schema}
     typed = [f"{_typed(raw[quote(f.name)], f.dataType)} AS {quote(f.name)}" for f in schema]
     misfit = any_of(f"{name} IS NULL AND string({raw[name]}) IS NOT NULL" for name in raw)
     outcome = (
@@ -50,7 +55,7 @@ def parse_json_lines(lines: DataFrame, body_column: str, schema: T.StructType) -
         f" ELSE '{MALFORMED}' END"
     )
     return (
-        lines.selectExpr("*", f"from_json({wrapped}, {literal(wrapper)}, {_OPTIONS}) AS _json")
+        lines.selectExpr("*", f"from_json({wrapped}, {literal(wrapper)}, {_OPTIONS}) AS {json}")
         .selectExpr("*", *typed)
         .selectExpr("*", f"{outcome} AS line_outcome")
         .selectExpr(

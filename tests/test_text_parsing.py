@@ -20,6 +20,8 @@ LINE = '{"c": "a\\"1", "d": "2024-02-29", "n": -12, "x": 1.5e2, "more": [true, {
 
 
 def damaged_lines():
+    yield from ('{"d": "0000-01-01"}', '{"d": "0001-01-01"}', '{},{"_line_hash": 1}')
+    yield from (f'{{"c": "a", "_line_hash": {value}}}' for value in ("1", '"x"', "[{}]", "null"))
     rng = random.Random(5)
     for cut in range(len(LINE) + 1):
         yield LINE[:cut]
