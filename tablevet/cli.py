@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tablevet.config import DEFAULT_LIMITS, Limits
 from tablevet.errors import QUERY_FAILURES, TableLoadError, describe
 from tablevet.functions import rules
+from tablevet.operators.scope import PerKey
 from tablevet.plans.checks import CHECK_NAMES
 from tablevet.plans.report import emit_json
 from tablevet.plans.suite import check_table
@@ -33,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     partition = defaultdict(list)
     for column, value in args.partition:
         partition[column].append(value)
+    per_key = [PerKey(columns.split(","), condition) for columns, condition in args.where_per_key]
     started = time.monotonic()
     try:
         if args.parquet:
@@ -44,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             args.key_columns,
             args.lud_column,
             partition,
-            where=args.where,
+            where=[*args.where, *per_key],
             checks=args.checks,
             limits=Limits(args.max_null_pct, args.lookback, args.min_ratio),
         )
@@ -73,7 +75,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar="COLUMN=VALUE",
         help="check only these rows; repeat it to pool values or to combine columns",
     )
-    add("--where", metavar="SQL", help="check only the rows that meet this condition")
+    add("--where", action="append", default=[], metavar="SQL", help="check only these rows")
+    add(
+        "--where-per-key",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("COLUMN[,COLUMN]", "SQL"),
+        help="the same for a condition on these columns alone, decided once for each of their"
+        " values; use it for subqueries on large tables",
+    )
     add("--checks", nargs="+", choices=CHECK_NAMES, default=CHECK_NAMES, help="run only these")
     add("--max-null-pct", type=float, default=DEFAULT_LIMITS.max_null_pct, help="nulls allowed")
     add("--lookback", type=int, default=DEFAULT_LIMITS.lookback, help="loads to compare with")

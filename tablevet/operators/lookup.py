@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablevet.functions.fields import Field, free_name, resolve
 from tablevet.functions.sql import quote, quoted
-from tablevet.sources.workspace import checkpointed
+from tablevet.sources.workspace import checkpointed, written
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROWS_PER_LANE = 250_000
@@ -25,6 +25,7 @@ def join_lookup(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     rows_per_lane: int = ROWS_PER_LANE,
+    reused: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with a lookup that has one row per key, nulls matching each other.
 
@@ -35,6 +36,8 @@ def join_lookup(
         weight: the lookup's column that tells about how many of ``rows`` hold each key, or None
             if the key identifies a row, so that none is hot.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        reused: whether the result is read several times. A join that shuffles is then done now,
+            and kept in the shared folder.
     """
     lookup = checkpointed(lookup)
     weights = F.col(quote(weight)) if weight else F.lit(1)
@@ -42,13 +45,14 @@ def join_lookup(
     if size <= max_broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
     if weight is None:
-        return join_null_safe(rows, lookup, on, how)
-
-    hot_keys = _hot_keys(lookup, on, weights / max(rows_per_lane, total_weight / _MOST_LANES))
-    lane = free_name("_lane", rows, lookup)
-    one_lane = _in_lanes(rows, on, hot_keys, lane, _own_lane)
-    all_lanes = _in_lanes(lookup, on, hot_keys, lane, _every_lane)
-    return join_null_safe(one_lane, all_lanes, [*on, lane], how).drop(lane)
+        joined = join_null_safe(rows, lookup, on, how)
+    else:
+        hot_keys = _hot_keys(lookup, on, weights / max(rows_per_lane, total_weight / _MOST_LANES))
+        lane = free_name("_lane", rows, lookup)
+        one_lane = _in_lanes(rows, on, hot_keys, lane, _own_lane)
+        all_lanes = _in_lanes(lookup, on, hot_keys, lane, _every_lane)
+        joined = join_null_safe(one_lane, all_lanes, [*on, lane], how).drop(lane)
+    return written(joined) if reused else joined
 
 
 def join_null_safe(

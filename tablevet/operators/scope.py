@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablevet.errors import EmptyScopeError, reading
-from tablevet.functions.fields import Field, resolve_one
-from tablevet.functions.sql import named, quoted
-from tablevet.operators.lookup import join_lookup
+from tablevet.functions.fields import Field, free_name, resolve_one
+from tablevet.functions.sql import quoted
+from tablevet.operators.lookup import MAX_BROADCAST_BYTES, join_lookup
 from tablevet.sources.workspace import checkpointed
 
 # The whole text must spell a value of these types. Spark's cast would read '2025-03' as the first
@@ -33,18 +33,24 @@ class PerKey:
     """A condition on ``keys`` alone, to be decided once per distinct key and not once per row.
 
     Use it for a subquery on another table. Spark's own join would send all rows of a hot key to
-    one task if that table is large, and would run again for every scan of the checks.
+    one task if that table is large, and would run again for every scan of the checks. Here the
+    chosen keys are broadcast if they are few enough. Otherwise hot keys are split, the rows are
+    joined once, and the checks read them from the shared folder.
     """
 
     keys: Sequence[str]
     condition: str | Column
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def filter(self, df: DataFrame) -> DataFrame:
         """The rows whose key meets the condition."""
-        keys = df.groupBy(*quoted(self.keys)).agg(*named(_rows="count(1)"))
+        rows = free_name("_rows", df)
+        keys = df.groupBy(*quoted(self.keys)).agg(F.count("*").alias(rows))
         # Without the checkpoint Spark would move the condition back below the aggregate.
         chosen = checkpointed(keys).where(self.condition)
-        return join_lookup(df, chosen, self.keys, "_rows", "left_semi")
+        return join_lookup(
+            df, chosen, self.keys, rows, "left_semi", self.max_broadcast_bytes, reused=True
+        )
 
 
 Partition = Mapping[str, object]

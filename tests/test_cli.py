@@ -34,6 +34,16 @@ def test_an_existing_report_is_not_overwritten(command, tmp_path):
     assert output.read_text() == "yesterday"
 
 
+def test_a_condition_can_be_decided_per_key(command, capsys):
+    def details(*options):
+        assert command("--checks", "key_density", *options) == 0
+        return json.loads(capsys.readouterr().out)["key_density"]["details"]
+
+    northern = "account_id IN (SELECT account_id FROM utility.readings WHERE district = 'north')"
+    per_key = details("--where-per-key", "account_id", northern)
+    assert per_key == details("--where", northern) != details()
+
+
 def test_an_empty_scope_gives_no_report(command, capsys):
     assert command("--where", "false") == 2
     assert capsys.readouterr().out == ""

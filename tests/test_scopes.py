@@ -14,7 +14,7 @@ from tablevet import (
 )
 from tablevet.operators.scope import apply_scope, split_newest_load
 from tablevet.sources.catalog import read_table, register_parquet
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, rows_moved
 
 SETTINGS = (
     "config_id bigint, table_schema string, table_name string, key_columns array<string>,"
@@ -102,6 +102,17 @@ def test_deciding_per_key_selects_the_same_rows(sales, frame, condition):
     assert_rows(scoped, df.where("x = 1").where(condition).collect())
 
 
+def test_a_large_subquery_is_joined_once_for_the_whole_report(spark, setting, tmp_path):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.range(10_000).selectExpr("id % 50 AS k", "id % 3 AS day").write.parquet(f"{tmp_path}/t")
+    register_parquet(spark, "shop", "many", f"{tmp_path}/t")
+    unbroadcast = PerKey(["k"], "k IN (SELECT id FROM range(10))", max_broadcast_bytes=0)
+    with rows_moved(spark) as moved:
+        report = check_table(spark, "shop", "many", ["k", "day"], "day", where=unbroadcast)
+    assert_rows(report.select("row_count"), [(2000,)] * 6)
+    assert 10_000 <= moved.shuffled < 12_000
+
+
 def test_scopes_prune_partitions(sales):
     _, newest = split_newest_load(apply_scope(sales, {"region": ["EU", "US"]}), "day")
     filters = executed_plan(newest).partition("PartitionFilters: ")[2].partition("]")[0]
