@@ -6,21 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablevet.errors import AuditError
-from tablevet.functions.fields import any_null, resolve
+from tablevet.functions.fields import any_null, free_name, refuse_names, resolve
 from tablevet.functions.sql import over, quoted
+from tablevet.operators.lookup import gather_by, join_lookup
 from tablevet.operators.uniqueness import key_violations
 from tablevet.sources.stored import AppendTable, BucketedTable
+from tablevet.sources.workspace import written
 
 
 class LatestRowTable:
     """A table in which the row that arrived last wins its key, whatever the order of the merges.
 
-    The table is stored in buckets, and a merge reads and rewrites only those it has rows for.
+    The table is stored in buckets, and a merge reads and rewrites only those it has rows for. As
+    long as the keys of a batch are small enough to broadcast, it shuffles no stored row but those
+    that it competes with.
 
     Args:
         arrival_order: columns by which the greatest row wins, the first of them deciding first.
         cluster_by: an expression over the *key* columns that assigns the buckets. Choose one on
-            which a load is narrow, such as the month of a date in the key.
+            which a load is narrow, such as a date in the key.
         buckets: the most buckets to use. Like ``cluster_by``, it is fixed for a table's lifetime.
     """
 
@@ -31,7 +35,7 @@ class LatestRowTable:
         keys: Sequence[str],
         arrival_order: Sequence[str],
         cluster_by: Column,
-        buckets: int = 256,
+        buckets: int = 4096,
     ) -> None:
         self.keys = keys
         self.arrival_order = arrival_order
@@ -47,28 +51,45 @@ class LatestRowTable:
         Raises:
             AuditError: if the merged rows fail a key check. The table then stays as it was.
         """
+        refuse_names(rows.columns, [BucketedTable.BUCKET])
         null_key = any_null(resolve(rows, self.keys))
         self.quarantine.append(rows.where(null_key), tag=batch_name)
 
-        contenders = rows.where(f"NOT {null_key}")
-        if self.target.exists():
-            touched = {row[0] for row in contenders.select(self._bucket).distinct().collect()}
-            contenders = contenders.unionByName(self.target.read(touched))
-        winners = self._latest(contenders).select("*", self._bucket)
-        self.target.replace_buckets(winners, audit=self._confirm_keys)
+        arrivals = rows.where(f"NOT {null_key}").select("*", self._bucket)
+        if not self.target.exists():
+            self.target.replace_buckets(self._arranged(arrivals), audit=self._confirm_keys)
+            return
+
+        keys = written(arrivals.select(*quoted(self.keys)).distinct())
+        touched = {row[0] for row in keys.select(self._bucket).distinct().collect()}
+        stored = self.target.read(touched).select("*", self._bucket)
+
+        def by_key(df: DataFrame, how: str) -> DataFrame:
+            return join_lookup(df, keys, self.keys, None, how)
+
+        winners = self._arranged(arrivals.unionByName(by_key(stored, "left_semi")))
+        self.target.replace_buckets(
+            winners.unionByName(by_key(stored, "left_anti")),
+            # The other rows are copied as they are, and passed the checks when they came.
+            audit=lambda merged: self._confirm_keys(by_key(merged, "left_semi")),
+        )
 
     def read(self) -> DataFrame:
         """The winning rows."""
         return self.target.read()
 
+    def _arranged(self, contenders: DataFrame) -> DataFrame:
+        """The winners, gathered so that each bucket gets few files."""
+        return gather_by(written(self._latest(contenders)), [BucketedTable.BUCKET])
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         """Spark keeps one row per key in each task before it shuffles, which defuses hot keys."""
         newest_first = ", ".join(f"{column} DESC" for column in quoted(self.arrival_order))
-        ranked = rows.selectExpr("*", f"row_number() {over(self.keys, newest_first)} AS _place")
-        return ranked.where("_place = 1").drop("_place")
+        place = free_name("_place", rows)
+        ranked = rows.selectExpr("*", f"row_number() {over(self.keys, newest_first)} AS {place}")
+        return ranked.where(f"{place} = 1").drop(place)
 
-    def _confirm_keys(self, written: DataFrame) -> None:
-        """A key lives in one bucket, so checking the rewritten ones vouches for the whole table."""
-        found = key_violations(written, self.keys).first()
+    def _confirm_keys(self, merged: DataFrame) -> None:
+        found = key_violations(merged, self.keys).first()
         if found.duplicate_groups or found.key_nulls:
             raise AuditError(f"The merged rows fail the key checks: {found.asDict()}")

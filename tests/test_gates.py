@@ -14,7 +14,7 @@ from tablevet.gates.publish import PublishGate
 from tablevet.gates.quarantine import KeyQuarantine
 from tablevet.gates.upsert import LatestRowTable
 from tablevet.sources.stored import SnapshotTable
-from tests.support import Stopped, assert_rows, stop_at_commit
+from tests.support import Stopped, assert_rows, rows_moved, stop_at_commit
 
 
 def test_landed_lines_are_typed_or_quarantined_unchanged(spark, frame, tmp_path):
@@ -100,12 +100,25 @@ def test_a_merge_leaves_other_buckets_untouched(spark, frame, tmp_path):
     assert len(before) == 2 and len(before & set(table.read().inputFiles())) == 1
 
 
+def test_a_merge_shuffles_no_stored_row_that_it_does_not_compete_with(spark, frame, tmp_path):
+    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.expr("id % 2"))
+    table.merge(frame(ARRIVALS, [(no, 1, "old") for no in range(5000)]), "first")
+    with rows_moved(spark) as moved:
+        table.merge(frame(ARRIVALS, [(7, 2, "newer"), (5001, 1, "new")]), "second")
+    assert moved.shuffled < 50
+    assert_rows(table.read().groupBy("value").count(), [("old", 4999), ("newer", 1), ("new", 1)])
+
+
 def test_a_merge_that_leaves_duplicates_is_not_committed(spark, frame, tmp_path, monkeypatch):
     table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.col("id"))
     monkeypatch.setattr(table, "_latest", lambda rows: rows)
     with pytest.raises(AuditError):
         table.merge(frame(ARRIVALS, BATCHES["first"]), "first")
     assert not table.target.exists()
+    table.merge(frame(ARRIVALS, [(1, 1, "a")]), "second")
+    with pytest.raises(AuditError):
+        table.merge(frame(ARRIVALS, [(1, 2, "b")]), "third")
+    assert_rows(table.read(), [(1, 1, "a")])
 
 
 def test_an_audited_write_round_trips_and_refuses_a_lossy_one(spark, frame, tmp_path):
