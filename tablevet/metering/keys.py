@@ -87,7 +87,8 @@ def candidate_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_check_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settings for each table of the schema, proposed as if it had none yet."""
+    """Settings for the field visits, which have none yet, and a second opinion on all others."""
     tables = {name: catalog_table(spark, data_dir, name) for name in TABLES}
+    tables["field_visits"] = table(spark, data_dir, "field_visits")
     proposals = suggest_configs(tables, table(spark, data_dir, "check_configs"))
     return proposals.withColumn("key_columns", F.array_join("key_columns", ","))

@@ -1,12 +1,17 @@
 """Searching for the smallest sets of columns that (nearly) identify a row."""
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablevet.functions.fields import Field, resolve
+from tablevet.functions.fields import Field, fields_outside, resolve
+from tablevet.functions.sql import array, named
+from tablevet.operators.density import frequencies, value_slots
 from tablevet.operators.frames import small_frame, union_all
 from tablevet.operators.sketches import estimate_distinct
 
@@ -15,88 +20,153 @@ ColumnSet = frozenset[int]
 
 _RESULT = "key_columns array<string>, distinct_keys bigint, row_count bigint"
 
-_SKETCHES_PER_SCAN = 40
+_SKETCHES_PER_SCAN = 48
 
+# A value is hot if it has more than one part in this many of all rows, which bounds their list,
+# and also more than one part in that many of a task's fair share.
+_PARTS_OF_TABLE, _PARTS_OF_TASK = 10_000, 4
 
-def candidate_keys(
-    df: DataFrame, columns: Sequence[str], min_share: float = 0.95, max_size: int | None = None
-) -> DataFrame:
-    """The minimal sets of ``columns`` with at least ``min_share`` as many values as there are rows.
 
-    The answer is exact. Adding a column never lowers a distinct count, so only the sets on the
-    border between failing and qualifying have to be counted. Sketches predict that border,
-    and a wrong prediction merely costs another pass of exact counts.
+@dataclass(frozen=True)
+class _Spread:
+    """A column's exact number of values, the hashes of its hot ones, and the rows in those."""
+
+    values: int
+    hot_hashes: list[int]
+    hot_rows: int
+    rows: int
+
+
+def candidate_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.95) -> DataFrame:
+    """The minimal sets of ``columns`` with at least ``min_share`` as many values as there are rows.
 
-    The number of sets doubles with each column. Set ``max_size`` for more than about ten.
+    The answer is exact, for sets of any size. Adding a column never lowers a distinct count, so
+    only the sets on the border between failing and qualifying are ever listed or counted. Sketches
+    predict that border, and a wrong prediction merely costs another pass of exact counts.
     """
     fields = resolve(df, columns)
-    sizes = range(1, (max_size or len(fields)) + 1)
-    undecided = [frozenset(c) for size in sizes for c in combinations(range(len(fields)), size)]
-    row_count = df.count()
-    needed = Fraction(str(min_share)) * row_count
-    predicted = _predict(df, fields, undecided, needed) if row_count else []
+    parts = df.selectExpr(*[f"{field.sql} AS part{no}" for no, field in enumerate(fields)])
+    spreads = _spreads(parts) if fields else []
+    if not spreads:
+        return small_frame(df.sparkSession, [], _RESULT)
 
-    qualifying: dict[ColumnSet, int] = {}
-    while undecided and row_count:
-        likely = [members for members in undecided if any(key <= members for key in predicted)]
-        unlikely = [members for members in undecided if members not in likely]
-        counts = _count(df, fields, _minimal(likely) + _maximal(unlikely))
-        qualifying |= {members: count for members, count in counts.items() if count >= needed}
-        undecided = _not_implied(undecided, counts, needed)
+    row_count, everything = spreads[0].rows, frozenset(range(len(fields)))
+    needed = Fraction(str(min_share)) * row_count
+    counts = {frozenset([no]): spread.values for no, spread in enumerate(spreads)}
+    predicted = _predict(parts, counts, needed)
+    border = {*predicted, *_largest_without(predicted, everything)} - {frozenset(), *counts}
+    wanted = list(border) or _undecided(counts, needed, everything)
+    while wanted:
+        # A set cannot have more values than the product of its columns' values.
+        bounds = {members: math.prod(spreads[no].values for no in members) for members in wanted}
+        counts |= bounds | _count(parts, [s for s in wanted if bounds[s] >= needed], spreads)
+        wanted = _undecided(counts, needed, everything)
 
     rows = [
-        ([fields[no].name for no in sorted(members)], qualifying[members], row_count)
-        for members in _minimal(qualifying)
+        ([fields[no].name for no in sorted(members)], counts[members], row_count)
+        for members in _keys(counts, needed)
     ]
     return small_frame(df.sparkSession, rows, _RESULT)
 
 
+def _keys(counts: Mapping[ColumnSet, int], needed: Fraction) -> list[ColumnSet]:
+    return _minimal([members for members, count in counts.items() if count >= needed])
+
+
 def _minimal(sets: Collection[ColumnSet]) -> list[ColumnSet]:
     return [members for members in sets if not any(other < members for other in sets)]
 
 
-def _maximal(sets: Collection[ColumnSet]) -> list[ColumnSet]:
-    return [members for members in sets if not any(other > members for other in sets)]
+def _smallest_meeting(sets: Iterable[ColumnSet]) -> list[ColumnSet]:
+    """The minimal sets that share a column with each of the given ones."""
+    found = [frozenset()]
+    for other in sets:
+        found = _minimal({own if own & other else own | {no} for own in found for no in other})
+    return found
 
 
-def _not_implied(
-    sets: Sequence[ColumnSet], counts: Mapping[ColumnSet, int], needed: Fraction
-) -> list[ColumnSet]:
-    """The sets that neither contain a qualifying counted set nor lie within a failing one."""
-    return [
-        members
-        for members in sets
-        if not any(members >= s if count >= needed else members <= s for s, count in counts.items())
-    ]
+def _largest_without(keys: Iterable[ColumnSet], everything: ColumnSet) -> list[ColumnSet]:
+    """The maximal sets that contain none of the keys."""
+    return [everything - left_out for left_out in _smallest_meeting(keys)]
 
 
-def _predict(
-    df: DataFrame, fields: Sequence[Field], sets: Sequence[ColumnSet], needed: Fraction
+def _undecided(
+    counts: Mapping[ColumnSet, int], needed: Fraction, everything: ColumnSet
 ) -> list[ColumnSet]:
-    """Sets that seem to qualify, such that every other one that seems to contains one of them."""
-    # The smallest and the largest sets come first, as each of them can settle the most others.
-    unknown = sorted(sets, key=lambda members: min(len(members), len(fields) + 1 - len(members)))
-    predicted = []
-    while batch := unknown[:_SKETCHES_PER_SCAN]:
-        sketched = estimate_distinct(df, [[fields[no] for no in members] for members in batch])
-        estimates = {batch[row.set_no]: row.distinct_estimate for row in sketched.collect()}
-        predicted += [members for members in batch if estimates[members] >= needed]
-        unknown = _not_implied(unknown, estimates, needed)
-    return predicted
+    """The smallest and the largest sets that neither contain a key nor lie in a failing set.
+
+    Each of them can settle many others. The side with fewer of them comes first.
+    """
+    keys = _keys(counts, needed)
+    beyond = _minimal([everything - members for members in counts if counts[members] < needed])
+    smallest = [s for s in _smallest_meeting(beyond) if not any(key <= s for key in keys)]
+    largest = [s for s in _largest_without(keys, everything) if all(s & rest for rest in beyond)]
+    return list(dict.fromkeys(chain(*sorted([smallest, largest], key=len))))
+
+
+def _spreads(parts: DataFrame) -> list[_Spread]:
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = f"row_count > {parts.count() // min(_PARTS_OF_TASK * tasks, _PARTS_OF_TABLE)}"
+    counts = frequencies(parts, parts.columns)
+    spreads = counts.groupBy("column_no").agg(
+        *named(
+            values="count(1)",
+            hot_hashes=f"collect_list({_hash_of(*value_slots(counts))}) FILTER (WHERE {is_hot})",
+            hot_rows=f"sum(IF({is_hot}, row_count, 0))",
+            rows="sum(row_count)",
+        )
+    )
+    return [_Spread(*row[1:]) for row in sorted(spreads.collect())]
+
+
+def _hash_of(*fields: Field) -> str:
+    return f"xxhash64({', '.join(field.sortable for field in fields)})"
+
+
+def _predict(parts: DataFrame, known: Mapping[ColumnSet, int], needed: Fraction) -> list[ColumnSet]:
+    """The minimal sets that seem to qualify."""
+    fields, estimates = fields_outside(parts), dict(known)
+    while unknown := _undecided(estimates, needed, frozenset(range(len(fields)))):
+        batch = unknown[:_SKETCHES_PER_SCAN]
+        sketched = estimate_distinct(parts, [[fields[no] for no in members] for members in batch])
+        estimates |= {batch[row.set_no]: row.distinct_estimate for row in sketched.collect()}
+    return _keys(estimates, needed)
 
 
 def _count(
-    df: DataFrame, fields: Sequence[Field], sets: Sequence[ColumnSet]
+    parts: DataFrame, sets: Sequence[ColumnSet], spreads: Sequence[_Spread]
 ) -> dict[ColumnSet, int]:
     """Each set's exact number of values, from one query.
 
-    Every set reads its own columns. Grouping sets would share the scan, but pad each key to the
-    width of all columns and fill one hash table with them, which costs more than scanning again.
+    Rows that are equal in a set are equal in each of its columns. All sets with a common column,
+    the pivot, can therefore share one shuffle on it. Only the rows of the pivot's hot values are
+    shuffled by whole sets instead, after each task has dropped their repeats.
     """
-    counts = union_all(
-        df.selectExpr(*[f"{fields[no].sql} AS part{no}" for no in sorted(members)])
-        .distinct()
-        .selectExpr(f"{set_no} AS set_no")
-        for set_no, members in enumerate(sets)
-    )
-    return {sets[set_no]: count for set_no, count in counts.groupBy("set_no").count().collect()}
+    branches, pending = [], dict(enumerate(sets))
+    while pending:
+        pivot = max(
+            frozenset.union(*pending.values()),
+            key=lambda no: sum(
+                spreads[no].rows - spreads[no].hot_rows for s in pending.values() if no in s
+            ),
+        )
+        shared = {set_no: pending.pop(set_no) for set_no in list(pending) if pivot in sets[set_no]}
+        is_hot = F.expr(_hash_of(fields_outside(parts)[pivot])).isin(spreads[pivot].hot_hashes)
+        branches.append(_distinct_values(parts.where(is_hot), shared))
+        branches.append(_distinct_values(parts.where(~is_hot).repartition(f"part{pivot}"), shared))
+    counts = union_all(branches).groupBy("set_no").count().collect() if branches else []
+    return {sets[set_no]: count for set_no, count in counts}
+
+
+def _distinct_values(rows: DataFrame, sets: Mapping[int, ColumnSet]) -> DataFrame:
+    """A row with its ``set_no`` for each value of each set."""
+
+    def cell(no: int) -> str:
+        users = [str(set_no) for set_no, members in sets.items() if no in members]
+        if len(users) == len(sets):
+            return f"part{no}"
+        return f"IF(set_no IN ({', '.join(users)}), part{no}, NULL) AS part{no}"
+
+    copies = rows.selectExpr("*", f"explode({array(map(str, sets))}) AS set_no")
+    cells = map(cell, sorted(frozenset.union(*sets.values())))
+    return copies.selectExpr("set_no", *cells).distinct().select("set_no")

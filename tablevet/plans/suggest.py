@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from tablevet.config import DEFAULT_LIMITS
-from tablevet.functions import rules
+from tablevet.functions import numbers, rules
 from tablevet.functions.fields import Field, fields_outside
 from tablevet.functions.sql import literal
+from tablevet.functions.text import is_blank
 from tablevet.operators.frames import small_frame
 from tablevet.operators.profile import measure_columns
 from tablevet.operators.sketches import estimate_distinct
@@ -27,14 +28,12 @@ _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 # Days written as YYYY-MM-DD or YYYYMMDD.
 _DAY = r"^(19|20)[0-9]{2}-?(0[1-9]|1[0-2])-?(0[1-9]|[12][0-9]|3[01])\z"
 
-# Last words of column names that suggest an identifier.
+# Last words of column names that suggest an identifier, and words that suggest a load column.
 _IDENTIFIER_WORDS = {"code", "id", "key", "no", "number", "ref", "serial", "uuid"}
+_LOAD_WORDS = {"imported", "landed", "load", "loaded", "modified", "snapshot", "synced", "updated"}
 
-_LONGEST_LABEL = 128
-_MOST_PARTITIONS = 100
-
-# A column must multiply a key's values by this much to count as more than noise in the estimates.
-_LEAST_GAIN = 1.05
+# Estimates of distinct values that differ by less than this factor may well be equal.
+_NOISE = 1.05
 
 
 @dataclass(frozen=True)
@@ -52,15 +51,22 @@ class _Label:
 
     field: Field
     values: int
+    null_count: int
     is_time: bool
+    is_numeric: bool
+    mean_length: float
+
+    @property
+    def words(self) -> list[str]:
+        return self.field.name.lower().split("_")
 
     @property
     def is_identifier(self) -> bool:
-        return self.field.name.lower().split("_")[-1] in _IDENTIFIER_WORDS
+        return self.words[-1] in _IDENTIFIER_WORDS
 
     @property
-    def is_category(self) -> bool:
-        return self.field.is_text and not self.is_time and self.values <= _MOST_PARTITIONS
+    def is_measure(self) -> bool:
+        return self.is_numeric and not self.is_identifier and not self.is_time
 
     def is_among(self, names: set[str]) -> bool:
         return self.field.name.lower() in names
@@ -74,12 +80,16 @@ def suggest_configs(
 ) -> DataFrame:
     """One proposal of key, load and partition column for each of the named tables.
 
-    Only short, well-filled columns are considered. Among them:
+    Only well-filled columns are considered, blank text counting as missing. Among them:
 
     * the key grows, preferably by identifiers and times, until it has ``min_uniqueness`` distinct
-      values per row, exact copies counting once; ``key_uniqueness`` estimates what it reached;
+      values per row, exact copies counting once; ``key_uniqueness`` estimates what it reached.
+      A column that is unique and never null is taken for a loader's stamp, under which the key
+      checks could never fail, and is used only if no other identifier leads to a key. A table of
+      nothing but identifiers links them, and all of them are its key;
     * the load column holds days or times, and the fewer different ones the better;
-    * the partition column is non-key text with at most a hundred values, and the more the better.
+    * the partition column is non-key text that is not mostly numbers, and the best one has both
+      many values and many rows for each.
 
     A column that plays the same role in other tables is preferred. A table's own settings are
     not consulted, so where it is already ``configured`` the proposal is a second opinion. A role
@@ -111,51 +121,108 @@ def _propose(df: DataFrame, habits: _Habits, min_uniqueness: float) -> tuple:
     row_count, distinct_rows, labels = _profile(df)
     load = max(
         (label for label in labels if label.is_time),
-        key=lambda label: (label.is_among(habits.load), -label.values),
+        key=lambda label: (
+            label.is_among(habits.load),
+            not _LOAD_WORDS.isdisjoint(label.words),
+            -label.values,
+        ),
         default=None,
     )
-    key, key_values = _grow_key(df, labels, load, habits, min_uniqueness * distinct_rows)
+    key, key_values = _find_key(df, labels, load, habits, distinct_rows, min_uniqueness)
     partition = max(
-        (label for label in labels if label.is_category and label not in key),
-        key=lambda label: (label.is_among(habits.partition), label.values),
+        (
+            label
+            for label in labels
+            if label.field.is_text and not (label.is_time or label.is_measure or label in key)
+            if label.is_among(habits.partition) or 2 * label.values <= distinct_rows
+        ),
+        key=lambda label: (
+            label.is_among(habits.partition),
+            not label.is_identifier,
+            min(label.values, distinct_rows / label.values),
+            -label.mean_length,
+        ),
         default=None,
     )
     return (
         row_count,
-        [label.field.name for label in key] or None,
+        [label.field.name for label in labels if label in key] or None,
         min(key_values / distinct_rows, 1.0) if key else None,
         load and load.field.name,
         partition and partition.field.name,
     )
 
 
+def _find_key(
+    df: DataFrame,
+    labels: Sequence[_Label],
+    load: _Label | None,
+    habits: _Habits,
+    distinct_rows: int,
+    min_uniqueness: float,
+) -> tuple[list[_Label], int]:
+    """A key and its estimated number of values. None may be found."""
+    if len(labels) == len(df.columns) and all(label.is_identifier for label in labels):
+        return list(labels), distinct_rows
+
+    def is_stamp(label: _Label) -> bool:
+        unique = label.null_count == 0 and label.values * _NOISE >= distinct_rows
+        return unique and not label.is_among(habits.key)
+
+    needed = min_uniqueness * distinct_rows
+    natural = [label for label in labels if not (is_stamp(label) or label.is_measure)]
+    subjects = [label for label in natural if label.is_identifier or label.is_among(habits.key)]
+    key, key_values = _grow_key(df, subjects, natural, load, habits, needed)
+    return (key, key_values) if key else _grow_key(df, labels, labels, load, habits, needed)
+
+
 def _grow_key(
-    df: DataFrame, labels: Sequence[_Label], load: _Label | None, habits: _Habits, needed: float
+    df: DataFrame,
+    firsts: Sequence[_Label],
+    labels: Sequence[_Label],
+    load: _Label | None,
+    habits: _Habits,
+    needed: float,
 ) -> tuple[list[_Label], int]:
-    """Add columns, at one scan each, until the key has enough values. None may be found."""
+    """Start with one of ``firsts`` and add columns, at one scan each, until there are enough."""
     key, key_values = [], 0
     # A time alone does not say what a row is about, so no key starts with one.
-    values_with = {label: label.values for label in labels if not label.is_time}
+    values_with = {label: label.values for label in firsts if not label.is_time}
 
     def merit(label: _Label) -> tuple:
         usual, completes = label.is_among(habits.key), values_with[label] >= needed
         # Of the columns that complete the key, the coarsest is least likely to do so by chance.
-        # The load column counts as finer than it is, since it would hide rows that are sent again.
-        fineness = label.values * (2 if label == load else 1)
-        fit = -fineness if completes else values_with[label]
-        return usual or label.is_time or label.is_identifier, completes, usual, fit
+        # The load column has a handicap, since it would hide rows that are sent again.
+        handicap = 2 if label == load else 1
+        fit = -label.values * handicap if completes else values_with[label] / handicap
+        first_time = label.is_time and not any(member.is_time for member in key)
+        return usual or first_time or label.is_identifier, completes, usual, fit, -label.mean_length
 
-    while useful := [label for label, n in values_with.items() if n > key_values * _LEAST_GAIN]:
+    while useful := [label for label, n in values_with.items() if n > key_values * _NOISE]:
         key.append(max(useful, key=merit))
         key_values, rest = values_with[key[-1]], [label for label in labels if label not in key]
         if key_values >= needed:
-            return key, key_values
+            return _without_spare(df, key, key_values, needed)
         longer_keys = [[label.field for label in (*key, extra)] for extra in rest]
         estimates = estimate_distinct(df, longer_keys).collect() if rest else []
         values_with = {rest[row.set_no]: row.distinct_estimate for row in sorted(estimates)}
     return [], 0
 
 
+def _without_spare(
+    df: DataFrame, key: list[_Label], key_values: int, needed: float
+) -> tuple[list[_Label], int]:
+    """The key without the columns that later ones have made unnecessary."""
+    while len(key) > 2:
+        shorter = [[label.field for label in key if label != spare] for spare in key]
+        enough = f"distinct_estimate >= {max(needed, key_values / _NOISE)}"
+        last = max(estimate_distinct(df, shorter).where(enough).collect(), default=None)
+        if last is None:
+            break
+        key, key_values = key[: last.set_no] + key[last.set_no + 1 :], last.distinct_estimate
+    return key, key_values
+
+
 def _profile(df: DataFrame) -> tuple[int, int, list[_Label]]:
     """The number of rows, that of different rows, and the columns that could play a role."""
     columns = fields_outside(df)
@@ -164,22 +231,29 @@ def _profile(df: DataFrame) -> tuple[int, int, list[_Label]]:
     estimates = sorted(estimate_distinct(df, [[field] for field in (*fields, whole_row)]).collect())
     if not estimates:
         return 0, 0, []
-    short_and_filled = measure_columns(df, fields, _label_measures).where(
-        f"longest <= {_LONGEST_LABEL} AND NOT {rules.over_null_limit(DEFAULT_LIMITS)}"
-    )
+    unfilled = rules.over_null_limit(DEFAULT_LIMITS, "null_count + blank_count")
     labels = []
-    for column in sorted(short_and_filled.collect()):
-        values = estimates[column.column_no].distinct_estimate
-        if values > 1 + (column.null_count > 0):
-            labels.append(_Label(fields[column.column_no], values, column.is_time))
+    for row in sorted(measure_columns(df, fields, _measures).where(f"NOT {unfilled}").collect()):
+        values = estimates[row.column_no].distinct_estimate
+        if values > 1 + (row.null_count > 0):
+            traits = row.null_count, row.is_time, row.is_numeric, row.mean_length
+            labels.append(_Label(fields[row.column_no], values, *traits))
     return estimates[-1].total_records, estimates[-1].distinct_estimate, labels
 
 
-def _label_measures(field: Field) -> dict[str, str]:
-    text = field.as_text
-    spells_days = f"bool_and(octet_length({text}) IN (8, 10) AND {text} RLIKE {literal(_DAY)})"
+def _measures(field: Field) -> dict[str, str]:
+    """A column is what most of its values are, so that dirt does not change its role."""
+    text, is_time = field.as_text, isinstance(field.dtype, _TIME_TYPES)
+
+    def mostly(condition: str) -> str:
+        return f"2 * count_if({condition}) > count({field.sql})"
+
+    spells_day = f"octet_length({text}) IN (8, 10) AND {text} RLIKE {literal(_DAY)}"
+    spells_number = f"{numbers.text_number(text)} IS NOT NULL"
     return {
         "null_count": f"count(1) - count({field.sql})",
-        "longest": f"max(octet_length({field.sql}))" if field.is_text else "0",
-        "is_time": "true" if isinstance(field.dtype, _TIME_TYPES) else spells_days,
+        "blank_count": f"count_if({is_blank(text)})" if field.is_text else "0L",
+        "is_time": "true" if is_time else mostly(spells_day),
+        "is_numeric": mostly(spells_number) if field.is_text else str(not is_time),
+        "mean_length": f"avg(octet_length({text}))" if field.is_text else "0D",
     }

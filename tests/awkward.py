@@ -80,6 +80,9 @@ def awkward_rows():
         ],
         "documents": [{"doc_id": no, "text": text} for no, text in enumerate(documents)],
         "lineitem": [{"l_orderkey": 1, "l_linenumber": line} for line in (None, None, 1, 2)],
+        "field_visits": [
+            {"entry_id": no, "meter_code": pick(CODES), "depot": pick(DISTRICTS)} for no in range(9)
+        ],
     }
 
 

@@ -27,7 +27,7 @@ ROW_COUNTS = {
     "key_null_check": 6,
     "key_null_counts": 3,
     "null_cause_drilldown": 1,
-    "suggest_check_config": len(TABLES),
+    "suggest_check_config": len(TABLES) + 1,
     "uniqueness_check": 3,
     "wide_table_profile": 288,
 }

@@ -285,7 +285,7 @@ def test_held_out_rejections_score_higher(spark, data_root, size):
 
 def test_suggested_keys_are_nearly_unique(spark, warehouse):
     proposals = keys.suggest_check_config(spark, warehouse).collect()
-    assert [row.table_name for row in proposals] == list(TABLES)
+    assert [row.table_name for row in proposals] == [*TABLES, "field_visits"]
     for row in proposals:
         rows = table_rows(warehouse, row.table_name)
         assert row.row_count == len(rows)
@@ -295,13 +295,19 @@ def test_suggested_keys_are_nearly_unique(spark, warehouse):
             assert 0.9 <= row.key_uniqueness == pytest.approx(uniqueness, abs=0.03)
 
 
-def test_suggestions_recover_the_settings_that_were_held_out(spark, data_root):
-    proposals = keys.suggest_check_config(spark, str(data_root / "sf0.01")).collect()
-    found = {row.table_name: row for row in proposals}
-    assert {name: row.lud_column for name, row in found.items()} == {
-        name: spec.load_column for name, spec in TABLES.items()
-    }
-    assert all(row.key_uniqueness >= 0.9 for row in proposals)
-    for name in ("supply_accounts", "meter_snapshots", "invoice_feed", "interval_profiles"):
-        assert found[name].key_columns.split(",") == TABLES[name].keys
-    assert found["meter_readings"].partition_column == "district"
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_suggestions_recover_the_settings_that_were_held_out(spark, data_root, size):
+    proposals = keys.suggest_check_config(spark, str(data_root / size))
+    assert_rows(
+        proposals.select("table_name", "key_columns", "lud_column", "partition_column"),
+        [
+            # The stored key also has the account, which the meter already determines.
+            ("meter_readings", "meter_code,reading_date", "load_date", "district"),
+            ("supply_accounts", "account_id", "updated_on", "segment"),
+            ("account_meters", "account_id,meter_code", None, None),
+            ("meter_snapshots", "meter_code,snapshot_day", "snapshot_day", None),
+            ("invoice_feed", "invoice_no,line_no", "load_day", "currency"),
+            ("interval_profiles", "meter_code,profile_date", "load_date", None),
+            ("field_visits", "meter_code,visit_date,task", "synced_on", "depot"),
+        ],
+    )

@@ -4,17 +4,18 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablevet.operators import key_search
+from tablevet.operators import key_search, lookup
 from tablevet.operators.clusters import duplicate_clusters
 from tablevet.operators.lookup import gather_by, join_lookup
 from tablevet.operators.quantiles import exact_quantiles
 from tablevet.operators.sketches import approx_hot_keys, approx_key_density, approx_quantiles
 from tablevet.plans.suggest import suggest_configs
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows, executed_plan, rows_moved
 
 
 @pytest.fixture
@@ -32,9 +33,9 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_splitting_hot_keys_does_not_change_a_join(skewed, many_tasks, how):
-    lookup = skewed.groupBy("key").count().where("count > 1")
-    small = join_lookup(skewed, lookup, ["key"], "count", how)
-    large = join_lookup(skewed, lookup, ["key"], "count", how, 0, rows_per_lane=30)
+    repeated = skewed.groupBy("key").count().where("count > 1")
+    small = join_lookup(skewed, repeated, ["key"], "count", how)
+    large = join_lookup(skewed, repeated, ["key"], "count", how, 0, rows_per_lane=30)
     assert "SortMergeJoin" in executed_plan(large) and "SortMergeJoin" not in executed_plan(small)
     assert_rows(large, small.collect())
 
@@ -46,6 +47,14 @@ def test_copies_of_a_hot_key_spread_over_the_tasks(skewed, many_tasks):
     assert tasks.total() == 1000 and max(tasks.values()) < 400
 
 
+def test_lanes_grow_so_that_no_hot_key_is_left_unsplit(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(lookup, "_MOST_LANES", 40)
+    df = spark.range(0, 4000, 1, 32).selectExpr("IF(id % 2 = 0, id % 4, id % 800) AS key")
+    joined = join_lookup(df, df.groupBy("key").count(), ["key"], "count", "left", 0, 1)
+    tasks = Counter(key for key, _ in set(joined.select("key", F.spark_partition_id()).collect()))
+    assert min(tasks.pop(0), tasks.pop(2)) > 3 and set(tasks.values()) == {1}
+
+
 def test_gathering_splits_only_the_hot_key(skewed, many_tasks):
     rows = gather_by(skewed, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     tasks_per_key = Counter(key for key, _ in set(rows))
@@ -86,6 +95,47 @@ def test_the_key_search_is_exact_however_wrong_its_sketches_are(spark, monkeypat
     assert_rows(key_search.candidate_keys(df, df.columns), [(["a", "b"], 20, 20), (["c"], 19, 20)])
 
 
+def test_the_key_search_equals_counting_every_set(frame, many_tasks):
+    rng = random.Random(2)
+    odd = [None, 0.0, -0.0, math.nan, -math.nan]
+    spreads = [2, 3, 5, 9, 40, 90]
+    rows = [
+        tuple(rng.choice(odd) if rng.random() < 0.3 else float(rng.randrange(n)) for n in spreads)
+        for _ in range(300)
+    ]
+    spelled = [[value and repr(value) for value in row] for row in rows]
+    counts = {
+        members: len({tuple(row[no] for no in members) for row in spelled})
+        for size in range(1, 7)
+        for members in combinations(range(6), size)
+    }
+    keys = [members for members in counts if counts[members] >= 0.9 * 300]
+    minimal = [key for key in keys if not any(set(other) < set(key) for other in keys)]
+    df = frame(", ".join(f"c{no} double" for no in range(6)), rows)
+    expected = [([f"c{no}" for no in key], counts[key], 300) for key in minimal]
+    assert len(expected) > 3
+    assert_rows(key_search.candidate_keys(df, df.columns, 0.9), expected)
+
+
+def test_a_long_key_among_many_columns_is_found_without_listing_all_sets(spark):
+    bits = [f"shiftright(id, {no}) % 2 AS bit{no}" for no in range(11)]
+    df = spark.range(0, 2048, 1, 1).selectExpr(*bits, *[f"0 AS same{no}" for no in range(13)])
+    with rows_moved(spark) as moved:
+        assert_rows(key_search.candidate_keys(df, df.columns), [(df.columns[:11], 2048, 2048)])
+    assert moved.read < 40 * 2048
+
+
+def test_one_long_cell_or_many_partitions_change_no_proposal(spark, frame):
+    def orders(longest, shops):
+        code = f"IF(id = 0, repeat('x', {longest}), concat('o', id)) AS order_code"
+        dirty_rate = "IF(id % 4 = 0, concat('n/a ', id % 160), '19') AS tax_rate"
+        return spark.range(2000).selectExpr(code, dirty_rate, f"concat('s', id % {shops}) AS shop")
+
+    tables = {"plain": orders(1, 100), "long": orders(5000, 100), "many": orders(1, 300)}
+    proposals = suggest_configs(tables, frame("table_name string", []))
+    assert_rows(proposals.select("key_columns", "partition_column"), [(["order_code"], "shop")] * 3)
+
+
 def test_a_flood_of_exact_copies_does_not_hide_the_key(spark, frame):
     records = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS n")
     orders = records.selectExpr("n div 4 AS order_no", "n % 4 AS line_no", "n * 7 AS cents")
