@@ -31,6 +31,13 @@ def is_placeholder(text: str, placeholders: Sequence[str] = PLACEHOLDERS) -> str
     return f"(octet_length({bare}) <= {longest} AND {_ascii_upper(bare)} IN ({words}))"
 
 
+def shape(text: str) -> str:
+    """The text with each run of ASCII capitals as A, of small letters as a, and of digits as 9."""
+    for run, mark in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):
+        text = f"regexp_replace({text}, '{run}', '{mark}')"
+    return text
+
+
 def _unpadded(text: str) -> str:
     return f"btrim({text}, {literal(_PADDING)})"
 

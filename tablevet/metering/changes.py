@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.metering.warehouse import BY_DISTRICT, READINGS, by_load_date, readings, table
 from tablevet.operators import drift, triage
+from tablevet.operators.versions import compare_versions
+from tablevet.sources.stored import SnapshotTable
+from tablevet.sources.workspace import fresh_folder
 
 
 def completeness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,16 @@ def snapshot_key_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.withColumnsRenamed({"load_value": "snapshot_day", "previous_load": "previous_day"})
 
 
+def table_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every cell that changed between exports of the register, and count them by column."""
+    register = table(spark, data_dir, "meter_snapshots")
+    cells, counts = compare_versions(register, ["meter_code"], "snapshot_day")
+    days = {"load_value": "snapshot_day", "previous_load": "previous_day"}
+    differences = SnapshotTable(spark, fresh_folder(spark, "register-differences"))
+    differences.replace(cells.withColumnsRenamed(days))
+    return counts.withColumnsRenamed(days)
+
+
 def bad_load_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last four weeks of deliveries, scored by what operators rejected before."""
     rows, labels = readings(spark, data_dir), table(spark, data_dir, "load_reviews")

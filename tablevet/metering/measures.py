@@ -1,4 +1,4 @@
-"""Jobs on the ranges and distributions of numbers."""
+"""Jobs on the ranges and distributions of numbers, and on the formats of text."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from tablevet.metering.warehouse import (
     readings,
     table,
 )
-from tablevet.operators import outliers, ranges, sketches
+from tablevet.operators import outliers, ranges, shapes, sketches
 from tablevet.operators.scope import split_newest_load
 from tablevet.plans.history import MetricHistory
 from tablevet.sources.workspace import fresh_folder
@@ -38,6 +38,12 @@ def numeric_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.numeric_text_rejects(table(spark, data_dir, "invoice_feed"), columns, "load_day")
 
 
+def text_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats in each column of the staged invoices but the free text, and when they came."""
+    invoices = table(spark, data_dir, "invoice_feed").drop("memo")
+    return shapes.text_shapes(invoices, invoices.columns, "load_day")
+
+
 def numeric_range_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extremes of the register's counters and serial numbers, to the last digit."""
     columns = ["account_id", "phases", "battery_mv", "pulse_total", "sim_serial"]

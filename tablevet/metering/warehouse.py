@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablevet.config import CheckSpec
 from tablevet.functions.sql import literal, named
+from tablevet.operators import row_rules
 from tablevet.operators.frames import union_all
 from tablevet.sources.catalog import read_table, register_parquet
 
@@ -33,6 +34,16 @@ _SPECS = TABLES | {"lineitem": CheckSpec(["l_orderkey", "l_linenumber"])}
 BY_DISTRICT = ["district"]
 READING_MEASURES = ["usage_kwh", "signal_pct", "charge", "retries"]
 
+READING_RULES = {
+    "usage_range": row_rules.between("usage_kwh", 0, 1000),
+    "signal_range": row_rules.between("signal_pct", 10, 100),
+    "read_type_known": row_rules.one_of(
+        "read_type", ["actual", "estimated", "self_read", "corrected"]
+    ),
+    "code_format": row_rules.matches("meter_code", "[A-Z]{2}-[0-9]{8}"),
+    "read_before_load": row_rules.not_after("reading_date", "load_date"),
+}
+
 READINGS_SCHEMA = """
     reading_id BIGINT, account_id BIGINT, meter_code STRING, reading_date DATE, district STRING,
     channel STRING, firmware STRING, tariff STRING, read_type STRING, usage_kwh DOUBLE,

@@ -9,15 +9,19 @@ from tablevet.gates import audit
 from tablevet.gates.landing import LandedFiles
 from tablevet.gates.publish import PublishGate
 from tablevet.gates.quarantine import KeyQuarantine
+from tablevet.gates.repair import RepairedTable
+from tablevet.gates.rule_check import RuleCheck
 from tablevet.gates.upsert import LatestRowTable
 from tablevet.metering.warehouse import (
     HEARTBEAT_SCHEMA,
     INVOICES,
+    READING_RULES,
     READINGS,
     control_totals,
     readings,
     table,
 )
+from tablevet.operators.repair import fills_from_earlier_rows, fills_from_lookup
 from tablevet.operators.scope import split_newest_load
 from tablevet.sources.workspace import fresh_folder
 
@@ -37,6 +41,32 @@ def quarantine_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(clean.unionByName(outputs.quarantined()), "load_date", "outcome")
 
 
+def declared_rules_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the readings that break a declared rule, and judge each load by each rule."""
+    folder = fresh_folder(spark, "reading-rules")
+    check = RuleCheck(spark, folder, READING_RULES, "load_date", "reading_id")
+    check.run(readings(spark, data_dir))
+    names = {"load_value": "load_date", "first_id": "first_reading_id"}
+    return check.verdicts.read().withColumnsRenamed(names)
+
+
+def null_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a reading's owner from the link table and its settings from its meter's earlier ones.
+
+    Returns the log of the changes. Readings of unknown meters are left as they are.
+    """
+    rows, links = readings(spark, data_dir), table(spark, data_dir, "account_meters")
+    known, meter = rows.where("meter_code != 'UNKNOWN'"), ["meter_code"]
+    owners = fills_from_lookup(known, "reading_id", "account_id", links, meter)
+    settings = fills_from_earlier_rows(
+        known, "reading_id", ["district", "firmware", "tariff"], meter, ["ingested_at"]
+    )
+    repaired = RepairedTable(spark, fresh_folder(spark, "repaired"), READINGS, "reading_id")
+    repaired.repair(rows, [owners, settings])
+    names = {"row_id": "reading_id", "source_id": "source_reading_id"}
+    return repaired.log.read().withColumnsRenamed(names)
+
+
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish those loads of staged invoices that pass the key checks."""
     gate = PublishGate(spark, fresh_folder(spark, "invoices"), INVOICES)
@@ -51,7 +81,7 @@ def deduplicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_folder(spark, "latest-readings"),
         READINGS.keys,
         arrival_order=["ingested_at", "reading_id"],
-        cluster_by=F.trunc("reading_date", "month"),
+        cluster_by=F.col("reading_date"),
     )
     older, newest = split_newest_load(readings(spark, data_dir), "load_date")
     latest.merge(older, batch_name="history")
