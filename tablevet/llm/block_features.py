@@ -2,10 +2,10 @@
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from tablevet.llm.chain_crf import Chain
-from tablevet.llm.html_blocks import CLUTTER_CUES, Block, Box
+from tablevet.llm.html_blocks import Block, Box
 
 # From one block to the next: within a container, into or out of one beside it, or further.
 STEP_KINDS = 3
@@ -21,7 +21,7 @@ def describe(blocks: Sequence[Block], use_cues: bool = True) -> Chain:
     as if it had no landmarks and no telling class names.
     """
     containers = [_container(block) for block in blocks]
-    is_clutter = [use_cues and not CLUTTER_CUES.isdisjoint(block.box.nearest) for block in blocks]
+    is_clutter = marked_as_clutter(blocks) if use_cues else [False] * len(blocks)
     prose = Counter()
     for block, container, clutter in zip(blocks, containers, is_clutter, strict=True):
         prose[container] += len(block.text) * (1 - block.link_share) * (0.01 if clutter else 1)
@@ -56,6 +56,21 @@ def describe(blocks: Sequence[Block], use_cues: bool = True) -> Chain:
     return Chain(features, steps)
 
 
+def marked_as_clutter(blocks: Sequence[Block]) -> list[bool]:
+    """Whether each block lies in an element that is named as clutter.
+
+    An element with a headline and a third of the text only wraps the page, whatever it is called.
+    """
+    chars = [0, *accumulate(len(block.text) for block in blocks)]
+    headlines = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
+
+    def wraps_page(box: Box) -> bool:
+        has_headline = headlines[box.end] > headlines[box.first]
+        return has_headline and 3 * (chars[box.end] - chars[box.first]) > chars[-1]
+
+    return [bool(block.box.clutter) and not wraps_page(block.box.clutter) for block in blocks]
+
+
 def _container(block: Block) -> Box:
     """The box that groups a block with its fellows: lists and quotes are looked through."""
     box = block.box

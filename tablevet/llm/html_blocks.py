@@ -58,7 +58,7 @@ _CUE_OF_TAG = {
     "nav": "menu",
 }
 
-CLUTTER_CUES = frozenset({*_CUE_WORDS, *_CUE_OF_TAG.values()} - {"article", "content", "main"})
+_CLUTTER_CUES = frozenset({*_CUE_WORDS, *_CUE_OF_TAG.values()} - {"article", "content", "main"})
 
 # A comment, an element of raw text, a tag, or a declaration. Each takes the rest of the page if it
 # is never closed, so that no text is searched twice.
@@ -83,7 +83,7 @@ class Box:
     """A block-level element. It holds the blocks from number ``first`` up to ``end``.
 
     ``tags`` and ``cues`` are its own and its ancestors'; ``nearest`` are those of the closest
-    element that has any cue.
+    element that has any cue, and ``clutter`` is the closest that has a cue of clutter.
     """
 
     tag: str
@@ -93,6 +93,7 @@ class Box:
     nearest: frozenset[str]
     first: int
     end: int = 0
+    clutter: "Box | None" = None
 
     def holds(self, number: int) -> bool:
         return self.first <= number < self.end
@@ -184,7 +185,9 @@ class _BlockReader:
             words = map(str.lower, _NAME_WORD.findall(names))
             cues |= {_CUE_OF_WORD[word] for word in words if word in _CUE_OF_WORD}
         nearest, first = cues or parent.nearest, len(self._blocks)
-        return Box(tag, parent, parent.tags | {tag}, parent.cues | cues, nearest, first)
+        box = Box(tag, parent, parent.tags | {tag}, parent.cues | cues, nearest, first)
+        box.clutter = parent.clutter if _CLUTTER_CUES.isdisjoint(cues) else box
+        return box
 
     def _close_up_to(self, tag: str) -> None:
         while True:

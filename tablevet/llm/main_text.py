@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tablevet.functions.fields import resolve_one
 from tablevet.llm.batches import Columns, derive_columns, map_slices, texts_of
-from tablevet.llm.block_features import STEP_KINDS, describe
+from tablevet.llm.block_features import STEP_KINDS, describe, marked_as_clutter
 from tablevet.llm.chain_crf import Chain, ChainModel, fit_chains
-from tablevet.llm.html_blocks import CLUTTER_CUES, Block, leaf_blocks
+from tablevet.llm.html_blocks import leaf_blocks
 from tablevet.llm.page_layouts import Layouts
 from tablevet.operators.lookup import join_lookup
 
@@ -93,19 +93,19 @@ def main_text(html: str, model: ChainModel) -> str:
 
 
 def _landmark_text(html: str) -> str:
-    blocks = [block for block in leaf_blocks(html) if not _is_marked_clutter(block)]
+    blocks = leaf_blocks(html)
+    plausible = [
+        block
+        for block, clutter in zip(blocks, marked_as_clutter(blocks), strict=True)
+        # An article's headline often stands in a header of its own.
+        if block.box.tag == "h1" or not (clutter or block.link_share > 0.9)
+    ]
     for landmark in ("article", "main"):
-        if lines := [block.text for block in blocks if landmark in block.box.cues]:
+        if lines := [block.text for block in plausible if landmark in block.box.cues]:
             return "\n".join(lines)
     return ""
 
 
-def _is_marked_clutter(block: Block) -> bool:
-    # An article's headline often stands in a header of its own.
-    cues = block.box.cues - {"header"} if block.box.tag == "h1" else block.box.cues
-    return not CLUTTER_CUES.isdisjoint(cues) or block.link_share > 0.9
-
-
 def _chain_columns(batch: pa.RecordBatch) -> Columns:
     pages = zip(texts_of(batch["html"]), texts_of(batch["main_text"]), strict=True)
     chains = [chain for page in pages for chain in _chains(*page, also_bare=True)]

@@ -18,7 +18,7 @@ _PARTS = {
     "comments": ("section", "comments comment-list discussion responses"),
     "footer": ("footer", "colophon footer site-footer"),
     "header": ("header", "header masthead site-header topbar"),
-    "main": ("main", "container main page wrapper"),
+    "main": ("main", "container main page with-sidebar wrapper"),
     "menu": ("nav", "breadcrumbs menu nav navbar"),
     "notice": ("div", "alert consent cookie-banner newsletter notice"),
     "sidebar": ("aside", "related share sidebar widget"),
@@ -99,13 +99,15 @@ class Layouts:
         return self._part("sidebar", self._some((0.6, self._heading)) + content)
 
     def _comments(self) -> str:
-        comments = [
-            self._part("comment", self._some((0.7, self._byline)) + self._paragraph(70))
-            for _ in range(self._random.randint(1, 6))
-        ]
+        comments = [self._comment() for _ in range(self._random.randint(1, 6))]
         before, after = self._some((0.7, self._heading)), self._some((0.3, self._form))
         return self._part("comments", before + "".join(comments) + after)
 
+    def _comment(self) -> str:
+        text = "".join(self._paragraph(70) for _ in range(self._random.choice([1, 1, 1, 3])))
+        text = self._random.choice([text, self._part("body", text)])
+        return self._part("comment", self._some((0.7, self._byline)) + text)
+
     def _footer(self) -> str:
         small_print = self._random.choice(["&copy; ", ""]) + self._prose(25)
         small_print = self._random.choice(["{}", "<p>{}</p>"]).format(small_print)
