@@ -34,6 +34,8 @@ class Vocabulary:
 
     Like all usual ones, the pattern must end a piece wherever a space follows a visible ASCII
     character. Texts are cut there first, so that it is applied to each distinct word only once.
+    Letters and digits are those that the ``regex`` package knows, so a character of a very recent
+    Unicode version may be split otherwise by a library that does not know it yet.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:

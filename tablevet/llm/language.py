@@ -95,7 +95,7 @@ def train_language_model(
     Args:
         max_examples: the bound on the sample, which is shared evenly among the languages. Each
             example takes at most 4 kB, drawn from all parts of its text.
-        max_error: the share of errors allowed among the accepted held-back excerpts.
+        max_error: the share of errors allowed among the accepted held-back excerpts of any length.
         steps: the batches of gradient descent.
     """
     table = _sample(docs, text_column, label_column, max_examples, seed)
@@ -258,10 +258,17 @@ def _calibrated(
     model = max((replace(model, sharpness=s, half_length=h) for s, h in grid), key=likelihood)
 
     chances = model.probabilities(means, lengths)
-    surest_first = np.argsort(-chances.max(axis=1))
-    errors = np.cumsum((chances.argmax(axis=1) != labels)[surest_first])
-    acceptable = surest_first[errors <= max_error * np.arange(1, len(errors) + 1)]
-    return replace(model, threshold=float(chances[acceptable].max(axis=1).min(initial=1.0)))
+    scores = chances.max(axis=1).reshape(-1, len(rows))
+    wrong = (chances.argmax(axis=1) != labels).reshape(scores.shape)
+    thresholds = [_threshold(*pair, max_error) for pair in zip(scores, wrong, strict=True)]
+    return replace(model, threshold=max(thresholds))
+
+
+def _threshold(scores: np.ndarray, wrong: np.ndarray, max_error: float) -> float:
+    """The least score from which on at most ``max_error`` of the predictions are wrong."""
+    surest_first = np.argsort(-scores)
+    acceptable = np.cumsum(wrong[surest_first]) <= max_error * np.arange(1, len(scores) + 1)
+    return float(scores[surest_first[acceptable]].min(initial=scores.max()))
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
