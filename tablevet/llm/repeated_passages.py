@@ -62,7 +62,9 @@ def remove_repeated_passages(
     known = texts.where("doc_id IS NOT NULL")
     plan = _planned(known, _Partitioning(window_words, minimiser_words, bucket_windows))
 
-    parcels = map_slices(known, "text", plan.parcels, "bucket BIGINT, places BINARY, words BINARY")
+    # What a slice settles depends on its rows, so a task that runs again must cut the same slices.
+    fixed = known.sortWithinPartitions("doc_id")
+    parcels = map_slices(fixed, "text", plan.parcels, "bucket BIGINT, places BINARY, words BINARY")
     cuts = map_groups(parcels, "bucket", plan.cuts, "doc_id BIGINT, cut BIGINT")
     by_document = cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
     result = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING"
