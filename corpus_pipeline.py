@@ -36,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicate_groups(docs, MinHasher(percent=80, shingle_words=5))
     kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
     copy = free_name("copy", docs)
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) == 1
-    return kept.withColumn(copy, ~first).where(~F.col(copy)).to(docs.schema)
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return kept.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
