@@ -7,11 +7,12 @@ from itertools import accumulate, pairwise
 from tablevet.llm.chain_crf import Chain
 from tablevet.llm.html_blocks import Block, Box
 
-# From one block to the next: within a container, into or out of one beside it, or further.
-STEP_KINDS = 3
+# The kinds of step from one block to the next.
+STEP_KINDS = 4
+_WITHIN_CONTAINER, _ONE_LEVEL, _FURTHER, _ACROSS_CLUTTER = range(STEP_KINDS)
 
 _SENTENCE_ENDS = tuple('.!?…。"”')
-_LIST_TAGS = frozenset("blockquote dl header hgroup ol table tbody tr ul".split())
+_INNER_TAGS = frozenset("blockquote dl header hgroup li ol p table tbody tr ul".split())
 
 
 def describe(blocks: Sequence[Block], use_cues: bool = True) -> Chain:
@@ -28,23 +29,33 @@ def describe(blocks: Sequence[Block], use_cues: bool = True) -> Chain:
     densest, total = max(prose, key=prose.get, default=None), prose.total() or 1
     headline = _headline(blocks, densest)
 
+    sizes = [min((block.text.count(" ") + 1).bit_length(), 7) for block in blocks]
+    kinds = list(map(_kind, blocks))
+
     features = []
     for number, (block, container) in enumerate(zip(blocks, containers, strict=True)):
-        box, size = block.box, min((block.text.count(" ") + 1).bit_length(), 7)
+        box, place = block.box, _relation(number, container, densest)
         names = [
             "bias",
             f"tag={box.tag if use_cues else _plain(box.tag)}",
-            f"words={size}",
+            f"words={sizes[number]}",
             f"links={round(3 * block.link_share)}",
             f"sentence={block.text.endswith(_SENTENCE_ENDS)}",
             f"prose={int(4.99 * prose[container] / total)}",
-            f"densest={_relation(number, container, densest)}",
+            f"densest={place}",
+            f"fellows={min((container.end - container.first).bit_length(), 5)}",
+            f"opening={kinds[container.first]}",
+            f"opening_around={kinds[(container.parent or container).first]}",
             *[f"in={tag}" for tag in box.tags if use_cues or _plain(tag) == tag],
         ]
         if headline is not None:
             own = _relation(number, container, containers[headline])
             names.append(f"headline={'itself' if number == headline else own}")
-            names.append(f"below_headline={number >= headline}")
+            names += [f"below_headline={number >= headline}", f"places={place},{own}"]
+        else:
+            names.append(f"places={place}")
+        if box.tag == "h1" and number != headline:
+            names.append("other_h1")
         if "©" in block.text:
             names.append("copyright")
         if use_cues:
@@ -52,21 +63,24 @@ def describe(blocks: Sequence[Block], use_cues: bool = True) -> Chain:
             names += [f"nearest={cue}" for cue in box.nearest]
             names.append(f"clutter={is_clutter[number]},{number == headline}")
         features.append(names)
-    steps = [0, *(_step(*pair) for pair in pairwise(containers))][: len(blocks)]
-    return Chain(features, steps)
+    steps = [
+        _step(*boxes) if earlier == later else _ACROSS_CLUTTER
+        for boxes, (earlier, later) in zip(pairwise(containers), pairwise(is_clutter), strict=True)
+    ]
+    return Chain(features, [0, *steps][: len(blocks)])
 
 
 def marked_as_clutter(blocks: Sequence[Block]) -> list[bool]:
     """Whether each block lies in an element that is named as clutter.
 
-    An element with a headline and a third of the text only wraps the page, whatever it is called.
+    A form, or an element with a headline, only wraps the page if it holds half of the text.
     """
     chars = [0, *accumulate(len(block.text) for block in blocks)]
     headlines = [0, *accumulate(block.box.tag == "h1" for block in blocks)]
 
     def wraps_page(box: Box) -> bool:
-        has_headline = headlines[box.end] > headlines[box.first]
-        return has_headline and 3 * (chars[box.end] - chars[box.first]) > chars[-1]
+        may_wrap = box.tag == "form" or headlines[box.end] > headlines[box.first]
+        return may_wrap and 2 * (chars[box.end] - chars[box.first]) > chars[-1]
 
     return [bool(block.box.clutter) and not wraps_page(block.box.clutter) for block in blocks]
 
@@ -74,14 +88,23 @@ def marked_as_clutter(blocks: Sequence[Block]) -> list[bool]:
 def _container(block: Block) -> Box:
     """The box that groups a block with its fellows: lists and quotes are looked through."""
     box = block.box
-    if box.parent and (box.end - box.first == 1 or box.tag in ("p", "li")):
+    while box.parent and box.end - box.first == 1:
         box = box.parent
     for _ in range(4):
-        if box.parent and box.tag in _LIST_TAGS:
+        if box.parent and box.tag in _INNER_TAGS:
             box = box.parent
     return box
 
 
+def _kind(block: Block) -> str:
+    """What a block looks like. That of a container's first block tells much about the rest."""
+    if block.link_share > 0.3:
+        return "link"
+    if block.box.tag in ("h1", "h2", "h3", "h4"):
+        return block.box.tag
+    return "prose" if block.text.endswith(_SENTENCE_ENDS) or len(block.text) > 80 else "label"
+
+
 def _headline(blocks: Sequence[Block], densest: Box | None) -> int | None:
     """The last ``h1`` that does not come after the beginning of the densest container."""
     found = [number for number, block in enumerate(blocks) if block.box.tag == "h1"]
@@ -99,8 +122,8 @@ def _relation(number: int, container: Box, box: Box) -> str:
 
 def _step(earlier: Box, later: Box) -> int:
     if earlier is later:
-        return 0
-    return 1 if earlier.parent is later or later.parent is earlier else 2
+        return _WITHIN_CONTAINER
+    return _ONE_LEVEL if earlier.parent is later or later.parent is earlier else _FURTHER
 
 
 def _plain(tag: str) -> str:

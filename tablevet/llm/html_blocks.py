@@ -1,6 +1,7 @@
 """The leaf blocks of a web page: its runs of visible text, with what their ancestors say."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
@@ -73,7 +74,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -182,7 +183,7 @@ class _BlockReader:
         # The classes of the body describe the whole page, as in "has-sidebar".
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = map(str.lower, _NAME_WORD.findall(names))
+            words = (word.lower().rstrip(string.digits) for word in _NAME_WORD.findall(names))
             cues |= {_CUE_OF_WORD[word] for word in words if word in _CUE_OF_WORD}
         nearest, first = cues or parent.nearest, len(self._blocks)
         box = Box(tag, parent, parent.tags | {tag}, parent.cues | cues, nearest, first)

@@ -21,7 +21,10 @@ _PARTS = {
     "main": ("main", "container main page with-sidebar wrapper"),
     "menu": ("nav", "breadcrumbs menu nav navbar"),
     "notice": ("div", "alert consent cookie-banner newsletter notice"),
+    "page": ("form", "layout site"),
+    "section": ("section", "block part"),
     "sidebar": ("aside", "related share sidebar widget"),
+    "teaser": ("article", "card post teaser"),
 }
 
 
@@ -38,37 +41,48 @@ class Layouts:
             (0.3, self._notice), (0.7, self._header), (0.6, self._menu), (0.4, self._advert)
         )
         middle = self._article() + self._some((0.5, self._comments), (0.3, self._sidebar))
-        if self._random.random() < 0.6:
-            middle = self._part("main", self._some((0.2, self._sidebar)) + middle)
         bottom = self._some(
             (0.4, self._sidebar), (0.2, self._form), (0.8, self._footer), (0.2, self._notice)
         )
-        return f"<html><body>{top}{middle}{bottom}</body></html>", "\n".join(self._lines)
+        if self._random.random() < 0.1:
+            cells = self._random.sample([middle, self._links(3) + self._paragraph(25)], 2)
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(cells)}<tr><td>{bottom}</table>"
+        else:
+            middle = self._some((0.2, self._sidebar)) + middle
+            body = top + self._maybe(0.6, "main", middle) + bottom
+        return f"<html><body>{self._maybe(0.2, 'page', body)}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
-        title = self._main(self._random.choice(["h1"] * 5 + ["h2"]), self._phrase(1, 12))
-        if self._random.random() < 0.25:
-            title = self._part("header", title + self._some((0.5, self._byline)))
-        paragraph_tag = self._random.choice(["p"] * 6 + ["div", "br"])
-        body = self._some((0.2, self._byline))
-        for _ in range(self._random.choice([1, 2, 3, 5, 8, 13])):
-            body += self._main(paragraph_tag, self._prose(self._random.choice([3, 20, 60, 150])))
-            body += self._some(
+        title_tag = self._random.choice(["h1"] * 5 + ["h2"])
+        title = self._some((0.9, lambda: self._main(title_tag, self._phrase(1, 12))))
+        title = self._maybe(0.25, "header", title + self._some((0.25, self._byline)))
+        tag, sections = self._random.choice(["p"] * 6 + ["div", "br"]), self._random.randint(2, 5)
+        if self._random.random() < 0.2:
+            body = "".join(self._part("section", self._passage(tag, 3)) for _ in range(sections))
+        else:
+            body = self._passage(tag, self._random.choice([2, 6, 14]))
+        closing = self._some(
+            (0.2, self._sidebar), (0.1, self._footer), (0.1, self._form), (0.15, self._comments)
+        )
+        opening = self._some((0.1, self._menu)) + title
+        return self._part("article", opening + self._maybe(0.3, "body", body) + closing)
+
+    def _passage(self, paragraph_tag: str, most_paragraphs: int) -> str:
+        return "".join(
+            self._main(paragraph_tag, self._prose(self._random.choice([3, 20, 60, 150])))
+            + self._some(
                 (0.15, lambda: self._main(self._random.choice(["h2", "h3"]), self._phrase(1, 8))),
                 (0.06, self._main_list),
                 (0.04, self._main_table),
                 (0.04, lambda: f"<blockquote>{self._main('p', self._prose(40))}</blockquote>"),
+                (0.03, lambda: f"<figure>{self._main('figcaption', self._prose(15))}</figure>"),
                 (0.03, lambda: self._main("pre", self._phrase(3, 30))),
                 (0.08, self._advert),
                 (0.03, self._sidebar),
                 (0.02, self._notice),
             )
-        if self._random.random() < 0.3:
-            body = self._part("body", body)
-        closing = self._some(
-            (0.2, self._sidebar), (0.1, self._footer), (0.1, self._form), (0.15, self._comments)
+            for _ in range(self._random.randint(1, most_paragraphs))
         )
-        return self._part("article", self._some((0.1, self._menu)) + title + body + closing)
 
     def _main(self, tag: str, text: str) -> str:
         self._lines.append(text)
@@ -95,8 +109,16 @@ class Layouts:
         return self._part("menu", self._links(2))
 
     def _sidebar(self) -> str:
-        content = self._some((0.4, lambda: self._paragraph(40)), (0.8, lambda: self._links(9)))
-        return self._part("sidebar", self._some((0.6, self._heading)) + content)
+        content = self._some(
+            (0.6, self._heading),
+            (0.4, lambda: self._paragraph(40)),
+            (0.7, lambda: self._links(9)),
+            (0.2, lambda: self._teaser() + self._teaser()),
+        )
+        return self._part("sidebar", content)
+
+    def _teaser(self) -> str:
+        return self._part("teaser", f"<h3>{self._link(9)}</h3>{self._paragraph(30)}")
 
     def _comments(self) -> str:
         comments = [self._comment() for _ in range(self._random.randint(1, 6))]
@@ -105,8 +127,8 @@ class Layouts:
 
     def _comment(self) -> str:
         text = "".join(self._paragraph(70) for _ in range(self._random.choice([1, 1, 1, 3])))
-        text = self._random.choice([text, self._part("body", text)])
-        return self._part("comment", self._some((0.7, self._byline)) + text)
+        byline = self._some((0.7, self._byline))
+        return self._part("comment", byline + self._maybe(0.5, "body", text))
 
     def _footer(self) -> str:
         small_print = self._random.choice(["&copy; ", ""]) + self._prose(25)
@@ -125,7 +147,8 @@ class Layouts:
         return self._part("notice", self._paragraph(40) + self._some((0.5, lambda: self._link(2))))
 
     def _byline(self) -> str:
-        return self._part("byline", f"{self._phrase(1, 3)} {self._link(2)}")
+        link = self._some((0.6, lambda: self._link(2)))
+        return self._part("byline", f"{self._phrase(1, 4)} {link}")
 
     def _heading(self) -> str:
         return f"<h3>{self._phrase(1, 3)}</h3>"
@@ -156,6 +179,10 @@ class Layouts:
         name = self._random.choice(names.split()) if needs_name else ""
         return f"<{tag} class='{name}'>{content}</{tag}>"
 
+    def _maybe(self, chance: float, part: str, content: str) -> str:
+        """The content, with some chance inside an element of its own."""
+        return self._part(part, content) if self._random.random() < chance else content
+
     def _some(self, *options: tuple[float, Callable[[], str]]) -> str:
         """The parts that come up, each with its own chance."""
         return "".join(make() for chance, make in options if self._random.random() < chance)
