@@ -7,6 +7,7 @@ meet its target. Each document is then drawn with its cell's weight as its proba
 Everything here is a built-in Spark expression, and only the cells are iterated over.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -68,6 +69,7 @@ def mix_to_targets(
     Args:
         fraction: the share of all tokens that the sample should have.
         tolerance: raking ends when a sweep moves no probability by more than this.
+        max_sweeps: raking that has not settled by then ends with a warning.
     """
     if not margins or not 0 < fraction <= 1:
         raise ValueError("there is at least one margin, and fraction lies in (0, 1]")
@@ -118,7 +120,8 @@ def _raked(
             state = _sweep(state.withColumn("before", _rate()), margins)
         state = written(state)
         if state.where(F.abs(_rate() - F.col("before")) > tolerance).isEmpty():
-            break
+            return state
+    logging.getLogger(__name__).warning("The mix has not settled after %d sweeps", max_sweeps)
     return state
 
 
