@@ -38,14 +38,14 @@ JOBS = {
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def run_selected_jobs(request, spark, folder):
+def run_selected_jobs(request, spark, folder, jobs=JOBS):
     """Run the jobs of a module's selected tests side by side, and return their futures by name.
 
     On small tables a job keeps hardly more than one core busy, so this saves most of their time.
     """
 
     def run(name):
-        df = JOBS[name](spark, folder)
+        df = jobs[name](spark, folder)
         rows = df.collect()
         return SimpleNamespace(dtypes=df.dtypes, collect=lambda: rows)
 
