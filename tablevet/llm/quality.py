@@ -246,10 +246,16 @@ def _repeated_words(words: str) -> str:
         _starts="sort_array(filter(_sorted, (_one, _no) -> _one.words IN"
         " (get(_sorted, _no - 1).words, get(_sorted, _no + 1).words)).at)",
     )
+    # A window's hash comes from those of its two halves, in three passes instead of eight.
+    halves, width = {"_of1": f"transform({words}, _word -> xxhash64(_word))"}, 1
+    while width < REPEAT_WINDOW:
+        later = f"slice(_of{width}, {width + 1}, size({words}))"
+        joined = f"(_left, _right) -> shiftleft(_left, {width}) ^ _right"
+        halves[f"_of{2 * width}"], width = f"zip_with(_of{width}, {later}, {joined})", 2 * width
     counted = _let(
         f"IF(size(array_distinct(_hashes)) = size(_hashes), 0, {covered})",
-        _hashes=f"transform(sequence(0, size({words}) - {REPEAT_WINDOW}),"
-        f" _at -> xxhash64({window}))",
+        **halves,
+        _hashes=f"slice(_of{REPEAT_WINDOW}, 1, size({words}) - {REPEAT_WINDOW - 1})",
     )
     return f"IF(size({words}) <= {REPEAT_WINDOW}, 0, {counted})"
 
