@@ -82,13 +82,14 @@ def assign_shards(
 def pack(sizes: np.ndarray, capacity: np.ndarray) -> np.ndarray:
     """The bin of each item, given the items' sizes and the bins' capacities as rows.
 
-    The first dimension is the one that has to fit. Each is measured in shares of what is still to
-    be placed, so that rows do not outweigh bytes once only small items are left.
+    The first dimension is the one that has to fit. Each is measured in shares of what is still
+    free, so that rows do not outweigh bytes once only small items are left.
     """
     residual, bins = capacity.astype(float), np.empty(len(sizes), np.int32)
     order = np.argsort(-sizes.sum(axis=1), kind="stable")
-    unplaced = np.maximum(sizes[order[::-1]].cumsum(axis=0)[::-1], 1e-30)
-    for item, size, scale in zip(order, sizes[order], unplaced**-2, strict=True):
+    spare = np.maximum(capacity.sum(axis=0) - sizes.sum(axis=0), 1e-30)
+    free = spare + sizes[order[::-1]].cumsum(axis=0)[::-1]
+    for item, size, scale in zip(order, sizes[order], free**-2, strict=True):
         fits = residual[:, 0] >= size[0]
         merit = np.where(fits, residual @ (size * scale), -np.inf) if fits.any() else residual[:, 0]
         bins[item] = merit.argmax()
