@@ -23,30 +23,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = written(
         pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct()
     )
-    while not _all_stars(edges):
-        edges = written(_small_star(written(_large_star(edges))))
-    return edges.withColumnRenamed("parent", "component")
+    while True:
+        count, all_stars = _census(edges)
+        if all_stars:
+            return edges.withColumnRenamed("parent", "component")
+        edges = written(_small_star(written(_large_star(edges, count)), count))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of itself and its neighbours."""
-    around = with_group_totals(_both_ways(edges), "centre", "neighbour", least=F.min("neighbour"))
+    ends = _both_ways(edges)
+    around = with_group_totals(ends, 2 * count, "centre", "neighbour", least=F.min("neighbour"))
     larger = around.where("neighbour > centre")
     return larger.selectExpr("neighbour AS node", "least(centre, least) AS parent").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    around = with_group_totals(edges, "node", "parent", least=F.min("parent"))
+    around = with_group_totals(edges, count, "node", "parent", least=F.min("parent"))
     moved = around.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
     return moved.distinct()
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """True if every node that has a smaller neighbour has no other neighbour."""
+def _census(edges: DataFrame) -> tuple[int, bool]:
+    """The number of edges, and whether every node with a smaller neighbour has no other."""
     around = _both_ways(edges).groupBy("centre")
     nodes = around.agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return nodes.where("least < centre AND degree > 1").count() == 0
+    return nodes.selectExpr(
+        "sum(degree) div 2", "count_if(least < centre AND degree > 1) = 0"
+    ).first()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -9,25 +9,27 @@ _PARTS = 200_000
 _SMALL_GROUP = 128
 
 
-def with_group_totals(rows: DataFrame, key: str, member: str, **totals: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, row_count: int, key: str, member: str, **totals: Column
+) -> DataFrame:
     """Add aggregates over all rows with the same ``key``, as a window would, to every row.
 
     Hot groups are aggregated in parts and get their totals by broadcast, so that their rows never
-    meet in one task. ``rows`` is read three times and should come straight from storage.
+    meet in one task. ``rows`` is read twice and should come straight from storage.
 
     Args:
+        row_count: how many rows there are, or at most.
         key: a column of fixed width without nulls.
         member: a column that tells the rows of a group apart.
         totals: aggregates of fixed width, by the names they get.
     """
-    hot_size = F.greatest(rows.select(F.count("*")).scalar() / _PARTS, F.lit(_SMALL_GROUP))
     hot_groups = (
         rows.groupBy(key)
         .agg(
             F.count("*").alias("_size"),
             F.struct(*[total.alias(name) for name, total in totals.items()]).alias("_hot"),
         )
-        .where(F.col("_size") > hot_size)
+        .where(F.col("_size") > max(row_count // _PARTS, _SMALL_GROUP))
     )
     is_hot = F.col("_hot").isNotNull()
     marked = rows.join(F.broadcast(hot_groups), key, "left")

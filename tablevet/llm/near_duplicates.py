@@ -30,6 +30,7 @@ from tablevet.operators.lookup import join_lookup
 from tablevet.sources.workspace import written
 
 _SKETCH = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY"
+_COMPARABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 
 def near_duplicate_groups(
@@ -42,8 +43,8 @@ def near_duplicate_groups(
     """Group documents whose sets of word shingles are similar, directly or through a chain.
 
     A-Z are lower-cased. A text with fewer words than a shingle is one shingle. A null text or one
-    without words has none and is linked with nothing. Rows that share an id are one document, and
-    each gets its row. A row without an id is linked with nothing, has no component and is kept.
+    without words has none and is linked with nothing. Repeated rows are one document, and each
+    gets its row. A row without an id is linked with nothing, has no component and is kept.
     Other columns are ignored, and an empty table gives an empty result.
 
     Args:
@@ -58,26 +59,16 @@ def near_duplicate_groups(
     hasher = hasher or MinHasher()
     texts = id_and_text(docs, id_column, text_column)
     sketches = written(map_slices(texts, "text", partial(_sketch, hasher), _SKETCH))
-    comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = written(_same_set_links(comparable))
-    originals = _first_of_each_set(comparable, hasher)
-
+    originals = _first_of_each_set(sketches.where(_COMPARABLE), hasher)
     members = _neighbourhoods(originals, hasher, block_load)
     contents = _contents(texts, originals, members)
-    links = _links_within(_first_tiles(members), contents, hasher)
+
+    components = connected_components(_links_within(_first_tiles(members), contents, hasher))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        links = connected_components(links)
-        tiles = _stray_tiles(crowded, links, block_load)
-        links = links.union(_links_within(tiles, contents, hasher))
-
-    components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
-    return sketches.join(components, "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component, doc_id) AS component_id",
-        "component IS NULL AS kept",
-    )
+        further = _links_within(_stray_tiles(crowded, components, block_load), contents, hasher)
+        components = connected_components(components.union(further))
+    return _labelled(sketches, components)
 
 
 def _sketch(hasher: MinHasher, batch: pa.RecordBatch) -> Columns:
@@ -90,12 +81,6 @@ def _sketch(hasher: MinHasher, batch: pa.RecordBatch) -> Columns:
     ]
 
 
-def _same_set_links(sketches: DataFrame) -> DataFrame:
-    digests = sketches.select("doc_id", "digest")
-    grouped = with_group_totals(digests, "digest", "doc_id", original=F.min("doc_id"))
-    return grouped.where("doc_id <> original").select("doc_id", "original")
-
-
 def _first_of_each_set(sketches: DataFrame, hasher: MinHasher) -> DataFrame:
     firsts = sketches.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"),
@@ -113,12 +98,11 @@ def _neighbourhoods(originals: DataFrame, hasher: MinHasher, block_load: int) ->
         for band in range(hasher.bands)
     ]
     banded = originals.select("doc_id", "load", F.explode(F.array(keys)).alias("bucket"))
-    buckets = with_group_totals(
-        banded, "bucket", "doc_id", anchor=F.min("doc_id"), size=F.count("*")
-    )
+    totals = {"anchor": F.min("doc_id"), "size": F.count("*")}
+    buckets = with_group_totals(banded, originals.count() * len(keys), "bucket", "doc_id", **totals)
     members = written(buckets.where("size > 1").select("anchor", "doc_id", "load").distinct())
-    sized = with_group_totals(members, "anchor", "doc_id", total_load=F.sum("load"))
-    return written(sized.withColumn("blocks", F.ceil(F.col("total_load") / block_load)))
+    sized = with_group_totals(members, members.count(), "anchor", "doc_id", total=F.sum("load"))
+    return written(sized.withColumn("blocks", F.ceil(F.col("total") / block_load)))
 
 
 def _contents(texts: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
@@ -148,12 +132,12 @@ def _stray_tiles(members: DataFrame, components: DataFrame, block_load: int) ->
     )
     return (
         join_lookup(placed, largest, ["anchor"], "size")
-        .where("main.load < total_load")
+        .where("main.load < total")
         .selectExpr(
             "anchor",
             "doc_id",
             "component <> main.component AS stray",
-            f"ceil((total_load - main.load) / {block_load}) AS stray_blocks",
+            f"ceil((total - main.load) / {block_load}) AS stray_blocks",
             f"ceil(main.load / {block_load}) AS main_blocks",
             # Strays lie in the blocks from 0 up, the largest component in those from -1 down.
             "IF(stray, pmod(xxhash64(doc_id), stray_blocks),"
@@ -181,3 +165,17 @@ def _link_tile(hasher: MinHasher, pieces: Iterator[pa.RecordBatch]) -> Iterator[
     signatures = bytes_of(tile["signature"])[0].view("<u2").reshape(len(tile), -1)
     if links := list(hasher.spanning_links([sets[row] for row in order], signatures[order])):
         yield list(tile["doc_id"].to_numpy()[order][np.transpose(links)])
+
+
+def _labelled(sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """The result. Each document takes the component of the first one with its shingle set."""
+    placed = sketches.join(components, F.col("doc_id") == F.col("node"), "left")
+    own = written(
+        placed.selectExpr("doc_id", "n_shingles", "digest", "coalesce(component, doc_id) AS own")
+    )
+    return with_group_totals(own, own.count(), "digest", "doc_id", least=F.min("own")).selectExpr(
+        "doc_id",
+        "n_shingles",
+        f"IF({_COMPARABLE}, least, doc_id) AS component_id",
+        "component_id <=> doc_id AS kept",
+    )

@@ -125,7 +125,7 @@ def test_components_of_chains_hubs_and_loops(frame):
 def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(9000).selectExpr("IF(id < 6000, -1, id div 3) AS key", "id")
-    totalled = with_group_totals(rows, "key", "id", first=F.min("id"), n=F.count("*"))
+    totalled = with_group_totals(rows, 9000, "key", "id", first=F.min("id"), n=F.count("*"))
     found = totalled.withColumn("task", F.spark_partition_id()).collect()
     assert all((r.first, r.n) == ((0, 6000) if r.key < 0 else (3 * r.key, 3)) for r in found)
     assert np.bincount([row.task for row in found]).max() < 1500
