@@ -36,12 +36,21 @@ def map_slices(
 
     A longer value makes a slice of its own and is never cut.
     """
+    return stream_slices(df, by, lambda pieces: map(function, pieces), schema)
+
+
+def stream_slices(
+    df: DataFrame,
+    by: str,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str | StructType,
+) -> DataFrame:
+    """Like ``map_slices``, for a ``function`` that takes all slices of a task in turn."""
     result = _arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in _slices(batch, by):
-                yield _batch_of(function(piece), result)
+        for columns in function(piece for batch in batches for piece in _slices(batch, by)):
+            yield _batch_of(columns, result)
 
     return df.mapInArrow(apply, schema)
 

@@ -11,7 +11,7 @@ instead. And a bucket is read in portions, between which it keeps only what can
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -22,11 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablevet.llm.arrays import GOLDEN, bytes_of, offsets_of, ranges, runs, strings_of
-from tablevet.llm.batches import Columns, id_and_text, map_groups, map_slices
+from tablevet.llm.batches import Columns, id_and_text, map_groups, map_slices, stream_slices
 from tablevet.llm.words import Words, window_hashes
 from tablevet.sources.workspace import written
 
-# Buckets are planned from every so-manieth window of the whole corpus.
+_PARCEL = "bucket BIGINT, places BINARY, words BINARY"
+
+# A task gathers this much before it sends parcels, so that they compress well among many buckets.
+_DISPATCH_BYTES = 48 << 20
+
+# Buckets are planned from one window in this many, throughout the corpus.
 _PLANNING_STRIDE = 251
 
 # A hot minimiser has more than one part in this many of all windows, which bounds their list.
@@ -64,7 +69,7 @@ def remove_repeated_passages(
 
     # What a slice settles depends on its rows, so a task that runs again must cut the same slices.
     fixed = known.sortWithinPartitions("doc_id")
-    parcels = map_slices(fixed, "text", plan.parcels, "bucket BIGINT, places BINARY, words BINARY")
+    parcels = stream_slices(fixed, "text", plan.parcels, _PARCEL)
     cuts = map_groups(parcels, "bucket", plan.cuts, "doc_id BIGINT, cut BIGINT")
     by_document = cuts.groupBy("doc_id").agg(F.collect_set("cut").alias("cuts"))
     result = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING"
@@ -93,31 +98,26 @@ class _Partitioning:
         minimisers, counts = np.unique(found, return_counts=True)
         return [minimisers.view(np.int64), counts * _PLANNING_STRIDE]
 
-    def parcels(self, batch: pa.RecordBatch) -> Columns:
-        """One compressed row per bucket, and one without words for what is already settled."""
-        words = Words.split(batch["text"])
-        firsts, sizes, buckets = self._super_kmers(words)
-        rows = np.searchsorted(words.firsts, firsts, "right") - 1
-        places = np.stack([batch["doc_id"].to_numpy()[rows], firsts - words.firsts[rows], sizes])
-        data, bounds = bytes_of(words.spaced.take(ranges(firsts, sizes)))
-        strings = strings_of(data, bounds[offsets_of(sizes)])
-
-        codes = strings.dictionary_encode().indices.to_numpy()
-        earliest = np.full(len(codes), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, codes, places[0])
-        settled = places[0] > earliest[codes]
-
-        compress, parcels = zstandard.ZstdCompressor(2).compress, []
-        if settled.any():
-            any_bucket = places[0, settled][0] % self.buckets
-            parcels.append((any_bucket, compress(places[:, settled].tobytes()), None))
-        places, buckets = places[:, ~settled], buckets[~settled]
-        data, bounds = bytes_of(strings.filter(~settled))
-        for start, count in zip(*runs(buckets[1:] != buckets[:-1], len(buckets)), strict=True):
-            own_places = places[:, start : start + count].tobytes()
-            own_words = data[bounds[start] : bounds[start + count]]
-            parcels.append((buckets[start], compress(own_places), compress(own_words)))
-        return list(zip(*parcels, strict=True)) or [[], [], []]
+    def parcels(self, pieces: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        """Compressed rows for the buckets. Those without words hold what is already settled."""
+        waiting, size = [], 0
+        for piece in pieces:
+            buckets, places, strings = self._super_kmers(piece)
+            codes = strings.dictionary_encode().indices.to_numpy()
+            earliest = np.full(len(codes), np.iinfo(np.int64).max)
+            np.minimum.at(earliest, codes, places[0])
+            settled = places[0] > earliest[codes]
+            if settled.any():
+                any_bucket = places[0, settled][0] % self.buckets
+                yield [[any_bucket], [zstandard.compress(places[:, settled].tobytes())], [None]]
+
+            waiting.append((buckets[~settled], places[:, ~settled], strings.filter(~settled)))
+            size += strings.nbytes + places.nbytes
+            if size >= _DISPATCH_BYTES:
+                yield _dispatched(*zip(*waiting, strict=True))
+                waiting, size = [], 0
+        if waiting:
+            yield _dispatched(*zip(*waiting, strict=True))
 
     def cuts(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The stretches to remove that one bucket knows of."""
@@ -142,8 +142,9 @@ class _Partitioning:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         return least
 
-    def _super_kmers(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, word count and bucket of each, in the order of the buckets."""
+    def _super_kmers(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The bucket, place and words of each."""
+        words = Words.split(batch["text"])
         hashes, starts = words.hashes(), words.window_starts(self.window_words)
         routes = self._minimisers(hashes)[starts]
         if len(self.hot_minimisers):
@@ -152,8 +153,12 @@ class _Partitioning:
             routes[hot] = window_hashes(hashes, self.window_words)[starts[hot]]
         heads, windows = runs((routes[1:] != routes[:-1]) | (np.diff(starts) != 1), len(starts))
         buckets = ((routes[heads] * GOLDEN >> 16) % self.buckets).view(np.int64)
-        order = np.argsort(buckets, kind="stable")
-        return starts[heads][order], windows[order] + self.window_words - 1, buckets[order]
+
+        firsts, sizes = starts[heads], windows + self.window_words - 1
+        rows = np.searchsorted(words.firsts, firsts, "right") - 1
+        places = np.stack([batch["doc_id"].to_numpy()[rows], firsts - words.firsts[rows], sizes])
+        data, bounds = bytes_of(words.spaced.take(ranges(firsts, sizes)))
+        return buckets, places, strings_of(data, bounds[offsets_of(sizes)])
 
 
 class _Portion:
@@ -222,6 +227,23 @@ def _planned(texts: DataFrame, plan: _Partitioning) -> _Partitioning:
     return replace(plan, buckets=buckets, hot_minimisers=minimisers)
 
 
+def _dispatched(
+    buckets: Sequence[np.ndarray], places: Sequence[np.ndarray], strings: Sequence[pa.Array]
+) -> Columns:
+    """One parcel for each bucket that the super-k-mers of some slices go to."""
+    order = np.argsort(np.concatenate(buckets), kind="stable")
+    buckets, places = np.concatenate(buckets)[order], np.concatenate(places, axis=1)[:, order]
+    data, bounds = bytes_of(pa.concat_arrays(strings).take(order))
+    heads, counts = runs(buckets[1:] != buckets[:-1], len(buckets))
+    spans = list(zip(heads, heads + counts, strict=True))
+    compress = zstandard.ZstdCompressor(2).compress
+    return [
+        buckets[heads],
+        [compress(places[:, start:end].tobytes()) for start, end in spans],
+        [compress(data[bounds[start] : bounds[end]]) for start, end in spans],
+    ]
+
+
 def _opened(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
     expand = zstandard.ZstdDecompressor().decompress
     for piece in pieces:

@@ -38,7 +38,8 @@ def cut_positions(plan, rows):
     buckets = {}
     for doc_id, text in rows:
         batch = pa.record_batch({"doc_id": [doc_id], "text": [text]})
-        for bucket, places, words in zip(*plan.parcels(batch), strict=True):
+        (parcels,) = plan.parcels([batch])
+        for bucket, places, words in zip(*parcels, strict=True):
             parcel = pa.record_batch({"places": [places], "words": pa.array([words], pa.binary())})
             buckets.setdefault(bucket, []).append(parcel)
     return {
@@ -96,6 +97,16 @@ def test_buckets_read_in_small_portions(texts, random, width):
     assert cut_positions(plan, rows) == removed_positions(rows, width)
 
 
+def test_a_task_sends_its_parcels_in_bounded_lots(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_DISPATCH_BYTES", 50_000)
+    texts = [" ".join(prose(no, 1000)) for no in range(10)]
+    pieces = [pa.record_batch({"doc_id": [no], "text": [text]}) for no, text in enumerate(texts)]
+    lots = list(_Partitioning(13, 3, 1000, 2).parcels(pieces))
+    parcels = [pa.record_batch({"places": places, "words": words}) for _, places, words in lots]
+    windows = sum((places[2] - 12).sum() for places, _ in repeated_passages._opened(parcels))
+    assert len(lots) == 4 and windows == 10 * 988
+
+
 def test_hash_collisions_do_not_change_the_result(monkeypatch):
     hashes = repeated_passages.window_hashes
     monkeypatch.setattr(repeated_passages, "window_hashes", lambda *args: hashes(*args) >> 62)
