@@ -7,9 +7,12 @@
    confirms on the full sets, and returns at most one link per document, never a list of pairs.
 4. A neighbourhood that needed several tiles is looked at again. Its largest component needs no
    more links within itself, so only the *strays* outside it meet all other members, tile by tile.
+5. Where strays are many, the shingles that each document shares with any other component are
+   counted first. That bounds its intersections, and spares the meetings that cannot end in a link.
 
-Copies and near copies therefore cost linear work however many there are. Only documents that share
-buckets without being linked cost the product of their numbers, spread over bounded tasks.
+Copies, near copies and pages that fill one template with their own words therefore cost linear work
+however many there are. Only unlinked documents that share buckets, and that the bound cannot tell
+apart, cost the product of their numbers, spread over bounded tasks.
 """
 
 from collections.abc import Iterator
@@ -30,8 +33,12 @@ from tablevet.operators.lookup import join_lookup
 from tablevet.sources.workspace import written
 
 _SKETCH = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, signature BINARY"
+_SHINGLE = "doc_id BIGINT, component BIGINT, size BIGINT, shingle BIGINT"
 _COMPARABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 
+# A text travels once for each block of strays. Beyond so many, counting its shingles costs less.
+_FEW_BLOCKS = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -66,7 +73,8 @@ def near_duplicate_groups(
     components = connected_components(_links_within(_first_tiles(members), contents, hasher))
     crowded = members.where("blocks > 1")
     if not crowded.isEmpty():
-        further = _links_within(_stray_tiles(crowded, components, block_load), contents, hasher)
+        parties = _parties(crowded, components, contents, hasher, block_load)
+        further = _links_within(_stray_tiles(parties, block_load), contents, hasher)
         components = connected_components(components.union(further))
     return _labelled(sketches, components)
 
@@ -120,35 +128,86 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, components: DataFrame, block_load: int) -> DataFrame:
-    """One tile for each two blocks of a neighbourhood of which at least one holds strays."""
+def _parties(
+    members: DataFrame,
+    components: DataFrame,
+    contents: DataFrame,
+    hasher: MinHasher,
+    block_load: int,
+) -> DataFrame:
+    """The members that may still gain a link, each in a ``party`` that needs none within itself.
+
+    A party is a component, or null for all documents that are ``aloof``.
+    """
     placed = members.join(components, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    own = ["anchor", "doc_id", "load"]
+    parties = _with_main_party(placed.selectExpr(*own, "coalesce(component, doc_id) AS party"))
+    many_strays = F.col("stray_load") > _FEW_BLOCKS * block_load
+    loose = parties.where(many_strays)
+    if loose.isEmpty():
+        return parties
+    documents = loose.select("doc_id", F.col("party").alias("component")).distinct()
+    linkable = _linkable(contents.select("doc_id", "text").join(documents, "doc_id"), hasher)
+    narrowed = loose.join(linkable, "doc_id").selectExpr(*own, "IF(aloof, NULL, party) AS party")
+    return parties.where(~many_strays).unionByName(_with_main_party(written(narrowed)))
+
+
+def _with_main_party(members: DataFrame) -> DataFrame:
+    """The neighbourhoods with strays, with their ``main`` party and the others' ``stray_load``."""
     largest = (
-        placed.groupBy("anchor", "component")
+        members.groupBy("anchor", "party")
         .agg(F.sum("load").alias("load"), F.count("*").alias("size"))
         .groupBy("anchor")
-        .agg(F.max(F.struct("load", "component")).alias("main"), F.sum("size").alias("size"))
+        .agg(
+            F.max(F.struct("load", "party")).alias("main"),
+            (F.sum("load") - F.max("load")).alias("stray_load"),
+            F.sum("size").alias("size"),
+        )
     )
+    return join_lookup(members, largest.where("stray_load > 0"), ["anchor"], "size")
+
+
+def _linkable(documents: DataFrame, hasher: MinHasher) -> DataFrame:
+    """``doc_id, aloof`` for those that could be similar to one in another ``component``.
+
+    No such intersection exceeds the shingles that a document has in common with all the other
+    components together. It is aloof if even these are too few for a partner of its own size. Of two
+    aloof documents each would have to be the larger, so they are never similar.
+    """
+    rows = written(map_slices(documents, "text", partial(_shingle_rows, hasher), _SHINGLE))
+    spread = {"least": F.min("component"), "greatest": F.max("component")}
     return (
-        join_lookup(placed, largest, ["anchor"], "size")
-        .where("main.load < total")
-        .selectExpr(
-            "anchor",
-            "doc_id",
-            "component <> main.component AS stray",
-            f"ceil((total - main.load) / {block_load}) AS stray_blocks",
-            f"ceil(main.load / {block_load}) AS main_blocks",
-            # Strays lie in the blocks from 0 up, the largest component in those from -1 down.
-            "IF(stray, pmod(xxhash64(doc_id), stray_blocks),"
-            " -1 - pmod(xxhash64(doc_id), main_blocks)) AS block",
-        )
-        .selectExpr(
-            "anchor",
-            "doc_id",
-            "transform(sequence(IF(stray, -main_blocks, 0), stray_blocks - 1),"
-            " other -> xxhash64(least(block, other), greatest(block, other))) AS tiles",
-        )
+        with_group_totals(rows, rows.count(), "shingle", "doc_id", **spread)
+        .groupBy("doc_id")
+        .agg(F.count_if(F.expr("least < greatest")).alias("shared"), F.min("size").alias("size"))
+        .where(f"100 * shared >= {hasher.percent} * size")
+        .selectExpr("doc_id", f"100 * shared < {hasher.percent} * (2 * size - shared) AS aloof")
+    )
+
+
+def _shingle_rows(hasher: MinHasher, batch: pa.RecordBatch) -> Columns:
+    sets = hasher.shingle_sets(batch["text"])
+    sizes = np.array([len(shingles) for shingles in sets])
+    owners = [batch["doc_id"].to_numpy(), batch["component"].to_numpy(), sizes]
+    return [*(np.repeat(column, sizes) for column in owners), np.concatenate(sets).view(np.int64)]
+
+
+def _stray_tiles(parties: DataFrame, block_load: int) -> DataFrame:
+    """One tile for each two blocks of a neighbourhood of which at least one holds strays."""
+    return parties.selectExpr(
+        "anchor",
+        "doc_id",
+        "party IS DISTINCT FROM main.party AS stray",
+        f"ceil(stray_load / {block_load}) AS stray_blocks",
+        f"ceil(main.load / {block_load}) AS main_blocks",
+        # Strays lie in the blocks from 0 up, the main party in those from -1 down.
+        "IF(stray, pmod(xxhash64(doc_id), stray_blocks),"
+        " -1 - pmod(xxhash64(doc_id), main_blocks)) AS block",
+    ).selectExpr(
+        "anchor",
+        "doc_id",
+        "transform(sequence(IF(stray, -main_blocks, 0), stray_blocks - 1),"
+        " other -> xxhash64(least(block, other), greatest(block, other))) AS tiles",
     )
 
 

@@ -81,7 +81,9 @@ def test_a_family_cut_into_many_tiles_loses_no_link(frame):
     assert_rows(found, expected)
 
 
-def test_many_near_copies_cost_linear_work_in_bounded_tiles(frame, monkeypatch):
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of documents in each tile that has been compared."""
     tiles, links_within = [], near_duplicates._links_within
 
     def watched(dealt, *rest):
@@ -90,6 +92,10 @@ def test_many_near_copies_cost_linear_work_in_bounded_tiles(frame, monkeypatch):
         return links_within(dealt, *rest)
 
     monkeypatch.setattr(near_duplicates, "_links_within", watched)
+    return tiles
+
+
+def test_many_near_copies_cost_linear_work_in_bounded_tiles(frame, tiles):
     base = " ".join(prose(4, 100))
     rows = numbered([f"{base} end{no}" for no in range(1500)] + [base] * 1500)
     found = near_duplicate_groups(frame(DOCS, rows), block_load=20_000)
@@ -97,6 +103,26 @@ def test_many_near_copies_cost_linear_work_in_bounded_tiles(frame, monkeypatch):
     assert max(tiles) < 100 and sum(tiles) < 4 * 1500
 
 
+def test_pages_of_one_template_are_not_compared_all_with_all(frame, tiles):
+    template = prose(5, 104, 10**9)
+    rows = numbered(" ".join(template + prose(100 + no, 11, 10**9)) for no in range(1500))
+    found = near_duplicate_groups(frame(DOCS, rows), MinHasher(85), block_load=4000)
+    assert found.where("kept").count() == 1500
+    assert sum(tiles) < 10 * 1500
+
+
+@pytest.mark.parametrize("shortest", [8, 9])
+def test_the_bound_on_shared_shingles_loses_no_link(frame, shortest):
+    # With 100 shingles in common, two pages are linked if their own ones add up to 17 at most.
+    template, lengths = prose(6, 104, 10**9), [*[9, 10, 12, 17, 18, 25] * 40, shortest]
+    texts = [" ".join(template + prose(100 + no, n, 10**9)) for no, n in enumerate(lengths)]
+    texts += [f"{text} again" for text in texts[:60:7]]
+    expected = by_all_pairs(numbered(texts), 85)
+    assert sum(not row[3] for row in expected) == 9 + 40 * (shortest == 8)
+    found = near_duplicate_groups(frame(DOCS, numbered(texts)), MinHasher(85), block_load=1000)
+    assert_rows(found, expected)
+
+
 def test_no_documents_give_no_groups(frame):
     assert_rows(near_duplicate_groups(frame(DOCS, [])), [])
 
