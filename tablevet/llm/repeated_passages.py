@@ -8,6 +8,9 @@ per window. The bucket sorts its windows and compares them word for word.
 Skew is met in three ways, none of which changes the result. Equal super-k-mers within a slice of
 the input are settled there. Windows whose minimiser would overfill a bucket go by their own hash
 instead. And a bucket is read in portions, between which it keeps only what can still come first.
+
+The more buckets a corpus needs, the smaller is a task's *parcel* for each. Parcels are therefore
+compressed against a shared *phrasebook* of the corpus, which spares them spelling common words.
 """
 
 import math
@@ -16,16 +19,19 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablevet.llm.arrays import GOLDEN, bytes_of, offsets_of, ranges, runs, strings_of
+from tablevet.functions.sql import named
+from tablevet.llm.arrays import GOLDEN, bytes_of, offsets_of, runs, strings_of
 from tablevet.llm.batches import Columns, id_and_text, map_groups, map_slices, stream_slices
 from tablevet.llm.words import Words, window_hashes
 from tablevet.sources.workspace import written
 
+_LOAD = "minimiser BIGINT, windows BIGINT, example BINARY"
 _PARCEL = "bucket BIGINT, places BINARY, words BINARY"
 
 # A task gathers this much before it sends parcels, so that they compress well among many buckets.
@@ -37,6 +43,13 @@ _PLANNING_STRIDE = 251
 # A hot minimiser has more than one part in this many of all windows, which bounds their list.
 _PARTS = 1_000_000
 
+# The phrasebook is learned from a few windows of each slice, at most 4 MB of them in all. It only
+# decides how well parcels compress.
+_PHRASEBOOK_BYTES = 128 << 10
+_EXAMPLES_PER_SLICE = 128
+_EXAMPLE_BYTES = 128
+_MOST_EXAMPLES = 32_768
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -88,15 +101,18 @@ class _Partitioning:
     bucket_windows: int
     buckets: int = 1
     hot_minimisers: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    phrasebook: bytes = b""
 
     def minimiser_loads(self, batch: pa.RecordBatch) -> Columns:
+        """About how many windows each minimiser has, and for some of them one such window."""
         words = Words.split(batch["text"])
         starts = words.window_starts(self.window_words)[::_PLANNING_STRIDE]
-        sizes = np.full(len(starts), self.window_words)
-        windows = Words(words.spaced.take(ranges(starts, sizes)), offsets_of(sizes))
+        windows = words.stretches(starts, np.full(len(starts), self.window_words))
         found = self._minimisers(windows.hashes())[:: self.window_words]
-        minimisers, counts = np.unique(found, return_counts=True)
-        return [minimisers.view(np.int64), counts * _PLANNING_STRIDE]
+        minimisers, firsts, counts = np.unique(found, return_index=True, return_counts=True)
+        shown = pa.array(firsts, mask=np.arange(len(firsts)) >= _EXAMPLES_PER_SLICE)
+        examples = pc.binary_slice(windows.joined().take(shown), 0, _EXAMPLE_BYTES)
+        return [minimisers.view(np.int64), counts * _PLANNING_STRIDE, examples]
 
     def parcels(self, pieces: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """Compressed rows for the buckets. Those without words hold what is already settled."""
@@ -109,20 +125,20 @@ class _Partitioning:
             settled = places[0] > earliest[codes]
             if settled.any():
                 any_bucket = places[0, settled][0] % self.buckets
-                yield [[any_bucket], [zstandard.compress(places[:, settled].tobytes())], [None]]
+                yield [[any_bucket], [zstandard.compress(_planes(places[:, settled]))], [None]]
 
             waiting.append((buckets[~settled], places[:, ~settled], strings.filter(~settled)))
             size += strings.nbytes + places.nbytes
             if size >= _DISPATCH_BYTES:
-                yield _dispatched(*zip(*waiting, strict=True))
+                yield _dispatched(*zip(*waiting, strict=True), self.phrasebook)
                 waiting, size = [], 0
         if waiting:
-            yield _dispatched(*zip(*waiting, strict=True))
+            yield _dispatched(*zip(*waiting, strict=True), self.phrasebook)
 
     def cuts(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The stretches to remove that one bucket knows of."""
         held, room = [], 2 * self.bucket_windows
-        for places, data in _opened(pieces):
+        for places, data in _opened(pieces, self.phrasebook):
             if data is None:
                 yield _cuts(*places)
                 continue
@@ -157,8 +173,7 @@ class _Partitioning:
         firsts, sizes = starts[heads], windows + self.window_words - 1
         rows = np.searchsorted(words.firsts, firsts, "right") - 1
         places = np.stack([batch["doc_id"].to_numpy()[rows], firsts - words.firsts[rows], sizes])
-        data, bounds = bytes_of(words.spaced.take(ranges(firsts, sizes)))
-        return buckets, places, strings_of(data, bounds[offsets_of(sizes)])
+        return buckets, places, words.stretches(firsts, sizes).joined()
 
 
 class _Portion:
@@ -189,8 +204,8 @@ class _Portion:
         """A parcel of the super-k-mers that still hold the first occurrence of a window."""
         owners = np.unique(self.owners[~self.beaten])
         places, once = np.unique(self.places[:, owners], return_index=True, axis=1)
-        words = self.words.spaced.take(ranges(self.words.firsts[owners[once]], places[2]))
-        return places, bytes_of(words)[0]
+        words = self.words.stretches(self.words.firsts[owners[once]], places[2])
+        return places, bytes_of(words.spaced)[0]
 
 
 def _equal_windows(
@@ -216,19 +231,32 @@ def _equal_windows(
 
 
 def _planned(texts: DataFrame, plan: _Partitioning) -> _Partitioning:
-    """The partitioning with enough buckets for the corpus, and with its hot minimisers."""
-    tallies = map_slices(texts, "text", plan.minimiser_loads, "minimiser BIGINT, windows BIGINT")
-    loads = written(tallies.groupBy("minimiser").agg(F.sum("windows").alias("windows")))
+    """The plan with enough buckets for the corpus, its hot minimisers and its phrasebook."""
+    tallies = map_slices(texts, "text", plan.minimiser_loads, _LOAD).groupBy("minimiser")
+    loads = written(tallies.agg(*named(windows="sum(windows)", example="min(example)")))
     total = loads.select(F.sum("windows")).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(total / plan.bucket_windows), 2 * tasks)
     hot = loads.where(F.col("windows") > total / min(2 * buckets, _PARTS)).toArrow()
     minimisers = np.sort(hot["minimiser"].to_numpy().view(np.uint64))
-    return replace(plan, buckets=buckets, hot_minimisers=minimisers)
+    return replace(plan, buckets=buckets, hot_minimisers=minimisers, phrasebook=_phrasebook(loads))
+
+
+def _phrasebook(loads: DataFrame) -> bytes:
+    """A compression dictionary, which is empty for a corpus with too few windows to learn one."""
+    shown = loads.where("example IS NOT NULL").orderBy(F.xxhash64("minimiser"))
+    examples = [bytes(row.example) for row in shown.limit(_MOST_EXAMPLES).collect()]
+    try:
+        return zstandard.train_dictionary(_PHRASEBOOK_BYTES, examples, k=64, d=6).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
 def _dispatched(
-    buckets: Sequence[np.ndarray], places: Sequence[np.ndarray], strings: Sequence[pa.Array]
+    buckets: Sequence[np.ndarray],
+    places: Sequence[np.ndarray],
+    strings: Sequence[pa.Array],
+    phrasebook: bytes,
 ) -> Columns:
     """One parcel for each bucket that the super-k-mers of some slices go to."""
     order = np.argsort(np.concatenate(buckets), kind="stable")
@@ -236,24 +264,38 @@ def _dispatched(
     data, bounds = bytes_of(pa.concat_arrays(strings).take(order))
     heads, counts = runs(buckets[1:] != buckets[:-1], len(buckets))
     spans = list(zip(heads, heads + counts, strict=True))
-    compress = zstandard.ZstdCompressor(2).compress
+    numbers = zstandard.ZstdCompressor(2)
+    words = zstandard.ZstdCompressor(2, _dictionary(phrasebook), write_dict_id=False)
     return [
         buckets[heads],
-        [compress(places[:, start:end].tobytes()) for start, end in spans],
-        [compress(data[bounds[start] : bounds[end]]) for start, end in spans],
+        [numbers.compress(_planes(places[:, start:end])) for start, end in spans],
+        [words.compress(data[bounds[start] : bounds[end]]) for start, end in spans],
     ]
 
 
-def _opened(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
-    expand = zstandard.ZstdDecompressor().decompress
+def _opened(
+    pieces: Iterator[pa.RecordBatch], phrasebook: bytes = b""
+) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    numbers = zstandard.ZstdDecompressor()
+    expand = zstandard.ZstdDecompressor(_dictionary(phrasebook)).decompress
     for piece in pieces:
         for places, words in zip(piece["places"], piece["words"], strict=True):
+            planes = np.frombuffer(numbers.decompress(places.as_buffer()), np.uint8)
             yield (
-                np.frombuffer(expand(places.as_buffer()), np.int64).reshape(3, -1),
+                planes.reshape(3 * 8, -1).T.copy().view(np.int64).T,
                 np.frombuffer(expand(words.as_buffer()), np.uint8) if words.is_valid else None,
             )
 
 
+def _dictionary(phrasebook: bytes) -> zstandard.ZstdCompressionDict | None:
+    return zstandard.ZstdCompressionDict(phrasebook) if phrasebook else None
+
+
+def _planes(places: np.ndarray) -> bytes:
+    """The first byte of every place, then the second, and so on: unused ones make long runs."""
+    return places.T.copy().view(np.uint8).T.tobytes()
+
+
 def _cuts(documents: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> Columns:
     """A cut is one number: its first word in the high half and its word count in the low one."""
     return [documents, firsts << 32 | sizes]

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablevet.llm.arrays import GOLDEN, bytes_of, ranges, strings_of
+from tablevet.llm.arrays import GOLDEN, bytes_of, offsets_of, ranges, strings_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = 0x20
@@ -59,6 +59,15 @@ class Words:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashes[coded.indices.to_numpy()]
 
+    def stretches(self, starts: np.ndarray, sizes: np.ndarray) -> "Words":
+        """So many words from each start, each stretch as a text of its own."""
+        return Words(self.spaced.take(ranges(starts, sizes)), offsets_of(sizes))
+
+    def joined(self) -> pa.Array:
+        """Each text as bytes, with one space after every word."""
+        data, bounds = bytes_of(self.spaced)
+        return strings_of(data, bounds[self.firsts])
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words that begin ``width`` consecutive words of one text."""
         return ranges(self.firsts[:-1], np.maximum(self.counts - width + 1, 0))

@@ -1,5 +1,6 @@
 """Removed words equal those found with a dictionary of all windows."""
 
+from dataclasses import replace
 from random import Random
 
 import pyarrow as pa
@@ -107,6 +108,19 @@ def test_a_task_sends_its_parcels_in_bounded_lots(monkeypatch):
     assert len(lots) == 4 and windows == 10 * 988
 
 
+def test_the_phrasebook_shrinks_small_parcels_and_changes_no_cut(frame):
+    texts = [" ".join(f"{word}suffix" for word in prose(no % 90, 600, 300)) for no in range(100)]
+    rows = numbered(texts)
+    plan = replace(_planned(frame(DOCS, rows), _Partitioning(13, 3, 1000)), buckets=1000)
+
+    def sent(plan):
+        *_, (_, _, words) = plan.parcels([pa.record_batch({"doc_id": [0], "text": texts[:1]})])
+        return sum(map(len, words))
+
+    assert sent(plan) < 0.9 * sent(replace(plan, phrasebook=b""))
+    assert cut_positions(plan, rows[::5]) == removed_positions(rows[::5], 13) != set()
+
+
 def test_hash_collisions_do_not_change_the_result(monkeypatch):
     hashes = repeated_passages.window_hashes
     monkeypatch.setattr(repeated_passages, "window_hashes", lambda *args: hashes(*args) >> 62)
