@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tablevet.functions.sql import named
 from tablevet.llm.arrays import GOLDEN, bytes_of, offsets_of, runs, strings_of
 from tablevet.llm.batches import Columns, id_and_text, map_groups, map_slices, stream_slices
+from tablevet.llm.groups import uniform
 from tablevet.llm.words import Words, window_hashes
 from tablevet.sources.workspace import written
 
@@ -43,12 +44,12 @@ _PLANNING_STRIDE = 251
 # A hot minimiser has more than one part in this many of all windows, which bounds their list.
 _PARTS = 1_000_000
 
-# The phrasebook is learned from a few windows of each slice, at most 4 MB of them in all. It only
-# decides how well parcels compress.
+# The phrasebook is learned from windows drawn throughout the corpus, about 1 MB of them at any
+# size. It only decides how well parcels compress.
 _PHRASEBOOK_BYTES = 128 << 10
 _EXAMPLES_PER_SLICE = 128
 _EXAMPLE_BYTES = 128
-_MOST_EXAMPLES = 32_768
+_EXAMPLES = 8192
 
 
 def remove_repeated_passages(
@@ -244,8 +245,9 @@ def _planned(texts: DataFrame, plan: _Partitioning) -> _Partitioning:
 
 def _phrasebook(loads: DataFrame) -> bytes:
     """A compression dictionary, which is empty for a corpus with too few windows to learn one."""
-    shown = loads.where("example IS NOT NULL").orderBy(F.xxhash64("minimiser"))
-    examples = [bytes(row.example) for row in shown.limit(_MOST_EXAMPLES).collect()]
+    shown = loads.where("example IS NOT NULL")
+    drawn = shown.where(uniform(0, "minimiser") * shown.count() < _EXAMPLES)
+    examples = sorted(drawn.select("example").toArrow()["example"].to_pylist())
     try:
         return zstandard.train_dictionary(_PHRASEBOOK_BYTES, examples, k=64, d=6).as_bytes()
     except zstandard.ZstdError:
