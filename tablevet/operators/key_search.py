@@ -1,6 +1,7 @@
 """Searching for the smallest sets of columns that (nearly) identify a row."""
 
 import math
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,19 +23,27 @@ _RESULT = "key_columns array<string>, distinct_keys bigint, row_count bigint"
 
 _SKETCHES_PER_SCAN = 48
 
-# A value is hot if it has more than one part in this many of all rows, which bounds their list,
-# and also more than one part in that many of a task's fair share.
+# A task holds a value for each of its rows and sets. This many take about 200 MB.
+_VALUES_PER_TASK = 1_000_000
+
+# A value is frequent if it has more than one part in this many of all rows, which bounds their
+# list. It holds up its task if it has more than one part in that many of a task's fair share.
 _PARTS_OF_TABLE, _PARTS_OF_TASK = 10_000, 4
 
 
 @dataclass(frozen=True)
 class _Spread:
-    """A column's exact number of values, the hashes of its hot ones, and the rows in those."""
+    """A column's exact numbers of values and rows, and the hash and rows of each frequent value."""
 
     values: int
-    hot_hashes: list[int]
-    hot_rows: int
     rows: int
+    frequent: list[tuple[int, int]]
+
+    def hashes_above(self, limit: int) -> list[int]:
+        return [value_hash for value_hash, rows in self.frequent if rows > limit]
+
+    def rows_above(self, limit: int) -> int:
+        return sum(rows for _, rows in self.frequent if rows > limit)
 
 
 def candidate_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.95) -> DataFrame:
@@ -105,15 +114,14 @@ def _undecided(
 
 
 def _spreads(parts: DataFrame) -> list[_Spread]:
-    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = f"row_count > {parts.count() // min(_PARTS_OF_TASK * tasks, _PARTS_OF_TABLE)}"
+    is_frequent = f"row_count > {parts.count() // _PARTS_OF_TABLE}"
     counts = frequencies(parts, parts.columns)
+    entry = f"struct({_hash_of(*value_slots(counts))}, row_count)"
     spreads = counts.groupBy("column_no").agg(
         *named(
             values="count(1)",
-            hot_hashes=f"collect_list({_hash_of(*value_slots(counts))}) FILTER (WHERE {is_hot})",
-            hot_rows=f"sum(IF({is_hot}, row_count, 0))",
             rows="sum(row_count)",
+            frequent=f"collect_list({entry}) FILTER (WHERE {is_frequent})",
         )
     )
     return [_Spread(*row[1:]) for row in sorted(spreads.collect())]
@@ -141,19 +149,34 @@ def _count(
     Rows that are equal in a set are equal in each of its columns. All sets with a common column,
     the pivot, can therefore share one shuffle on it. Only the rows of the pivot's hot values are
     shuffled by whole sets instead, after each task has dropped their repeats.
+
+    Spark would size the tasks by the shuffled bytes, unaware that each row then turns into a value
+    per set, and they would spill many times those bytes. So their number follows the values.
     """
+    spark, row_count = parts.sparkSession, spreads[0].rows
+    fair_share = row_count // int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def hot_limit(set_count: int) -> int:
+        return min(fair_share // _PARTS_OF_TASK, _VALUES_PER_TASK // set_count)
+
+    def tasks(values: int) -> int:
+        return max(spark.sparkContext.defaultParallelism, math.ceil(values / _VALUES_PER_TASK))
+
     branches, pending = [], dict(enumerate(sets))
     while pending:
-        pivot = max(
-            frozenset.union(*pending.values()),
-            key=lambda no: sum(
-                spreads[no].rows - spreads[no].hot_rows for s in pending.values() if no in s
-            ),
-        )
+        users = Counter(sorted(chain(*pending.values())))
+        hot_rows = {no: spreads[no].rows_above(hot_limit(users[no])) for no in users}
+        pivot = max(users, key=lambda no: users[no] * (row_count - hot_rows[no]))
         shared = {set_no: pending.pop(set_no) for set_no in list(pending) if pivot in sets[set_no]}
-        is_hot = F.expr(_hash_of(fields_outside(parts)[pivot])).isin(spreads[pivot].hot_hashes)
-        branches.append(_distinct_values(parts.where(is_hot), shared))
-        branches.append(_distinct_values(parts.where(~is_hot).repartition(f"part{pivot}"), shared))
+        hot_hashes = spreads[pivot].hashes_above(hot_limit(len(shared)))
+        is_hot = F.expr(_hash_of(fields_outside(parts)[pivot])).isin(hot_hashes)
+        hot, hot_values = parts.where(is_hot), hot_rows[pivot] * len(shared)
+        if len(shared) > 1 and hot_values > _VALUES_PER_TASK:
+            hot = hot.repartition(tasks(hot_values))
+        others = parts.where(~is_hot).repartition(
+            tasks(row_count * len(shared) - hot_values), f"part{pivot}"
+        )
+        branches += [_distinct_values(hot, shared), _distinct_values(others, shared)]
     counts = union_all(branches).groupBy("set_no").count().collect() if branches else []
     return {sets[set_no]: count for set_no, count in counts}
 

@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from tablevet.metering import (
     changes,
@@ -94,9 +95,9 @@ def executed_plan(df):
 
 
 @contextmanager
-def rows_moved(spark):
-    """Counts the rows that the jobs inside the block ``read`` from storage and ``shuffled``."""
-    context, moved = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
+def _stages_run(spark):
+    """Lists Spark's records of the stages that the jobs inside the block ran."""
+    context, stages = spark.sparkContext._jsc.sc(), []
 
     def marker_stage():
         spark.range(1).collect()
@@ -104,13 +105,41 @@ def rows_moved(spark):
         return context.statusStore().jobsList(None).head().stageIds().head()
 
     first = marker_stage()
-    yield moved
+    yield stages
     for stage_id in range(first + 1, marker_stage()):
-        stage = context.statusStore().lastStageAttempt(stage_id)
+        try:
+            stages.append(context.statusStore().lastStageAttempt(stage_id))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+    # A long session forgets skipped stages first, then the oldest that ran. While it knows the
+    # marker, no work inside the block is missing.
+    assert context.statusStore().lastStageAttempt(first).numCompleteTasks()
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs inside the block ``read`` from storage and ``shuffled``."""
+    moved = SimpleNamespace(read=0, shuffled=0)
+    with _stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
         moved.read += stage.inputRecords()
         moved.shuffled += stage.shuffleWriteRecords()
 
 
+@contextmanager
+def task_memory(spark):
+    """Lists the most bytes that each task inside the block held for grouping and sorting."""
+    store, peaks = spark.sparkContext._jsc.sc().statusStore(), []
+    with _stages_run(spark) as stages:
+        yield peaks
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for no in range(tasks.size()):
+            peaks.append(tasks.apply(no).taskMetrics().get().peakExecutionMemory())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -15,7 +15,7 @@ from tablevet.operators.lookup import gather_by, join_lookup
 from tablevet.operators.quantiles import exact_quantiles
 from tablevet.operators.sketches import approx_hot_keys, approx_key_density, approx_quantiles
 from tablevet.plans.suggest import suggest_configs
-from tests.support import assert_rows, executed_plan, rows_moved
+from tests.support import assert_rows, executed_plan, rows_moved, task_memory
 
 
 @pytest.fixture
@@ -125,6 +125,22 @@ def test_a_long_key_among_many_columns_is_found_without_listing_all_sets(spark):
     assert moved.read < 40 * 2048
 
 
+@pytest.mark.parametrize("partitions", ["8", "200"], ids=["no value is hot", "all values are hot"])
+def test_the_key_search_spreads_its_values_over_small_tasks(
+    spark, setting, monkeypatch, partitions
+):
+    setting("spark.sql.shuffle.partitions", partitions)
+    monkeypatch.setattr(key_search, "_VALUES_PER_TASK", 50_000)
+    # Since the side is prime, any two of these columns identify a row.
+    side, size = 499, 499**2
+    lines = [f"(id + {no} * (id div {side})) % {side} AS c{no}" for no in range(4)]
+    df = spark.range(0, size, 1, 1).selectExpr(*lines)
+    expected = [(list(pair), size, size) for pair in combinations(df.columns, 2)]
+    with task_memory(spark) as peaks:
+        assert_rows(key_search.candidate_keys(df, df.columns), expected)
+    assert max(peaks) < 50 * 2**20
+
+
 def test_one_long_cell_or_many_partitions_change_no_proposal(spark, frame):
     def orders(longest, shops):
         code = f"IF(id = 0, repeat('x', {longest}), concat('o', id)) AS order_code"
