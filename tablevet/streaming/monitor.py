@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,7 +34,12 @@ def streaming_session(spark: SparkSession) -> SparkSession:
     inherited = session.conf.getAll
     for name, value in (_LARGE_STATE_SETTINGS | spark.conf.getAll).items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            try:
+                session.conf.set(name, value)
+            except AnalysisException as error:
+                # A second getOrCreate records even settings that were fixed when Spark started.
+                if error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                    raise
     return session
 
 

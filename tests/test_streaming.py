@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablevet import CheckSpec, metric_rows, plan_checks, run_checks
@@ -150,6 +151,16 @@ def test_streams_get_their_settings_from_a_session_of_their_own(spark, setting):
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_streams_open_from_a_session_that_was_configured_twice(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "5")
+    folder = spark.conf.get("spark.checkpoint.dir")
+    again = SparkSession.builder.config("spark.checkpoint.dir", str(tmp_path)).getOrCreate()
+    try:
+        assert streaming_session(again).conf.get("spark.sql.shuffle.partitions") == "5"
+    finally:
+        SparkSession.builder.config("spark.checkpoint.dir", folder).getOrCreate()
+
+
 def test_a_stream_without_files_has_empty_results(spark, tmp_path, inbox):
     monitor = LoadReportMonitor(spark, str(tmp_path / "monitor"), READINGS, BY_DISTRICT)
     assert monitor.catch_up(parquet_stream(spark, str(inbox), READINGS_SCHEMA)).isEmpty()
