Fill null_repair's gaps with one shuffle of the readings

Symptom: null_repair shuffled every reading three times, and wrote a sorted copy that it read twice, to cut all meters into slices although only a hot meter needs that.
Evidence: on 2.7 million readings the profiler counted 24,523,930 rows read, 20 Parquet scans, 37 stages, 526 MB shuffled, 66 CPU seconds, 0.31 GB of disk and 101 MB in the largest task.
Fix: count the rows per key and slice only keys above a task's share; one window pass then keeps just the gaps and slice ends, from which one scan gives the fills of all columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 978 s, shuffle 7.41 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.27 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 5869 -> 3957 s, shuffle 45.56 -> 24.67 GB, spill 0.00 -> 0.00 GB, read 24.86 -> 19.84 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 1358 -> 1091 s, shuffle 7.38 -> 4.22 GB, spill 0.33 -> 0.00 GB, read 4.04 -> 3.49 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -6,22 +6,24 @@ with one row per id and filled cell: ``row_id``, ``column_name``, the value as `
 as the field of the struct ``new`` that is named after the column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablevet.functions.fields import (
     Field,
     any_null,
     fields_outside,
     free_name,
+    name_at,
     resolve,
     resolve_one,
 )
-from tablevet.functions.sql import any_of, literal, named, over, quote, record
+from tablevet.functions.sql import any_of, array, literal, named, over, quote, record
 from tablevet.operators.lookup import join_lookup
-from tablevet.sources.workspace import written
+from tablevet.sources.workspace import checkpointed, written
 
 
 def fills_from_lookup(
@@ -43,7 +45,7 @@ def fills_from_lookup(
         .join(gaps.groupBy(*keys).count(), list(keys))
     )
     found = join_lookup(gaps, settled, list(keys), "count")
-    return _fills(found, field, "value", source_id="IF(false, row_id, NULL)")
+    return _fills(found, {field: "value"}, column_no="0", source_id="IF(false, row_id, NULL)")
 
 
 def fills_from_earlier_rows(
@@ -52,44 +54,27 @@ def fills_from_earlier_rows(
     """Fill each of ``columns`` from the latest earlier row with the same ``on`` that has a value.
 
     Rows are ordered by ``order`` and then by id, and those with a null in ``on`` take no part.
-    The sorted rows are cut into slices of equal size, so one key may span many tasks. Each slice
-    fills from its own rows, and else from what the slices before it hand on.
+    The rows of an ordinary key are shuffled once. A hot key is first cut into slices, so that it
+    spans many tasks. Each slice fills from its own rows, and else from what those before hand on.
     """
     fields, keys = resolve(df, columns), _numbered("key", resolve(df, on))
-    row_id, cells = resolve_one(df, id_column).sql, _numbered("cell", fields)
-    place = record(**_numbered("order", resolve(df, order)), id=row_id)
-    sliced = written(
-        df.where(f"NOT {any_null(resolve(df, on))}")
-        .groupBy(*named(**keys, place=place, **cells))
-        .agg(*named(row_count="count(1)"))
-        .repartitionByRange(*keys, "place")
-        .selectExpr("*", "place.id AS row_id", "spark_partition_id() AS slice")
-    )
-    donors = {cell: f"IF({cell} IS NULL, NULL, struct(place, {cell} AS value))" for cell in cells}
+    place = _numbered("order", resolve(df, order)) | {"row_id": resolve_one(df, id_column).sql}
+    cells = _numbered("cell", fields)
+    rows = df.where(f"NOT {any_null(resolve(df, on))}").select(*named(**keys, **place, **cells))
 
-    earlier_slices = over(keys, "slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    handed_on = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*named(**{cell: f"max({donor})" for cell, donor in donors.items()}))
-        .selectExpr(*keys, "slice", *[f"max({c}) {earlier_slices} AS before_{c}" for c in cells])
-        .where(any_of(f"before_{cell} IS NOT NULL" for cell in cells))
-    )
-    so_far = over([*keys, "slice"], "place", "ROWS UNBOUNDED PRECEDING")
-    offers = {
-        f"for_{cell}": f"IF({cell} IS NULL, coalesce(max({donor}) {so_far}, before_{cell}), NULL)"
-        for cell, donor in donors.items()
-    }
-    offered = written(
-        join_lookup(sliced, handed_on, [*keys, "slice"], None, "left")
-        .select("row_id", "row_count", *named(**offers))
-        .where(any_of(f"{offer} IS NOT NULL" for offer in offers))
-    )
-    return combined(
-        [
-            _fills(offered.dropna(subset=offer), field, f"{offer}.value", f"{offer}.place.id")
-            for offer, field in zip(offers, fields, strict=True)
-        ]
-    )
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        gaps = written(_gaps_with_donors(_unsliced(rows), keys, place, cells))
+    else:
+        sliced = _sliced(rows, hot, keys, place)
+        gaps = written(_gaps_with_donors(sliced, [*keys, "slice"], place, cells))
+        gaps = _with_donors_of_earlier_slices(gaps, keys, cells)
+
+    offers = array(f"{cell} IS NULL AND for_{cell} IS NOT NULL" for cell in cells)
+    filled = gaps.selectExpr("*", f"posexplode({offers}) AS (column_no, offered)").where("offered")
+    values = {field: f"for_{cell}.value" for field, cell in zip(fields, cells, strict=True)}
+    source_id = f"{array(f'for_{cell}.row_id' for cell in cells)}[column_no]"
+    return _fills(filled, values, "column_no", source_id)
 
 
 def combined(fills: Sequence[DataFrame]) -> DataFrame:
@@ -116,11 +101,91 @@ def _numbered(prefix: str, fields: Sequence[Field]) -> dict[str, str]:
     return {f"{prefix}{no}": field.sql for no, field in enumerate(fields)}
 
 
-def _fills(rows: DataFrame, field: Field, value: str, source_id: str) -> DataFrame:
-    typed = Field(field.name, f"CAST({value} AS {field.dtype.simpleString()})", field.dtype)
+def _hot_keys(rows: DataFrame, keys: Collection[str]) -> DataFrame | None:
+    """The keys that hold more than a task's share of the rows, if any: fewer than the tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = checkpointed(rows.groupBy(*keys).count())
+    largest, share = sizes.selectExpr("max(count)", f"ceil(sum(count) / {tasks})").first()
+    return sizes.where(f"count > {share}").drop("count") if largest and largest > share else None
+
+
+def _unsliced(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "1L AS row_count", "int(NULL) AS slice")
+
+
+def _sliced(
+    rows: DataFrame, hot: DataFrame, keys: Collection[str], place: Collection[str]
+) -> DataFrame:
+    """The rows with their ``row_count`` and a ``slice``, which is null unless their key is hot.
+
+    Copies are folded before a hot key is cut, since no cut could part them.
+    """
+    ordinary = rows.join(F.broadcast(hot), list(keys), "left_anti")
+    slices = (
+        rows.join(F.broadcast(hot), list(keys), "left_semi")
+        .groupBy(*rows.columns)
+        .agg(*named(row_count="count(1)"))
+        .repartitionByRange(*keys, *place)
+        .selectExpr("*", "spark_partition_id() AS slice")
+    )
+    return _unsliced(ordinary).unionByName(slices)
+
+
+def _gaps_with_donors(
+    rows: DataFrame, part: Collection[str], place: Collection[str], cells: Collection[str]
+) -> DataFrame:
+    """The rows that may get a fill and the last row of each slice, with their copies folded.
+
+    The donor ``for_<cell>`` is the latest row of the ``part`` so far with a value in that cell.
+    """
+    in_order, here = ", ".join([*place, *cells]), {name: name for name in place}
+    so_far = over(part, in_order, "ROWS UNBOUNDED PRECEDING")
+    donors = {
+        f"for_{cell}": f"max(IF({cell} IS NULL, NULL, {record(**here, value=cell)})) {so_far}"
+        for cell in cells
+    }
+    ends_slice = f"slice IS NOT NULL AND lead(slice) {over(part, in_order)} IS NULL"
+    has_gap = any_of(f"{c} IS NULL AND (for_{c} IS NOT NULL OR slice IS NOT NULL)" for c in cells)
+    # Sorting comes first, so that neither the shuffle nor the sort has to carry the donors.
+    return (
+        rows.repartition(*part)
+        .sortWithinPartitions(*part, *place, *cells)
+        .select("*", *named(**donors, ends_slice=ends_slice))
+        .where(f"{has_gap} OR ends_slice")
+        .groupBy(*part, *place, *cells)
+        .agg(*named(row_count="sum(row_count)", **{donor: f"max({donor})" for donor in donors}))
+    )
+
+
+def _with_donors_of_earlier_slices(
+    gaps: DataFrame, keys: Collection[str], cells: Collection[str]
+) -> DataFrame:
+    part, donors = [*keys, "slice"], [f"for_{cell}" for cell in cells]
+    earlier_slices = over(keys, "slice", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    handed_on = (
+        gaps.where("slice IS NOT NULL")
+        .groupBy(*part)
+        .agg(*named(**{donor: f"max({donor})" for donor in donors}))
+        .selectExpr(*part, *[f"max({d}) {earlier_slices} AS earlier_{d}" for d in donors])
+    )
+    latest = {donor: F.coalesce(donor, f"earlier_{donor}") for donor in donors}
+    return join_lookup(gaps, handed_on, part, None, "left").withColumns(latest)
+
+
+def _fills(rows: DataFrame, values: dict[Field, str], column_no: str, source_id: str) -> DataFrame:
+    """Each row as a fill of the field at the position ``column_no`` in ``values``."""
+    typed = [
+        Field(field.name, f"CAST({value} AS {field.dtype.simpleString()})", field.dtype)
+        for field, value in values.items()
+    ]
+    new = ", ".join(
+        f"{literal(field.name)}, IF({column_no} = {no}, {field.sql}, NULL)"
+        for no, field in enumerate(typed)
+    )
+    new_text = f"{array(field.as_text for field in typed)}[{column_no}]"
     return rows.select(
         "row_id",
-        *named(column_name=literal(field.name), new_text=typed.as_text, source_id=source_id),
+        *named(column_name=name_at(typed, column_no), new_text=new_text, source_id=source_id),
         "row_count",
-        *named(new=f"named_struct({literal(field.name)}, {typed.sql})"),
+        *named(new=f"named_struct({new})"),
     )

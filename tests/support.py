@@ -140,6 +140,18 @@ def task_memory(spark):
             peaks.append(tasks.apply(no).taskMetrics().get().peakExecutionMemory())
 
 
+@contextmanager
+def rows_by_task(spark):
+    """Lists how many shuffled rows each task inside the block received."""
+    store, received = spark.sparkContext._jsc.sc().statusStore(), []
+    with _stages_run(spark) as stages:
+        yield received
+    for stage in stages:
+        tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for no in range(tasks.size()):
+            received.append(tasks.apply(no).taskMetrics().get().shuffleReadMetrics().recordsRead())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -3,13 +3,15 @@
 import math
 import random
 
+import pytest
+
 from tablevet import CheckSpec
 from tablevet.gates.repair import RepairedTable
 from tablevet.gates.rule_check import RuleCheck
 from tablevet.operators import row_rules
 from tablevet.operators.repair import fills_from_earlier_rows, fills_from_lookup
 from tablevet.operators.versions import compare_versions
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_by_task, rows_moved
 
 
 def test_offenders_are_kept_with_every_rule_they_break(spark, frame, tmp_path):
@@ -89,6 +91,63 @@ def test_values_are_handed_on_across_the_slices_of_a_hot_key(frame, setting):
     assert_rows(fills.drop("new"), expected)
 
 
+def test_ordinary_keys_are_filled_with_one_shuffle_of_their_rows(spark):
+    df = spark.range(10_000).selectExpr(
+        "id", "id div 100 AS key", *[f"IF(id % 100 = {no}, NULL, id) AS c{no}" for no in (1, 2, 3)]
+    )
+    with rows_moved(spark) as moved:
+        fills = fills_from_earlier_rows(df, "id", ["c1", "c2", "c3"], ["key"], []).collect()
+    assert len(fills) == 300 and all(fill.source_id == fill.row_id - 1 for fill in fills)
+    assert moved.shuffled < 11_000 and moved.read < 21_000
+
+
+@pytest.mark.parametrize(
+    ("hot_id", "expected"),
+    [
+        ("id", [(no, "x", "8", no - 2, 1) for no in range(10, 10_000, 50)]),
+        ("10", [(10, "x", "0", 0, 4999)]),
+    ],
+    ids=["distinct rows", "copies"],
+)
+def test_no_task_gets_all_rows_of_a_hot_key(spark, setting, hot_id, expected):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.shuffle.partitions", "20")
+    ids = spark.range(10_000).selectExpr(f"IF(id % 2 = 0 AND id > 0, {hot_id}, id) AS id")
+    df = ids.selectExpr("*", "IF(id % 2 = 0, -1, id div 50) AS key", "nullif(id % 50, 10) AS x")
+    with rows_by_task(spark) as received:
+        fills = fills_from_earlier_rows(df, "id", ["x"], ["key"], [])
+    assert_rows(fills.drop("new"), expected)
+    assert max(received) < 2500
+
+
+@pytest.mark.parametrize("other_keys", [0, 200])
+def test_odd_rows_are_filled_alike_in_hot_and_ordinary_keys(frame, setting, other_keys):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    without_time = [(9, None, "m", "", None), (10, None, "m", None, None)]
+    copies = [(1, 1, "m", None, 4)] * 3
+    same_id_and_time = [(2, 2, "m", "b", 5), (2, 2, "m", "a", 6)]
+    same_id = [(3, 3, "m", None, None), (3, 4, "m", None, 7), (3, 4, "n", None, None)]
+    without_key = [(4, 1, None, "x", 1), (5, 2, None, None, None)]
+    others = [(100 + no, 1, str(no), None, no) for no in range(other_keys)]
+    rows = [*without_time, *copies, *same_id_and_time, *same_id, *without_key, *others]
+    df = frame("id int, at int, key string, slice string, count int", rows)
+
+    def fills(table):
+        return fills_from_earlier_rows(table, "id", ["slice", "count"], ["key"], ["at"])
+
+    assert_rows(
+        fills(df),
+        [
+            (10, "slice", "", 9, 1, ("", None)),
+            (1, "slice", "", 9, 3, ("", None)),
+            (3, "slice", "b", 2, 1, ("b", None)),
+            (3, "slice", "b", 2, 1, ("b", None)),
+            (3, "count", "6", 2, 1, (None, 6)),
+        ],
+    )
+    assert_rows(fills(df.limit(0)), [])
+
+
 def test_differences_between_exports(frame):
     rows = [
         *[("same", 1, math.nan, [None]), ("same", 2, -math.nan, [None])],
