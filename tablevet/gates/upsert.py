@@ -80,7 +80,8 @@ class LatestRowTable:
 
     def _arranged(self, contenders: DataFrame) -> DataFrame:
         """The winners, gathered so that each bucket gets few files."""
-        return gather_by(written(self._latest(contenders)), [BucketedTable.BUCKET])
+        winners = written(self._latest(contenders))
+        return gather_by(winners, [BucketedTable.BUCKET], count_first=False)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         """Spark keeps one row per key in each task before it shuffles, which defuses hot keys."""

@@ -72,11 +72,17 @@ def join_null_safe(
     return left.join(renamed, F.expr(same_key), how).drop(*keys)
 
 
-def gather_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def gather_by(df: DataFrame, by: Sequence[str], count_first: bool = True) -> DataFrame:
     """Shuffle the rows so that each value of ``by`` lies in as few tasks as its size allows.
 
     A partitioned write then makes few files, and yet no task is left with a third of the table.
+
+    Args:
+        count_first: whether to read ``df`` once more to find the hot values. Without that pass,
+            Spark splits the shuffled partitions that turn out larger than its advisory size.
     """
+    if not count_first:
+        return df.hint("rebalance", *quoted(by))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, lane = free_name("_rows", df), free_name("_lane", df)
     sizes = df.groupBy(*quoted(by)).agg(F.count("*").alias(rows))

@@ -14,7 +14,7 @@ from tablevet.gates.publish import PublishGate
 from tablevet.gates.quarantine import KeyQuarantine
 from tablevet.gates.upsert import LatestRowTable
 from tablevet.sources.stored import SnapshotTable
-from tests.support import Stopped, assert_rows, rows_moved, stop_at_commit
+from tests.support import Stopped, assert_rows, rows_by_task, rows_moved, stop_at_commit
 
 
 def test_landed_lines_are_typed_or_quarantined_unchanged(spark, frame, tmp_path):
@@ -109,6 +109,42 @@ def test_a_merge_shuffles_no_stored_row_that_it_does_not_compete_with(spark, fra
     assert_rows(table.read().groupBy("value").count(), [("old", 4999), ("newer", 1), ("new", 1)])
 
 
+def test_a_merge_does_not_read_its_winners_just_to_count_them(spark, tmp_path):
+    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.expr("id % 4"))
+    with rows_moved(spark) as moved:
+        table.merge(spark.range(5000).selectExpr("id", "1 AS arrived"), "first")
+    # One pass each to pick the winners, to gather them and to audit them.
+    assert moved.read <= 3 * 5000
+    assert table.read().count() == 5000
+
+
+def test_a_merge_spreads_a_hot_bucket_and_thins_out_a_hot_key(spark, setting, tmp_path):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = LatestRowTable(spark, str(tmp_path), ["key"], ["id"], F.expr("key div 100000"))
+    for first in (0, 10_000):
+        ids = spark.range(first, first + 10_000, numPartitions=8)
+        with rows_by_task(spark) as received:
+            table.merge(ids.selectExpr("id", "IF(id % 2 = 0, 0, id) AS key"), f"from {first}")
+        assert max(received) < 2500
+    assert_rows(table.read(), [(19_998, 0), *[(no, no) for no in range(1, 20_000, 2)]])
+
+
+def test_merges_take_empty_batches_copies_and_null_arrival_times(spark, frame, tmp_path):
+    table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.col("id"))
+    without_key = [(None, 1, ""), (None, 1, "")]
+    batches = [
+        [],
+        [(1, None, "untimed"), (2, 1, None), (2, 1, None), (3, None, "")],
+        without_key,
+        [(1, 0, None), (2, None, "untimed")],
+    ]
+    for no, batch in enumerate(batches):
+        table.merge(frame(ARRIVALS, batch), f"batch {no}")
+    assert_rows(table.read(), [(1, 0, None), (2, 1, None), (3, None, "")])
+    assert_rows(table.quarantine.read(), without_key)
+
+
 def test_a_merge_that_leaves_duplicates_is_not_committed(spark, frame, tmp_path, monkeypatch):
     table = LatestRowTable(spark, str(tmp_path), ["id"], ["arrived"], F.col("id"))
     monkeypatch.setattr(table, "_latest", lambda rows: rows)
