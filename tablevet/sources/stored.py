Let stream_quarantine's first write fill the batch cache

Symptom: stream_quarantine counted every batch in a job of its own, only to fill the cache from which its two writes read.
Evidence: on 2.7 million readings the profiler showed one scan of the source but 3 scans of the cached batch, with 3 exchanges, 7 stages and 377 MB read back from the cache.
Fix: the first write now fills the cache and updates the state; a batch is counted only if it was already stored before a stop, so that its ids are still remembered.
Effect: at 1 GB of input CPU 959 -> 964 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 2.65 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5082 -> 4708 s, shuffle 22.76 -> 23.11 GB, spill 0.00 -> 0.00 GB, read 29.32 -> 17.98 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 998 -> 660 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 2.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -126,11 +126,13 @@ class SnapshotTable(_CommitFolder):
 class AppendTable(_CommitFolder):
     """A table that only gains rows."""
 
-    def append(self, df: DataFrame, tag: str | None = None) -> None:
-        """Add rows, unless an earlier write carried the same ``tag``."""
+    def append(self, df: DataFrame, tag: str | None = None) -> bool:
+        """Add rows, unless an earlier write carried the same ``tag``. True if they were added."""
         commits = self._commits()
-        if not _carries(commits, tag):
-            self._write(df, commits, "delta", tag=tag)
+        if _carries(commits, tag):
+            return False
+        self._write(df, commits, "delta", tag=tag)
+        return True
 
     def read(self) -> DataFrame:
         commits = self._readable_commits()

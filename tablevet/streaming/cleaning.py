@@ -30,9 +30,11 @@ class StreamCleaner(Monitor):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         null_key, tag = any_null(resolve(batch, self.keys)), f"batch {batch_id}"
-        with reusable(batch) as records:
+        with reusable(batch, eager=False) as records:
             self.quarantine.append(records.where(null_key), tag)
-            self.accepted.append(records.where(f"NOT {null_key}"), tag)
+            if not self.accepted.append(records.where(f"NOT {null_key}"), tag):
+                # The batch was stored before a stop, but the state has yet to learn its ids.
+                records.count()
 
     def read(self) -> DataFrame:
         """The rows of both outputs with their ``destination``, or ``destination_`` if need be."""

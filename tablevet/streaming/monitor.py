@@ -118,10 +118,17 @@ def count_changes(batch: DataFrame, keys: Sequence[str], **measures: str) -> Dat
 
 
 @contextmanager
-def reusable(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that updates the stream's state exactly once, whether it is read often or never."""
+def reusable(batch: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
+    """A batch that updates the stream's state exactly once, however often it is read.
+
+    Args:
+        eager: whether to compute it now, in a pass of its own. Otherwise the block must read it,
+            and its first action must pass over the whole batch exactly once.
+    """
     try:
-        batch.persist().count()
+        batch.persist()
+        if eager:
+            batch.count()
         yield batch
     finally:
         batch.unpersist()

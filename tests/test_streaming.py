@@ -106,6 +106,39 @@ def test_each_record_is_written_once_and_unchanged(run):
     assert_rows(result, expected)
 
 
+def test_cleaning_shuffles_a_batch_once_and_does_not_count_it(spark, tmp_path, inbox):
+    rows = spark.range(100).selectExpr("id div 2 AS id", "nullif(id div 10, 0) AS key")
+    rows.write.mode("append").parquet(str(inbox))
+    cleaner = StreamCleaner(spark, str(tmp_path / "monitor"), ["key"], "id")
+    with rows_moved(spark) as moved:
+        result = cleaner.catch_up(parquet_stream(spark, str(inbox), rows.schema))
+    assert moved.shuffled == 100
+    assert_rows(result.groupBy("destination").count(), [("accepted", 45), ("quarantine", 5)])
+
+
+@pytest.mark.parametrize("stop_at", [2, None], ids=["between the writes", "after both writes"])
+def test_the_ids_of_a_stopped_batch_are_remembered(spark, frame, tmp_path, inbox, stop_at):
+    class StoppedCleaner(StreamCleaner):
+        def store(self, batch, batch_id):
+            super().store(batch, batch_id)
+            raise Stopped
+
+    schema, first = "id int, key string", [(1, ""), (1, ""), (2, None), (2, None), (None, "a")]
+    arguments = (spark, str(tmp_path / "monitor"), ["key"], "id")
+    stream = parquet_stream(spark, str(inbox), schema, files_per_batch=1)
+
+    def deliver(rows):
+        frame(schema, rows).coalesce(1).write.mode("append").parquet(str(inbox))
+
+    deliver(first)
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_at_commit(stop_at):
+        StoppedCleaner(*arguments).catch_up(stream)
+    deliver([])
+    deliver([*first, (3, "")])
+    accepted = [(*row, "accepted") for row in [(1, ""), (None, "a"), (3, "")]]
+    assert_rows(StreamCleaner(*arguments).catch_up(stream), [*accepted, (2, None, "quarantine")])
+
+
 def test_each_batch_has_one_report_of_its_own_rows(spark, run, inbox):
     result, _ = run(BatchReportMonitor, READINGS)
     batches = [spark.read.parquet(str(inbox / f"{no}.parquet")) for no in range(3)]
